@@ -100,9 +100,9 @@ def parse_intent_replies(replies: DataFrame) -> DataFrame:
     stripped = replies.withColumn("reply", strip(F.coalesce(text, F.lit(""))))
     parsed = has_key("intent") & has_key("reasoning")
     quote = F.concat(F.lit(UNREADABLE_PREFIX), F.substring(text, 1, QUOTED_CHARACTERS))
-    return with_document(stripped, text).select(
+    return with_document(stripped, text, ["intent", "reasoning"]).select(
         *(column for column in replies.columns if column != "reply"),
         parsed.alias("parsed"),
-        F.when(parsed, json_text("intent", text)).otherwise(UNCLASSIFIED).alias("intent"),
-        F.when(parsed, json_text("reasoning", text)).otherwise(quote).alias("reasoning"),
+        F.when(parsed, json_text("intent")).otherwise(UNCLASSIFIED).alias("intent"),
+        F.when(parsed, json_text("reasoning")).otherwise(quote).alias("reasoning"),
     )

@@ -1,92 +1,113 @@
 """Strict JSON parsing and access to top-level keys.
 
-Documents are held as variants, because only a variant tells a missing key from a JSON null and a
-number from a number in quotes. ``with_document`` parses each text once; the other functions read
-the column that it adds.
+``with_document`` reads the wanted keys of each text in one pass, and the other functions use the
+columns that it adds. That pass cannot tell a missing key from a JSON null, nor a number from a
+number in quotes. Where this matters, the few rows that leave it open are parsed again. Holding
+every document as a variant would answer such questions too, at more than twice the cost.
 """
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PARSED = "_parsed"
+_TEXT = "_json_text"
+_VALUES = "_json_values"
+
+# Spark's parsers ignore whatever follows the first value. So a text is parsed as the first element
+# of a pair whose second is this marker, which no input can know: only a lone value leaves it there.
+_MARKER = f"m{secrets.token_hex(8)}"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+
 _PLAIN_DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
+# How values other than strings look as text. A number too large for a double comes in quotes.
+_MAYBE_NO_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*+)\z)'
 
 
-def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Parse ``text``, which must be exactly one JSON value to count as a document.
+def with_document(rows: DataFrame, text: Column, keys: Sequence[str]) -> DataFrame:
+    """Parse ``text`` for the given top-level keys. Only a text that is one JSON object has any.
 
-    Of a repeated key the last value counts. Spark offers that only as a session setting, which
-    this function turns on.
+    Of a repeated key the last value counts. For variants Spark offers that only as a session
+    setting, which this function turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser ignores whatever follows the first value. So the text is parsed as the first
-    # element of a pair that ends in its own hash: only a lone value leaves the hash in place.
-    seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.try_variant_get(_PARSED, "$[1]", "bigint") == seal
-    # Filters cannot move below a generator, which keeps them from repeating the parse.
-    parsed = rows.withColumn(_PARSED, F.explode(F.array(pair)))
-    return parsed.withColumn(_PARSED, F.when(intact, F.col(_PARSED)))
+    fields = ", ".join(f"`{key}` string" for key in (*keys, _MARKER))
+    pair = F.concat(F.lit(f'{{"{_MARKER}":['), _TEXT, F.lit(f',{{"{_MARKER}":""}}]}}'))
+    parsed = F.from_json(pair, f"{_MARKER} array<struct<{fields}>>, fault string", _STRICT)
+    first, second = (F.get(F.col(_VALUES)[_MARKER], index) for index in (0, 1))
+    intact = F.col(_VALUES)["fault"].isNull() & second[_MARKER].isNotNull()
+    return (
+        rows.withColumn(_TEXT, text)
+        # Filters cannot move below a generator, which keeps them from repeating the parse.
+        .withColumn(_VALUES, F.explode(F.array(parsed)))
+        .withColumn(_VALUES, F.when(intact, first))
+    )
+
+
+def is_object() -> Column:
+    """Whether the text is exactly one JSON object."""
+    return F.isnotnull(_VALUES)
 
 
 def is_document() -> Column:
-    """Whether the text was one JSON value, of any kind."""
-    return F.isnotnull(_PARSED)
+    """Whether the text is exactly one JSON value, of any kind."""
+    pair = F.try_parse_json(F.concat(F.lit("["), _TEXT, F.lit(f',"{_MARKER}"]')))
+    lone_value = F.try_variant_get(pair, "$[1]", "string").eqNullSafe(_MARKER)
+    return _or_else(is_object(), lone_value)
 
 
 def document() -> Column:
-    """The whole document, as a variant."""
-    return F.try_variant_get(_PARSED, "$[0]", "variant")
+    """The whole of a text that ``is_document``, as a variant."""
+    return F.try_parse_json(_TEXT)
 
 
-def json_value(key: str, as_type: str) -> Column:
-    """The document's value for a top-level key; null if it is missing or does not convert."""
-    return F.try_variant_get(_PARSED, f"$[0].{key}", as_type)
+def json_text(key: str) -> Column:
+    """The key's value as text: a string unescaped, JSON null as null, others as compact JSON."""
+    return F.col(_VALUES)[key]
 
 
 def has_value(key: str) -> Column:
-    """Whether the document is an object that has this key, with a value other than JSON null."""
-    return json_value(key, "string").isNotNull()
+    """Whether the object has this key, with a value other than JSON null."""
+    return json_text(key).isNotNull()
 
 
 def has_key(key: str) -> Column:
-    """Whether the document is an object that has this key, even if the value is JSON null."""
-    # Extracting a variant is slow, so it is left for the few rows without a value.
-    return has_value(key) | json_value(key, "variant").isNotNull()
+    """Whether the object has this key, even if the value is JSON null."""
+    return _or_else(has_value(key), is_object() & F.array_contains(F.json_object_keys(_TEXT), key))
 
 
 def json_string(key: str) -> Column:
-    """The key's value if it is a JSON string, else null. Only strings convert to binary."""
-    return json_value(key, "binary").cast("string")
-
-
-def json_text(key: str, source: Column) -> Column:
-    """The key's value as text: a string unescaped, JSON null as null, others as compact JSON.
-
-    A variant sorts nested keys and drops the fraction of 1.0, so the rare values that are not
-    strings are read again from ``source``, the text of the document.
-    """
-    other = F.when(has_value(key), F.from_json(source, f"`{key}` string")[key])
-    return F.coalesce(json_string(key), other)
+    """The key's value if it is a JSON string, else null."""
+    text = json_text(key)
+    confirmed = F.when(json_type(_typed_value(key)) == "string", text)
+    return F.when(text.rlike(_MAYBE_NO_STRING), confirmed).otherwise(text)
 
 
 def json_number(key: str) -> Column:
     """The key's value as a double, from a JSON number or a string with a plain decimal number."""
-    quoted = json_string(key)
-    acceptable = quoted.isNull() | quoted.rlike(_PLAIN_DECIMAL)
-    return F.when(acceptable, json_value(key, "string").try_cast("double"))
+    text, value = json_text(key), _typed_value(key)
+    with_exponent = F.when(json_type(value) == "number", value.try_cast("double"))
+    return F.when(~text.rlike(_PLAIN_DECIMAL), with_exponent).otherwise(text.try_cast("double"))
 
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: string, number, boolean, null, object or array."""
-    sql_type = F.schema_of_variant(value)
-    return (
-        F.when(sql_type == "STRING", "string")
-        .when(sql_type == "VOID", "null")
-        .when(sql_type == "BOOLEAN", "boolean")
-        .when(sql_type.startswith("OBJECT"), "object")
-        .when(sql_type.startswith("ARRAY"), "array")
-        .when(sql_type.isNotNull(), "number")
-    )
+    sql_type = F.lower(F.regexp_extract(F.schema_of_variant(value), r"\A[A-Z]+", 0))
+    json_name = F.replace(sql_type, F.lit("void"), F.lit("null"))
+    return F.regexp_replace(json_name, "bigint|decimal|double", "number")
+
+
+def _typed_value(key: str) -> Column:
+    return F.from_json(_TEXT, f"`{key}` variant")[key]
+
+
+def _or_else(quick: Column, slow: Column) -> Column:
+    """Like ``|``, in a form from which Spark does not lift ``slow`` out to compute it for all rows."""
+    return F.coalesce(F.when(quick, True), slow)

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.documents import document, has_value, json_string, json_type
+from shoptrail.functions.documents import document, has_value, is_object, json_string, json_type
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, reached, sum_or_zero
 from shoptrail.functions.text import FAIL, pass_or_fail
 from shoptrail.operators import staging
@@ -61,12 +61,11 @@ def daily_raw_quality(raw: DataFrame) -> DataFrame:
 
 def raw_schema_drift(raw: DataFrame) -> DataFrame:
     """Every top-level key and value type that producers send, and when it was seen."""
-    documents = staging.parse_raw(raw).select("loaded_at", document().alias("document"))
+    documents = staging.parse_raw(raw).where(is_object()).withColumn("document", document())
     fields = documents.lateralJoin(raw.sparkSession.tvf.variant_explode(F.col("document").outer()))
     expected_type = F.create_map(*(F.lit(part) for item in EXPECTED_TYPES.items() for part in item))
     return (
-        fields.where(known("key"))
-        .groupBy(F.col("key").alias("json_key"), json_type(F.col("value")).alias("json_type"))
+        fields.groupBy(F.col("key").alias("json_key"), json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("raw_rows"),
             F.min("loaded_at").alias("first_loaded_at"),

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.documents import has_key, json_string, json_value
+from shoptrail.functions.documents import has_key, json_string, json_text
 from shoptrail.functions.events import known, sum_or_zero
 from shoptrail.functions.text import pass_or_fail
 from shoptrail.operators.intents import UNCLASSIFIED
@@ -161,11 +161,9 @@ def _value_counts(rows: DataFrame, column: str) -> DataFrame:
 
 def _per_event_id(raw: DataFrame) -> DataFrame:
     """Raw rows, and those lacking a critical key, per JSON value of event_id."""
-    text_id = json_string("event_id")
-    other_id = F.when(text_id.isNull(), F.to_json(json_value("event_id", "variant")))
     return (
         parse_raw(raw)
-        .groupBy(text_id, other_id)
+        .groupBy(json_text("event_id"), has_key("event_id"), json_string("event_id").isNull())
         .agg(F.count("*").alias("deliveries"), F.count_if(lacks_critical_key()).alias("lacking"))
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import format_iso_timestamp
 from shoptrail.functions.documents import document, is_document, with_document
 from shoptrail.functions.numbers import finite
-from shoptrail.schemas import EVENT_TEXT_FIELDS
+from shoptrail.schemas import EVENT_TEXT_FIELDS, MESSAGE_KEYS
 
 POSITION = ("topic_partition", "topic_offset")
 
@@ -28,7 +28,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
         .when(F.isnull("event_data"), "not_utf8")
         .when(~is_document(), "not_json")
     )
-    return with_document(texts, F.col("event_data")).withColumn("reason", reason)
+    return with_document(texts, F.col("event_data"), MESSAGE_KEYS).withColumn("reason", reason)
 
 
 def readable_documents(decoded: DataFrame) -> DataFrame:

@@ -97,13 +97,11 @@ def approx_heavy_hitters(
             *(_top_k("accumulate", F.col(name), _TRACKED_ITEMS).alias(name) for name in dimensions),
         )
     )
-    estimates = [
-        _top_k("estimate", _top_k("combine", F.col(name), _TRACKED_ITEMS), candidates).alias(name)
-        for name in dimensions
-    ]
+    items = _top_k("estimate", _top_k("combine", F.col("sketch"), _TRACKED_ITEMS), candidates)
     return (
-        partial.agg(F.sum("rows").alias("total_rows"), *estimates)
-        .unpivot("total_rows", list(dimensions), "dimension", "items")
+        partial.unpivot("rows", list(dimensions), "dimension", "sketch")
+        .groupBy("dimension")
+        .agg(items.alias("items"), F.sum("rows").alias("total_rows"))
         .select("dimension", F.inline("items").alias("item", "estimated_rows"), "total_rows")
         .where(known("item") & (F.col("estimated_rows") >= cutoff * F.col("total_rows")))
     )

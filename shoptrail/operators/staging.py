@@ -8,17 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import parse_iso_timestamp
-from shoptrail.functions.documents import (
-    has_key,
-    has_value,
-    json_number,
-    json_text,
-    json_value,
-    with_document,
-)
+from shoptrail.functions.documents import has_key, has_value, json_number, json_text, with_document
 from shoptrail.functions.events import VIEW, is_type, known
 from shoptrail.functions.ordering import nulls_last
-from shoptrail.schemas import EVENT_FIELDS, EVENT_TEXT_FIELDS
+from shoptrail.schemas import EVENT_FIELDS, EVENT_TEXT_FIELDS, MESSAGE_KEYS
 
 # What decides between deliveries of one event id that were loaded at the same time.
 _DELIVERY_TIE_ORDER = (
@@ -34,7 +27,7 @@ _DELIVERY_TIE_ORDER = (
 
 def parse_raw(raw: DataFrame) -> DataFrame:
     """Add the parsed document to rows of the raw table."""
-    return with_document(raw, F.col("event_data"))
+    return with_document(raw, F.col("event_data"), MESSAGE_KEYS)
 
 
 def is_event() -> Column:
@@ -45,9 +38,9 @@ def is_event() -> Column:
 def event_fields() -> dict[str, Column]:
     """The typed columns of a parsed document. What is missing or does not convert is null."""
     return {
-        **{key: json_text(key, F.col("event_data")) for key in EVENT_TEXT_FIELDS},
+        **{key: json_text(key) for key in EVENT_TEXT_FIELDS},
         "price": json_number("price"),
-        "event_timestamp": parse_iso_timestamp(json_value("timestamp", "string")),
+        "event_timestamp": parse_iso_timestamp(json_text("timestamp")),
     }
 
 
@@ -67,7 +60,7 @@ def typed_events(documents: DataFrame, carry: Sequence[str], strict: bool = Fals
     """
     if strict:
         for key, failed in conversion_failures().items():
-            message = F.concat(F.lit(f"Cannot convert {key}: "), json_value(key, "string"))
+            message = F.concat(F.lit(f"Cannot convert {key}: "), json_text(key))
             documents = documents.where(F.assert_true(~failed, message).isNull())
     return documents.select(*(value.alias(name) for name, value in event_fields().items()), *carry)
 

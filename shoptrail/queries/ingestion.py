@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.documents import document, json_string, json_type, json_value
+from shoptrail.functions.documents import document, json_number, json_string, json_type
 from shoptrail.operators import messages, relational, staging
 from shoptrail.plans import incremental
 from shoptrail.plans.models import build_model
@@ -26,8 +26,9 @@ def read_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message, and show the kind of JSON value it holds or why it is unreadable."""
+    kind = F.when(F.isnull("reason"), json_type(document()))
     return messages.decode_events(scan_table(spark, data_dir, "topic_messages")).select(
-        *messages.POSITION, "event_data", json_type(document()).alias("json_type"), "reason"
+        *messages.POSITION, "event_data", kind.alias("json_type"), "reason"
     )
 
 
@@ -52,7 +53,7 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     topic.send(messages.encode_events(scan_table(spark, data_dir, "shop_events")))
     return messages.decode_events(topic.read(spark)).select(
         *(json_string(key).alias(key) for key in EVENT_TEXT_FIELDS),
-        json_value("price", "double").alias("price"),
+        json_number("price").alias("price"),
         json_string("timestamp").alias("timestamp_text"),
         F.col("event_data").alias("message"),
     )

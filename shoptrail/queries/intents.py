@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.enrichment import prompts
 from shoptrail.enrichment.backends import ModelBackend, StandInBackend
@@ -38,9 +39,8 @@ def parse_intent_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_intent_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the parsed replies to a copy of the intent log, and return it without write times."""
     log = _warehouse_with_log(spark, data_dir).table("session_intent")
-    log.append(
-        parse_intent_replies(spark, data_dir).selectExpr("*", "CAST(NULL AS string) AS user_id")
-    )
+    labels = parse_intent_replies(spark, data_dir)
+    log.append(labels.withColumn("user_id", F.lit(None).cast("string")))
     return log.read().select("session_id", "intent", "reasoning")
 
 

@@ -15,6 +15,7 @@ EVENT_TEXT_FIELDS = (
     "product_id",
     "product_name",
 )
+MESSAGE_KEYS = (*EVENT_TEXT_FIELDS, "price", "timestamp")
 EVENT_FIELDS = (*EVENT_TEXT_FIELDS, "price", "event_timestamp")
 
 EVENTS = """
@@ -59,8 +60,8 @@ SOURCE_TABLES = {
 class TableSpec:
     """How a warehouse table is kept.
 
-    ``keys`` makes it a table whose rows can be updated. ``written_at`` names the column that takes
-    the write time when appended rows come without it.
+    ``keys`` makes it a table whose rows can be updated. ``written_at`` names the column in which
+    appended rows are stamped with the write time.
     """
 
     columns: str

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-
+import uuid
 
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system of a path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from pyspark.sql import SparkSession
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -17,16 +13,34 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """Total size of the files below a folder."""
-    file_system, location = _locate(spark, folder)
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
-    file_system, location = _locate(spark, folder)
-    if file_system.exists(location):
-        raise FileExistsError(folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies on an ordinary, mounted file system."""
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
+class TemporaryFolder:
+    """A new folder with a random name below ``parent``, removed at the latest when Spark ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/shoptrail-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

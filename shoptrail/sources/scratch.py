@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.sources import files
+from shoptrail.sources.files import TemporaryFolder
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -16,16 +21,14 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     return tempfile.gettempdir()
 
 
 def new_folder(spark: SparkSession) -> str:
     """Make an empty folder in the shared space. It lasts as long as the application."""
-    folder = f"{shared_root(spark)}/shoptrail-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return TemporaryFolder(spark, shared_root(spark)).path
 
 
 def save(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -35,9 +38,21 @@ def save(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     tells Spark its true size, by which later joins decide whether to broadcast it.
     """
     spark = rows.sparkSession
-    path = f"{new_folder(spark)}/rows"
+    path = f"{_scope.get() or new_folder(spark)}/{uuid.uuid4().hex}"
     if partition_by is None:
         rows.write.parquet(path)
     else:
         rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Keep what ``save`` writes inside this block only until the block ends."""
+    folder = TemporaryFolder(spark, shared_root(spark))
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()

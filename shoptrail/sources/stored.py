@@ -56,7 +56,8 @@ class Table:
         self.spark = spark
         self.path = path
         self.spec = spec
-        self.columns = StructType.fromDDL(spec.columns).names
+        self.schema = StructType.fromDDL(spec.columns)
+        self.columns = self.schema.names
 
     def loads(self) -> list[Load]:
         """All finished writes, oldest first."""
@@ -93,11 +94,14 @@ class Table:
 
         If a load with this id has finished before, ``rows`` is not even computed.
         """
-        stamp = self.spec.written_at
-        if stamp is not None and stamp not in rows.columns:
-            rows = rows.withColumn(stamp, utc_now())
+        if self.spec.written_at is not None:
+            rows = rows.withColumn(self.spec.written_at, utc_now())
         return self._write(rows.select(*self.columns), APPEND, load_id)
 
+    def adopt(self, rows: DataFrame, load_id: str) -> str:
+        """Append rows from another system with their own write times, and null for what they lack."""
+        return self._write(rows.to(self.schema), APPEND, load_id)
+
     def replace(self, rows: DataFrame, load_id: str | None = None) -> str:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         return self._write(rows.select(*self.columns), REPLACE, load_id)
@@ -145,7 +149,9 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, load_id: str, delete_if: Column | None = None) -> None:
         """Update or insert rows, at most one per key. Those that meet ``delete_if`` are removed."""
         deleted = F.lit(False) if delete_if is None else delete_if
-        self._write(rows.select(*self.columns, deleted.alias("_deleted")), APPEND, load_id)
+        # Changes tend to be few and spread over many partitions, which would make tiny files.
+        changes = rows.select(*self.columns, deleted.alias("_deleted")).hint("rebalance")
+        self._write(changes, APPEND, load_id)
         self.compact_if_due()
 
     def read(self, before: str | None = None) -> DataFrame:

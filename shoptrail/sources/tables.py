@@ -7,7 +7,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.schemas import SOURCE_TABLES
-from shoptrail.sources import scratch
+from shoptrail.sources import files, scratch
+
+_REPLAY_ROWS_PER_FILE = 100_000
+# Files differ in size. A batch may exceed its even share by this factor, to leave no stragglers.
+_BATCH_SLACK = 1.1
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,18 +28,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     any later application can resume that stream. One with fewer is first cut into a scratch copy,
     so its stream can be stopped and resumed only through the returned DataFrame.
     """
-    table = scan_table(spark, data_dir, name)
-    folder, file_count = _path(data_dir, name), len(table.inputFiles())
-    if file_count < max(batches, 2):
+    table, folder = scan_table(spark, data_dir, name), _path(data_dir, name)
+    if len(table.inputFiles()) < max(batches, 2):
         folder = f"{scratch.new_folder(spark)}/{name}"
-        rows_per_file = math.ceil(table.count() / batches)
+        rows_per_batch = math.ceil(table.count() / batches)
+        files_per_batch = max(1, math.ceil(rows_per_batch / _REPLAY_ROWS_PER_FILE))
+        rows_per_file = math.ceil(rows_per_batch / files_per_batch)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return (
-        spark.readStream.schema(table.schema)
-        .option("maxFilesPerTrigger", max(1, file_count // batches))
-        .parquet(folder)
-    )
+    batch_bytes = math.ceil(_BATCH_SLACK * files.size_in_bytes(spark, folder) / batches)
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder)
 
 
 def _path(data_dir: str, name: str) -> str:

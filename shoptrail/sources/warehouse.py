@@ -71,9 +71,7 @@ class Warehouse:
     def import_sources(self, data_dir: str, *names: str) -> Warehouse:
         """Copy source tables into the warehouse, once, so that jobs can append to them."""
         for name in names:
-            table = self.table(name)
-            source = scan_table(self.spark, data_dir, name)
-            table.append(source.to(StructType.fromDDL(table.spec.columns)), IMPORT_LOAD)
+            self.table(name).adopt(scan_table(self.spark, data_dir, name), IMPORT_LOAD)
         return self
 
     def checkpoint_of(self, stream_name: str) -> str:

@@ -14,7 +14,7 @@ from shoptrail.operators.relational import keep_matching, top_per_group
 from shoptrail.operators.timeline import attach_next
 from shoptrail.schemas import SESSION_KEY
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.runner import start_stream
+from shoptrail.streaming.runner import cached, start_stream
 
 HALF_HOUR = timedelta(minutes=30)
 
@@ -31,7 +31,7 @@ def stream_trending_products(
     """
     rankings = warehouse.keyed_table("trending_products")
 
-    def write(changed: DataFrame, load_id: str) -> None:
+    def new_rankings(changed: DataFrame) -> DataFrame:
         leaders = rankings.read_matching(changed.select("window_start")).drop("view_rank")
         counts = (
             changed.unionByName(leaders)
@@ -39,7 +39,11 @@ def stream_trending_products(
             .agg(F.max("views").alias("views"))
         )
         order = [F.desc("views"), "product_id"]
-        rankings.upsert(top_per_group(counts, ["window_start"], order, n, "view_rank"), load_id)
+        return top_per_group(counts, ["window_start"], order, n, "view_rank")
+
+    def write(changed: DataFrame, load_id: str) -> None:
+        with cached(changed):
+            rankings.upsert(new_rankings(changed), load_id)
 
     views = (
         events.where(is_type(VIEW) & known("product_id", "event_timestamp"))
@@ -73,14 +77,15 @@ def stream_cart_conversions(
         return near.select(*_CART_KEY, time.alias(time_name))
 
     def write(batch: DataFrame, load_id: str) -> None:
-        steps.append(batch.distinct(), load_id)
-        steps.compact_if_due(lambda rows: rows.distinct())
-        affected = stored_near(batch, CART, 0, "carted_at").distinct()
-        purchases = stored_near(batch, PURCHASE, 1, "purchased_at")
-        settled = attach_next(
-            affected, purchases, _CART_KEY, "carted_at", "purchased_at", within=deadline
-        )
-        carts.upsert(settled.withColumn("converted", known("purchased_at")), load_id)
+        with cached(batch):
+            steps.append(batch.distinct(), load_id)
+            steps.compact_if_due(lambda rows: rows.distinct())
+            affected = stored_near(batch, CART, 0, "carted_at").distinct()
+            purchases = stored_near(batch, PURCHASE, 1, "purchased_at")
+            settled = attach_next(
+                affected, purchases, _CART_KEY, "carted_at", "purchased_at", within=deadline
+            )
+            carts.upsert(settled.withColumn("converted", known("purchased_at")), load_id)
 
     arrivals = events.where(is_type(CART, PURCHASE) & known(*_CART_KEY, "event_timestamp")).select(
         *_CART_KEY, time_slot(time, deadline).alias("slot"), "event_type", time
@@ -99,9 +104,11 @@ def stream_user_visits(
     visits = warehouse.keyed_table("user_visits")
 
     def write(batch: DataFrame, load_id: str) -> None:
-        stored = visits.read_matching(batch.select("user_id"))
-        changes = _merge_visits(stored, _fragments(batch, gap), gap)
-        visits.upsert(changes, load_id, delete_if=F.col("absorbed"))
+        fragments = _fragments(batch, gap)
+        with cached(fragments):
+            stored = visits.read_matching(fragments.select("user_id"))
+            changes = _merge_visits(stored, fragments, gap)
+            visits.upsert(changes, load_id, delete_if=F.col("absorbed"))
 
     timed = events.where(known("user_id", "event_timestamp")).select(
         "user_id", "event_timestamp", "event_type", "price"

@@ -18,7 +18,7 @@ from shoptrail.operators.messages import (
 from shoptrail.operators.staging import is_event, typed_events
 from shoptrail.schemas import EVENT_FIELDS
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.runner import first_arrivals, keep_current, start_stream
+from shoptrail.streaming.runner import cached, first_arrivals, keep_current, start_stream
 
 
 def ingest_raw_events(
@@ -75,7 +75,8 @@ def _land(
     interval: str | None,
 ) -> StreamingQuery:
     def write(decoded: DataFrame, load_id: str) -> None:
-        warehouse.table(table).append(accepted(decoded), load_id)
-        warehouse.table(quarantine).append(unreadable_messages(decoded), load_id)
+        with cached(decoded):
+            warehouse.table(quarantine).append(unreadable_messages(decoded), load_id)
+            warehouse.table(table).append(accepted(decoded), load_id)
 
     return start_stream(warehouse, table, decode_events(messages), write, interval)

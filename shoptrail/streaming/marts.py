@@ -16,9 +16,10 @@ from shoptrail.operators.reports import with_cart_to_purchase
 from shoptrail.operators.sessions import fct_sessions
 from shoptrail.plans.incremental import merge_users
 from shoptrail.schemas import SESSION_KEY
+from shoptrail.sources import scratch
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.ingest import staged_messages
-from shoptrail.streaming.runner import first_arrivals, keep_current, start_stream
+from shoptrail.streaming.runner import cached, first_arrivals, keep_current, start_stream
 
 _STAGE_TOTALS = {VIEW: "total_viewed", CART: "total_cart", PURCHASE: "total_purchased"}
 
@@ -43,7 +44,8 @@ def stream_fct_users(
     """Keep ``fct_users`` current, by running the incremental merge on each micro-batch."""
 
     def write(batch: DataFrame, load_id: str) -> None:
-        merge_users(warehouse, batch, load_id)
+        with cached(batch):
+            merge_users(warehouse, batch, load_id)
 
     needed = events.drop("event_id", "product_id", "loaded_at")
     return start_stream(warehouse, "fct_users", needed, write, interval)
@@ -82,15 +84,13 @@ def stream_session_intent(
     """
     labels = warehouse.keyed_table("live_intents")
 
-    def write(touched: DataFrame, load_id: str) -> None:
-        if labels.has_load(load_id):
-            return
-        held = labels.read_matching(touched.select(*SESSION_KEY))
-        changed = join_on_keys(touched, held, [*SESSION_KEY, "inputs_digest"], "anti").persist()
-        try:
-            labels.upsert(label_sessions(changed, backend), load_id)
-        finally:
-            changed.unpersist()
+    def write(batch: DataFrame, load_id: str) -> None:
+        with scratch.scope(warehouse.spark):
+            touched = scratch.save(batch)
+            held = labels.read_matching(touched.select(*SESSION_KEY))
+            changed = join_on_keys(touched, held, [*SESSION_KEY, "inputs_digest"], "anti")
+            with cached(changed):
+                labels.upsert(label_sessions(changed, backend), load_id)
 
     digest = F.md5(F.to_json(F.struct(*MODEL_INPUTS))).alias("inputs_digest")
     sessions = fct_sessions(events.where(known("session_id")))

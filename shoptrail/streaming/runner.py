@@ -5,49 +5,67 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.session import settings
+from shoptrail.sources import files
 from shoptrail.sources.warehouse import Warehouse
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 # Without watermarks, state grows with the number of keys. RocksDB keeps it on disk and looks up
 # only the keys of a batch, and changelogs keep each checkpoint as small as the batch.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted file system the default manager starts several processes for each checkpoint file.
+MOUNTED_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def start_stream(
     warehouse: Warehouse,
-    name: str,
+    table: str,
     stream: DataFrame,
     write: Callable[[DataFrame, str], object],
     interval: str | None,
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch's new or changed rows to ``write``.
 
-    ``write`` also gets a load id that stays the same when a batch is replayed after a stop. Tables
-    take each load once, so the replay completes what was missing and repeats nothing.
+    ``write`` also gets a load id that stays the same when a batch is replayed after a stop, and
+    must write ``table`` last. Tables take each load once, so a replay completes what was missing
+    and repeats nothing.
     """
+    target = warehouse.table(table)
+    if target.has_load(f"{table}-0") and not warehouse.has_checkpoint(table):
+        raise ValueError(f"A stream has written {table}, but its checkpoint is gone.")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch must be computed in full to commit its state, even if all writes are skipped.
-        batch.persist().count()
-        try:
-            write(batch, f"{name}-{batch_id}")
-        finally:
-            batch.unpersist()
-
+        load_id = f"{table}-{batch_id}"
+        if target.has_load(load_id):
+            # All is written, but only a batch that is computed commits its state.
+            batch.write.format("noop").mode("append").save()
+            return
+        # A stateful query turns adaptive execution off, also for the plain jobs that write it.
+        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            write(batch, load_id)
+
+    spark = stream.sparkSession
+    wanted = STATE_SETTINGS | (MOUNTED_SETTINGS if files.is_mounted(spark, warehouse.root) else {})
+    defaults = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    with _default_settings(stream.sparkSession, STATE_SETTINGS):
+    # The query copies the session's settings as it starts.
+    with settings(spark, defaults):
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(write_batch)
-            .option("checkpointLocation", warehouse.checkpoint_of(name))
+            .option("checkpointLocation", warehouse.checkpoint_of(table))
             .trigger(**trigger)
             .start()
         )
@@ -63,9 +81,9 @@ def keep_current(
 def first_arrivals(stream: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """Emit each key once, in the micro-batch that first brings it, with measures over that batch.
 
-    ``dropDuplicates`` would shuffle every copy of a hot key to one task. An aggregate merges them on
-    the map side. In a stream ``current_timestamp`` is the batch's own time, also on a replay, so a
-    key is new as long as all its rows bear the same one.
+    ``dropDuplicates`` would shuffle every copy of a hot key to one task. An aggregate merges them
+    on the map side. In a stream ``current_timestamp`` is the batch's own time, also on a replay, so
+    a key is new as long as all its rows bear the same one.
     """
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
@@ -77,13 +95,10 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], *measures: Column) ->
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A query copies them as it starts."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Hold a micro-batch in the executors' cache while a block reads it several times."""
+    batch.persist()
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        batch.unpersist()
