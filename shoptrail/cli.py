@@ -114,7 +114,8 @@ def _check(spark: SparkSession, options: Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Refresh the dashboard's panels."""
-    _print(dashboard.panel_figures(dashboard.refresh_dashboard(Warehouse(spark, options.warehouse))))
+    panels = dashboard.refresh_dashboard(Warehouse(spark, options.warehouse))
+    _print(dashboard.panel_figures(panels))
 
 
 def _flow(spark: SparkSession, options: Namespace) -> None:
@@ -166,11 +167,11 @@ def _parser() -> argparse.ArgumentParser:
     model = argparse.ArgumentParser(add_help=False)
     model.add_argument("--model-url", help="address of a chat-completions endpoint")
     model.add_argument("--model", help="name of the model at that endpoint")
-    model.add_argument("--model-tasks", type=int, default=ChatBackend.tasks, help="tasks calling it")
+    model.add_argument("--model-tasks", type=int, default=ChatBackend.tasks, help="calling tasks")
     model.add_argument("--key-variable", help="environment variable with its key, on the executors")
     model.add_argument("--stand-in", action="store_true", help="answer by fixed rules instead")
 
-    parser = argparse.ArgumentParser(prog="shoptrail", description="Clickstream analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="shoptrail", description="Clickstream jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *parents: argparse.ArgumentParser):

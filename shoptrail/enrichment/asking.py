@@ -23,7 +23,7 @@ NO_EXPLANATION = "The model gave no explanation."
 
 
 def ask(rows: DataFrame, inputs: Sequence[str], prompt: Column, backend: ModelBackend) -> DataFrame:
-    """Each distinct combination of the text columns ``inputs``, with the ``reply`` to its prompt."""
+    """Each distinct row of the text columns ``inputs``, with the ``reply`` to its prompt."""
 
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

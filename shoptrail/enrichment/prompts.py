@@ -50,7 +50,7 @@ to worry, say that instead.
 
 SESSION_TEXTS = ("viewed_text", "cart_text", "purchased_text", "duration_text")
 
-# What the intent log says about a reply that could not be read, and how much of the reply it quotes.
+# What the intent log says about a reply that could not be read, and how much of it is quoted.
 UNREADABLE_PREFIX = "Could not parse model response: "
 QUOTED_CHARACTERS = 100
 

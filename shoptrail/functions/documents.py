@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.text import translate
+
 _TEXT = "_json_text"
 _VALUES = "_json_values"
 
@@ -30,6 +32,17 @@ _PLAIN_DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 # How values other than strings look as text. A number too large for a double comes in quotes.
 _MAYBE_NO_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*+)\z)'
 
+_JSON_TYPES = {
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
+
 
 def with_document(rows: DataFrame, text: Column, keys: Sequence[str]) -> DataFrame:
     """Parse ``text`` for the given top-level keys. Only a text that is one JSON object has any.
@@ -99,9 +112,7 @@ def json_number(key: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: string, number, boolean, null, object or array."""
-    sql_type = F.lower(F.regexp_extract(F.schema_of_variant(value), r"\A[A-Z]+", 0))
-    json_name = F.replace(sql_type, F.lit("void"), F.lit("null"))
-    return F.regexp_replace(json_name, "bigint|decimal|double", "number")
+    return translate(F.regexp_extract(F.schema_of_variant(value), r"\A[A-Z]+", 0), _JSON_TYPES)
 
 
 def _typed_value(key: str) -> Column:
@@ -109,5 +120,5 @@ def _typed_value(key: str) -> Column:
 
 
 def _or_else(quick: Column, slow: Column) -> Column:
-    """Like ``|``, in a form from which Spark does not lift ``slow`` out to compute it for all rows."""
+    """Like ``|``, but Spark cannot lift ``slow`` out of it and compute that for every row."""
     return F.coalesce(F.when(quick, True), slow)

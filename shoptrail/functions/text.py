@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,12 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
+def translate(word: Column, dictionary: Mapping[str, str]) -> Column:
+    """A word's entry in a small dictionary, or null if it has none."""
+    entries = F.create_map(*(F.lit(part) for entry in dictionary.items() for part in entry))
+    return entries[word]
+
+
 def pass_or_fail(failed: Column) -> Column:
     """The status word of a check."""
     return F.when(failed, FAIL).otherwise(PASS)

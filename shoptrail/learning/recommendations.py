@@ -1,7 +1,7 @@
 """Product recommendations from the paths that shoppers take between products.
 
 Two products are neighbours if shoppers often go straight from one to the other. A user's products
-vote for their neighbours. Work grows with the number of interactions, not with users times products.
+vote for their neighbours. Work grows with the interactions, not with users times products.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known
 from shoptrail.learning.holdout import HOLDOUT, cutoff
-from shoptrail.operators.relational import top_per_group, union_all
+from shoptrail.operators.relational import join_on_keys, share_within, top_per_group, union_all
 from shoptrail.operators.timeline import count_transitions
 from shoptrail.sources import scratch
 
@@ -26,8 +26,8 @@ def recommend_products(
 ) -> DataFrame:
     """For each user, ``n`` products that they have not met yet, or all if fewer are left.
 
-    Only interactions more than ``holdout`` before the last load are used. ``neighbours`` is the size
-    of the model per product. Where votes run out, the most popular products fill the list.
+    Only interactions more than ``holdout`` before the last load are used. ``neighbours`` is the
+    size of the model per product. Where votes run out, the most popular products fill the list.
     """
     interactions = events.where(
         is_type(VIEW, CART, PURCHASE)
@@ -35,15 +35,23 @@ def recommend_products(
         & (F.col("event_timestamp") < cutoff(events, "loaded_at", holdout))
     )
     met = scratch.save(interactions.select("user_id", "product_id").distinct())
-    votes = met.join(scratch.save(_neighbours(interactions, neighbours)), "product_id").select(
-        "user_id", F.col("neighbour").alias("product_id"), "score"
+    # A ballot names a product or a place in the charts. It votes for that product's neighbours or
+    # for the holder of that place, and strikes the product itself from the user's list.
+    charts = _charts(met)
+    offers = union_all(
+        _neighbours(interactions, neighbours),
+        charts,
+        charts.select(F.col("offer").alias("product_id"), "offer", F.lit(True).alias("struck")),
+        fill_missing=True,
     )
-    offers = union_all(votes, _popular_picks(met, n))
+    # Ballots are shuffled by user before they multiply into votes, which spares the votes a shuffle
+    # wherever the offers are small enough to broadcast. A user has at most two per product.
+    ballots = union_all(met, _chart_places(met, n), fill_missing=True).repartition("user_id")
     candidates = (
-        offers.unionByName(met.withColumn("met", F.lit(True)), allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
-        .agg(F.sum("score").alias("score"), F.max("met").alias("met"))
-        .where(F.isnull("met"))
+        join_on_keys(ballots, scratch.save(offers), ["product_id", "place"], "inner")
+        .groupBy("user_id", F.col("offer").alias("product_id"))
+        .agg(F.sum("score").alias("score"), F.max("struck").alias("struck"))
+        .where(F.isnull("struck"))
     )
     picks = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], n, "pick_rank")
     return picks.select("user_id", "pick_rank", "product_id", "score")
@@ -62,21 +70,21 @@ def _neighbours(interactions: DataFrame, size: int) -> DataFrame:
         .withColumn("score", F.col("steps") / (all_steps + _SHRINKAGE))
     )
     closest = top_per_group(scored, ["product_id"], [F.desc("steps"), "neighbour"], size, "rank")
-    return closest.select("product_id", "neighbour", "score")
+    return closest.select("product_id", F.col("neighbour").alias("offer"), "score")
 
 
-def _popular_picks(met: DataFrame, n: int) -> DataFrame:
-    """Weak votes for the most popular products: enough per user that ``n`` of them are new."""
+def _charts(met: DataFrame) -> DataFrame:
+    """Each product's place by its number of users, and its share of them all as a weak vote."""
     # These windows have no partitions, but they see only one row per product.
-    charts = (
-        met.groupBy("product_id")
-        .count()
-        .select(
-            "product_id",
-            F.row_number().over(Window.orderBy(F.desc("count"), "product_id")).alias("place"),
-            (F.col("count") / F.sum("count").over(Window.partitionBy())).alias("score"),
-        )
+    audiences = met.groupBy("product_id").count()
+    return audiences.select(
+        F.row_number().over(Window.orderBy(F.desc("count"), "product_id")).alias("place"),
+        F.col("product_id").alias("offer"),
+        share_within("count").alias("score"),
     )
+
+
+def _chart_places(met: DataFrame, n: int) -> DataFrame:
+    """For each user, enough of the top places that ``n`` of their holders must be new to them."""
     places = F.explode(F.sequence(F.lit(1), (F.col("count") + n).cast("int")))
-    wanted = met.groupBy("user_id").count().select("user_id", places.alias("place"))
-    return wanted.join(charts, "place").drop("place")
+    return met.groupBy("user_id").count().select("user_id", places.alias("place"))

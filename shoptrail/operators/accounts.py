@@ -58,7 +58,7 @@ def flag_proximity(
             _user_of("source").alias("nearest_flagged_user"),
         )
     )
-    themselves = _users(events).join(flagged, "user_id", "semi")
+    themselves = _users(events).join(flagged, "user_id")
     return linked.unionByName(
         themselves.withColumns({"hops": F.lit(0), "nearest_flagged_user": F.col("user_id")})
     )

@@ -66,7 +66,9 @@ def perfect_conversion_anomalies(
     return _user_hits(users.where(perfect), PERFECT_CONVERSION)
 
 
-def rule_hits(sessions: DataFrame, users: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
+def rule_hits(
+    sessions: DataFrame, users: DataFrame, limits: Thresholds = Thresholds()
+) -> DataFrame:
     """The hits of all three rules. A user can hit several."""
     return union_all(
         fast_purchase_anomalies(sessions, limits.max_seconds),
@@ -176,8 +178,9 @@ def peel_activity_outliers(users: DataFrame, sigmas: float = 3) -> DataFrame:
     sessions = F.col("total_sessions")
     thresholds: list[float] = []
     remaining = histogram
+    summary = upper_fence(*_histogram_moments(), sigmas), F.max(sessions)
     while True:
-        fence, most = remaining.agg(upper_fence(*_histogram_moments(), sigmas), F.max(sessions)).first()
+        fence, most = remaining.agg(*summary).first()
         if fence is None or most <= fence:
             break
         thresholds.append(fence)

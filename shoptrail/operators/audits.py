@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.documents import document, has_value, is_object, json_string, json_type
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, reached, sum_or_zero
-from shoptrail.functions.text import FAIL, pass_or_fail
+from shoptrail.functions.text import FAIL, pass_or_fail, translate
 from shoptrail.operators import staging
 from shoptrail.operators.checks import CRITICAL_KEYS, lacks_critical_key
 from shoptrail.operators.messages import decode_events
@@ -63,7 +63,7 @@ def raw_schema_drift(raw: DataFrame) -> DataFrame:
     """Every top-level key and value type that producers send, and when it was seen."""
     documents = staging.parse_raw(raw).where(is_object()).withColumn("document", document())
     fields = documents.lateralJoin(raw.sparkSession.tvf.variant_explode(F.col("document").outer()))
-    expected_type = F.create_map(*(F.lit(part) for item in EXPECTED_TYPES.items() for part in item))
+    expected_type = translate(F.col("json_key"), EXPECTED_TYPES)
     return (
         fields.groupBy(F.col("key").alias("json_key"), json_type(F.col("value")).alias("json_type"))
         .agg(
@@ -71,12 +71,12 @@ def raw_schema_drift(raw: DataFrame) -> DataFrame:
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
-        .withColumn("expected", expected_type[F.col("json_key")].eqNullSafe(F.col("json_type")))
+        .withColumn("expected", expected_type.eqNullSafe(F.col("json_type")))
     )
 
 
 def staging_cast_failures(raw: DataFrame) -> DataFrame:
-    """The prices and timestamps that staging turns into null, with their text if they are strings."""
+    """The prices and timestamps that staging turns into null, with the text of strings."""
     failures = [
         F.when(failed, F.struct(F.lit(key).alias("field"), json_string(key).alias("bad_text")))
         for key, failed in staging.conversion_failures().items()
@@ -152,7 +152,8 @@ def catalog_mismatches(events: DataFrame, catalog: DataFrame) -> DataFrame:
     Events are counted per distinct name and price before the join, so a best seller brings a few
     rows to it and not its share of the traffic.
     """
-    claims = events.where(known("product_id")).groupBy("product_id", "product_name", "price").count()
+    identified = events.where(known("product_id"))
+    claims = identified.groupBy("product_id", "product_name", "price").count()
     listed = catalog.select(
         "product_id", F.col("product_name").alias("list_name"), F.col("price").alias("list_price")
     )

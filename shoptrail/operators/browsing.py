@@ -61,8 +61,9 @@ def product_cart_chance(
 
 
 def _steps_after_views(events: DataFrame) -> DataFrame:
-    """How often a view of a product is followed by another view, a cart event, or nothing (null)."""
-    usable = events.where(is_type(VIEW, CART) & known("session_id", "product_id", "event_timestamp"))
+    """How often a product's view is followed by another view, a cart event, or nothing (null)."""
+    complete = known("session_id", "product_id", "event_timestamp")
+    usable = events.where(is_type(VIEW, CART) & complete)
     state = F.struct(
         is_type(CART).alias("is_cart"), F.when(is_type(VIEW), F.col("product_id")).alias("page")
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,7 +75,7 @@ def check_null_critical_fields(raw: DataFrame) -> DataFrame:
 
 
 def check_duplicate_events(raw: DataFrame) -> DataFrame:
-    """Count the event ids on more than one raw row. A missing id is one value, JSON null another."""
+    """Count the event ids on several raw rows. A missing id is one value, JSON null another."""
     return _outcomes(_per_event_id(raw), {DUPLICATE_EVENTS: F.count_if(F.col("deliveries") > 1)})
 
 
@@ -85,8 +85,11 @@ def check_negative_duration(sessions: DataFrame) -> DataFrame:
     return _outcomes(sessions, {NEGATIVE_DURATION: F.count_if(negative)})
 
 
-def check_unclassified_intents(intents: DataFrame, check: Check = UNCLASSIFIED_INTENTS) -> DataFrame:
-    """Count the logged replies that could not be read. Pass a ``check`` for another tolerance."""
+def check_unclassified_intents(
+    intents: DataFrame, tolerance: int = UNCLASSIFIED_INTENTS.tolerance
+) -> DataFrame:
+    """Count the logged replies that could not be read. A few are to be expected."""
+    check = replace(UNCLASSIFIED_INTENTS, tolerance=tolerance)
     return _outcomes(intents, {check: F.count_if(F.col("intent") == UNCLASSIFIED)})
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import WEEK, newest_first
 from shoptrail.functions.events import PURCHASE, is_type, known, session_outcome
 from shoptrail.functions.ordering import first_row, nulls_last, tie_breakers
-from shoptrail.operators.relational import lookup, share_within
+from shoptrail.operators.relational import join_on_keys, lookup, share_within
 from shoptrail.operators.sessions import FLAGS, PRODUCTS, fct_sessions, session_aggregates
 from shoptrail.operators.timeline import attach_next
 from shoptrail.schemas import SESSION_KEY
@@ -78,15 +78,25 @@ def best_labels(candidates: DataFrame) -> DataFrame:
 
 
 def stale_sessions(events: DataFrame, intents: DataFrame) -> DataFrame:
-    """Mart rows of the sessions that got events after their newest label, with that label."""
+    """The sessions that got events after their newest label, with it and the model inputs."""
+    sessions = events.groupBy(*SESSION_KEY).agg(
+        F.max("loaded_at").alias("last_loaded_at"), *session_aggregates()
+    )
+    return (
+        lookup(sessions.where(known("session_id")), latest_labels(intents), ["session_id"], "inner")
+        .where(F.col("last_loaded_at") > F.col("classified_at"))
+        .select(*SESSION_KEY, "classified_at", F.col("intent").alias("old_intent"), *MODEL_INPUTS)
+    )
+
+
+def count_late_events(stale: DataFrame, events: DataFrame) -> DataFrame:
+    """The old label of each row of ``stale_sessions``, and how many events were loaded after it."""
     return (
-        lookup(events, latest_labels(intents), ["session_id"], "inner")
-        .groupBy(*SESSION_KEY, "classified_at", F.col("intent").alias("old_intent"))
-        .agg(
-            F.count_if(F.col("loaded_at") > F.col("classified_at")).alias("late_events"),
-            *session_aggregates(),
-        )
-        .where(F.col("late_events") > 0)
+        join_on_keys(events.select(*SESSION_KEY, "loaded_at"), stale, SESSION_KEY, "inner")
+        .where(F.col("loaded_at") > F.col("classified_at"))
+        .groupBy(*SESSION_KEY, "classified_at", "old_intent")
+        .agg(F.count("*").alias("late_events"))
+        .select(*SESSION_KEY, "classified_at", "late_events", "old_intent")
     )
 
 

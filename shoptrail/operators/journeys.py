@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import WEEK, micros_between
+from shoptrail.functions.clock import WEEK, micros_between, time_slot
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, reached
 from shoptrail.operators.ranks import exact_quantiles
 from shoptrail.operators.relational import join_on_keys, lookup, share_within
@@ -108,9 +108,13 @@ def purchase_attribution(events: DataFrame, horizon: timedelta = WEEK) -> DataFr
     views = events.where(is_type(VIEW)).select(
         *SHOPPER_AND_PRODUCT, time.alias("viewed_at"), F.col("session_id").alias("view_session_id")
     )
-    # Most views lead to no purchase and need not be put in order.
-    bought = purchases.select(*SHOPPER_AND_PRODUCT).distinct()
-    views = lookup(views, bought, SHOPPER_AND_PRODUCT, "semi")
+    # Most views lead to no purchase and need not be put in order. A view can be credited only
+    # if it lies in the same span of the calendar as a purchase, or in the span before.
+    span = time_slot(F.col("purchased_at"), horizon)
+    spans = F.explode(F.array(span - 1, span))
+    bought = purchases.select(*SHOPPER_AND_PRODUCT, spans.alias("span"))
+    views = views.withColumn("span", time_slot(F.col("viewed_at"), horizon))
+    views = lookup(views, bought.distinct(), bought.columns, "semi").drop("span")
     return attach_previous(
         purchases, views, SHOPPER_AND_PRODUCT, "purchased_at", "viewed_at", within=horizon
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +13,9 @@ from shoptrail.functions.events import known, sum_or_zero
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def union_all(*frames: DataFrame) -> DataFrame:
-    """Stack frames by column name, keeping repeated rows and nulls."""
-    return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
+def union_all(*frames: DataFrame, fill_missing: bool = False) -> DataFrame:
+    """Stack frames by column name, keeping repeats. ``fill_missing`` makes absent columns null."""
+    return reduce(lambda stacked, frame: stacked.unionByName(frame, fill_missing), frames)
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -35,20 +35,20 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return join_on_keys(rows, facts.where(known(*keys)), keys, how)
 
 
-def keep_matching(
-    rows: DataFrame, wanted: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """Keep the rows that equal some row of ``wanted`` in all of its columns, nulls included.
+def key_filter(
+    wanted: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows that equal some row of ``wanted`` in all its columns, nulls included.
 
-    This is how a small load finds its rows in a large table. The wanted keys are measured first.
-    If they fit, they are broadcast and the table is filtered as it is scanned; if not, both sides
-    are shuffled.
+    This is how a small load finds its rows in a large table. The wanted keys are measured now. If
+    they fit, they are broadcast and the table is filtered as it is scanned; if not, both sides are
+    shuffled.
     """
     keys = wanted.distinct()
     size = keys.agg(sum_or_zero(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     if size <= max_broadcast_bytes:
         keys = F.broadcast(keys)
-    return join_on_keys(rows, keys, wanted.columns, "semi")
+    return lambda rows: join_on_keys(rows, keys, wanted.columns, "semi")
 
 
 def top_per_group(

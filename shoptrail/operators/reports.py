@@ -1,4 +1,4 @@
-"""The dashboard's panels. Each is aggregated on the cluster, and every top list has a total order."""
+"""The dashboard's panels. Each is aggregated on the cluster, and top lists break all ties."""
 
 from __future__ import annotations
 
@@ -83,7 +83,8 @@ def funnel_from_summary(summary: DataFrame) -> DataFrame:
 
 def recent_sessions(sessions: DataFrame, n: int = 20) -> DataFrame:
     """The sessions that started last."""
-    return sessions.orderBy(F.desc_nulls_last("session_start"), *tie_breakers(*SESSION_KEY)).limit(n)
+    latest_first = [F.desc_nulls_last("session_start"), *tie_breakers(*SESSION_KEY)]
+    return sessions.orderBy(*latest_first).limit(n)
 
 
 def top_users(users: DataFrame, n: int = 10) -> DataFrame:
@@ -106,7 +107,8 @@ def top_products(events: DataFrame, catalog: DataFrame, n: int = 10) -> DataFram
             revenue().alias("revenue"),
         )
     )
-    best = top_per_group(totals, [], [F.round("revenue", 2).desc(), "product_id"], n, "revenue_rank")
+    order = [F.round("revenue", 2).desc(), "product_id"]
+    best = top_per_group(totals, [], order, n, "revenue_rank")
     return (
         best.join(catalog.select("product_id", "product_name"), "product_id", "left")
         .select("revenue_rank", "product_id", "product_name", *totals.columns[1:])

@@ -28,8 +28,8 @@ def topic_to_dashboard(
     """Load the waiting messages, rebuild the models, add to the three logs and refresh the panels.
 
     To resume a run that stopped at any point, call this again with the same ``run_id``. Nothing is
-    appended twice: the stream has its checkpoint, labelling skips what is logged, and the other logs
-    know the run by its id. Returns each relation's stored rows before and after the run.
+    appended twice: the stream has its checkpoint, labelling skips what is logged, and the other
+    logs know the run by its id. Returns each relation's stored rows before and after the run.
     """
     runs = warehouse.table("flow_runs")
     runs.append(_row_counts(warehouse, "rows_before"), run_id)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import epoch_micros, from_epoch_micros
-from shoptrail.operators.relational import join_on_keys, keep_matching
+from shoptrail.operators.relational import join_on_keys, key_filter
 from shoptrail.operators.sessions import combine_sessions, fct_sessions
 from shoptrail.operators.staging import stg_events
 from shoptrail.operators.users import combine_view_counts, users_from_parts, view_counts
@@ -52,7 +52,8 @@ def append_staged_events(warehouse: Warehouse, raw: DataFrame, loads: int = 1) -
         if load.load_id.startswith(_RAW_LOAD_PREFIX)
     ]
     backlog = raw.where(loaded_at > from_epoch_micros(F.lit(max(marks)))) if marks else raw
-    first, last = backlog.agg(epoch_micros(F.min(loaded_at)), epoch_micros(F.max(loaded_at))).first()
+    span = backlog.agg(epoch_micros(F.min(loaded_at)), epoch_micros(F.max(loaded_at)))
+    first, last = span.first()
     if first is None:
         return
     for end in sorted({first + (last - first) * step // loads for step in range(1, loads + 1)}):
@@ -62,7 +63,7 @@ def append_staged_events(warehouse: Warehouse, raw: DataFrame, loads: int = 1) -
 
 
 def history_by_date(warehouse: Warehouse) -> DataFrame:
-    """Per event date of the history: the rows it began with, those added since, and the last load."""
+    """Per event date: the rows that the history began with, those added, and the last load time."""
     stored = warehouse.table("event_history").read_with_load_ids()
     from_start = F.col("load") == IMPORT_LOAD
     return stored.groupBy("event_date").agg(
@@ -101,12 +102,13 @@ def merge_users(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     mart = warehouse.keyed_table("fct_users")
     if mart.loads() and not all(warehouse.table(name).loads() for name in _USER_PARTS):
         raise ValueError("fct_users was built without its mergeable parts; run start_users first.")
+    of_these_users = key_filter(events.select("user_id"))
     touched = []
     for name, (build, combine) in _USER_PARTS.items():
         parts = warehouse.table(name)
         parts.append(build(events), load_id)
         parts.compact_if_due(combine)
-        touched.append(combine(keep_matching(parts.read(), events.select("user_id"))))
+        touched.append(combine(of_these_users(parts.read())))
     mart.upsert(users_from_parts(*touched), load_id)
 
 

@@ -36,25 +36,24 @@ def classify_intent(
     pending = intents.next_intent_batch(intents.pending_sessions(sessions, log.read()), None)
     if limit is not None:
         pending = pending.join(intents.next_intent_batch(pending, limit), "session_id", "semi")
-    load_ids = [
-        log.append(label_sessions(batch, backend))
-        for batch in _split_by_session_id(scratch.save(pending), sessions_per_batch)
-    ]
+    with scratch.scope(warehouse.spark):
+        batches = _split_by_session_id(scratch.save(pending), sessions_per_batch)
+        load_ids = [log.append(label_sessions(batch, backend)) for batch in batches]
     return log.read_loads(*load_ids)
 
 
-def relabel_stale_intents(warehouse: Warehouse, events: DataFrame, backend: ModelBackend) -> DataFrame:
+def relabel_stale_intents(
+    warehouse: Warehouse, events: DataFrame, backend: ModelBackend
+) -> DataFrame:
     """Label again the sessions that got events after their last label, and compare old and new."""
     log = warehouse.table("session_intent")
-    compared = (*SESSION_KEY, "classified_at", "late_events", "old_intent")
-    stale = scratch.save(
-        intents.stale_sessions(events, log.read()).select(*compared, *intents.MODEL_INPUTS)
-    )
+    stale = scratch.save(intents.stale_sessions(events, log.read()))
     written = log.read_loads(log.append(label_sessions(stale, backend)))
     new_labels = written.select(*SESSION_KEY, F.col("intent").alias("new_intent"))
-    return join_on_keys(stale.select(*compared), new_labels, SESSION_KEY, "inner").withColumn(
-        "changed", ~F.coalesce(F.col("old_intent") == F.col("new_intent"), F.lit(False))
-    )
+    old_labels = intents.count_late_events(stale, events)
+    compared = join_on_keys(old_labels, new_labels, SESSION_KEY, "inner")
+    same = F.coalesce(F.col("old_intent") == F.col("new_intent"), F.lit(False))
+    return compared.withColumn("changed", ~same)
 
 
 def start_current_intents(warehouse: Warehouse, log: DataFrame) -> None:

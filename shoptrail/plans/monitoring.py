@@ -40,7 +40,8 @@ def detect_anomalies(
         if skip_existing:
             logged = log.read().select(*FINDING_KEY).distinct()
             hits = join_on_keys(hits, logged, FINDING_KEY, "anti")
-        log.append(explain_anomalies(scratch.save(hits), backend), run_id)
+        with scratch.scope(warehouse.spark):
+            log.append(explain_anomalies(scratch.save(hits), backend), run_id)
     flags = log.read_loads(run_id)
     logger.info("Run %s logged %d anomaly flags.", run_id, flags.count())
     return flags
@@ -52,7 +53,9 @@ def compact_anomaly_log(warehouse: Warehouse) -> DataFrame:
     return warehouse.materialize(findings, "anomaly_findings", "table")
 
 
-def quality_report(warehouse: Warehouse, backend: ModelBackend, run_id: str | None = None) -> DataFrame:
+def quality_report(
+    warehouse: Warehouse, backend: ModelBackend, run_id: str | None = None
+) -> DataFrame:
     """Run the four checks, have the failures explained and append all to the quality log.
 
     It reads raw_events, fct_sessions and session_intent. A failed check raises no error.
@@ -60,6 +63,8 @@ def quality_report(warehouse: Warehouse, backend: ModelBackend, run_id: str | No
     log = warehouse.table("data_quality_log")
     run_id = run_id or new_load_id()
     if not log.has_load(run_id):
-        outcomes = run_checks(*map(warehouse.read, ("raw_events", "fct_sessions", "session_intent")))
-        log.append(explain_quality_failures(scratch.save(outcomes), backend), run_id)
+        checked = map(warehouse.read, ("raw_events", "fct_sessions", "session_intent"))
+        with scratch.scope(warehouse.spark):
+            outcomes = scratch.save(run_checks(*checked))
+            log.append(explain_quality_failures(outcomes, backend), run_id)
     return log.read_loads(run_id)

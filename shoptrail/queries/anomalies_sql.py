@@ -22,13 +22,14 @@ PERFECT_CONVERSION_HITS = f"""
             AS details
     FROM ({FCT_USERS}) WHERE purchase_rate = 1 AND total_sessions >= 3"""
 
-RULE_HITS = f"{FAST_PURCHASE_HITS} UNION ALL {HIGH_ACTIVITY_HITS} UNION ALL {PERFECT_CONVERSION_HITS}"
+RULE_HITS = " UNION ALL ".join([FAST_PURCHASE_HITS, HIGH_ACTIVITY_HITS, PERFECT_CONVERSION_HITS])
 
 NEW_HITS = f"""
     SELECT * FROM ({RULE_HITS}) AS hit
     ANTI JOIN session_anomalies AS flag
         ON hit.session_id IS NOT DISTINCT FROM flag.session_id
-        AND hit.user_id IS NOT DISTINCT FROM flag.user_id AND hit.anomaly_type = flag.anomaly_type"""
+        AND hit.user_id IS NOT DISTINCT FROM flag.user_id
+        AND hit.anomaly_type = flag.anomaly_type"""
 
 DISTINCT_FINDINGS = f"""
     SELECT anomaly_type, details, count(*) AS hits, count(DISTINCT user_id) AS users

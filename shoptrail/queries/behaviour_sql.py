@@ -20,7 +20,9 @@ RETENTION_COHORTS = f"""
             min(monday) OVER (PARTITION BY user_id) AS cohort_week
         FROM shop_events WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL
     ),
-    cohorts AS (SELECT cohort_week, count(DISTINCT user_id) AS cohort_users FROM weekly GROUP BY ALL)
+    cohorts AS (
+        SELECT cohort_week, count(DISTINCT user_id) AS cohort_users FROM weekly GROUP BY ALL
+    )
     SELECT cohort_week, ((monday - cohort_week) // 7)::INT AS weeks_since, cohort_users,
         count(DISTINCT user_id) AS active_users, active_users / cohort_users AS retention,
         {REVENUE} AS revenue

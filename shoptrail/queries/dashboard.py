@@ -79,7 +79,7 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_to_dashboard(
     spark: SparkSession, data_dir: str, backend: ModelBackend = StandInBackend()
 ) -> DataFrame:
-    """Run the whole flow on copies of the raw table and the logs, and count rows before and after."""
+    """Run the whole flow on copies of the raw table and the logs, and show how each table grew."""
     warehouse = Warehouse.temporary(spark).import_sources(data_dir, "raw_events", *flow.LOGS)
     messages = stream_table(spark, data_dir, "topic_messages")
     return flow.topic_to_dashboard(warehouse, messages, backend, run_id="first")

@@ -18,9 +18,10 @@ from shoptrail.streaming import ingest
 
 
 def read_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribe to the topic from its earliest message and report how far each partition reaches."""
+    """Follow the topic from its earliest message, and report how far each partition reaches."""
     warehouse = Warehouse.temporary(spark)
-    ingest.track_topic(warehouse, stream_table(spark, data_dir, "topic_messages")).awaitTermination()
+    stream = stream_table(spark, data_dir, "topic_messages")
+    ingest.track_topic(warehouse, stream).awaitTermination()
     return warehouse.read("topic_positions")
 
 
@@ -48,7 +49,7 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the event history to a folder topic, and return each message as the loader reads it."""
+    """Replay the history to a folder topic, and return each message as the loader reads it."""
     topic = FolderTopic(f"{scratch.new_folder(spark)}/topic")
     topic.send(messages.encode_events(scan_table(spark, data_dir, "shop_events")))
     return messages.decode_events(topic.read(spark)).select(
@@ -88,7 +89,7 @@ def all_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the raw table to the stored history in several loads, and count rows per event date."""
+    """Append the raw table to the stored history in several loads, and count rows per date."""
     warehouse = Warehouse.temporary(spark)
     incremental.start_history(warehouse, scan_table(spark, data_dir, "shop_events"))
     incremental.append_staged_events(warehouse, scan_table(spark, data_dir, "raw_events"), loads=3)

@@ -24,7 +24,9 @@ DUPLICATE_EVENTS_CHECK = f"""
         if(n > 0, n || ' duplicate event_id(s) found', 'No duplicate events found') AS details
     FROM (
         SELECT count(*) AS n
-        FROM (FROM ({RAW_DOCUMENTS}) QUALIFY row_number() OVER (PARTITION BY fields['event_id']) = 2)
+        FROM (
+            FROM ({RAW_DOCUMENTS}) QUALIFY row_number() OVER (PARTITION BY fields['event_id']) = 2
+        )
     )"""
 
 NEGATIVE_DURATION_CHECK = f"""

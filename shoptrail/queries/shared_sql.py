@@ -1,4 +1,4 @@
-"""Building blocks of the DuckDB statements. These expect the source tables as views of that name."""
+"""Building blocks of the DuckDB statements, which expect each source table as a view."""
 
 
 def over_events(events: str, statement: str) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.clock import utc_now
-from shoptrail.operators.relational import join_on_keys, keep_matching
+from shoptrail.operators.relational import join_on_keys, key_filter
 from shoptrail.schemas import TableSpec
 from shoptrail.sources import files
 
@@ -32,6 +32,7 @@ REPLACE = "replace"
 COMPACTION_INTERVAL = 16
 COMPACTION_SHARE = 0.25
 
+_FOLDER_COLUMNS = "version int, mode string, load string"
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
 
@@ -99,7 +100,7 @@ class Table:
         return self._write(rows.select(*self.columns), APPEND, load_id)
 
     def adopt(self, rows: DataFrame, load_id: str) -> str:
-        """Append rows from another system with their own write times, and null for what they lack."""
+        """Append another system's rows with their own write times, and null for what they lack."""
         return self._write(rows.to(self.schema), APPEND, load_id)
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> str:
@@ -119,7 +120,7 @@ class Table:
             self.replace(fold(self.read()) if fold else self.read())
 
     def _scan(self, loads: Sequence[Load], *more_columns: str) -> DataFrame:
-        schema = ", ".join([self.spec.columns, *more_columns, "version int, mode string, load string"])
+        schema = ", ".join([self.spec.columns, *more_columns, _FOLDER_COLUMNS])
         if not loads:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -169,7 +170,7 @@ class KeyedTable(Table):
         """The current rows that match a row of ``wanted``, which holds some of the key columns."""
         loads = self.current_loads()
         rows = self._scan(loads, "_deleted boolean")
-        return self._newest(keep_matching(rows, wanted) if loads else rows)
+        return self._newest(key_filter(wanted)(rows) if loads else rows)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         by_age = Window.partitionBy(*self.spec.keys).orderBy(F.desc("version"))

@@ -10,8 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.clock import time_slot
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, revenue
-from shoptrail.operators.relational import keep_matching, top_per_group
-from shoptrail.operators.timeline import attach_next
+from shoptrail.operators.relational import key_filter, top_per_group
 from shoptrail.schemas import SESSION_KEY
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.runner import cached, start_stream
@@ -63,32 +62,22 @@ def stream_cart_conversions(
     """Keep in ``cart_conversions`` each cart event and the first purchase within its deadline.
 
     Either may arrive first. A stream-stream join would pair every cart of a key with every
-    purchase. Instead both are stored by time slots as wide as the deadline, and each batch redoes
-    an as-of join for the slots around its own events.
+    purchase. Instead both are filed under time slots as wide as the deadline, a purchase also under
+    the slot before its own. Each slot then holds all that can settle its carts, and a batch goes
+    through only the slots that it adds to.
     """
     steps, carts = warehouse.table("cart_steps"), warehouse.keyed_table("cart_conversions")
-    time, slot = F.col("event_timestamp"), F.col("slot")
-
-    def stored_near(batch: DataFrame, event_type: str, reach: int, time_name: str) -> DataFrame:
-        # A new purchase may settle carts of its own slot and of the one before.
-        first = F.when(is_type(PURCHASE), slot - 1).otherwise(slot)
-        slots = batch.select(*_CART_KEY, F.explode(F.sequence(first, slot + reach)).alias("slot"))
-        near = keep_matching(steps.read().where(is_type(event_type)), slots)
-        return near.select(*_CART_KEY, time.alias(time_name))
 
     def write(batch: DataFrame, load_id: str) -> None:
-        with cached(batch):
-            steps.append(batch.distinct(), load_id)
-            steps.compact_if_due(lambda rows: rows.distinct())
-            affected = stored_near(batch, CART, 0, "carted_at").distinct()
-            purchases = stored_near(batch, PURCHASE, 1, "purchased_at")
-            settled = attach_next(
-                affected, purchases, _CART_KEY, "carted_at", "purchased_at", within=deadline
-            )
-            carts.upsert(settled.withColumn("converted", known("purchased_at")), load_id)
+        steps.append(batch, load_id)
+        touched = key_filter(steps.read_loads(load_id).select(*_CART_KEY, "slot"))
+        steps.compact_if_due(lambda rows: rows.distinct())
+        carts.upsert(_settle_carts(touched(steps.read()), deadline), load_id)
 
+    own_slot = time_slot(F.col("event_timestamp"), deadline)
+    slots = F.sequence(F.when(is_type(PURCHASE), own_slot - 1).otherwise(own_slot), own_slot)
     arrivals = events.where(is_type(CART, PURCHASE) & known(*_CART_KEY, "event_timestamp")).select(
-        *_CART_KEY, time_slot(time, deadline).alias("slot"), "event_type", time
+        *_CART_KEY, F.explode(slots).alias("slot"), "event_type", "event_timestamp"
     )
     return start_stream(warehouse, "cart_conversions", arrivals, write, interval)
 
@@ -116,6 +105,22 @@ def stream_user_visits(
     return start_stream(warehouse, "user_visits", timed, write, interval)
 
 
+def _settle_carts(steps: DataFrame, deadline: timedelta) -> DataFrame:
+    """Go backwards through each slot, carrying the next purchase along to the carts before it."""
+    time = F.col("event_timestamp")
+    instants = steps.groupBy(*_CART_KEY, "slot", time).agg(
+        F.bool_or(is_type(CART)).alias("carted"), F.bool_or(is_type(PURCHASE)).alias("bought")
+    )
+    backwards = Window.partitionBy(*_CART_KEY, "slot").orderBy(time.desc())
+    next_purchase = F.min(F.when(F.col("bought"), time)).over(backwards)
+    in_time = F.when(next_purchase <= time + F.lit(deadline), next_purchase)
+    return (
+        instants.withColumn("purchased_at", in_time)
+        .where("carted")
+        .withColumns({"carted_at": time, "converted": known("purchased_at")})
+    )
+
+
 def _fragments(events: DataFrame, gap: timedelta) -> DataFrame:
     """Sum up events per user and slot as wide as the gap, since those belong to one visit.
 

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 
 from shoptrail.operators.anomalies import DETAILS
 from shoptrail.operators.intents import INTENTS
-from shoptrail.schemas import EVENT_TEXT_FIELDS
+from shoptrail.schemas import MESSAGE_KEYS
 from tests.support import Event
 
 # Half an hour before clocks in New York skip from 02:00 to 03:00.
@@ -20,7 +20,7 @@ _STEPS = [timedelta(hours=hours) for hours in (0, 0, 0, 0.5, 1, 24, 168, 336, 67
 _NUDGES = [timedelta(seconds=seconds) for seconds in (0, 0, 0, 1e-6, 0.9, 2.1, 3, 299, 300, 1800)]
 
 # The last two sort differently by code point than by UTF-16 unit.
-_NAMES = ["Lamp", "lamp", " Lamp", 'Say "hi"\\\n%s', "Café", "Café", "", "～", "🌿"]
+_NAMES = ["Lamp", "lamp", " Lamp", 'Say "hi"\\\n%s', "Café", "Cafe\u0301", "", "～", "🌿"]
 _USERS = [*(f"user-{n}" for n in range(24)), "", "Bot", None]
 _PRODUCTS = [*(f"p{n}" for n in range(11)), "", None]
 _TYPES = [*["view"] * 6, *["add_to_cart", "purchase"] * 3, "View", "purchase ", "", None]
@@ -97,7 +97,8 @@ def _events(draw: random.Random, visits: int) -> list[Event]:
                     _time(draw),
                 )
             )
-    events.append(Event(event_timestamp=datetime(1969, 12, 31, 23, 59, 59, 500_000), loaded_at=_BASE))
+    reset_clock = datetime(1969, 12, 31, 23, 59, 59, 500_000)
+    events.append(Event(event_timestamp=reset_clock, loaded_at=_BASE))
     for n in range(3):
         events.append(Event(None, "buyer", f"b{n}", "purchase", loaded_at=_BASE))
     return _with_repeats(draw, events)
@@ -105,7 +106,7 @@ def _events(draw: random.Random, visits: int) -> list[Event]:
 
 def _document(event: Event) -> str:
     time = event.event_timestamp and event.event_timestamp.isoformat()
-    return json.dumps({**dict(zip(EVENT_TEXT_FIELDS, event)), "price": event.price, "timestamp": time})
+    return json.dumps(dict(zip(MESSAGE_KEYS, event._replace(event_timestamp=time))))
 
 
 def _label(draw: random.Random) -> tuple:
@@ -114,8 +115,8 @@ def _label(draw: random.Random) -> tuple:
 
 def _reply(draw: random.Random) -> str | None:
     good = json.dumps({"intent": draw.choice(_LABELS), "reasoning": draw.choice(["r", None, [1]])})
-    bad = [f"```json\n{good}\n```", f"{good} Done.", f"[{good}]", '{"intent": "x"}', "🌿" * 150, None]
-    return draw.choice([good, good, f" \n{good}\t　", draw.choice(bad)])
+    bad = [f"```json\n{good}\n```", f"{good} Done.", f"[{good}]", '{"intent": "x"}', "🌿" * 150]
+    return draw.choice([good, good, f"\u00a0\n{good}\t\u3000", draw.choice([*bad, None])])
 
 
 def _flag(draw: random.Random) -> tuple:

@@ -17,7 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass
 class RecordingBackend:
-    """Answers like the stand-in, and leaves one file per prompt, since it runs in other processes."""
+    """Answers like the stand-in. It runs in other processes, so it records prompts as files."""
 
     folder: Path
     tasks: int | None = 2

@@ -76,7 +76,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SOURCE_TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(pattern)).create_view(name)
     return connection
 
 
@@ -84,7 +85,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], ordered=False) -> None:
+def assert_same_rows(
+    actual: Iterable[Sequence], expected: Iterable[Sequence], ordered: bool = False
+) -> None:
     """Compare two bags of rows. Doubles may differ by what the order of a sum can cause."""
     actual, expected = list(actual), list(expected)
     if not ordered:

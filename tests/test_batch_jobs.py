@@ -72,8 +72,9 @@ def test_labelling_resumes_with_what_is_missing(warehouse, source, sessions, awk
     warehouse.import_sources(awkward_dir, "session_intent")
     with stopped_after_writing("session_intent"):
         labelling.classify_intent(warehouse, sessions, StandInBackend(), sessions_per_batch=20)
-    missing = pending_sessions(sessions, warehouse.read("session_intent")).dropna(subset="session_id")
-    assert labelling.classify_intent(warehouse, sessions, StandInBackend()).count() == missing.count()
+    pending = pending_sessions(sessions, warehouse.read("session_intent"))
+    missing = pending.dropna(subset="session_id").count()
+    assert labelling.classify_intent(warehouse, sessions, StandInBackend()).count() == missing
 
     backend = RecordingBackend(tmp_path)
     assert labelling.classify_intent(warehouse, sessions, backend).isEmpty()
@@ -81,7 +82,7 @@ def test_labelling_resumes_with_what_is_missing(warehouse, source, sessions, awk
     log = warehouse.table("session_intent").read_with_load_ids()
     added = log.where(F.col("load") != "import").select("session_id", "user_id", "intent")
     assert_matches_sql(added, awkward_dir, intents_sql.NEW_LABELS)
-    assert 0 < missing.count() < added.count() == log.count() - source("session_intent").count()
+    assert 0 < missing < added.count() == log.count() - source("session_intent").count()
 
 
 def test_a_limit_never_splits_a_shared_session_id(spark, warehouse):

@@ -12,7 +12,7 @@ def run(spark):
     return lambda *arguments: main([str(argument) for argument in arguments], spark)
 
 
-def test_published_events_come_back_as_the_same_marts(run, warehouse, awkward_dir, tmp_path, capsys):
+def test_published_events_give_the_same_marts(run, warehouse, awkward_dir, tmp_path, capsys):
     stored, topic = ("--warehouse", warehouse.root), ("--topic", tmp_path / "topic")
     assert run("publish", "--data-dir", awkward_dir, *topic) == 0
     run("stream", "raw_events", *stored, *topic)

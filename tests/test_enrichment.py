@@ -29,7 +29,7 @@ def test_prompt_holds_the_texts_labels_and_keys(spark):
 def test_reading_replies(spark):
     failed = prompts.UNREADABLE_PREFIX
     readings = {
-        ' \n{"intent": "browsing", "reasoning": " r "}\t': (True, "browsing", " r "),
+        '\u00a0\n{"intent": "browsing", "reasoning": " r "}\t': (True, "browsing", " r "),
         '{"intent": "a", "intent": "other", "reasoning": null, "x": 1}': (True, "other", None),
         '{"intent": ["a", "b"], "reasoning": 2}': (True, '["a","b"]', "2"),
         '{"intent": "browsing"}': (False, "unclassified", failed + '{"intent": "browsing"}'),

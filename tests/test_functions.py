@@ -59,7 +59,7 @@ def test_ratios_round_half_up_exactly(spark):
     ]
 
 
-@pytest.mark.parametrize("counts", [[7], [3] * 11, [1] * 9 + [20], [10**12, 10**12 + 1, 10**12 + 2]])
+@pytest.mark.parametrize("counts", [[7], [3] * 11, [1] * 9 + [20], range(10**12, 10**12 + 3)])
 def test_upper_fence(spark, counts):
     n = F.col("n")
     fence = frame(spark, zip(counts), "n bigint").agg(
@@ -73,6 +73,6 @@ def test_upper_fence(spark, counts):
 
 
 def test_strip_removes_what_python_removes(spark):
-    texts = [" \t\r\n a b   　\x1f\x85", "​kept﻿", "", "\n"]
+    texts = [" \t\r\n a b \u00a0\u2003\u3000\x1f\x85", "\u200bkept\ufeff", "", "\n"]
     stripped = frame(spark, zip(texts), "text string").select(strip(F.col("text")))
     assert rows_of(stripped) == [(text.strip(),) for text in texts]

@@ -180,9 +180,8 @@ def test_published_messages_read_back_as_their_events(spark, data_dir):
         assert "\n" not in message
         assert list(json.loads(message).items()) == list(zip(MESSAGE_KEYS, values))
     source = duck(data_dir).sql(f"SELECT {', '.join(EVENT_FIELDS)} FROM shop_events").fetchall()
-    assert_same_rows(
-        [row[:-1] for row in published], [(*rest, time and time.isoformat()) for *rest, time in source]
-    )
+    expected = [(*fields, time and time.isoformat()) for *fields, time in source]
+    assert_same_rows([row[:-1] for row in published], expected)
 
 
 def test_raw_table_holds_the_value_of_every_readable_message(spark, data_dir):

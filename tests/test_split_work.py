@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators import accounts, browsing, products, timeline
 from shoptrail.operators.ranks import exact_quantiles
-from shoptrail.operators.relational import keep_matching
+from shoptrail.operators.relational import key_filter
 from shoptrail.queries import anomalies_sql, behaviour, behaviour_sql
 from shoptrail.sources.tables import scan_table
 from tests.support import (
@@ -105,7 +105,7 @@ def test_exact_quantiles_in_groups_small_and_large(spark):
 def test_matching_with_and_without_a_broadcast(spark, limit):
     points = random_points(5, 50)
     wanted = frame(spark, [("a",), ("a",), (None,)], "key string")
-    kept = keep_matching(frame(spark, points, POINTS), wanted, max_broadcast_bytes=limit)
+    kept = key_filter(wanted, max_broadcast_bytes=limit)(frame(spark, points, POINTS))
     assert_same_rows(rows_of(kept), [point for point in points if point[0] in ("a", None)])
 
 

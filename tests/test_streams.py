@@ -97,7 +97,8 @@ def test_a_stream_with_an_interval_keeps_running(spark, warehouse, awkward_dir):
         assert query.isActive
     finally:
         query.stop()
-    assert_matches_sql(warehouse.read("topic_positions"), awkward_dir, ingestion_sql.TOPIC_POSITIONS)
+    positions = warehouse.read("topic_positions")
+    assert_matches_sql(positions, awkward_dir, ingestion_sql.TOPIC_POSITIONS)
 
 
 def test_the_session_stream_refuses_a_mart_that_it_did_not_build(spark, warehouse, deliver):
@@ -122,7 +123,7 @@ def test_an_alert_is_raised_at_once_and_withdrawn_later(warehouse, deliver):
 def test_a_late_event_completes_a_burst(warehouse, deliver):
     deliver(alerts.stream_user_bursts, *[Event()] * 19, Event(event_timestamp=at(days=30)))
     assert warehouse.read("user_bursts").isEmpty()
-    deliver(alerts.stream_user_bursts, Event(event_timestamp=at(59.9)), Event(event_timestamp=at(60)))
+    deliver(alerts.stream_user_bursts, *(Event(event_timestamp=at(s)) for s in (59.9, 60)))
     assert rows_of(warehouse.read("user_bursts")) == [("u", at(0), 20, at(0), at(59.9))]
 
 
@@ -135,7 +136,8 @@ def test_a_late_event_moves_last_seen_back(warehouse, deliver):
 def test_late_events_join_and_extend_visits(warehouse, deliver):
     steps = [([0, 60], [(0, 0, 1), (60, 60, 1)]), ([30], [(0, 60, 3)]), ([-30], [(-30, 60, 4)])]
     for minutes, expected in steps:
-        deliver(activity.stream_user_visits, *(Event(event_timestamp=at(minutes=m)) for m in minutes))
+        events = [Event(event_timestamp=at(minutes=m)) for m in minutes]
+        deliver(activity.stream_user_visits, *events)
         assert_same_rows(
             rows_of(warehouse.read("user_visits"), "visit_start", "visit_end", "total_events"),
             [(at(minutes=start), at(minutes=end), events) for start, end, events in expected],

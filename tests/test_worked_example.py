@@ -1,7 +1,6 @@
 """Fifteen messages, made up for the test, followed by hand through marts, rules and checks."""
 
 import json
-from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -137,11 +136,11 @@ def test_checks(spark, raw, sessions):
 
 def test_checks_that_the_example_cannot_fail(spark):
     backwards = frame(spark, [(-1,), (0,), (None,)], "session_duration_seconds bigint")
-    assert rows_of(checks.check_negative_duration(backwards), "status", "violations") == [("FAIL", 1)]
+    outcome = checks.check_negative_duration(backwards)
+    assert rows_of(outcome, "status", "violations") == [("FAIL", 1)]
     four = frame(spark, [("unclassified",)] * 4, "intent string")
     assert rows_of(checks.check_unclassified_intents(four), "status") == [("FAIL",)]
-    lenient = replace(checks.UNCLASSIFIED_INTENTS, tolerance=4)
-    assert rows_of(checks.check_unclassified_intents(four, lenient), "status") == [("PASS",)]
+    assert rows_of(checks.check_unclassified_intents(four, tolerance=4), "status") == [("PASS",)]
 
 
 def test_only_declared_column_tests_run(spark):
