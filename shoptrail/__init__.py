@@ -7,5 +7,6 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few helpers that run in Python workers travel with their tasks, so the package only has to
-# be installed where a job is submitted.
+# be installed where a job is submitted. All that they name travels too: let them name constants and
+# functions of this package, not whole modules.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

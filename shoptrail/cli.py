@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from shoptrail.enrichment.backends import ChatBackend, ModelBackend, StandInBackend
 from shoptrail.functions.text import FAIL
 from shoptrail.operators.checks import run_column_tests
-from shoptrail.operators.messages import decode_events, encode_events
+from shoptrail.operators.staging import staged_messages
 from shoptrail.plans import dashboard, flow, labelling, models, monitoring
 from shoptrail.queries.listing import all_queries
 from shoptrail.schemas import SOURCE_TABLES, WAREHOUSE_TABLES
 from shoptrail.session import build_session
 from shoptrail.sources.tables import scan_table
-from shoptrail.sources.topic import FolderTopic, KafkaTopic, Topic
+from shoptrail.sources.topic import FolderTopic, KafkaTopic, Topic, publish_events
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming import activity, alerts, ingest, marts
 
@@ -56,12 +56,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _import(spark: SparkSession, options: Namespace) -> None:
     """Copy an existing raw table or logs into the warehouse, once."""
-    Warehouse(spark, options.warehouse).import_sources(options.data_dir, *options.tables)
+    _warehouse(spark, options).import_sources(options.data_dir, *options.tables)
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Replay the table shop_events as messages on the topic."""
-    _topic(options).send(encode_events(scan_table(spark, options.data_dir, "shop_events")))
+    publish_events(scan_table(spark, options.data_dir, "shop_events"), _topic(options))
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -70,36 +70,36 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     if options.table in MESSAGE_STREAMS:
         job = MESSAGE_STREAMS[options.table]
     else:
-        job, rows = EVENT_STREAMS[options.table], ingest.staged_messages(decode_events(rows))
+        job, rows = EVENT_STREAMS[options.table], staged_messages(rows)
     if job is marts.stream_session_intent:
         job = partial(job, backend=_backend(options))
-    job(Warehouse(spark, options.warehouse), rows, interval=options.every).awaitTermination()
+    job(_warehouse(spark, options), rows, interval=options.every).awaitTermination()
 
 
 def _build(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the staged events and both marts from the raw table."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     models.build_models(warehouse)
     _print(models.control_totals(warehouse))
 
 
 def _test(spark: SparkSession, options: Namespace) -> int:
     """Run the tests declared on the models' columns. The exit status is 1 if any fails."""
-    results = run_column_tests(models.MODEL_TESTS, Warehouse(spark, options.warehouse).read).cache()
+    results = run_column_tests(models.MODEL_TESTS, _warehouse(spark, options).read).cache()
     _print(results)
     return int(not results.where(F.col("status") == FAIL).isEmpty())
 
 
 def _classify(spark: SparkSession, options: Namespace) -> None:
     """Label the sessions that have no intent yet."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     sessions = warehouse.read("fct_sessions")
     _print(labelling.classify_intent(warehouse, sessions, _backend(options), options.limit))
 
 
 def _detect(spark: SparkSession, options: Namespace) -> None:
     """Flag and explain bot-like sessions and users."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     sessions, users = warehouse.read("fct_sessions"), warehouse.read("fct_users")
     flags = monitoring.detect_anomalies(
         warehouse, sessions, users, _backend(options), skip_existing=options.only_new
@@ -109,24 +109,30 @@ def _detect(spark: SparkSession, options: Namespace) -> None:
 
 def _check(spark: SparkSession, options: Namespace) -> None:
     """Run the data-quality checks and explain the failures."""
-    _print(monitoring.quality_report(Warehouse(spark, options.warehouse), _backend(options)))
+    _print(monitoring.quality_report(_warehouse(spark, options), _backend(options)))
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Refresh the dashboard's panels."""
-    panels = dashboard.refresh_dashboard(Warehouse(spark, options.warehouse))
+    panels = dashboard.refresh_dashboard(_warehouse(spark, options))
     _print(dashboard.panel_figures(panels))
 
 
 def _flow(spark: SparkSession, options: Namespace) -> None:
     """Run everything from the topic to the dashboard. Repeat the run id to resume after a stop."""
-    warehouse, messages = Warehouse(spark, options.warehouse), _topic(options).read_stream(spark)
+    warehouse, messages = _warehouse(spark, options), _topic(options).read_stream(spark)
     _print(flow.topic_to_dashboard(warehouse, messages, _backend(options), options.run_id))
 
 
 def _show(spark: SparkSession, options: Namespace) -> None:
     """Print the first rows of a table or panel."""
-    _print(Warehouse(spark, options.warehouse).read(options.table))
+    _print(_warehouse(spark, options).read(options.table))
+
+
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of a table whose data files are no longer needed. Nothing is deleted."""
+    for load in _warehouse(spark, options).table(options.table).superseded_loads():
+        print(load.folder)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -142,6 +148,10 @@ def _print(rows: DataFrame) -> None:
     rows.show(n=40, truncate=80)
 
 
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.database)
+
+
 def _topic(options: Namespace) -> Topic:
     return KafkaTopic(options.kafka, options.topic) if options.kafka else FolderTopic(options.topic)
 
@@ -159,6 +169,7 @@ def _backend(options: Namespace) -> ModelBackend:
 def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    warehouse.add_argument("--database", help="existing database to list models and panels in")
     sources = argparse.ArgumentParser(add_help=False)
     sources.add_argument("--data-dir", required=True, help="folder of the source tables")
     topic = argparse.ArgumentParser(add_help=False)
@@ -198,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, warehouse)
     command("flow", _flow, warehouse, topic, model).add_argument("--run-id", required=True)
     command("show", _show, warehouse).add_argument("table")
+    command("superseded", _superseded, warehouse).add_argument("table")
 
     queries = all_queries()
     querying = command("query", _query, sources)

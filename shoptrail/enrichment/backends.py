@@ -13,7 +13,8 @@ from http import HTTPStatus
 from typing import Protocol
 from urllib import error, request
 
-from shoptrail.operators import anomalies, checks, intents
+from shoptrail.operators import anomalies, checks
+from shoptrail.operators.intents import ABANDONED_CART, BROWSING, COMPARISON_SHOPPING, READY_TO_BUY
 
 
 class ModelBackend(Protocol):
@@ -127,11 +128,11 @@ class StandInBackend:
     def _label(self, facts: re.Match[str]) -> tuple[str, str]:
         seconds = int(facts["seconds"] or 0)
         if facts["bought"]:
-            return intents.READY_TO_BUY, "The visitor completed a purchase."
+            return READY_TO_BUY, "The visitor completed a purchase."
         if facts["carted"] and seconds >= self.engaged_seconds:
-            return intents.READY_TO_BUY, "The visitor filled the cart during a long visit."
+            return READY_TO_BUY, "The visitor filled the cart during a long visit."
         if facts["carted"]:
-            return intents.ABANDONED_CART, "The visitor filled the cart and left without paying."
+            return ABANDONED_CART, "The visitor filled the cart and left without paying."
         if facts["viewed"] and 0 < seconds < self.engaged_seconds:
-            return intents.COMPARISON_SHOPPING, "The visitor looked briefly and chose nothing."
-        return intents.BROWSING, "The visitor looked around without touching the cart."
+            return COMPARISON_SHOPPING, "The visitor looked briefly and chose nothing."
+        return BROWSING, "The visitor looked around without touching the cart."

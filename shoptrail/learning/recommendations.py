@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known
 from shoptrail.learning.holdout import HOLDOUT, cutoff
-from shoptrail.operators.relational import join_on_keys, share_within, top_per_group, union_all
+from shoptrail.operators.relational import join_on_keys, top_per_group, union_all
 from shoptrail.operators.timeline import count_transitions
 from shoptrail.sources import scratch
 
@@ -35,18 +35,24 @@ def recommend_products(
         & (F.col("event_timestamp") < cutoff(events, "loaded_at", holdout))
     )
     met = scratch.save(interactions.select("user_id", "product_id").distinct())
+    per_user = met.groupBy("user_id").count()
+    most, total = per_user.agg(F.max("count"), F.sum("count")).fillna(0).first()
     # A ballot names a product or a place in the charts. It votes for that product's neighbours or
     # for the holder of that place, and strikes the product itself from the user's list.
-    charts = _charts(met)
+    audiences = met.groupBy("product_id").count().withColumn("offer", F.col("product_id"))
+    charts = top_per_group(audiences, [], [F.desc("count"), "offer"], most + n, "place")
     offers = union_all(
         _neighbours(interactions, neighbours),
-        charts,
-        charts.select(F.col("offer").alias("product_id"), "offer", F.lit(True).alias("struck")),
+        charts.select("place", "offer", (F.col("count") / total).alias("score")),
+        audiences.select("product_id", "offer", F.lit(True).alias("struck")),
         fill_missing=True,
     )
+    # Among that many top places, n are sure to hold products that are new to the user.
+    places = F.explode(F.sequence(F.lit(1), (F.col("count") + n).cast("int")))
+    chart_ballots = per_user.select("user_id", places.alias("place"))
     # Ballots are shuffled by user before they multiply into votes, which spares the votes a shuffle
     # wherever the offers are small enough to broadcast. A user has at most two per product.
-    ballots = union_all(met, _chart_places(met, n), fill_missing=True).repartition("user_id")
+    ballots = union_all(met, chart_ballots, fill_missing=True).repartition("user_id")
     candidates = (
         join_on_keys(ballots, scratch.save(offers), ["product_id", "place"], "inner")
         .groupBy("user_id", F.col("offer").alias("product_id"))
@@ -71,20 +77,3 @@ def _neighbours(interactions: DataFrame, size: int) -> DataFrame:
     )
     closest = top_per_group(scored, ["product_id"], [F.desc("steps"), "neighbour"], size, "rank")
     return closest.select("product_id", F.col("neighbour").alias("offer"), "score")
-
-
-def _charts(met: DataFrame) -> DataFrame:
-    """Each product's place by its number of users, and its share of them all as a weak vote."""
-    # These windows have no partitions, but they see only one row per product.
-    audiences = met.groupBy("product_id").count()
-    return audiences.select(
-        F.row_number().over(Window.orderBy(F.desc("count"), "product_id")).alias("place"),
-        F.col("product_id").alias("offer"),
-        share_within("count").alias("score"),
-    )
-
-
-def _chart_places(met: DataFrame, n: int) -> DataFrame:
-    """For each user, enough of the top places that ``n`` of their holders must be new to them."""
-    places = F.explode(F.sequence(F.lit(1), (F.col("count") + n).cast("int")))
-    return met.groupBy("user_id").count().select("user_id", places.alias("place"))

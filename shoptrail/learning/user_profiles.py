@@ -18,6 +18,7 @@ FEATURES = ("log_sessions", "log_events", "cart_share", "purchase_share")
 
 # A deviation, or an eigenvalue of the correlations, below this is rounding noise around zero.
 _NOISE = 1e-12
+_K_MEANS_STARTS = 5
 
 
 def user_features(sessions: DataFrame) -> DataFrame:
@@ -41,8 +42,14 @@ def segment_users(sessions: DataFrame, segments: int = 5, seed: int = 0) -> Data
     if not scaled:
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*scaled)))
-    k_means = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-2, seed=seed)
-    return k_means.fit(points).transform(points).drop("features")
+    fillable = users.select(*FEATURES).distinct().limit(segments).count()
+    k_means = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-2)
+    # An unlucky start leaves a segment empty. Each new start searches longer for its centres.
+    for attempt in range(_K_MEANS_STARTS):
+        model = k_means.setSeed(seed + attempt).setInitSteps(2 + 2 * attempt).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) >= fillable:
+            break
+    return model.transform(points).drop("features")
 
 
 def score_user_outliers(sessions: DataFrame) -> DataFrame:

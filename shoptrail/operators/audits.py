@@ -32,7 +32,7 @@ def daily_raw_quality(raw: DataFrame) -> DataFrame:
     day and by id at once gets both from a single parse, without ranking an id's deliveries.
     """
     event_type, session_id = (has_value(key) for key in CRITICAL_KEYS)
-    rows = staging.parse_raw(raw).select(
+    rows = staging.parse_raw(raw, ["event_id", *CRITICAL_KEYS]).select(
         F.col("loaded_at").cast("date").alias("day"),
         json_string("event_id").alias("event_id"),
         lacks_critical_key().alias("missing"),
@@ -61,7 +61,8 @@ def daily_raw_quality(raw: DataFrame) -> DataFrame:
 
 def raw_schema_drift(raw: DataFrame) -> DataFrame:
     """Every top-level key and value type that producers send, and when it was seen."""
-    documents = staging.parse_raw(raw).where(is_object()).withColumn("document", document())
+    objects = staging.parse_raw(raw, keys=[]).where(is_object())
+    documents = objects.select("loaded_at", document().alias("document"))
     fields = documents.lateralJoin(raw.sparkSession.tvf.variant_explode(F.col("document").outer()))
     expected_type = translate(F.col("json_key"), EXPECTED_TYPES)
     return (
@@ -96,8 +97,8 @@ def reconcile_event_ids(history: DataFrame, raw: DataFrame, messages: DataFrame)
     event_id = json_string("event_id").alias("event_id")
     layers = {
         "in_history": history.select("event_id"),
-        "in_raw": staging.parse_raw(raw).select(event_id),
-        "in_topic": decode_events(messages).select(event_id),
+        "in_raw": staging.parse_raw(raw, ["event_id"]).select(event_id),
+        "in_topic": decode_events(messages, ["event_id"]).select(event_id),
     }
     sightings = union_all(*(ids.withColumn("layer", F.lit(name)) for name, ids in layers.items()))
     return (

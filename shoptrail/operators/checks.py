@@ -71,7 +71,8 @@ def lacks_critical_key() -> Column:
 
 def check_null_critical_fields(raw: DataFrame) -> DataFrame:
     """Count the raw rows that lack a critical key."""
-    return _outcomes(parse_raw(raw), {NULL_CRITICAL_FIELDS: F.count_if(lacks_critical_key())})
+    documents = parse_raw(raw, CRITICAL_KEYS)
+    return _outcomes(documents, {NULL_CRITICAL_FIELDS: F.count_if(lacks_critical_key())})
 
 
 def check_duplicate_events(raw: DataFrame) -> DataFrame:
@@ -165,7 +166,7 @@ def _value_counts(rows: DataFrame, column: str) -> DataFrame:
 def _per_event_id(raw: DataFrame) -> DataFrame:
     """Raw rows, and those lacking a critical key, per JSON value of event_id."""
     return (
-        parse_raw(raw)
+        parse_raw(raw, ["event_id", *CRITICAL_KEYS])
         .groupBy(json_text("event_id"), has_key("event_id"), json_string("event_id").isNull())
         .agg(F.count("*").alias("deliveries"), F.count_if(lacks_critical_key()).alias("lacking"))
     )

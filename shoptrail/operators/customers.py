@@ -23,9 +23,11 @@ def daily_kpis(sessions: DataFrame) -> DataFrame:
         .groupBy(F.col("session_start").cast("date").alias("session_date"))
         .agg(total_sessions, F.count_distinct("user_id").alias("users"), *other_totals)
     )
-    # This window has no partitions, but it sees only one row per calendar day.
-    week = Window.orderBy(F.unix_date("session_date")).rangeBetween(-6, Window.currentRow)
-    return days.withColumn("revenue_7d", F.sum("total_revenue").over(week))
+    # Each day lends its revenue to the six after it, and a date's own row collects what was lent.
+    lent = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
+    week = Window.partitionBy(F.date_add("session_date", "age"))
+    summed = lent.withColumn("revenue_7d", F.sum("total_revenue").over(week))
+    return summed.where(F.col("age") == 0).drop("age")
 
 
 def retention_cohorts(events: DataFrame) -> DataFrame:

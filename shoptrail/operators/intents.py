@@ -14,6 +14,7 @@ from shoptrail.operators.relational import join_on_keys, lookup, share_within
 from shoptrail.operators.sessions import FLAGS, PRODUCTS, fct_sessions, session_aggregates
 from shoptrail.operators.timeline import attach_next
 from shoptrail.schemas import SESSION_KEY
+from shoptrail.sources import scratch
 
 # The labels as the intent log spells them. The last marks a reply that could not be read.
 BROWSING = "browsing"
@@ -125,7 +126,7 @@ def intent_outcomes(intents: DataFrame, events: DataFrame, horizon: timedelta =
         "user_id", F.col("event_timestamp").alias("bought_at")
     )
     followed = attach_next(
-        labelled.select("user_id", "session_end", "intent"),
+        scratch.save(labelled.select("user_id", "session_end", "intent")),
         purchases,
         ["user_id"],
         "session_end",

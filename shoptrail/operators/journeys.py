@@ -37,7 +37,9 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
             )
         )
 
-    viewed = timed.where(is_type(VIEW)).groupBy(*SESSION_KEY).agg(F.min(time).alias("reached_at"))
+    viewed = scratch.save(
+        timed.where(is_type(VIEW)).groupBy(*SESSION_KEY).agg(F.min(time).alias("reached_at"))
+    )
     carted = next_step(viewed, CART)
     bought = next_step(carted, PURCHASE)
     waits = carted.select(F.lit(2).alias("stage_order"), "wait").unionByName(
@@ -89,7 +91,7 @@ def abandoned_carts(events: DataFrame, horizon: timedelta = WEEK) -> DataFrame:
         *SHOPPER_AND_PRODUCT, F.col("event_timestamp").alias("recovered_at")
     )
     return attach_next(
-        carts,
+        scratch.save(carts),
         purchases,
         SHOPPER_AND_PRODUCT,
         "carted_at",
@@ -102,8 +104,10 @@ def abandoned_carts(events: DataFrame, horizon: timedelta = WEEK) -> DataFrame:
 def purchase_attribution(events: DataFrame, horizon: timedelta = WEEK) -> DataFrame:
     """Credit each purchase to the shopper's last view of that product, in any session."""
     time = F.col("event_timestamp")
-    purchases = events.where(is_type(PURCHASE)).select(
-        "event_id", "user_id", "session_id", "product_id", "price", time.alias("purchased_at")
+    purchases = scratch.save(
+        events.where(is_type(PURCHASE)).select(
+            "event_id", "user_id", "session_id", "product_id", "price", time.alias("purchased_at")
+        )
     )
     views = events.where(is_type(VIEW)).select(
         *SHOPPER_AND_PRODUCT, time.alias("viewed_at"), F.col("session_id").alias("view_session_id")

@@ -5,7 +5,9 @@ Everything here works row by row, on batches and streams alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import format_iso_timestamp
@@ -16,8 +18,8 @@ from shoptrail.schemas import EVENT_TEXT_FIELDS, MESSAGE_KEYS
 POSITION = ("topic_partition", "topic_offset")
 
 
-def decode_events(messages: DataFrame) -> DataFrame:
-    """Add each message's text (``event_data``), its parsed document and a ``reason``.
+def decode_events(messages: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
+    """Add each message's text (``event_data``), its document with these keys, and a ``reason``.
 
     The reason is null for a readable message: valid UTF-8 that holds exactly one JSON value of any
     kind. Otherwise it is 'empty', 'not_utf8' or 'not_json'. No payload raises an error.
@@ -28,33 +30,32 @@ def decode_events(messages: DataFrame) -> DataFrame:
         .when(F.isnull("event_data"), "not_utf8")
         .when(~is_document(), "not_json")
     )
-    return with_document(texts, F.col("event_data"), MESSAGE_KEYS).withColumn("reason", reason)
+    return with_document(texts, F.col("event_data"), keys).withColumn("reason", reason)
+
+
+def is_readable() -> Column:
+    """Whether a decoded message holds a document."""
+    return F.isnull("reason")
 
 
-def readable_documents(decoded: DataFrame) -> DataFrame:
-    """Position and JSON text of the readable messages: the rows of the raw table.
+def raw_text() -> Column:
+    """The JSON text that the raw table keeps of a readable message.
 
     The text stays as sent, unless it repeats a key. JSON readers disagree on which value counts
     then, so such a document is written out anew with the last.
     """
     keys = F.json_object_keys("event_data")
     repeats_a_key = F.array_size(keys) > F.array_size(F.array_distinct(keys))
-    text = F.when(repeats_a_key, F.to_json(document())).otherwise(F.col("event_data"))
-    return decoded.where(F.isnull("reason")).select(*POSITION, text.alias("event_data"))
-
-
-def unreadable_messages(decoded: DataFrame) -> DataFrame:
-    """The other messages, with their original bytes and the reason: the rows of the quarantine."""
-    return decoded.where(F.isnotnull("reason")).select(
-        *POSITION, "payload", "produced_at", "reason"
-    )
+    return F.when(repeats_a_key, F.to_json(document())).otherwise(F.col("event_data"))
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """List the messages that cannot be decoded, with reason and size, for their producers."""
     size = F.coalesce(F.length("payload"), F.lit(0)).cast("bigint")
-    return unreadable_messages(decode_events(messages)).select(
-        *POSITION, "produced_at", "reason", size.alias("payload_bytes")
+    return (
+        decode_events(messages, keys=[])
+        .where(~is_readable())
+        .select(*POSITION, "produced_at", "reason", size.alias("payload_bytes"))
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, reached
@@ -46,7 +46,7 @@ def co_viewed_products(
     """
     views = scratch.save(_views_with_session_size(events))
     is_long = F.col("session_size") > long_session
-    short_counts = scratch.save(_count_short_sessions(views.where(~is_long)))
+    short_counts = _count_short_sessions(views.where(~is_long))
 
     def best(counts: DataFrame) -> DataFrame:
         enough = counts.where(F.col("shared_sessions") >= min_shared)
@@ -61,9 +61,14 @@ def co_viewed_products(
         .withColumn("bar", F.coalesce("shared_sessions", F.lit(min_shared)))
         .drop("shared_sessions")
     )
-    long_matches = _match_long_sessions(views.where(is_long), short_counts, products, long_session)
+    contenders = (
+        short_counts.join(products, "product_id")
+        .where(F.col("shared_sessions") + F.col("long_sessions") >= F.col("bar"))
+        .select(*short_counts.columns)
+    )
+    long_matches = _match_long_sessions(views.where(is_long), contenders, products, long_session)
     counts = (
-        union_all(short_counts, long_matches.withColumn("shared_sessions", F.lit(1)))
+        union_all(contenders, long_matches.withColumn("shared_sessions", F.lit(1)))
         .groupBy(*_PAIR)
         .agg(F.sum("shared_sessions").alias("shared_sessions"))
     )
@@ -88,20 +93,22 @@ def _views_with_session_size(events: DataFrame) -> DataFrame:
 
 def _count_short_sessions(views: DataFrame) -> DataFrame:
     """Shared sessions per ordered pair, over sessions whose size has been checked."""
-    return (
+    counts = (
         views.where(F.col("session_size") > 1)
         .groupBy(*SESSION_KEY)
         .agg(F.collect_list("product_id").alias("basket"))
-        .select(F.explode("basket").alias("product_id"), "basket")
-        .select("product_id", F.explode("basket").alias("other_product_id"))
-        .where(_different_products())
-        .groupBy(*_PAIR)
+        .select(F.explode("basket").alias("low"), "basket")
+        .select("low", F.explode("basket").alias("high"))
+        .where(F.col("low") < F.col("high"))
+        .groupBy("low", "high")
         .agg(F.count("*").alias("shared_sessions"))
     )
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low")
+    return scratch.save(counts).select(both_ways.alias(*_PAIR), "shared_sessions")
 
 
 def _match_long_sessions(
-    views: DataFrame, short_counts: DataFrame, products: DataFrame, shard_size: int
+    views: DataFrame, contenders: DataFrame, products: DataFrame, shard_size: int
 ) -> DataFrame:
     """One row per long session and pair in it that can still reach the first product's bar."""
     shards = F.ceil(F.col("session_size") / shard_size)
@@ -110,15 +117,12 @@ def _match_long_sessions(
         F.col("product_id").alias("other_product_id"),
         F.pmod(F.xxhash64("product_id"), shards).alias("shard"),
     )
-    lift = F.col("long_sessions")
-    open_to_newcomers = lift >= F.col("bar")
+    open_to_newcomers = F.col("long_sessions") >= F.col("bar")
 
     # Most products have too few long sessions for a new rival to emerge from them. Their known
     # rivals near the bar are looked up in those sessions one by one.
-    contenders = short_counts.join(products.where(~open_to_newcomers), "product_id").where(
-        F.col("shared_sessions") + lift >= F.col("bar")
-    )
-    probes = views.join(contenders.select(*_PAIR), "product_id")
+    known_rivals = contenders.join(products.where(~open_to_newcomers), "product_id", "semi")
+    probes = views.join(known_rivals.select(*_PAIR), "product_id")
     confirmed = join_on_keys(probes, members, [*SESSION_KEY, "other_product_id"], "semi")
 
     # The others have their long sessions searched in full, a shard at a time, so that the work for
@@ -126,9 +130,7 @@ def _match_long_sessions(
     seekers = views.join(products.where(open_to_newcomers), "product_id", "semi").withColumn(
         "shard", F.explode(F.sequence(F.lit(0), shards - 1))
     )
-    found = join_on_keys(seekers, members, [*SESSION_KEY, "shard"], "inner")
-    return union_all(confirmed.select(*_PAIR), found.where(_different_products()).select(*_PAIR))
-
-
-def _different_products() -> Column:
-    return F.col("product_id") != F.col("other_product_id")
+    found = join_on_keys(seekers, members, [*SESSION_KEY, "shard"], "inner").where(
+        F.col("product_id") != F.col("other_product_id")
+    )
+    return union_all(confirmed.select(*_PAIR), found.select(*_PAIR))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, revenue, sum_or_zero
 from shoptrail.functions.numbers import rounded_ratio
 from shoptrail.functions.ordering import tie_breakers
-from shoptrail.operators.relational import share_within, top_per_group
+from shoptrail.operators.relational import top_per_group
 from shoptrail.operators.sessions import PRODUCTS
 from shoptrail.schemas import SESSION_KEY
 
@@ -133,13 +133,13 @@ def intent_breakdown(intents: DataFrame, sessions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("labels"))
     )
     owners = sessions.groupBy("session_id").agg(F.count("*").alias("owners"))
-    return (
+    counts = (
         labels.join(owners, "session_id")
         .groupBy("intent")
         .agg(F.sum(F.col("labels") * F.col("owners")).alias("sessions"))
-        .withColumn("share", share_within("sessions"))
-        .orderBy(F.desc("sessions"), "intent")
     )
+    share = F.col("sessions") / counts.agg(F.sum("sessions")).scalar()
+    return counts.withColumn("share", share).orderBy(F.desc("sessions"), "intent")
 
 
 def recent_intents(intents: DataFrame, sessions: DataFrame, n: int = 6) -> DataFrame:

@@ -11,6 +11,7 @@ from shoptrail.functions.clock import parse_iso_timestamp
 from shoptrail.functions.documents import has_key, has_value, json_number, json_text, with_document
 from shoptrail.functions.events import VIEW, is_type, known
 from shoptrail.functions.ordering import nulls_last
+from shoptrail.operators.messages import POSITION, decode_events
 from shoptrail.schemas import EVENT_FIELDS, EVENT_TEXT_FIELDS, MESSAGE_KEYS
 
 # What decides between deliveries of one event id that were loaded at the same time.
@@ -25,9 +26,9 @@ _DELIVERY_TIE_ORDER = (
 )
 
 
-def parse_raw(raw: DataFrame) -> DataFrame:
-    """Add the parsed document to rows of the raw table."""
-    return with_document(raw, F.col("event_data"), MESSAGE_KEYS)
+def parse_raw(raw: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
+    """Add to rows of the raw table their document, parsed for these keys."""
+    return with_document(raw, F.col("event_data"), keys)
 
 
 def is_event() -> Column:
@@ -75,6 +76,11 @@ def stg_events(raw: DataFrame, strict: bool = False) -> DataFrame:
     return typed_events(parse_raw(raw).where(is_event()), ["loaded_at"], strict)
 
 
+def staged_messages(messages: DataFrame) -> DataFrame:
+    """The typed events among topic messages, with their positions, bypassing the raw table."""
+    return typed_events(decode_events(messages).where(is_event()), POSITION)
+
+
 def filter_events(
     events: DataFrame, event_type: str = VIEW, columns: Sequence[str] = ("*",)
 ) -> DataFrame:

@@ -38,7 +38,8 @@ def attach_running(
     """Give each row aggregates over the points that have its keys, up to and including its time.
 
     ``totals`` maps columns of ``points`` to ``F.sum``, ``F.min`` or ``F.max``. With ``forward``
-    they cover the points from the row's time on. A null key or time matches nothing.
+    they cover the points from the row's time on. A null key or time matches nothing. ``rows`` is
+    read twice, so save it first if it is costly to compute.
     """
     rows = rows.withColumn("_time", row_time)
     asked = rows.select(*keys, "_time", F.lit(True).alias("_asked"))

@@ -10,9 +10,8 @@ from shoptrail.operators import messages, relational, staging
 from shoptrail.plans import incremental
 from shoptrail.plans.models import build_model
 from shoptrail.schemas import EVENT_TEXT_FIELDS
-from shoptrail.sources import scratch
+from shoptrail.sources import scratch, topic
 from shoptrail.sources.tables import scan_table, stream_table
-from shoptrail.sources.topic import FolderTopic
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming import ingest
 
@@ -27,8 +26,8 @@ def read_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message, and show the kind of JSON value it holds or why it is unreadable."""
-    kind = F.when(F.isnull("reason"), json_type(document()))
-    return messages.decode_events(scan_table(spark, data_dir, "topic_messages")).select(
+    kind = F.when(messages.is_readable(), json_type(document()))
+    return messages.decode_events(scan_table(spark, data_dir, "topic_messages"), keys=[]).select(
         *messages.POSITION, "event_data", kind.alias("json_type"), "reason"
     )
 
@@ -38,7 +37,7 @@ def ingest_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     stream = stream_table(spark, data_dir, "topic_messages")
     ingest.ingest_raw_events(warehouse, stream).awaitTermination()
-    return staging.parse_raw(warehouse.read("raw_events")).select(
+    return staging.parse_raw(warehouse.read("raw_events"), ["event_id"]).select(
         *messages.POSITION, json_string("event_id").alias("event_id"), "event_data"
     )
 
@@ -50,9 +49,9 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the history to a folder topic, and return each message as the loader reads it."""
-    topic = FolderTopic(f"{scratch.new_folder(spark)}/topic")
-    topic.send(messages.encode_events(scan_table(spark, data_dir, "shop_events")))
-    return messages.decode_events(topic.read(spark)).select(
+    target = topic.FolderTopic(f"{scratch.new_folder(spark)}/topic")
+    topic.publish_events(scan_table(spark, data_dir, "shop_events"), target)
+    return messages.decode_events(target.read(spark)).select(
         *(json_string(key).alias(key) for key in EVENT_TEXT_FIELDS),
         json_number("price").alias("price"),
         json_string("timestamp").alias("timestamp_text"),

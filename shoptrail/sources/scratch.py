@@ -10,6 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.session import is_local
 from shoptrail.sources.files import TemporaryFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -17,11 +18,10 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     return tempfile.gettempdir()
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from itertools import takewhile
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -59,10 +59,27 @@ class Table:
         self.spec = spec
         self.schema = StructType.fromDDL(spec.columns)
         self.columns = self.schema.names
+        self._known_loads: list[Load] = []
 
     def loads(self) -> list[Load]:
-        """All finished writes, oldest first."""
-        return finished_loads(self.spark, self.path)
+        """All finished writes, oldest first. Only the first call has to list the whole table."""
+        loads = self._known_loads
+        if not loads:
+            loads = finished_loads(self.spark, self.path)
+        else:
+            for version in self._versions_after(loads):
+                loads = loads + finished_loads(self.spark, self.path, str(version))
+        self._known_loads = loads
+        return loads
+
+    def superseded_loads(self) -> list[Load]:
+        """The writes that a replacement has made obsolete.
+
+        Once no reader uses them, their data files can be deleted. Their ``_SUCCESS`` markers should
+        stay, since by these the table knows which loads it has taken.
+        """
+        current = self.current_loads()
+        return [load for load in self.loads() if load < current[0]]
 
     def current_loads(self, before: str | None = None) -> list[Load]:
         """The writes that make up the table: the last replacement and all appends since."""
@@ -119,6 +136,11 @@ class Table:
         if size[APPEND] >= COMPACTION_SHARE * size[REPLACE]:
             self.replace(fold(self.read()) if fold else self.read())
 
+    def _versions_after(self, loads: Sequence[Load]) -> Iterator[int]:
+        """The versions that have been begun since the last of these loads."""
+        later = count(_last_version(loads) + 1)
+        return takewhile(lambda n: files.glob(self.spark, f"{self.path}/version={n}"), later)
+
     def _scan(self, loads: Sequence[Load], *more_columns: str) -> DataFrame:
         schema = ", ".join([self.spec.columns, *more_columns, _FOLDER_COLUMNS])
         if not loads:
@@ -133,8 +155,8 @@ class Table:
         if self.has_load(load_id):
             return load_id
         # Unfinished writes count here too, so that a retry never meets their leftovers.
-        taken = files.glob(self.spark, f"{self.path}/version=*")
-        version = 1 + max((int(folder.rsplit("=", 1)[1]) for folder in taken), default=0)
+        loads = self.loads()
+        version = 1 + max([_last_version(loads), *self._versions_after(loads)])
         if self.spec.partition_by:
             rows = rows.hint("rebalance", *self.spec.partition_by)
         writer = rows.write.partitionBy(*self.spec.partition_by)
@@ -181,11 +203,15 @@ class KeyedTable(Table):
         )
 
 
-def finished_loads(spark: SparkSession, path: str) -> list[Load]:
+def finished_loads(spark: SparkSession, path: str, versions: str = "*") -> list[Load]:
     """The finished writes of the table in a folder, oldest first."""
     loads = []
-    for marker in files.glob(spark, f"{path}/version=*/mode=*/load=*/_SUCCESS"):
+    for marker in files.glob(spark, f"{path}/version={versions}/mode=*/load=*/_SUCCESS"):
         folder = marker.removesuffix("/_SUCCESS")
         version, mode, load_id = (part.split("=")[1] for part in folder.split("/")[-3:])
         loads.append(Load(int(version), mode, load_id, folder))
     return sorted(loads)
+
+
+def _last_version(loads: Sequence[Load]) -> int:
+    return loads[-1].version if loads else 0

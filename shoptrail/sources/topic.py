@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import as_utc, utc_now
+from shoptrail.operators.messages import encode_events
 from shoptrail.schemas import MESSAGES
 from shoptrail.sources import files
 
@@ -30,6 +31,11 @@ class Topic(Protocol):
         """Publish the column ``payload`` of every row as a message without a key."""
 
 
+def publish_events(events: DataFrame, topic: Topic) -> None:
+    """Replay typed events as JSON messages that the loader can read again."""
+    topic.send(encode_events(events))
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a Kafka cluster. Needs Spark's Kafka connector on the class path."""

@@ -18,12 +18,18 @@ IMPORT_LOAD = "import"
 
 
 class Warehouse:
-    """The place where jobs keep their tables and stream checkpoints, and find each other's."""
+    """The place where jobs keep their tables and stream checkpoints, and find each other's.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a ``database``, published tables also appear there in Spark's catalog, where other
+    applications and dashboard tools can query them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
         self._views: dict[str, DataFrame] = {}
+        self._tables: dict[tuple[str, TableSpec], Table] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -58,6 +64,8 @@ class Warehouse:
             table.replace(rows)
             self._views.pop(name, None)
             rows = table.read()
+            if self.database is not None:
+                self._list_in_catalog(name, table)
         else:
             raise ValueError(f"Publish as 'view' or 'table', not {kind!r}.")
         rows.createOrReplaceTempView(name)
@@ -83,8 +91,16 @@ class Warehouse:
         return bool(files.glob(self.spark, self.checkpoint_of(stream_name)))
 
     def _open(self, name: str, spec: TableSpec) -> Table:
-        table_class = KeyedTable if spec.keys else Table
-        return table_class(self.spark, f"{self.root}/{name}", spec)
+        if (name, spec) not in self._tables:
+            table_class = KeyedTable if spec.keys else Table
+            self._tables[name, spec] = table_class(self.spark, f"{self.root}/{name}", spec)
+        return self._tables[name, spec]
+
+    def _list_in_catalog(self, name: str, table: Table) -> None:
+        """Point a lasting view at the table's newest copy, which switches readers over at once."""
+        view = f"{_quoted(self.database)}.{_quoted(name)}"
+        newest = _quoted(table.loads()[-1].folder)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{newest}")
 
     def _published_spec(self, name: str) -> TableSpec:
         loads = finished_loads(self.spark, f"{self.root}/{name}")
@@ -93,5 +109,9 @@ class Warehouse:
         return _spec_of(self.spark.read.parquet(loads[-1].folder).schema)
 
 
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def _spec_of(schema: StructType) -> TableSpec:
     return TableSpec(schema.toNullable().toDDL())

@@ -10,8 +10,8 @@ from shoptrail.functions.clock import HOUR, MINUTE, slot_start
 from shoptrail.functions.events import known
 from shoptrail.functions.text import pass_or_fail
 from shoptrail.operators.anomalies import Thresholds, is_fast_purchase
-from shoptrail.operators.checks import lacks_critical_key
-from shoptrail.operators.messages import decode_events
+from shoptrail.operators.checks import CRITICAL_KEYS, lacks_critical_key
+from shoptrail.operators.messages import decode_events, is_readable
 from shoptrail.operators.sessions import fct_sessions
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.runner import keep_current, start_stream
@@ -64,14 +64,13 @@ def stream_quality_monitor(
     warehouse: Warehouse, messages: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep hourly counts of unreadable and incomplete messages in ``hourly_topic_quality``."""
-    readable = F.isnull("reason")
     hours = (
-        decode_events(messages)
+        decode_events(messages, CRITICAL_KEYS)
         .groupBy(slot_start(F.col("produced_at"), HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("messages"),
-            F.count_if(~readable).alias("unreadable"),
-            F.count_if(readable & lacks_critical_key()).alias("missing_critical"),
+            F.count_if(~is_readable()).alias("unreadable"),
+            F.count_if(is_readable() & lacks_critical_key()).alias("missing_critical"),
         )
         .withColumn("status", pass_or_fail(F.greatest("unreadable", "missing_critical") > 0))
     )

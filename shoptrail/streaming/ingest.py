@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.events import known
-from shoptrail.operators.messages import (
-    POSITION,
-    decode_events,
-    readable_documents,
-    unreadable_messages,
-)
-from shoptrail.operators.staging import is_event, typed_events
+from shoptrail.operators.messages import POSITION, decode_events, is_readable, raw_text
+from shoptrail.operators.staging import event_fields, is_event
 from shoptrail.schemas import EVENT_FIELDS
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.runner import cached, first_arrivals, keep_current, start_stream
@@ -25,14 +18,16 @@ def ingest_raw_events(
     warehouse: Warehouse, messages: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Append every readable message to ``raw_events`` and every other one to ``quarantine``."""
-    return _land(warehouse, messages, readable_documents, "raw_events", "quarantine", interval)
+    sorted_out = _sort_out(decode_events(messages, []), is_readable(), {"event_data": raw_text()})
+    return _land(warehouse, sorted_out, "raw_events", "quarantine", interval)
 
 
 def stream_stg_events(
     warehouse: Warehouse, messages: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Append typed events to ``live_events`` and unreadable messages to ``live_quarantine``."""
-    return _land(warehouse, messages, staged_messages, "live_events", "live_quarantine", interval)
+    sorted_out = _sort_out(decode_events(messages), is_event(), event_fields())
+    return _land(warehouse, sorted_out, "live_events", "live_quarantine", interval)
 
 
 def stream_dedup_events(
@@ -61,22 +56,24 @@ def track_topic(
     return keep_current(warehouse, "topic_positions", positions, interval)
 
 
-def staged_messages(decoded: DataFrame) -> DataFrame:
-    """The typed events among decoded messages, with their positions in the topic."""
-    return typed_events(decoded.where(is_event()), POSITION)
+def _sort_out(decoded: DataFrame, accepted: Column, columns: dict[str, Column]) -> DataFrame:
+    """Keep of each message only what its table or the quarantine will store."""
+    return decoded.select(
+        *POSITION,
+        accepted.alias("accepted"),
+        *(F.when(accepted, value).alias(name) for name, value in columns.items()),
+        F.when(~is_readable(), F.col("payload")).alias("payload"),
+        "produced_at",
+        "reason",
+    )
 
 
 def _land(
-    warehouse: Warehouse,
-    messages: DataFrame,
-    accepted: Callable[[DataFrame], DataFrame],
-    table: str,
-    quarantine: str,
-    interval: str | None,
+    warehouse: Warehouse, sorted_out: DataFrame, table: str, quarantine: str, interval: str | None
 ) -> StreamingQuery:
-    def write(decoded: DataFrame, load_id: str) -> None:
-        with cached(decoded):
-            warehouse.table(quarantine).append(unreadable_messages(decoded), load_id)
-            warehouse.table(table).append(accepted(decoded), load_id)
+    def write(batch: DataFrame, load_id: str) -> None:
+        with cached(batch):
+            warehouse.table(quarantine).append(batch.where(~is_readable()), load_id)
+            warehouse.table(table).append(batch.where("accepted"), load_id)
 
-    return start_stream(warehouse, table, decode_events(messages), write, interval)
+    return start_stream(warehouse, table, sorted_out, write, interval)

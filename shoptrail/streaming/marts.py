@@ -10,15 +10,14 @@ from shoptrail.enrichment.asking import label_sessions
 from shoptrail.enrichment.backends import ModelBackend
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, sum_or_zero
 from shoptrail.operators.intents import MODEL_INPUTS
-from shoptrail.operators.messages import decode_events
 from shoptrail.operators.relational import join_on_keys
 from shoptrail.operators.reports import with_cart_to_purchase
 from shoptrail.operators.sessions import fct_sessions
+from shoptrail.operators.staging import staged_messages
 from shoptrail.plans.incremental import merge_users
 from shoptrail.schemas import SESSION_KEY
 from shoptrail.sources import scratch
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.ingest import staged_messages
 from shoptrail.streaming.runner import cached, first_arrivals, keep_current, start_stream
 
 _STAGE_TOTALS = {VIEW: "total_viewed", CART: "total_cart", PURCHASE: "total_purchased"}
@@ -62,8 +61,8 @@ def stream_live_kpis(
     table = warehouse.table("live_kpis")
     counts = ("total_sessions", *_STAGE_TOTALS.values())
 
-    def write(gains: DataFrame, load_id: str) -> None:
-        gained = gains.agg(
+    def write(batch: DataFrame, load_id: str) -> None:
+        gained = batch.agg(
             *(F.count_if(F.col("total") == name).alias(name) for name in counts),
             sum_or_zero("amount").alias("total_revenue"),
         )
@@ -71,8 +70,8 @@ def stream_live_kpis(
         totals = both.agg(*(F.sum(name).alias(name) for name in gained.columns))
         table.replace(with_cart_to_purchase(totals), load_id)
 
-    events = staged_messages(decode_events(messages))
-    return start_stream(warehouse, "live_kpis", _kpi_gains(events), write, interval)
+    gains = _kpi_gains(staged_messages(messages))
+    return start_stream(warehouse, "live_kpis", gains, write, interval)
 
 
 def stream_session_intent(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.session import settings
+from shoptrail.session import is_local, settings
 from shoptrail.sources import files
 from shoptrail.sources.warehouse import Warehouse
 
@@ -56,12 +56,9 @@ def start_stream(
         with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             write(batch, load_id)
 
-    spark = stream.sparkSession
-    wanted = STATE_SETTINGS | (MOUNTED_SETTINGS if files.is_mounted(spark, warehouse.root) else {})
-    defaults = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     # The query copies the session's settings as it starts.
-    with settings(spark, defaults):
+    with settings(stream.sparkSession, _default_settings(warehouse)):
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(write_batch)
@@ -102,3 +99,14 @@ def cached(batch: DataFrame) -> Iterator[None]:
         yield
     finally:
         batch.unpersist()
+
+
+def _default_settings(warehouse: Warehouse) -> dict[str, str]:
+    """Values for the stream settings that the session leaves open."""
+    spark, defaults = warehouse.spark, dict(STATE_SETTINGS)
+    if files.is_mounted(spark, warehouse.root):
+        defaults |= MOUNTED_SETTINGS
+    if is_local(spark):
+        # Each partition is a state store that commits every batch; 200 are too many for a machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -132,6 +132,13 @@ def test_users_who_hardly_differ(spark, types):
     assert set(rows_of(user_profiles.score_user_outliers(sessions), "outlier_score")) == {(None,)}
 
 
+def test_five_kinds_of_user_fill_five_segments_however_rare(spark):
+    lengths = [1] * 300 + [50, 51, 52, 2000]
+    events = [Event(user_id=str(n)) for n, length in enumerate(lengths) for _ in range(length)]
+    segments = user_profiles.segment_users(fct_sessions(events_frame(spark, events)))
+    assert set(rows_of(segments, "segment")) == set(zip(range(5)))
+
+
 def test_outlier_scores_are_mahalanobis_distances(spark, data_dir):
     result = estimates.score_user_outliers(spark, data_dir)
     assert_matches_sql(result.drop("outlier_score"), data_dir, USER_FEATURES)

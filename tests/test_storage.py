@@ -48,6 +48,16 @@ def test_replacing_does_not_disturb_a_reader(spark, table):
     opened = table.read()
     table.replace(table.read().withColumn("value", F.col("value") + 1))
     assert (rows_of(opened), rows_of(table.read())) == ([("a", 1)], [("a", 2)])
+    assert table.superseded_loads() == table.loads()[:1]
+
+
+def test_a_reader_sees_what_another_application_adds(spark, table):
+    writer = stored.Table(spark, table.path, table.spec)
+    writer.append(frame(spark, [("a", 1)], PAIRS))
+    assert table.read().count() == 1
+    Path(table.path, "version=2", "mode=append", "load=unfinished").mkdir(parents=True)
+    writer.append(frame(spark, [("b", 2)], PAIRS))
+    assert [load.version for load in table.loads()] == [1, 3]
 
 
 @pytest.mark.parametrize("load_id", ["../up", "a=b", "", "*"])
@@ -93,6 +103,14 @@ def test_published_tables_outlast_the_warehouse_object(spark, warehouse):
         warehouse.read("other")
 
 
+def test_published_tables_appear_in_the_catalog(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE shop LOCATION '{tmp_path / 'database'}'")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), database="shop")
+    for value in (1, 2):
+        warehouse.materialize(frame(spark, [("a", value)], PAIRS), "pairs", "table")
+        assert rows_of(spark.newSession().table("shop.pairs")) == [("a", value)]
+
+
 def test_importing_twice_copies_once(spark, warehouse, awkward_dir):
     source = scan_table(spark, awkward_dir, "session_intent")
     for _ in range(2):

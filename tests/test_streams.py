@@ -11,7 +11,7 @@ from shoptrail.plans.incremental import start_sessions
 from shoptrail.queries import ingestion_sql, live_sql, marts_sql
 from shoptrail.schemas import EVENTS
 from shoptrail.sources.tables import scan_table, stream_table
-from shoptrail.streaming import activity, alerts, ingest, marts
+from shoptrail.streaming import activity, alerts, ingest, marts, runner
 from tests.backends import RecordingBackend
 from tests.stops import stopped_after_writing
 from tests.support import (
@@ -101,6 +101,19 @@ def test_a_stream_with_an_interval_keeps_running(spark, warehouse, awkward_dir):
     assert_matches_sql(positions, awkward_dir, ingestion_sql.TOPIC_POSITIONS)
 
 
+def test_state_goes_to_rocksdb_without_changing_the_session(spark, warehouse, awkward_dir):
+    query = ingest.track_topic(warehouse, stream_table(spark, awkward_dir, "topic_messages"))
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert all(spark.conf.get(key, None) is None for key in runner.STATE_SETTINGS)
+
+
+def test_a_stream_refuses_to_start_over_without_its_checkpoint(spark, warehouse, deliver):
+    warehouse.table("unique_events").append(events_frame(spark, [Event()]), "unique_events-0")
+    with pytest.raises(ValueError, match="checkpoint is gone"):
+        deliver(ingest.stream_dedup_events, Event())
+
+
 def test_the_session_stream_refuses_a_mart_that_it_did_not_build(spark, warehouse, deliver):
     start_sessions(warehouse, events_frame(spark, [Event()]))
     with pytest.raises(ValueError, match="has not seen"):

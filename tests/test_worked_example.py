@@ -39,7 +39,7 @@ TEXTS = [*(json.dumps(dict(zip(KEYS, row))) for row in SENT), *['{"probe": 1}']
 @pytest.fixture(scope="module")
 def raw(spark):
     decoded = messages.decode_events(messages_frame(spark, [text.encode() for text in TEXTS]))
-    loaded = rows_of(messages.readable_documents(decoded), "event_data")
+    loaded = rows_of(decoded.where(messages.is_readable()).select(messages.raw_text()))
     return raw_frame(spark, [text for (text,) in loaded])
 
 
