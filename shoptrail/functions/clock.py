@@ -52,11 +52,6 @@ def epoch_micros(time: Column) -> Column:
     return micros_between(_epoch(), time)
 
 
-def from_epoch_micros(micros: Column) -> Column:
-    """The time that lies so many microseconds after the start of 1970."""
-    return _epoch() + F.lit(MICROSECOND) * micros
-
-
 def time_slot(time: Column, width: timedelta) -> Column:
     """Number of the clock-aligned slot, a whole number of seconds wide, that holds a time."""
     return F.floor(_whole_seconds(time) / int(width.total_seconds()))
@@ -80,7 +75,7 @@ def newest_first(time: Column) -> Column:
 
 def as_utc(instant: Column) -> Column:
     """What a clock in UTC shows at a zoned timestamp."""
-    return from_epoch_micros(F.unix_micros(instant))
+    return _epoch() + F.lit(MICROSECOND) * F.unix_micros(instant)
 
 
 def utc_now() -> Column:

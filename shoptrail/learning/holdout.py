@@ -14,7 +14,7 @@ TEST = "test"
 
 
 def cutoff(rows: DataFrame, time: str, holdout: timedelta) -> Column:
-    """The time ``holdout`` before the latest in a column, as a constant for scans to filter by."""
+    """The time ``holdout`` before the latest in a column, as a constant."""
     text = rows.agg((F.max(time) - F.lit(holdout)).cast("string")).first()[0]
     return F.lit(text).cast("timestamp_ntz")
 

@@ -111,9 +111,10 @@ def _match_long_sessions(
     views: DataFrame, contenders: DataFrame, products: DataFrame, shard_size: int
 ) -> DataFrame:
     """One row per long session and pair in it that can still reach the first product's bar."""
+    views = views.withColumn("session", F.struct(*SESSION_KEY))
     shards = F.ceil(F.col("session_size") / shard_size)
     members = views.select(
-        *SESSION_KEY,
+        "session",
         F.col("product_id").alias("other_product_id"),
         F.pmod(F.xxhash64("product_id"), shards).alias("shard"),
     )
@@ -123,14 +124,16 @@ def _match_long_sessions(
     # rivals near the bar are looked up in those sessions one by one.
     known_rivals = contenders.join(products.where(~open_to_newcomers), "product_id", "semi")
     probes = views.join(known_rivals.select(*_PAIR), "product_id")
-    confirmed = join_on_keys(probes, members, [*SESSION_KEY, "other_product_id"], "semi")
-
-    # The others have their long sessions searched in full, a shard at a time, so that the work for
-    # one session spreads over many tasks.
-    seekers = views.join(products.where(open_to_newcomers), "product_id", "semi").withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), shards - 1))
-    )
-    found = join_on_keys(seekers, members, [*SESSION_KEY, "shard"], "inner").where(
-        F.col("product_id") != F.col("other_product_id")
+    confirmed = probes.join(members, ["session", "other_product_id"], "semi")
+
+    # The others have their long sessions searched in full, a shard at a time. This join multiplies
+    # its rows, so the number of tasks is fixed, where Spark would fit it to the small input.
+    tasks = int(views.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = (
+        views.join(products.where(open_to_newcomers), "product_id", "semi")
+        .select("session", "product_id", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
+        .repartition(tasks, "session", "shard")
+        .join(members.hint("shuffle_hash"), ["session", "shard"])
+        .where(F.col("product_id") != F.col("other_product_id"))
     )
     return union_all(confirmed.select(*_PAIR), found.select(*_PAIR))

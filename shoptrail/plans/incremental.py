@@ -1,4 +1,4 @@
-"""Keeping the event history and the marts current load by load, without a full rebuild.
+"""Keeping the marts current load by load, without a full rebuild.
 
 Each job writes only what a load adds or changes, and applies a load once however often it is tried.
 """
@@ -10,18 +10,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import epoch_micros, from_epoch_micros
 from shoptrail.operators.relational import join_on_keys, key_filter
 from shoptrail.operators.sessions import combine_sessions, fct_sessions
-from shoptrail.operators.staging import stg_events
 from shoptrail.operators.users import combine_view_counts, users_from_parts, view_counts
 from shoptrail.schemas import SESSION_KEY
 from shoptrail.sources.stored import KeyedTable
 from shoptrail.sources.warehouse import IMPORT_LOAD, Warehouse
 
-# A load of the history is named after the latest load time that it covers, in microseconds.
-_RAW_LOAD_PREFIX = "raw-until-"
-
 Operator = Callable[[DataFrame], DataFrame]
 
 # The user mart's own columns cannot be merged: a session may span loads, and a runner-up may become
@@ -32,48 +27,6 @@ _USER_PARTS: dict[str, tuple[Operator, Operator]] = {
 }
 
 
-def start_history(warehouse: Warehouse, events: DataFrame) -> None:
-    """Store events that are staged already as the beginning of the history, once."""
-    warehouse.table("event_history").append(_with_event_date(events), IMPORT_LOAD)
-
-
-def append_staged_events(warehouse: Warehouse, raw: DataFrame, loads: int = 1) -> None:
-    """Stage the raw rows that landed since the last run and append them under their event dates.
-
-    The backlog is cut into ``loads`` equal spans of load time, each committed on its own, so that a
-    stop costs only the one in progress. Load times must not go back from run to run, which holds
-    for a raw table with one loader.
-    """
-    history = warehouse.table("event_history")
-    loaded_at = F.col("loaded_at")
-    marks = [
-        int(load.load_id.removeprefix(_RAW_LOAD_PREFIX))
-        for load in history.loads()
-        if load.load_id.startswith(_RAW_LOAD_PREFIX)
-    ]
-    backlog = raw.where(loaded_at > from_epoch_micros(F.lit(max(marks)))) if marks else raw
-    span = backlog.agg(epoch_micros(F.min(loaded_at)), epoch_micros(F.max(loaded_at)))
-    first, last = span.first()
-    if first is None:
-        return
-    for end in sorted({first + (last - first) * step // loads for step in range(1, loads + 1)}):
-        due = loaded_at <= from_epoch_micros(F.lit(end))
-        history.append(_with_event_date(stg_events(backlog.where(due))), f"{_RAW_LOAD_PREFIX}{end}")
-        backlog = backlog.where(~due)
-
-
-def history_by_date(warehouse: Warehouse) -> DataFrame:
-    """Per event date: the rows that the history began with, those added, and the last load time."""
-    stored = warehouse.table("event_history").read_with_load_ids()
-    from_start = F.col("load") == IMPORT_LOAD
-    return stored.groupBy("event_date").agg(
-        F.count_if(from_start).alias("rows_before"),
-        F.count_if(~from_start).alias("rows_added"),
-        F.count("*").alias("rows_after"),
-        F.max("loaded_at").alias("last_loaded_at"),
-    )
-
-
 def start_sessions(warehouse: Warehouse, events: DataFrame) -> None:
     """Store the session mart of the events so far, once, as the base for later merges."""
     warehouse.table("fct_sessions").replace(fct_sessions(events), IMPORT_LOAD)
@@ -119,7 +72,3 @@ def with_merge_action(mart: KeyedTable, load_id: str) -> DataFrame:
     earlier = mart.read(before=load_id).select(*keys, F.lit("updated").alias("merge_action"))
     actions = join_on_keys(written, earlier, keys, "left").fillna({"merge_action": "inserted"})
     return join_on_keys(mart.read(), actions, keys, "left").fillna({"merge_action": "unchanged"})
-
-
-def _with_event_date(events: DataFrame) -> DataFrame:
-    return events.withColumn("event_date", F.col("event_timestamp").cast("date"))

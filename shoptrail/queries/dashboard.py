@@ -9,7 +9,8 @@ from shoptrail.operators import reports
 from shoptrail.operators.users import fct_users
 from shoptrail.plans import dashboard, flow
 from shoptrail.queries.inputs import events_of, intents_of, sessions_of, warehouse_of
-from shoptrail.sources.tables import scan_table, stream_table
+from shoptrail.sources.replay import stream_table
+from shoptrail.sources.tables import scan_table
 from shoptrail.sources.warehouse import Warehouse
 
 
@@ -81,5 +82,5 @@ def topic_to_dashboard(
 ) -> DataFrame:
     """Run the whole flow on copies of the raw table and the logs, and show how each table grew."""
     warehouse = Warehouse.temporary(spark).import_sources(data_dir, "raw_events", *flow.LOGS)
-    messages = stream_table(spark, data_dir, "topic_messages")
+    messages = stream_table(warehouse, data_dir, "topic_messages")
     return flow.topic_to_dashboard(warehouse, messages, backend, run_id="first")

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.documents import document, json_number, json_string, json_type
 from shoptrail.operators import messages, relational, staging
-from shoptrail.plans import incremental
 from shoptrail.plans.models import build_model
 from shoptrail.schemas import EVENT_TEXT_FIELDS
 from shoptrail.sources import scratch, topic
-from shoptrail.sources.tables import scan_table, stream_table
+from shoptrail.sources.replay import stream_table
+from shoptrail.sources.tables import scan_table
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming import ingest
+from shoptrail.streaming import history, ingest
 
 
 def read_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the topic from its earliest message, and report how far each partition reaches."""
     warehouse = Warehouse.temporary(spark)
-    stream = stream_table(spark, data_dir, "topic_messages")
+    stream = stream_table(warehouse, data_dir, "topic_messages")
     ingest.track_topic(warehouse, stream).awaitTermination()
     return warehouse.read("topic_positions")
 
@@ -35,7 +35,7 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into an empty raw table and return what it then holds."""
     warehouse = Warehouse.temporary(spark)
-    stream = stream_table(spark, data_dir, "topic_messages")
+    stream = stream_table(warehouse, data_dir, "topic_messages")
     ingest.ingest_raw_events(warehouse, stream).awaitTermination()
     return staging.parse_raw(warehouse.read("raw_events"), ["event_id"]).select(
         *messages.POSITION, json_string("event_id").alias("event_id"), "event_data"
@@ -90,9 +90,10 @@ def all_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the raw table to the stored history in several loads, and count rows per date."""
     warehouse = Warehouse.temporary(spark)
-    incremental.start_history(warehouse, scan_table(spark, data_dir, "shop_events"))
-    incremental.append_staged_events(warehouse, scan_table(spark, data_dir, "raw_events"), loads=3)
-    return incremental.history_by_date(warehouse)
+    history.start_history(warehouse, scan_table(spark, data_dir, "shop_events"))
+    raw = stream_table(warehouse, data_dir, "raw_events")
+    history.append_staged_events(warehouse, raw).awaitTermination()
+    return history.history_by_date(warehouse)
 
 
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:

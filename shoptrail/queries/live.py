@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.enrichment.backends import ModelBackend, StandInBackend
-from shoptrail.sources.tables import stream_table
+from shoptrail.sources.replay import stream_table
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming import activity, alerts, ingest, marts
 
@@ -46,7 +46,7 @@ def stream_session_intent(
 ) -> DataFrame:
     """Keep every session's intent label current."""
     job = partial(marts.stream_session_intent, backend=backend)
-    return _replay(spark, data_dir, "shop_events", job).read("live_intents").drop("inputs_digest")
+    return _replay(spark, data_dir, "shop_events", job).read("live_intents")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,5 +91,5 @@ def _replay(
 ) -> Warehouse:
     """Run a job on a temporary warehouse until it has seen the whole source table."""
     warehouse = Warehouse.temporary(spark)
-    job(warehouse, stream_table(spark, data_dir, source)).awaitTermination()
+    job(warehouse, stream_table(warehouse, data_dir, source)).awaitTermination()
     return warehouse

@@ -68,6 +68,7 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     written_at: str | None = None
+    rows_per_file: int | None = None
 
 
 # Tables that the jobs add to over time. The raw table and the logs have a few more columns than
@@ -118,7 +119,8 @@ WAREHOUSE_TABLES = {
     ),
     "cart_steps": TableSpec(
         """session_id string, user_id string, product_id string, slot bigint, event_type string,
-        event_timestamp timestamp_ntz"""
+        event_timestamp timestamp_ntz, shelf bigint""",
+        partition_by=("shelf",),
     ),
     "cart_conversions": TableSpec(
         """session_id string, user_id string, product_id string, carted_at timestamp_ntz,
@@ -131,7 +133,6 @@ WAREHOUSE_TABLES = {
         keys=("user_id", "visit_start"),
     ),
     "live_intents": TableSpec(
-        "session_id string, user_id string, intent string, reasoning string, inputs_digest string",
-        keys=SESSION_KEY,
+        "session_id string, user_id string, intent string, reasoning string", keys=SESSION_KEY
     ),
 }

@@ -19,6 +19,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether a path lies on an ordinary, mounted file system."""
     file_system, _ = _locate(spark, path)

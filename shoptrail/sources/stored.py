@@ -160,9 +160,10 @@ class Table:
         if self.spec.partition_by:
             rows = rows.hint("rebalance", *self.spec.partition_by)
         writer = rows.write.partitionBy(*self.spec.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self.path}/version={version}/mode={mode}/load={load_id}"
-        )
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if self.spec.rows_per_file is not None:
+            writer = writer.option("maxRecordsPerFile", self.spec.rows_per_file)
+        writer.parquet(f"{self.path}/version={version}/mode={mode}/load={load_id}")
         return load_id
 
 

@@ -1,44 +1,19 @@
-"""Source tables: Parquet data named ``<data_dir>/<table>.parquet``, as one file or a folder."""
+"""Source tables: Parquet data that other systems deliver, as one file or a folder per table."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.schemas import SOURCE_TABLES
-from shoptrail.sources import files, scratch
 
-_REPLAY_ROWS_PER_FILE = 100_000
-# Files differ in size. A batch may exceed its even share by this factor, to leave no stragglers.
-_BATCH_SLACK = 1.1
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a source table lies."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a source table by name, with its declared schema."""
     if name not in SOURCE_TABLES:
         raise KeyError(f"Unknown source table {name!r}; declared are {sorted(SOURCE_TABLES)}.")
-    return spark.read.schema(SOURCE_TABLES[name]).parquet(_path(data_dir, name))
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """Replay a source table as a stream of about ``batches`` micro-batches.
-
-    A micro-batch consists of whole files. A table with enough files is streamed where it lies, and
-    any later application can resume that stream. One with fewer is first cut into a scratch copy,
-    so its stream can be stopped and resumed only through the returned DataFrame.
-    """
-    table, folder = scan_table(spark, data_dir, name), _path(data_dir, name)
-    if len(table.inputFiles()) < max(batches, 2):
-        folder = f"{scratch.new_folder(spark)}/{name}"
-        rows_per_batch = math.ceil(table.count() / batches)
-        files_per_batch = max(1, math.ceil(rows_per_batch / _REPLAY_ROWS_PER_FILE))
-        rows_per_file = math.ceil(rows_per_batch / files_per_batch)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    batch_bytes = math.ceil(_BATCH_SLACK * files.size_in_bytes(spark, folder) / batches)
-    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder)
-
-
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+    return spark.read.schema(SOURCE_TABLES[name]).parquet(table_path(data_dir, name))

@@ -18,6 +18,8 @@ from shoptrail.streaming.runner import cached, start_stream
 HALF_HOUR = timedelta(minutes=30)
 
 _CART_KEY = (*SESSION_KEY, "product_id")
+# Stored slots are partitioned into shelves, so that a batch need not scan the whole history.
+_SLOTS_PER_SHELF = 500
 
 
 def stream_trending_products(
@@ -70,14 +72,19 @@ def stream_cart_conversions(
 
     def write(batch: DataFrame, load_id: str) -> None:
         steps.append(batch, load_id)
-        touched = key_filter(steps.read_loads(load_id).select(*_CART_KEY, "slot"))
         steps.compact_if_due(lambda rows: rows.distinct())
-        carts.upsert(_settle_carts(touched(steps.read()), deadline), load_id)
+        added = steps.read_loads(load_id)
+        shelves = added.agg(F.collect_set("shelf")).first()[0]
+        nearby = steps.read().where(F.col("shelf").isin(shelves))
+        touched = key_filter(added.select(*_CART_KEY, "slot"))
+        carts.upsert(_settle_carts(touched(nearby), deadline), load_id)
 
     own_slot = time_slot(F.col("event_timestamp"), deadline)
     slots = F.sequence(F.when(is_type(PURCHASE), own_slot - 1).otherwise(own_slot), own_slot)
-    arrivals = events.where(is_type(CART, PURCHASE) & known(*_CART_KEY, "event_timestamp")).select(
-        *_CART_KEY, F.explode(slots).alias("slot"), "event_type", "event_timestamp"
+    arrivals = (
+        events.where(is_type(CART, PURCHASE) & known(*_CART_KEY, "event_timestamp"))
+        .select(*_CART_KEY, F.explode(slots).alias("slot"), "event_type", "event_timestamp")
+        .withColumn("shelf", F.floor(F.col("slot") / _SLOTS_PER_SHELF))
     )
     return start_stream(warehouse, "cart_conversions", arrivals, write, interval)
 

@@ -11,7 +11,8 @@ from shoptrail.operators.messages import POSITION, decode_events, is_readable, r
 from shoptrail.operators.staging import event_fields, is_event
 from shoptrail.schemas import EVENT_FIELDS
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.runner import cached, first_arrivals, keep_current, start_stream
+from shoptrail.streaming.novelty import first_arrivals
+from shoptrail.streaming.runner import cached, keep_current, start_stream
 
 
 def ingest_raw_events(

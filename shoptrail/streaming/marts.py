@@ -8,17 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.enrichment.asking import label_sessions
 from shoptrail.enrichment.backends import ModelBackend
+from shoptrail.functions.clock import newest_first
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, sum_or_zero
 from shoptrail.operators.intents import MODEL_INPUTS
-from shoptrail.operators.relational import join_on_keys
 from shoptrail.operators.reports import with_cart_to_purchase
-from shoptrail.operators.sessions import fct_sessions
+from shoptrail.operators.sessions import fct_sessions, session_aggregates
 from shoptrail.operators.staging import staged_messages
 from shoptrail.plans.incremental import merge_users
 from shoptrail.schemas import SESSION_KEY
 from shoptrail.sources import scratch
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming.runner import cached, first_arrivals, keep_current, start_stream
+from shoptrail.streaming.novelty import (
+    BATCH_TIME,
+    first_arrivals,
+    peaked_in_this_batch,
+    with_batch_time,
+)
+from shoptrail.streaming.runner import cached, keep_current, start_stream
 
 _STAGE_TOTALS = {VIEW: "total_viewed", CART: "total_cart", PURCHASE: "total_purchased"}
 
@@ -79,21 +85,31 @@ def stream_session_intent(
 ) -> StreamingQuery:
     """Keep a label for every session that has an id in ``live_intents``.
 
-    The model is asked again only if what it would be told about the session has changed.
+    The model is asked again only if a session's stages, products, start or end have changed. The
+    stream's state tells that, so the stored labels are never read.
     """
     labels = warehouse.keyed_table("live_intents")
 
     def write(batch: DataFrame, load_id: str) -> None:
         with scratch.scope(warehouse.spark):
-            touched = scratch.save(batch)
-            held = labels.read_matching(touched.select(*SESSION_KEY))
-            changed = join_on_keys(touched, held, [*SESSION_KEY, "inputs_digest"], "anti")
-            with cached(changed):
-                labels.upsert(label_sessions(changed, backend), load_id)
-
-    digest = F.md5(F.to_json(F.struct(*MODEL_INPUTS))).alias("inputs_digest")
-    sessions = fct_sessions(events.where(known("session_id")))
-    changes = sessions.select(*SESSION_KEY, *MODEL_INPUTS, digest)
+            labels.upsert(label_sessions(scratch.save(batch), backend), load_id)
+
+    time = F.col("event_timestamp")
+    changed = (
+        peaked_in_this_batch(F.when(is_type(VIEW), F.struct("product_name")))
+        | peaked_in_this_batch(F.when(is_type(CART), True))
+        | peaked_in_this_batch(F.when(is_type(PURCHASE), F.struct("product_name")))
+        | peaked_in_this_batch(newest_first(time))
+        | peaked_in_this_batch(time)
+    )
+    changes = (
+        with_batch_time(events)
+        .where(known("session_id"))
+        .groupBy(*SESSION_KEY)
+        .agg(changed.alias("changed"), *session_aggregates())
+        .where("changed")
+        .select(*SESSION_KEY, *MODEL_INPUTS)
+    )
     return start_stream(warehouse, "live_intents", changes, write, interval)
 
 
@@ -107,14 +123,15 @@ def _kpi_gains(events: DataFrame) -> DataFrame:
     )
     # Revenue is keyed by the batch in place of the session, which makes it new every time.
     claims = (
-        events.withColumn("total", F.explode(totals))
+        with_batch_time(events)
+        .withColumn("total", F.explode(totals))
         .where(known("total"))
         .select(
             "total",
             *(F.when(~is_revenue, F.col(key)).alias(key) for key in SESSION_KEY),
-            F.when(is_revenue, F.current_timestamp()).alias("batch_time"),
+            F.when(is_revenue, F.col(BATCH_TIME)).alias("batch"),
             F.when(is_revenue, F.col("price")).alias("amount"),
         )
     )
-    keys = ["total", *SESSION_KEY, "batch_time"]
+    keys = ["total", *SESSION_KEY, "batch"]
     return first_arrivals(claims, keys, F.sum("amount").alias("amount")).select("total", "amount")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import threading
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.session import is_local, settings
@@ -28,6 +28,9 @@ MOUNTED_SETTINGS = {
     ),
 }
 
+# Streams that are started from several threads must not undo each other's settings.
+_starting = threading.Lock()
+
 
 def start_stream(
     warehouse: Warehouse,
@@ -58,7 +61,7 @@ def start_stream(
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     # The query copies the session's settings as it starts.
-    with settings(stream.sparkSession, _default_settings(warehouse)):
+    with _starting, settings(stream.sparkSession, _default_settings(warehouse)):
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(write_batch)
@@ -75,22 +78,6 @@ def keep_current(
     return start_stream(warehouse, table, changes, warehouse.keyed_table(table).upsert, interval)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """Emit each key once, in the micro-batch that first brings it, with measures over that batch.
-
-    ``dropDuplicates`` would shuffle every copy of a hot key to one task. An aggregate merges them
-    on the map side. In a stream ``current_timestamp`` is the batch's own time, also on a replay, so
-    a key is new as long as all its rows bear the same one.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"), *measures)
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[None]:
     """Hold a micro-batch in the executors' cache while a block reads it several times."""

@@ -10,8 +10,9 @@ from shoptrail.operators.intents import pending_sessions
 from shoptrail.operators.sessions import fct_sessions
 from shoptrail.operators.users import session_measures
 from shoptrail.plans import dashboard, flow, incremental, labelling, models, monitoring
-from shoptrail.queries import dashboard_sql, ingestion_sql, intents_sql, marts_sql
-from shoptrail.sources.tables import scan_table, stream_table
+from shoptrail.queries import dashboard_sql, intents_sql, marts_sql
+from shoptrail.sources.replay import stream_table
+from shoptrail.sources.tables import scan_table
 from shoptrail.sources.warehouse import Warehouse
 from tests.backends import FixedBackend, RecordingBackend
 from tests.stops import stopped_after_writing
@@ -37,17 +38,6 @@ def test_models_are_the_same_however_they_are_published(warehouse, awkward_dir):
         assert_matches_sql(totals, awkward_dir, marts_sql.MODEL_CONTROL_TOTALS)
 
 
-def test_history_resumes_under_another_cut_and_then_adds_nothing(warehouse, source, awkward_dir):
-    incremental.start_history(warehouse, source("shop_events"))
-    with stopped_after_writing("event_history", times=2):
-        incremental.append_staged_events(warehouse, source("raw_events"), loads=5)
-    for loads in (2, 1):
-        incremental.append_staged_events(warehouse, source("raw_events"), loads)
-        counts = incremental.history_by_date(warehouse)
-        assert_matches_sql(counts, awkward_dir, ingestion_sql.HISTORY_BY_DATE)
-    assert all("/event_date=" in path for path in warehouse.read("event_history").inputFiles())
-
-
 def test_marts_merged_in_loads_with_retries_equal_a_rebuild(warehouse, source, awkward_dir):
     events = source("shop_events")
     loads = [events.where(F.pmod(F.xxhash64("loaded_at"), F.lit(3)) == n) for n in range(3)]
@@ -143,10 +133,10 @@ def test_missing_logs_give_empty_panels(warehouse, awkward_dir):
 
 def test_a_flow_stopped_at_every_stage_ends_like_an_unbroken_one(spark, warehouse, awkward_dir):
     warehouse.import_sources(awkward_dir, "raw_events", *flow.LOGS)
-    messages = stream_table(spark, awkward_dir, "topic_messages")
 
     def run():
         reopened = Warehouse(spark, warehouse.root)
+        messages = stream_table(reopened, awkward_dir, "topic_messages")
         return flow.topic_to_dashboard(reopened, messages, StandInBackend(), run_id="night")
 
     for table in ("quarantine", "raw_events", "fct_sessions", *flow.LOGS):

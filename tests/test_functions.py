@@ -30,7 +30,7 @@ def test_time_arithmetic_ignores_the_session_zone(spark, pairs):
         clock.slot_start(a, clock.HOUR),
         clock.format_iso_timestamp(a),
         clock.parse_iso_timestamp(clock.format_iso_timestamp(a)),
-        clock.from_epoch_micros(clock.epoch_micros(a)),
+        clock.as_utc(F.timestamp_micros(clock.epoch_micros(a))),
     )
     assert rows_of(result) == [
         (

@@ -1,5 +1,7 @@
 """Every query with a fixed result equals its DuckDB statement, on sample and on awkward data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,19 +137,54 @@ WITH_FREE_TEXT = {
 }
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """Start the queries of all selected tests side by side, since none of them fills the cores."""
+
+    def run(query, data_dir):
+        rows = query(spark, data_dir)
+        return spark.createDataFrame(rows.toArrow(), rows.schema)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["query"], case["tables"]): pool.submit(
+            run, case["query"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(runs, query, tables):
+    return runs[query, tables].result()
+
+
+@pytest.fixture
+def data_dir(request, tables):
+    return request.getfixturevalue(tables)
+
+
+with_rows = pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+
+
+@with_rows
 @pytest.mark.parametrize("query", IN_ANY_ORDER)
-def test_same_rows(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, IN_ANY_ORDER[query])
+def test_same_rows(result, data_dir, query):
+    assert_matches_sql(result, data_dir, IN_ANY_ORDER[query])
 
 
+@with_rows
 @pytest.mark.parametrize("query", IN_ORDER)
-def test_same_rows_in_the_same_order(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, IN_ORDER[query], ordered=True)
+def test_same_rows_in_the_same_order(result, data_dir, query):
+    assert_matches_sql(result, data_dir, IN_ORDER[query], ordered=True)
 
 
+@with_rows
 @pytest.mark.parametrize("query", WITH_FREE_TEXT)
-def test_same_rows_apart_from_wording(spark, data_dir, query):
-    result = query(spark, data_dir)
+def test_same_rows_apart_from_wording(result, data_dir, query):
     text = result.columns[-1]
     assert_matches_sql(result.drop(text), data_dir, WITH_FREE_TEXT[query])
     needs_text = F.col("status") == "FAIL" if "status" in result.columns else F.lit(True)
@@ -155,12 +192,12 @@ def test_same_rows_apart_from_wording(spark, data_dir, query):
         assert wording.strip() if needed else wording is None
 
 
-@pytest.mark.parametrize("query", all_queries().values())
-def test_empty_tables(spark, empty_dir, query):
-    result = query(spark, empty_dir)
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("query", list(all_queries().values()))
+def test_empty_tables(result, data_dir, query):
     if query in WITH_FREE_TEXT:
-        assert_matches_sql(result.drop(result.columns[-1]), empty_dir, WITH_FREE_TEXT[query])
+        assert_matches_sql(result.drop(result.columns[-1]), data_dir, WITH_FREE_TEXT[query])
     elif statement := (IN_ANY_ORDER | IN_ORDER).get(query):
-        assert_matches_sql(result, empty_dir, statement)
+        assert_matches_sql(result, data_dir, statement)
     else:
         assert rows_of(result) == []

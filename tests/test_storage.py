@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.schemas import MESSAGES, TableSpec
 from shoptrail.sources import files, scratch, stored
-from shoptrail.sources.tables import scan_table, stream_table
+from shoptrail.sources.replay import stream_table
+from shoptrail.sources.tables import scan_table
 from shoptrail.sources.topic import FolderTopic, KafkaTopic, messages_from_records
 from shoptrail.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, at, frame, rows_of
@@ -135,14 +136,27 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_replay_delivers_every_row_in_several_batches(spark, data_dir):
+def batch_sizes(stream):
     sizes = []
-    writer = stream_table(spark, data_dir, "shop_events").writeStream.trigger(availableNow=True)
-    writer.foreachBatch(lambda batch, _: sizes.append(batch.count())).start().awaitTermination()
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return sizes
+
+
+def test_a_single_file_is_replayed_in_several_batches(spark, warehouse, data_dir):
+    sizes = batch_sizes(stream_table(warehouse, data_dir, "shop_events"))
     assert len(sizes) >= 3
     assert sum(sizes) == scan_table(spark, data_dir, "shop_events").count()
 
 
+def test_a_folder_is_replayed_without_a_copy(spark, warehouse, sample_dir, tmp_path):
+    events = scan_table(spark, sample_dir, "shop_events")
+    events.repartition(6).write.parquet(str(tmp_path / "shop_events.parquet"))
+    sizes = batch_sizes(stream_table(warehouse, str(tmp_path), "shop_events"))
+    assert (len(sizes), sum(sizes)) == (3, events.count())
+    assert not Path(warehouse.root).exists()
+
+
 def test_a_folder_topic_never_reuses_a_position(spark, tmp_path):
     topic = FolderTopic(str(Path(tmp_path, "topic")))
     for _ in range(2):

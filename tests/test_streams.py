@@ -10,8 +10,9 @@ from shoptrail.enrichment.backends import StandInBackend
 from shoptrail.plans.incremental import start_sessions
 from shoptrail.queries import ingestion_sql, live_sql, marts_sql
 from shoptrail.schemas import EVENTS
-from shoptrail.sources.tables import scan_table, stream_table
-from shoptrail.streaming import activity, alerts, ingest, marts, runner
+from shoptrail.sources.replay import stream_table
+from shoptrail.sources.tables import scan_table
+from shoptrail.streaming import activity, alerts, history, ingest, marts, runner
 from tests.backends import RecordingBackend
 from tests.stops import stopped_after_writing
 from tests.support import (
@@ -62,10 +63,10 @@ def deliver(spark, warehouse, tmp_path):
 
 
 @pytest.mark.parametrize("table", JOBS)
-def test_a_crash_between_write_and_commit_changes_nothing(spark, warehouse, awkward_dir, table):
+def test_a_crash_between_write_and_commit_changes_nothing(warehouse, awkward_dir, table):
     job, statement = JOBS[table]
     source = "topic_messages" if table in MESSAGE_JOBS else "shop_events"
-    stream = stream_table(spark, awkward_dir, source)
+    stream = stream_table(warehouse, awkward_dir, source)
     with stopped_after_writing(table, times=2):
         job(warehouse, stream).awaitTermination()
     job(warehouse, stream).awaitTermination()
@@ -74,7 +75,7 @@ def test_a_crash_between_write_and_commit_changes_nothing(spark, warehouse, awkw
 
 
 def test_every_message_lands_once_in_one_of_two_tables(spark, warehouse, awkward_dir):
-    stream = stream_table(spark, awkward_dir, "topic_messages")
+    stream = stream_table(warehouse, awkward_dir, "topic_messages")
     with stopped_after_writing("quarantine", times=2):
         ingest.ingest_raw_events(warehouse, stream).awaitTermination()
     for _ in range(2):
@@ -89,8 +90,23 @@ def test_every_message_lands_once_in_one_of_two_tables(spark, warehouse, awkward
     assert (None,) not in rows_of(raw, "loaded_at")
 
 
-def test_a_stream_with_an_interval_keeps_running(spark, warehouse, awkward_dir):
-    stream = stream_table(spark, awkward_dir, "topic_messages")
+def test_history_resumes_under_another_cut_and_then_adds_nothing(spark, warehouse, awkward_dir):
+    def run(batches):
+        history.start_history(warehouse, scan_table(spark, awkward_dir, "shop_events"))
+        raw = stream_table(warehouse, awkward_dir, "raw_events", batches)
+        history.append_staged_events(warehouse, raw).awaitTermination()
+
+    with stopped_after_writing("event_history", times=3):
+        run(batches=5)
+    for batches in (2, 1):
+        run(batches)
+        counts = history.history_by_date(warehouse)
+        assert_matches_sql(counts, awkward_dir, ingestion_sql.HISTORY_BY_DATE)
+    assert all("/event_date=" in path for path in warehouse.read("event_history").inputFiles())
+
+
+def test_a_stream_with_an_interval_keeps_running(warehouse, awkward_dir):
+    stream = stream_table(warehouse, awkward_dir, "topic_messages")
     query = ingest.track_topic(warehouse, stream, interval="100 milliseconds")
     try:
         query.processAllAvailable()
@@ -102,7 +118,7 @@ def test_a_stream_with_an_interval_keeps_running(spark, warehouse, awkward_dir):
 
 
 def test_state_goes_to_rocksdb_without_changing_the_session(spark, warehouse, awkward_dir):
-    query = ingest.track_topic(warehouse, stream_table(spark, awkward_dir, "topic_messages"))
+    query = ingest.track_topic(warehouse, stream_table(warehouse, awkward_dir, "topic_messages"))
     query.awaitTermination()
     assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
     assert all(spark.conf.get(key, None) is None for key in runner.STATE_SETTINGS)
@@ -180,8 +196,18 @@ def test_a_product_returns_to_the_ranking_with_all_its_views(warehouse, deliver)
 
 def test_the_model_is_asked_only_when_a_session_changes(warehouse, deliver, tmp_path):
     backend = RecordingBackend(tmp_path)
-    steps = [("view", "browsing", 1), ("view", "browsing", 1), ("add_to_cart", "abandoned_cart", 2)]
-    for event_type, intent, questions in steps:
-        deliver(partial(marts.stream_session_intent, backend=backend), Event(event_type=event_type))
+    steps = [
+        (Event(event_type="search"), "browsing", 1),
+        (Event(product_name=None), "browsing", 2),
+        (Event(), "browsing", 3),
+        (Event(), "browsing", 3),
+        (Event(event_timestamp=at(10)), "comparison_shopping", 4),
+        (Event(event_timestamp=at(5), product_name="Desk"), "comparison_shopping", 4),
+        (Event(event_type="add_to_cart"), "abandoned_cart", 5),
+        (Event(event_timestamp=at(-300)), "ready_to_buy", 6),
+        (Event(event_type="purchase"), "ready_to_buy", 7),
+    ]
+    for event, intent, questions in steps:
+        deliver(partial(marts.stream_session_intent, backend=backend), event)
         assert rows_of(warehouse.read("live_intents"), "intent") == [(intent,)]
         assert len(backend.prompts()) == questions
