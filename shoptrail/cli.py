@@ -94,7 +94,10 @@ def _classify(spark: SparkSession, options: Namespace) -> None:
     """Label the sessions that have no intent yet."""
     warehouse = _warehouse(spark, options)
     sessions = warehouse.read("fct_sessions")
-    _print(labelling.classify_intent(warehouse, sessions, _backend(options), options.limit))
+    labels = labelling.classify_intent(
+        warehouse, sessions, _backend(options), options.limit, options.batch_size
+    )
+    _print(labels)
 
 
 def _detect(spark: SparkSession, options: Namespace) -> None:
@@ -203,6 +206,9 @@ def _parser() -> argparse.ArgumentParser:
     command("test", _test, warehouse)
     classifying = command("classify", _classify, warehouse, model)
     classifying.add_argument("--limit", type=int, help="label only this many sessions")
+    classifying.add_argument(
+        "--batch-size", type=int, default=labelling.SESSIONS_PER_BATCH, help="sessions per commit"
+    )
     detecting = command("detect", _detect, warehouse, model)
     detecting.add_argument("--only-new", action="store_true", help="skip hits that are logged")
     command("check", _check, warehouse, model)

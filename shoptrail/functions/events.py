@@ -8,6 +8,8 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shoptrail.functions.numbers import money_sum
+
 # The event types of the funnel, spelt as producers send them.
 VIEW = "view"
 CART = "add_to_cart"
@@ -29,14 +31,9 @@ def reached(event_type: str) -> Column:
     return F.max(F.when(is_type(event_type), 1).otherwise(0))
 
 
-def sum_or_zero(value: Column | str) -> Column:
-    """Aggregate: the sum, or 0 if there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 def revenue() -> Column:
     """Aggregate: the summed prices of the group's purchases, 0 if it has none."""
-    return sum_or_zero(F.when(is_type(PURCHASE), F.col("price")))
+    return money_sum(F.when(is_type(PURCHASE), F.col("price")))
 
 
 def session_outcome() -> Column:

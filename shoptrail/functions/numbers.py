@@ -1,4 +1,4 @@
-"""Ratios and outlier thresholds over counts, kept in integers wherever rounding could decide."""
+"""Sums, ratios and outlier thresholds, kept in whole numbers wherever rounding could show."""
 
 from __future__ import annotations
 
@@ -11,6 +11,23 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def sum_or_zero(value: Column | str) -> Column:
+    """Aggregate: the sum, or 0 if there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
+def money_sum(amount: Column | str) -> Column:
+    """Aggregate: the sum of amounts of money, or 0 if there are none.
+
+    Amounts are added as whole cents, which doubles do exactly, so the result does not depend on the
+    order of rows or on batches. The odd amount that is no whole number of cents is added as it is.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    cents = F.rint(amount * 100)
+    is_whole = cents / 100 == amount
+    return sum_or_zero(F.when(is_whole, cents)) / 100 + sum_or_zero(F.when(~is_whole, amount))
+
+
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """Divide two counts and round half up; null if the denominator is 0.
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.documents import document, has_value, is_object, json_string, json_type
-from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, reached, sum_or_zero
+from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, reached
+from shoptrail.functions.numbers import money_sum
 from shoptrail.functions.text import FAIL, pass_or_fail, translate
 from shoptrail.operators import staging
 from shoptrail.operators.checks import CRITICAL_KEYS, lacks_critical_key
@@ -188,11 +189,11 @@ def revenue_restatement(events: DataFrame) -> DataFrame:
     reported = per_day(
         events,
         F.count("*").alias("purchases"),
-        sum_or_zero(price).alias("reported_revenue"),
-        sum_or_zero(F.when(~late, price)).alias("on_time_revenue"),
-        sum_or_zero(F.when(late, price)).alias("late_revenue"),
+        money_sum(price).alias("reported_revenue"),
+        money_sum(F.when(~late, price)).alias("on_time_revenue"),
+        money_sum(F.when(late, price)).alias("late_revenue"),
     )
-    repaired = per_day(staging.dedup_events(events), F.sum(price).alias("deduplicated_revenue"))
+    repaired = per_day(staging.dedup_events(events), money_sum(price).alias("deduplicated_revenue"))
     return reported.join(repaired, "event_date", "left").withColumn(
         "deduplicated_revenue", F.coalesce("deduplicated_revenue", F.lit(0.0))
     )

@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import CART, VIEW, is_type, known, sum_or_zero
+from shoptrail.functions.events import CART, VIEW, is_type, known
+from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.operators.relational import lookup
 from shoptrail.operators.timeline import count_transitions
 from shoptrail.schemas import SESSION_KEY

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.documents import has_key, json_string, json_text
-from shoptrail.functions.events import known, sum_or_zero
+from shoptrail.functions.events import known
+from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.functions.text import pass_or_fail
 from shoptrail.operators.intents import UNCLASSIFIED
 from shoptrail.operators.relational import union_all

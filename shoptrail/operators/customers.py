@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import epoch_micros, week_start
-from shoptrail.functions.events import PURCHASE, is_type, known, revenue, sum_or_zero
-from shoptrail.functions.numbers import finite
+from shoptrail.functions.events import PURCHASE, is_type, known, revenue
+from shoptrail.functions.numbers import finite, money_sum, sum_or_zero
 from shoptrail.operators.ranks import exact_quantiles
 from shoptrail.operators.reports import session_totals
 from shoptrail.sources import scratch
@@ -23,11 +23,15 @@ def daily_kpis(sessions: DataFrame) -> DataFrame:
         .groupBy(F.col("session_start").cast("date").alias("session_date"))
         .agg(total_sessions, F.count_distinct("user_id").alias("users"), *other_totals)
     )
-    # Each day lends its revenue to the six after it, and a date's own row collects what was lent.
-    lent = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
-    week = Window.partitionBy(F.date_add("session_date", "age"))
-    summed = lent.withColumn("revenue_7d", F.sum("total_revenue").over(week))
-    return summed.where(F.col("age") == 0).drop("age")
+    # Each day lends its revenue to the six after it. Dates that have only borrowed are dropped.
+    own_row = F.max(F.when(F.col("age") == 0, F.struct(*days.columns)))
+    return (
+        days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .groupBy(F.date_add("session_date", "age"))
+        .agg(own_row.alias("day"), money_sum("total_revenue").alias("revenue_7d"))
+        .where(known("day"))
+        .select("day.*", "revenue_7d")
+    )
 
 
 def retention_cohorts(events: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
     )
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int")
     cells = active_weeks.groupBy("cohort_week", weeks_since.alias("weeks_since")).agg(
-        F.count("*").alias("active_users"), F.sum("revenue").alias("revenue")
+        F.count("*").alias("active_users"), money_sum("revenue").alias("revenue")
     )
     # The whole cohort is active in its first week, and never more than that.
     cohort_users = F.max("active_users").over(Window.partitionBy("cohort_week"))

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import known, sum_or_zero
+from shoptrail.functions.events import known
+from shoptrail.functions.numbers import sum_or_zero
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, revenue, sum_or_zero
-from shoptrail.functions.numbers import rounded_ratio
+from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, revenue
+from shoptrail.functions.numbers import money_sum, rounded_ratio, sum_or_zero
 from shoptrail.functions.ordering import tie_breakers
 from shoptrail.operators.relational import top_per_group
 from shoptrail.operators.sessions import PRODUCTS
@@ -28,7 +28,7 @@ def session_totals() -> list[Column]:
         sum_or_zero("viewed").alias("total_viewed"),
         sum_or_zero("added_to_cart").alias("total_cart"),
         sum_or_zero("purchased").alias("total_purchased"),
-        sum_or_zero("session_revenue").alias("total_revenue"),
+        money_sum("session_revenue").alias("total_revenue"),
     ]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import seconds_crossed
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, reached, revenue
+from shoptrail.functions.numbers import money_sum
 from shoptrail.schemas import SESSION_KEY
 
 PRODUCTS = ("viewed_product", "purchased_product")
@@ -43,7 +44,7 @@ def combine_sessions(parts: DataFrame) -> DataFrame:
     """Merge mart rows that were built from separate sets of events, as if built from all."""
     return parts.groupBy(*SESSION_KEY).agg(
         *(F.max(column).alias(column) for column in (*PRODUCTS, *FLAGS)),
-        F.sum("session_revenue").alias("session_revenue"),
+        money_sum("session_revenue").alias("session_revenue"),
         *_span(F.min("session_start"), F.max("session_end")),
         F.sum("total_events").alias("total_events"),
     )

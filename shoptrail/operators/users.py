@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import VIEW, is_type
-from shoptrail.functions.numbers import rounded_ratio
+from shoptrail.functions.numbers import money_sum, rounded_ratio
 from shoptrail.functions.ordering import first_row, nulls_last, tie_breakers
 
 TOTALS = (
@@ -47,7 +47,7 @@ def session_measures(sessions: DataFrame) -> DataFrame:
         F.sum("viewed").alias("total_view_sessions"),
         F.sum("added_to_cart").alias("total_cart_sessions"),
         F.sum("purchased").alias("total_purchase_sessions"),
-        F.sum("session_revenue").alias("lifetime_revenue"),
+        money_sum("session_revenue").alias("lifetime_revenue"),
         rounded_ratio(F.sum("purchased"), session_count, places=2).alias("purchase_rate"),
         F.min("session_start").alias("first_seen"),
         F.max("session_start").alias("last_seen"),

@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import revenue, sum_or_zero
+from shoptrail.functions.events import revenue
+from shoptrail.functions.numbers import money_sum
 from shoptrail.operators.checks import ColumnTests
 from shoptrail.operators.relational import union_all
 from shoptrail.operators.sessions import fct_sessions
@@ -51,8 +52,8 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, users and revenue of each published model. The last two must agree across models."""
     revenues = {
         "stg_events": revenue(),
-        "fct_sessions": sum_or_zero("session_revenue"),
-        "fct_users": sum_or_zero("lifetime_revenue"),
+        "fct_sessions": money_sum("session_revenue"),
+        "fct_users": money_sum("lifetime_revenue"),
     }
     totals = [
         warehouse.read(name).agg(

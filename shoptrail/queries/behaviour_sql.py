@@ -1,7 +1,7 @@
 """The results of ``behaviour`` in DuckDB's SQL, stated in the plainest way."""
 
 from shoptrail.queries.marts_sql import FCT_SESSIONS
-from shoptrail.queries.shared_sql import KPI_COLUMNS, REVENUE
+from shoptrail.queries.shared_sql import KPI_COLUMNS, REVENUE, money
 
 DAILY_KPIS = f"""
     WITH days AS (
@@ -10,7 +10,7 @@ DAILY_KPIS = f"""
     )
     SELECT session_date, total_sessions, users, total_viewed, total_cart, total_purchased,
         total_revenue,
-        (SELECT sum(past.total_revenue) FROM days AS past
+        (SELECT {money("past.total_revenue")} FROM days AS past
             WHERE days.session_date - past.session_date BETWEEN 0 AND 6) AS revenue_7d
     FROM days"""
 

@@ -1,7 +1,7 @@
 """The results of ``marts`` in DuckDB's SQL."""
 
 from shoptrail.queries.ingestion_sql import ALL_EVENTS, STG_EVENTS
-from shoptrail.queries.shared_sql import REVENUE, over_events
+from shoptrail.queries.shared_sql import REVENUE, money, over_events
 
 FCT_SESSIONS = f"""
     SELECT session_id, user_id,
@@ -42,7 +42,7 @@ USER_TOTALS = f"""
         count(*) FILTER (viewed = 1) AS total_view_sessions,
         count(*) FILTER (added_to_cart = 1) AS total_cart_sessions,
         count(*) FILTER (purchased = 1) AS total_purchase_sessions,
-        sum(session_revenue) AS lifetime_revenue
+        {money("session_revenue")} AS lifetime_revenue
     FROM ({FCT_SESSIONS}) GROUP BY ALL"""
 
 USER_PURCHASE_RATE = f"""
@@ -73,10 +73,10 @@ MODEL_CONTROL_TOTALS = over_events(
         {REVENUE} AS revenue
     FROM shop_events
     UNION ALL
-    SELECT 'fct_sessions', count(*), count(DISTINCT user_id), coalesce(sum(session_revenue), 0)
+    SELECT 'fct_sessions', count(*), count(DISTINCT user_id), {money("session_revenue")}
     FROM ({FCT_SESSIONS})
     UNION ALL
-    SELECT 'fct_users', count(*), count(DISTINCT user_id), coalesce(sum(lifetime_revenue), 0)
+    SELECT 'fct_users', count(*), count(DISTINCT user_id), {money("lifetime_revenue")}
     FROM ({USER_TOTALS})""",
 )
 

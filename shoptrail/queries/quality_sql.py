@@ -8,6 +8,7 @@ from shoptrail.queries.shared_sql import (
     MESSAGE_DOCUMENTS,
     RAW_DOCUMENTS,
     json_kind,
+    money,
     over_events,
     string_field,
 )
@@ -157,12 +158,11 @@ CATALOG_MISMATCHES = """
 
 REVENUE_RESTATEMENT = f"""
     SELECT event_timestamp::DATE AS event_date, count(*) FILTER (reported) AS purchases,
-        coalesce(sum(price) FILTER (reported), 0) AS reported_revenue,
-        coalesce(sum(price) FILTER (reported AND loaded_at::DATE <= event_timestamp::DATE), 0)
+        {money("price", "reported")} AS reported_revenue,
+        {money("price", "reported AND loaded_at::DATE <= event_timestamp::DATE")}
             AS on_time_revenue,
-        coalesce(sum(price) FILTER (reported AND loaded_at::DATE > event_timestamp::DATE), 0)
-            AS late_revenue,
-        coalesce(sum(price) FILTER (NOT reported), 0) AS deduplicated_revenue
+        {money("price", "reported AND loaded_at::DATE > event_timestamp::DATE")} AS late_revenue,
+        {money("price", "NOT reported")} AS deduplicated_revenue
     FROM (
         SELECT *, true AS reported FROM shop_events
         UNION ALL BY NAME SELECT *, false AS reported FROM ({FIRST_DELIVERIES})

@@ -30,6 +30,11 @@ def string_field(key: str) -> str:
     return f"CASE WHEN json_type(fields['{key}']) = 'VARCHAR' THEN fields['{key}'] ->> '$' END"
 
 
+def money(amount: str, condition: str = "true") -> str:
+    """A sum of money without the noise of floating-point addition, 0 if there is none."""
+    return f"round(coalesce(sum({amount}) FILTER ({condition}), 0), 6)"
+
+
 def json_kind(value: str) -> str:
     """The JSON name of a value's type."""
     return f"""
@@ -66,17 +71,17 @@ EVENT_COLUMNS = r"""
         ) AS TIMESTAMP
     ) AS event_timestamp"""
 
-REVENUE = "coalesce(sum(price) FILTER (event_type = 'purchase'), 0)"
+REVENUE = money("price", "event_type = 'purchase'")
 
 OUTCOME = """
     CASE WHEN purchased = 1 THEN 'purchased' WHEN added_to_cart = 1 THEN 'carted'
         WHEN viewed = 1 THEN 'viewed' WHEN viewed = 0 THEN 'other' END"""
 
-KPI_COLUMNS = """
+KPI_COLUMNS = f"""
     count(*) AS total_sessions,
     count(*) FILTER (viewed = 1) AS total_viewed,
     count(*) FILTER (added_to_cart = 1) AS total_cart,
     count(*) FILTER (purchased = 1) AS total_purchased,
-    coalesce(sum(session_revenue), 0) AS total_revenue,
+    {money("session_revenue")} AS total_revenue,
     coalesce((10000 * total_purchased // nullif(total_cart, 0) + 5) // 10 / 10, 0)
         AS cart_to_purchase_pct"""

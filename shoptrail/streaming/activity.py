@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.clock import time_slot
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, revenue
+from shoptrail.functions.numbers import money_sum
 from shoptrail.operators.relational import key_filter, top_per_group
 from shoptrail.schemas import SESSION_KEY
 from shoptrail.sources.warehouse import Warehouse
@@ -162,7 +163,7 @@ def _merge_visits(stored: DataFrame, fragments: DataFrame, gap: timedelta) -> Da
             F.min(start).alias("new_start"),
             F.max("visit_end").alias("visit_end"),
             F.sum("total_events").alias("total_events"),
-            F.sum("revenue").alias("revenue"),
+            money_sum("revenue").alias("revenue"),
             F.collect_list("stored_start").alias("stored_starts"),
             F.bool_or(F.isnull("stored_start")).alias("changed"),
         )

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.enrichment.asking import label_sessions
 from shoptrail.enrichment.backends import ModelBackend
 from shoptrail.functions.clock import newest_first
-from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, sum_or_zero
+from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known
+from shoptrail.functions.numbers import money_sum
 from shoptrail.operators.intents import MODEL_INPUTS
 from shoptrail.operators.reports import with_cart_to_purchase
 from shoptrail.operators.sessions import fct_sessions, session_aggregates
@@ -70,10 +71,13 @@ def stream_live_kpis(
     def write(batch: DataFrame, load_id: str) -> None:
         gained = batch.agg(
             *(F.count_if(F.col("total") == name).alias(name) for name in counts),
-            sum_or_zero("amount").alias("total_revenue"),
+            money_sum("amount").alias("total_revenue"),
         )
         both = gained.unionByName(table.read().select(*gained.columns))
-        totals = both.agg(*(F.sum(name).alias(name) for name in gained.columns))
+        totals = both.agg(
+            *(F.sum(name).alias(name) for name in counts),
+            money_sum("total_revenue").alias("total_revenue"),
+        )
         table.replace(with_cart_to_purchase(totals), load_id)
 
     gains = _kpi_gains(staged_messages(messages))
@@ -134,4 +138,4 @@ def _kpi_gains(events: DataFrame) -> DataFrame:
         )
     )
     keys = ["total", *SESSION_KEY, "batch"]
-    return first_arrivals(claims, keys, F.sum("amount").alias("amount")).select("total", "amount")
+    return first_arrivals(claims, keys, money_sum("amount").alias("amount"))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoptrail.functions import clock
-from shoptrail.functions.numbers import rounded_ratio, square, upper_fence
+from shoptrail.functions.numbers import money_sum, rounded_ratio, square, upper_fence
 from shoptrail.functions.text import strip
 from tests.support import frame, rows_of
 
@@ -50,6 +50,20 @@ def test_write_time_is_utc(spark):
     assert abs(stamp.replace(tzinfo=timezone.utc) - datetime.now(timezone.utc)) < clock.MINUTE
 
 
+@pytest.mark.parametrize(
+    "amounts, total",
+    [
+        ([0.1] * 1000 + [19.99, -0.3], 119.69),
+        ([0.125, 1.0, None], 1.125),
+        ([1e307, 1.0], 1e307),
+        ([float("inf"), 1.0], float("inf")),
+        ([None], 0.0),
+    ],
+)
+def test_money_adds_up_exactly(spark, amounts, total):
+    assert frame(spark, zip(amounts), "price double").agg(money_sum("price")).first()[0] == total
+
+
 def test_ratios_round_half_up_exactly(spark):
     pairs = [(part, whole) for whole in (1, 3, 8, 200) for part in range(210)] + [(1, 0)]
     ratio = rounded_ratio(F.col("part"), F.col("whole"), places=2)
