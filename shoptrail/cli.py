@@ -16,7 +16,7 @@ from shoptrail.enrichment.backends import ChatBackend, ModelBackend, StandInBack
 from shoptrail.functions.text import FAIL
 from shoptrail.operators.checks import run_column_tests
 from shoptrail.operators.staging import staged_messages
-from shoptrail.plans import dashboard, flow, labelling, models, monitoring
+from shoptrail.plans import dashboard, flow, incremental, labelling, models, monitoring
 from shoptrail.queries.listing import all_queries
 from shoptrail.schemas import SOURCE_TABLES, WAREHOUSE_TABLES
 from shoptrail.session import build_session
@@ -83,6 +83,11 @@ def _build(spark: SparkSession, options: Namespace) -> None:
     _print(models.control_totals(warehouse))
 
 
+def _update(spark: SparkSession, options: Namespace) -> None:
+    """Merge only the raw table's new loads into the staged events and both marts."""
+    incremental.update_models(_warehouse(spark, options))
+
+
 def _test(spark: SparkSession, options: Namespace) -> int:
     """Run the tests declared on the models' columns. The exit status is 1 if any fails."""
     results = run_column_tests(models.MODEL_TESTS, _warehouse(spark, options).read).cache()
@@ -100,6 +105,13 @@ def _classify(spark: SparkSession, options: Namespace) -> None:
     _print(labels)
 
 
+def _relabel(spark: SparkSession, options: Namespace) -> None:
+    """Label again the sessions that got events after their last label."""
+    warehouse = _warehouse(spark, options)
+    events = warehouse.read("stg_events")
+    _print(labelling.relabel_stale_intents(warehouse, events, _backend(options)))
+
+
 def _detect(spark: SparkSession, options: Namespace) -> None:
     """Flag and explain bot-like sessions and users."""
     warehouse = _warehouse(spark, options)
@@ -124,7 +136,10 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 def _flow(spark: SparkSession, options: Namespace) -> None:
     """Run everything from the topic to the dashboard. Repeat the run id to resume after a stop."""
     warehouse, messages = _warehouse(spark, options), _topic(options).read_stream(spark)
-    _print(flow.topic_to_dashboard(warehouse, messages, _backend(options), options.run_id))
+    growth = flow.topic_to_dashboard(
+        warehouse, messages, _backend(options), options.run_id, options.incremental
+    )
+    _print(growth)
 
 
 def _show(spark: SparkSession, options: Namespace) -> None:
@@ -203,17 +218,21 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("table", choices=[*MESSAGE_STREAMS, *EVENT_STREAMS])
     streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     command("build", _build, warehouse)
+    command("update", _update, warehouse)
     command("test", _test, warehouse)
     classifying = command("classify", _classify, warehouse, model)
     classifying.add_argument("--limit", type=int, help="label only this many sessions")
     classifying.add_argument(
         "--batch-size", type=int, default=labelling.SESSIONS_PER_BATCH, help="sessions per commit"
     )
+    command("relabel", _relabel, warehouse, model)
     detecting = command("detect", _detect, warehouse, model)
     detecting.add_argument("--only-new", action="store_true", help="skip hits that are logged")
     command("check", _check, warehouse, model)
     command("refresh", _refresh, warehouse)
-    command("flow", _flow, warehouse, topic, model).add_argument("--run-id", required=True)
+    flowing = command("flow", _flow, warehouse, topic, model)
+    flowing.add_argument("--run-id", required=True)
+    flowing.add_argument("--incremental", action="store_true", help="merge instead of rebuilding")
     command("show", _show, warehouse).add_argument("table")
     command("superseded", _superseded, warehouse).add_argument("table")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known
 from shoptrail.learning.holdout import HOLDOUT, cutoff
-from shoptrail.operators.relational import join_on_keys, top_per_group, union_all
+from shoptrail.operators.relational import join_on_keys, top_overall, top_per_group, union_all
 from shoptrail.operators.timeline import count_transitions
 from shoptrail.sources import scratch
 
@@ -40,7 +40,7 @@ def recommend_products(
     # A ballot names a product or a place in the charts. It votes for that product's neighbours or
     # for the holder of that place, and strikes the product itself from the user's list.
     audiences = met.groupBy("product_id").count().withColumn("offer", F.col("product_id"))
-    charts = top_per_group(audiences, [], [F.desc("count"), "offer"], most + n, "place")
+    charts = top_overall(audiences, [F.desc("count"), "offer"], most + n, "place")
     offers = union_all(
         _neighbours(interactions, neighbours),
         charts.select("place", "offer", (F.col("count") / total).alias("score")),

@@ -6,12 +6,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, VIEW, is_type, known
 from shoptrail.functions.numbers import sum_or_zero
-from shoptrail.operators.relational import lookup
+from shoptrail.operators.relational import lookup, top_overall
 from shoptrail.operators.timeline import count_transitions
 from shoptrail.schemas import SESSION_KEY
 from shoptrail.sources import scratch
@@ -26,7 +26,7 @@ def product_cart_chance(
     """For each viewed product, the chance that browsing on from its page ends in a cart.
 
     The chances depend on each other, as a system of linear equations over the counts of what
-    follows each view. Spark reduces the events to those counts. The products are then hashed into
+    follows each view. Spark reduces the events to those counts. The products are then put into
     blocks of about ``products_per_task``, and each task solves one block exactly, given the latest
     values of the others (block Jacobi iteration). Alongside, it tracks the chance of paths that
     have not been followed to their end. That bounds the error, and iteration stops once it is below
@@ -39,22 +39,21 @@ def product_cart_chance(
             sum_or_zero(F.when(F.col("to_cart"), F.col("transitions"))).alias("direct_carts"),
         )
     )
-    blocks = max(1, math.ceil(pages.count() / products_per_task))
+    pages = _assign_blocks(pages, products_per_task)
+    blocks = pages.select("product_id", "block")
+    links = steps.where(~F.col("to_cart")).drop("to_cart")
+    links = lookup(links, blocks, ["product_id"])
+    links = lookup(links, blocks.toDF("next_product", "next_block"), ["next_product"])
+    stays_inside = F.col("block") == F.col("next_block")
+    inner_links = links.where(stays_inside).drop("block")
 
-    def block_of(product: str) -> Column:
-        return F.pmod(F.xxhash64(product), F.lit(blocks))
-
-    links = steps.where(~F.col("to_cart")).select("product_id", "next_product", "transitions")
-    stays_inside = block_of("product_id") == block_of("next_product")
-    inner_links = links.where(stays_inside).withColumn("block", block_of("product_id"))
     solution = pages.withColumns({"cart_chance": F.lit(0.0), "unsettled": F.lit(1.0)})
     while True:
         inflow = _inflow(links.where(~stays_inside), solution)
         equations = pages.join(inflow, "product_id", "left").fillna(0.0)
         solution = scratch.save(
-            equations.withColumn("block", block_of("product_id"))
-            .groupBy("block")
-            .cogroup(inner_links.groupBy("block"))
+            equations.groupBy("block")
+            .cogroup(inner_links.groupBy("next_block"))
             .applyInPandas(_solve_block, _SOLUTION)
         )
         if solution.where(F.col("unsettled") > tolerance).isEmpty():
@@ -80,6 +79,24 @@ def _steps_after_views(events: DataFrame) -> DataFrame:
     )
 
 
+def _assign_blocks(pages: DataFrame, block_size: int) -> DataFrame:
+    """Add each product's ``block``.
+
+    The most viewed products share one. Most paths and the longest loops then stay inside it, where
+    they cost no iterations.
+    """
+    more_blocks = math.ceil(pages.count() / block_size) - 1
+    if more_blocks <= 0:
+        return pages.withColumn("block", F.lit(0))
+    busiest = top_overall(pages, [F.desc("views"), "product_id"], block_size, "place")
+    by_hash = 1 + F.pmod(F.xxhash64("product_id"), F.lit(more_blocks))
+    return scratch.save(
+        pages.join(F.broadcast(busiest.select("product_id", "place")), "product_id", "left")
+        .withColumn("block", F.when(known("place"), 0).otherwise(by_hash))
+        .drop("place")
+    )
+
+
 def _inflow(links: DataFrame, solution: DataFrame) -> DataFrame:
     """What each product's links into other blocks are worth under the latest solution."""
     values = solution.select(F.col("product_id").alias("next_product"), "cart_chance", "unsettled")

@@ -63,6 +63,12 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= n)
 
 
-def share_within(count: str, *keys: str) -> Column:
-    """A count divided by its total over the rows with the same keys, in an aggregated report."""
-    return F.col(count) / F.sum(count).over(Window.partitionBy(*keys))
+def top_overall(rows: DataFrame, order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
+    """The first ``n`` rows, numbered from 1 in the column ``rank``. Only they meet in one task."""
+    first = rows.orderBy(*order).limit(n)
+    return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+
+
+def share_within(count: str, key: str) -> Column:
+    """A count divided by its total over the rows with the same key, in an aggregated report."""
+    return F.col(count) / F.sum(count).over(Window.partitionBy(key))

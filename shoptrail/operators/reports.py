@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, revenue
 from shoptrail.functions.numbers import money_sum, rounded_ratio, sum_or_zero
 from shoptrail.functions.ordering import tie_breakers
-from shoptrail.operators.relational import top_per_group
+from shoptrail.operators.relational import top_overall
 from shoptrail.operators.sessions import PRODUCTS
 from shoptrail.schemas import SESSION_KEY
 
@@ -108,7 +108,7 @@ def top_products(events: DataFrame, catalog: DataFrame, n: int = 10) -> DataFram
         )
     )
     order = [F.round("revenue", 2).desc(), "product_id"]
-    best = top_per_group(totals, [], order, n, "revenue_rank")
+    best = top_overall(totals, order, n, "revenue_rank")
     return (
         best.join(catalog.select("product_id", "product_name"), "product_id", "left")
         .select("revenue_rank", "product_id", "product_name", *totals.columns[1:])

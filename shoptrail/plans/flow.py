@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.enrichment.backends import ModelBackend
 from shoptrail.operators.relational import union_all
 from shoptrail.plans.dashboard import refresh_dashboard
+from shoptrail.plans.incremental import update_models
 from shoptrail.plans.labelling import classify_intent
 from shoptrail.plans.models import MODELS, build_models
 from shoptrail.plans.monitoring import detect_anomalies, quality_report
@@ -23,13 +24,19 @@ RELATIONS = ("raw_events", "quarantine", *MODELS, *LOGS)
 
 
 def topic_to_dashboard(
-    warehouse: Warehouse, messages: DataFrame, backend: ModelBackend, run_id: str
+    warehouse: Warehouse,
+    messages: DataFrame,
+    backend: ModelBackend,
+    run_id: str,
+    incremental: bool = False,
 ) -> DataFrame:
     """Load the waiting messages, rebuild the models, add to the three logs and refresh the panels.
 
     To resume a run that stopped at any point, call this again with the same ``run_id``. Nothing is
     appended twice: the stream has its checkpoint, labelling skips what is logged, and the other
     logs know the run by its id. Returns each relation's stored rows before and after the run.
+
+    An ``incremental`` run merges only the new messages into the models, and logs only new flags.
     """
     runs = warehouse.table("flow_runs")
     runs.append(_row_counts(warehouse, "rows_before"), run_id)
@@ -37,11 +44,14 @@ def topic_to_dashboard(
     logger.info("Run %s: loading messages.", run_id)
     ingest_raw_events(warehouse, messages).awaitTermination()
     logger.info("Run %s: building models.", run_id)
-    build_models(warehouse)
+    if incremental:
+        update_models(warehouse)
+    else:
+        build_models(warehouse)
     logger.info("Run %s: adding to the logs.", run_id)
     sessions, users = warehouse.read("fct_sessions"), warehouse.read("fct_users")
     classify_intent(warehouse, sessions, backend)
-    detect_anomalies(warehouse, sessions, users, backend, run_id=run_id)
+    detect_anomalies(warehouse, sessions, users, backend, skip_existing=incremental, run_id=run_id)
     quality_report(warehouse, backend, run_id)
     logger.info("Run %s: refreshing the dashboard.", run_id)
     refresh_dashboard(warehouse)

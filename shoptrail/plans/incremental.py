@@ -1,10 +1,11 @@
-"""Keeping the marts current load by load, without a full rebuild.
+"""Keeping the models current load by load, without a full rebuild.
 
 Each job writes only what a load adds or changes, and applies a load once however often it is tried.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,16 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.relational import join_on_keys, key_filter
 from shoptrail.operators.sessions import combine_sessions, fct_sessions
+from shoptrail.operators.staging import stg_events
 from shoptrail.operators.users import combine_view_counts, users_from_parts, view_counts
 from shoptrail.schemas import SESSION_KEY
-from shoptrail.sources.stored import KeyedTable
+from shoptrail.sources.stored import REPLACE, KeyedTable, Table, new_load_id
 from shoptrail.sources.warehouse import IMPORT_LOAD, Warehouse
 
 Operator = Callable[[DataFrame], DataFrame]
 
+_STAGED_LOAD = re.compile(r"raw-until-(?P<version>\d+)-")
+
 # The user mart's own columns cannot be merged: a session may span loads, and a runner-up may become
 # the most viewed product. These tables keep what it takes, each with how to build and merge it.
 _USER_PARTS: dict[str, tuple[Operator, Operator]] = {
@@ -27,9 +31,25 @@ _USER_PARTS: dict[str, tuple[Operator, Operator]] = {
 }
 
 
-def start_sessions(warehouse: Warehouse, events: DataFrame) -> None:
+def update_models(warehouse: Warehouse) -> None:
+    """Bring the three models up to date from the raw table's new loads alone.
+
+    The result equals that of ``build_models``. The first run, and the first after a rebuild, takes
+    the whole raw table. After a stop, just run it again.
+    """
+    staged = _stage_new_loads(warehouse)
+    users = warehouse.table("fct_users")
+    merged = {load.load_id for load in users.loads()}
+    for load in staged.current_loads():
+        if load.load_id not in merged:
+            is_base = load.mode == REPLACE
+            for step in (start_sessions, start_users) if is_base else (merge_sessions, merge_users):
+                step(warehouse, staged.read_loads(load.load_id), load.load_id)
+
+
+def start_sessions(warehouse: Warehouse, events: DataFrame, load_id: str = IMPORT_LOAD) -> None:
     """Store the session mart of the events so far, once, as the base for later merges."""
-    warehouse.table("fct_sessions").replace(fct_sessions(events), IMPORT_LOAD)
+    warehouse.table("fct_sessions").replace(fct_sessions(events), load_id)
 
 
 def merge_sessions(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
@@ -39,21 +59,22 @@ def merge_sessions(warehouse: Warehouse, events: DataFrame, load_id: str) -> Non
     mart.upsert(combine_sessions(touched.unionByName(fct_sessions(events))), load_id)
 
 
-def start_users(warehouse: Warehouse, events: DataFrame) -> None:
+def start_users(warehouse: Warehouse, events: DataFrame, load_id: str = IMPORT_LOAD) -> None:
     """Store the user mart of the events so far, once, with the parts that later merges need."""
     for name, (build, _) in _USER_PARTS.items():
-        warehouse.table(name).replace(build(events), IMPORT_LOAD)
+        warehouse.table(name).replace(build(events), load_id)
     users = users_from_parts(*map(warehouse.read, _USER_PARTS))
-    warehouse.table("fct_users").replace(users, IMPORT_LOAD)
+    warehouse.table("fct_users").replace(users, load_id)
 
 
 def merge_users(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     """Bring the stored user mart up to date for the users who have new events.
 
-    The mart must be empty, or have been kept by this job or ``start_users`` from its beginning.
+    The mart must be empty, or last have been written by this job or by ``start_users``.
     """
     mart = warehouse.keyed_table("fct_users")
-    if mart.loads() and not all(warehouse.table(name).loads() for name in _USER_PARTS):
+    last_load = mart.last_load_id()
+    if last_load and not all(warehouse.table(name).has_load(last_load) for name in _USER_PARTS):
         raise ValueError("fct_users was built without its mergeable parts; run start_users first.")
     of_these_users = key_filter(events.select("user_id"))
     touched = []
@@ -72,3 +93,16 @@ def with_merge_action(mart: KeyedTable, load_id: str) -> DataFrame:
     earlier = mart.read(before=load_id).select(*keys, F.lit("updated").alias("merge_action"))
     actions = join_on_keys(written, earlier, keys, "left").fillna({"merge_action": "inserted"})
     return join_on_keys(mart.read(), actions, keys, "left").fillna({"merge_action": "unchanged"})
+
+
+def _stage_new_loads(warehouse: Warehouse) -> Table:
+    """Add to stg_events one load whose id tells up to which version it covers the raw table."""
+    raw, staged = warehouse.table("raw_events"), warehouse.table("stg_events")
+    mark = _STAGED_LOAD.match(staged.last_load_id() or "")
+    covered = int(mark["version"]) if mark else 0
+    fresh = [load for load in raw.current_loads() if load.version > covered]
+    if fresh:
+        events = stg_events(raw.read_loads(*(load.load_id for load in fresh)))
+        write = staged.append if mark and fresh[0].mode != REPLACE else staged.replace
+        write(events, f"raw-until-{fresh[-1].version}-{new_load_id()}")
+    return staged

@@ -32,6 +32,7 @@ REPLACE = "replace"
 COMPACTION_INTERVAL = 16
 COMPACTION_SHARE = 0.25
 
+_COMPACTION_PREFIX = "compaction-"
 _FOLDER_COLUMNS = "version int, mode string, load string"
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
@@ -87,6 +88,11 @@ class Table:
         start = max((i for i, load in enumerate(loads) if load.mode == REPLACE), default=0)
         return loads[start:]
 
+    def last_load_id(self) -> str | None:
+        """The id of the latest write that changed the rows, which a compaction does not."""
+        ids = (load.load_id for load in reversed(self.loads()))
+        return next((each for each in ids if not each.startswith(_COMPACTION_PREFIX)), None)
+
     def has_load(self, load_id: str) -> bool:
         """Whether a write with this id has finished."""
         return any(load.load_id == load_id for load in self.loads())
@@ -134,7 +140,8 @@ class Table:
         for load in loads:
             size[load.mode] += files.size_in_bytes(self.spark, load.folder)
         if size[APPEND] >= COMPACTION_SHARE * size[REPLACE]:
-            self.replace(fold(self.read()) if fold else self.read())
+            rows = fold(self.read()) if fold else self.read()
+            self.replace(rows, _COMPACTION_PREFIX + new_load_id())
 
     def _versions_after(self, loads: Sequence[Load]) -> Iterator[int]:
         """The versions that have been begun since the last of these loads."""

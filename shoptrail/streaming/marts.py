@@ -38,9 +38,6 @@ def stream_fct_sessions(
     The sessions' running totals live in the stream's state, so the stream must see every event
     from the first. To add to a mart that was built otherwise, use ``merge_sessions``.
     """
-    mart = warehouse.table("fct_sessions")
-    if mart.loads() and not warehouse.has_checkpoint("fct_sessions"):
-        raise ValueError("fct_sessions holds sessions that this stream has not seen.")
     return keep_current(warehouse, "fct_sessions", fct_sessions(events), interval)
 
 

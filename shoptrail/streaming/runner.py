@@ -74,8 +74,15 @@ def start_stream(
 def keep_current(
     warehouse: Warehouse, table: str, changes: DataFrame, interval: str | None
 ) -> StreamingQuery:
-    """Start a query that mirrors a streaming aggregate in the keyed table of that name."""
-    return start_stream(warehouse, table, changes, warehouse.keyed_table(table).upsert, interval)
+    """Start a query that mirrors a streaming aggregate in the keyed table of that name.
+
+    The aggregate knows only what its stream has brought, so no other job may write that table.
+    """
+    mirror = warehouse.keyed_table(table)
+    last_load = mirror.last_load_id()
+    if last_load is not None and not last_load.startswith(f"{table}-"):
+        raise ValueError(f"{table} holds rows that this stream has not seen.")
+    return start_stream(warehouse, table, changes, mirror.upsert, interval)
 
 
 @contextmanager

@@ -10,7 +10,8 @@ from shoptrail.operators.intents import pending_sessions
 from shoptrail.operators.sessions import fct_sessions
 from shoptrail.operators.users import session_measures
 from shoptrail.plans import dashboard, flow, incremental, labelling, models, monitoring
-from shoptrail.queries import dashboard_sql, intents_sql, marts_sql
+from shoptrail.queries import dashboard_sql, ingestion_sql, intents_sql, marts_sql
+from shoptrail.queries.shared_sql import over_events
 from shoptrail.sources.replay import stream_table
 from shoptrail.sources.tables import scan_table
 from shoptrail.sources.warehouse import Warehouse
@@ -52,7 +53,31 @@ def test_marts_merged_in_loads_with_retries_equal_a_rebuild(warehouse, source, a
     assert_matches_sql(warehouse.read("fct_users"), awkward_dir, marts_sql.FCT_USERS)
 
 
+def test_updates_with_stops_and_a_rebuild_between_equal_one_build(warehouse, source, awkward_dir):
+    def land(part):
+        raw = source("raw_events").where(F.pmod(F.xxhash64("loaded_at"), F.lit(4)) == part)
+        warehouse.table("raw_events").adopt(raw, f"part-{part}")
+
+    land(0)
+    incremental.update_models(warehouse)
+    land(1)
+    models.build_models(warehouse)
+    for part, table in ((2, "fct_sessions"), (3, "stg_events")):
+        land(part)
+        with stopped_after_writing(table):
+            incremental.update_models(warehouse)
+    for _ in range(2):
+        incremental.update_models(warehouse)
+
+    staged = ingestion_sql.STG_EVENTS
+    assert len(warehouse.table("stg_events").current_loads()) == 2
+    assert_matches_sql(warehouse.read("stg_events"), awkward_dir, staged)
+    for mart, sql in (("fct_sessions", marts_sql.FCT_SESSIONS), ("fct_users", marts_sql.FCT_USERS)):
+        assert_matches_sql(warehouse.read(mart), awkward_dir, over_events(staged, sql))
+
+
 def test_a_rebuilt_user_mart_takes_no_merges(warehouse, source, awkward_dir):
+    incremental.start_users(warehouse, source("shop_events"))
     models.build_models(warehouse.link_sources(awkward_dir, "raw_events"))
     with pytest.raises(ValueError, match="start_users"):
         incremental.merge_users(warehouse, source("shop_events"), "load")

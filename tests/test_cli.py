@@ -25,9 +25,11 @@ def test_published_events_give_the_same_marts(run, warehouse, awkward_dir, tmp_p
     run("import", "session_anomalies", "--data-dir", awkward_dir, *stored)
     run("classify", "--limit", 5, "--stand-in", *stored)
     run("detect", "--only-new", "--stand-in", *stored)
+    run("relabel", "--stand-in", *stored)
+    run("update", *stored)
     run("check", "--stand-in", *stored)
     run("refresh", *stored)
-    run("flow", "--run-id", "night", "--stand-in", *stored, *topic)
+    run("flow", "--run-id", "night", "--incremental", "--stand-in", *stored, *topic)
     assert warehouse.read("data_quality_log").count() == 8
     assert_matches_sql(warehouse.read("kpi_summary"), awkward_dir, dashboard_sql.KPI_SUMMARY)
 

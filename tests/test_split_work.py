@@ -185,11 +185,12 @@ def test_cart_chance_over_several_blocks(spark, awkward_dir):
     assert_same_rows(rows_of(result), cart_chances_by_one_matrix(awkward_dir))
 
 
-def test_cart_chance_at_the_end_of_a_very_long_loop(spark):
+@pytest.mark.parametrize("products_per_task", [2, 3])
+def test_cart_chance_at_the_end_of_a_very_long_loop(spark, products_per_task):
     events = [Event(product_id="ab"[n % 2], event_timestamp=at(n)) for n in range(4000)]
     events.append(Event(event_type="add_to_cart", event_timestamp=at(4000)))
     events.append(Event(session_id="other", product_id="c"))
     assert_same_rows(
-        rows_of(browsing.product_cart_chance(events_frame(spark, events))),
+        rows_of(browsing.product_cart_chance(events_frame(spark, events), products_per_task)),
         [("a", 2000, 0, 1.0), ("b", 2000, 1, 1.0), ("c", 1, 0, 0.0)],
     )
