@@ -155,7 +155,10 @@ def _superseded(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a folder of source tables."""
-    result = all_queries()[options.name](spark, options.data_dir)
+    query = all_queries()[options.name]
+    if options.model_url and "backend" in inspect.signature(query).parameters:
+        query = partial(query, backend=_backend(options))
+    result = query(spark, options.data_dir)
     if options.output is None:
         _print(result)
     else:
@@ -237,7 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     command("superseded", _superseded, warehouse).add_argument("table")
 
     queries = all_queries()
-    querying = command("query", _query, sources)
+    querying = command("query", _query, sources, model)
     querying.add_argument("name", choices=queries, metavar="NAME")
     querying.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     querying.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -31,6 +31,11 @@ def reached(event_type: str) -> Column:
     return F.max(F.when(is_type(event_type), 1).otherwise(0))
 
 
+def first_time_of(event_type: str) -> Column:
+    """Aggregate: the time of the group's earliest event of this type."""
+    return F.min(F.when(is_type(event_type), F.col("event_timestamp")))
+
+
 def revenue() -> Column:
     """Aggregate: the summed prices of the group's purchases, 0 if it has none."""
     return money_sum(F.when(is_type(PURCHASE), F.col("price")))

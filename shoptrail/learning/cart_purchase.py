@@ -6,11 +6,11 @@ from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import seconds_crossed
-from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, reached
+from shoptrail.functions.events import CART, PURCHASE, VIEW, first_time_of, is_type, known, reached
 from shoptrail.functions.numbers import finite
 from shoptrail.learning.holdout import HOLDOUT, TRAIN, cutoff, data_split
 from shoptrail.operators.timeline import attach_running
@@ -79,19 +79,16 @@ def cart_features(events: DataFrame) -> DataFrame:
 def _cart_sessions(events: DataFrame) -> DataFrame:
     time = F.col("event_timestamp")
     price = F.when(F.col("price") > 0, finite(F.col("price"))).alias("price")
-
-    def first(event_type: str, value: Column) -> Column:
-        return F.min(F.when(is_type(event_type) & time.isNotNull(), value))
-
+    first_cart = F.min(F.when(is_type(CART) & time.isNotNull(), F.struct(time, price)))
     return (
         events.where(known(*SESSION_KEY))
         .groupBy(*SESSION_KEY)
         .agg(
             F.min(time).alias("session_start"),
-            first(VIEW, time).alias("first_view_at"),
-            first(CART, time).alias("first_cart_at"),
-            first(CART, F.struct(time, price))["price"].alias("cart_price"),
-            first(PURCHASE, time).alias("first_purchase_at"),
+            first_time_of(VIEW).alias("first_view_at"),
+            first_time_of(CART).alias("first_cart_at"),
+            first_cart["price"].alias("cart_price"),
+            first_time_of(PURCHASE).alias("first_purchase_at"),
             reached(PURCHASE).alias("purchased"),
         )
         .where(known("first_cart_at"))

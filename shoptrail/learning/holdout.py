@@ -1,4 +1,4 @@
-"""The split by time that keeps the latest data out of training, so that models can be judged."""
+"""The split by time that keeps the latest data out of training, to measure the models on."""
 
 from __future__ import annotations
 

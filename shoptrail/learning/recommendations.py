@@ -36,25 +36,17 @@ def recommend_products(
     )
     met = scratch.save(interactions.select("user_id", "product_id").distinct())
     per_user = met.groupBy("user_id").count()
-    most, total = per_user.agg(F.max("count"), F.sum("count")).fillna(0).first()
-    # A ballot names a product or a place in the charts. It votes for that product's neighbours or
-    # for the holder of that place, and strikes the product itself from the user's list.
-    audiences = met.groupBy("product_id").count().withColumn("offer", F.col("product_id"))
-    charts = top_overall(audiences, [F.desc("count"), "offer"], most + n, "place")
-    offers = union_all(
-        _neighbours(interactions, neighbours),
-        charts.select("place", "offer", (F.col("count") / total).alias("score")),
-        audiences.select("product_id", "offer", F.lit(True).alias("struck")),
-        fill_missing=True,
-    )
-    # Among that many top places, n are sure to hold products that are new to the user.
+    most_met, total_met = per_user.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    offers = _offers(met, _neighbours(interactions, neighbours), most_met + n, total_met)
+
+    # A user casts one ballot per product met, and one for each of so many top places in the charts
+    # that n of them must hold new products.
     places = F.explode(F.sequence(F.lit(1), (F.col("count") + n).cast("int")))
-    chart_ballots = per_user.select("user_id", places.alias("place"))
+    ballots = union_all(met, per_user.select("user_id", places.alias("place")), fill_missing=True)
     # Ballots are shuffled by user before they multiply into votes, which spares the votes a shuffle
-    # wherever the offers are small enough to broadcast. A user has at most two per product.
-    ballots = union_all(met, chart_ballots, fill_missing=True).repartition("user_id")
+    # wherever the offers are small enough to broadcast. The product range bounds a user's ballots.
     candidates = (
-        join_on_keys(ballots, scratch.save(offers), ["product_id", "place"], "inner")
+        join_on_keys(ballots.repartition("user_id"), offers, ["product_id", "place"], "inner")
         .groupBy("user_id", F.col("offer").alias("product_id"))
         .agg(F.sum("score").alias("score"), F.max("struck").alias("struck"))
         .where(F.isnull("struck"))
@@ -63,6 +55,19 @@ def recommend_products(
     return picks.select("user_id", "pick_rank", "product_id", "score")
 
 
+def _offers(met: DataFrame, neighbours: DataFrame, places: int, total_met: int) -> DataFrame:
+    """What each ballot does.
+
+    One that names a ``product_id`` votes for its neighbours and strikes the product itself. One
+    that names a ``place`` in the charts casts a weak vote for its holder.
+    """
+    audiences = met.groupBy("product_id").count().withColumn("offer", F.col("product_id"))
+    charts = top_overall(audiences, [F.desc("count"), "offer"], places, "place")
+    strikes = audiences.select("product_id", "offer", F.lit(True).alias("struck"))
+    weak_votes = charts.select("place", "offer", (F.col("count") / total_met).alias("score"))
+    return scratch.save(union_all(neighbours, strikes, weak_votes, fill_missing=True))
+
+
 def _neighbours(interactions: DataFrame, size: int) -> DataFrame:
     """Each product's closest neighbours, scored by their share of the steps to and from it."""
     steps = count_transitions(interactions, ["user_id"], "event_timestamp", F.col("product_id"))

@@ -1,4 +1,4 @@
-"""Rules that find bot-like sessions and users, and ways to judge those rules."""
+"""Rules that find bot-like sessions and users, and ways to evaluate those rules."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.documents import document, has_value, is_object, json_string, json_type
-from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, reached
+from shoptrail.functions.events import CART, PURCHASE, VIEW, first_time_of, is_type, known, reached
 from shoptrail.functions.numbers import money_sum
 from shoptrail.functions.text import FAIL, pass_or_fail, translate
 from shoptrail.operators import staging
@@ -117,14 +117,10 @@ def reconcile_event_ids(history: DataFrame, raw: DataFrame, messages: DataFrame)
 def invalid_sessions(events: DataFrame) -> DataFrame:
     """One row for each session and each way in which its data cannot be right."""
     time = F.col("event_timestamp")
-
-    def first(event_type: str) -> Column:
-        return F.min(F.when(is_type(event_type), time))
-
     problems = {
         "cart_without_view": reached(CART) > reached(VIEW),
         "purchase_without_cart": reached(PURCHASE) > reached(CART),
-        "purchase_before_cart": first(PURCHASE) < first(CART),
+        "purchase_before_cart": first_time_of(PURCHASE) < first_time_of(CART),
         "over_one_day": F.max(time) - F.min(time) > F.lit(timedelta(days=1)),
         "event_after_load": F.bool_or(time > F.col("loaded_at")),
         "no_timestamp": F.min(time).isNull(),

@@ -29,7 +29,7 @@ _EDGES = "node string, neighbour string"
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Every linked ``node`` with its ``component``, named after the smallest node in it.
 
-    Each iteration contracts the shares and then rewires across them with the large-star and
+    Each iteration collapses the shares and then rewires across them with the large-star and
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which
     need a number of iterations that is polylogarithmic in the number of nodes.
     """
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while True:
         share = _hash_into(_share_count(edges, edges_per_task), "node", "neighbour")
         by_share = edges.withColumn("share", share).groupBy("share")
-        stars = scratch.save(by_share.applyInPandas(_contract, _EDGES).distinct())
+        stars = scratch.save(by_share.applyInPandas(_collapse, _EDGES).distinct())
         if _is_star_forest(stars):
             break
         edges = scratch.save(_small_star(_large_star(stars)))
@@ -120,7 +120,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return roles.where((F.col("side") == 0) & (F.col("edges") > 1)).isEmpty()
 
 
-def _contract(share: pd.DataFrame) -> pd.DataFrame:
+def _collapse(share: pd.DataFrame) -> pd.DataFrame:
     """Replace a share's edges by one from each node to the smallest node that it can reach."""
     ends = share[["node", "neighbour"]].to_numpy().ravel()
     names, codes = np.unique(ends, return_inverse=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import WEEK, micros_between, time_slot
-from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, reached
+from shoptrail.functions.events import CART, PURCHASE, VIEW, first_time_of, is_type, known, reached
 from shoptrail.operators.ranks import exact_quantiles
 from shoptrail.operators.relational import join_on_keys, lookup, share_within
 from shoptrail.operators.reports import STAGES
@@ -22,28 +22,21 @@ SHOPPER_AND_PRODUCT = ("user_id", "product_id")
 
 def ordered_funnel(events: DataFrame) -> DataFrame:
     """Sessions that view, add to cart and buy in that order, with the median wait for each step."""
-    timed = events.where(known("session_id", "event_timestamp"))
-    time = F.col("event_timestamp")
-
-    def next_step(previous: DataFrame, event_type: str) -> DataFrame:
-        candidates = timed.where(is_type(event_type)).select(*SESSION_KEY, time)
-        return scratch.save(
-            join_on_keys(candidates, previous, SESSION_KEY, "inner")
-            .where(time >= F.col("reached_at"))
-            .groupBy(*SESSION_KEY)
-            .agg(
-                F.min(time).alias("reached_at"),
-                micros_between(F.min("reached_at"), F.min(time)).alias("wait"),
-            )
-        )
-
+    timed = events.where(is_type(VIEW, CART, PURCHASE) & known("session_id", "event_timestamp"))
     viewed = scratch.save(
-        timed.where(is_type(VIEW)).groupBy(*SESSION_KEY).agg(F.min(time).alias("reached_at"))
+        timed.groupBy(*SESSION_KEY)
+        .agg(*(first_time_of(step).alias(step) for step in (VIEW, CART, PURCHASE)))
+        .where(known(VIEW))
     )
-    carted = next_step(viewed, CART)
-    bought = next_step(carted, PURCHASE)
-    waits = carted.select(F.lit(2).alias("stage_order"), "wait").unionByName(
-        bought.select(F.lit(3).alias("stage_order"), "wait")
+    carted = scratch.save(_take_step(viewed, timed, CART, after=VIEW))
+    bought = _take_step(carted, timed, PURCHASE, after=CART)
+
+    def waits_of(sessions: DataFrame, stage: int, start: str, end: str) -> DataFrame:
+        wait = micros_between(F.col(start), F.col(end))
+        return sessions.select(F.lit(stage).alias("stage_order"), wait.alias("wait"))
+
+    waits = scratch.save(
+        waits_of(carted, 2, VIEW, CART).unionByName(waits_of(bought, 3, CART, PURCHASE))
     )
     later_stages = exact_quantiles(waits, "stage_order", "wait", [Fraction(1, 2)])
     first_stage = viewed.agg(F.lit(1).alias("stage_order"), F.count("*").alias("size"))
@@ -122,3 +115,21 @@ def purchase_attribution(events: DataFrame, horizon: timedelta = WEEK) -> DataFr
     return attach_previous(
         purchases, views, SHOPPER_AND_PRODUCT, "purchased_at", "viewed_at", within=horizon
     )
+
+
+def _take_step(sessions: DataFrame, events: DataFrame, step: str, after: str) -> DataFrame:
+    """Keep the sessions that take a step no sooner than the one before, with the time they do so.
+
+    ``sessions`` has a time column for each event type. In nearly all of them the first event of the
+    type is the one; only those where it came too early have to go back to their events.
+    """
+    too_early = F.col(step) < F.col(after)
+    others = sessions.where(too_early).drop(step)
+    repeats = events.where(is_type(step)).select(*SESSION_KEY, "event_timestamp")
+    corrected = (
+        join_on_keys(repeats, others, SESSION_KEY, "inner")
+        .where(F.col("event_timestamp") >= F.col(after))
+        .groupBy(*others.columns)
+        .agg(F.min("event_timestamp").alias(step))
+    )
+    return sessions.where(~too_early).unionByName(corrected)

@@ -37,7 +37,7 @@ def product_funnel(events: DataFrame) -> DataFrame:
 def co_viewed_products(
     events: DataFrame, n: int = 5, min_shared: int = 2, long_session: int = 128
 ) -> DataFrame:
-    """For each product, the ``n`` others viewed in most of its sessions, and in ``min_shared``.
+    """For each product, the ``n`` others that share most sessions with it, ``min_shared`` or more.
 
     The result is exact and every session counts, but a crawler's session is not squared into pairs.
     Sessions with at most ``long_session`` products are counted directly, at a bounded cost per

@@ -52,7 +52,7 @@ def approx_active_users(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) ->
 
 
 def approx_session_quantiles(sessions: DataFrame) -> DataFrame:
-    """Estimated quantiles of session duration per outcome, to judge the speed rule's limit."""
+    """Estimated quantiles of session duration per outcome, to set the speed rule's limit by."""
     levels = {"p05_seconds": 0.05, "p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
     return (
         sessions.where(known("session_duration_seconds"))

@@ -9,14 +9,13 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shoptrail.operators.relational import join_on_keys, key_filter
+from shoptrail.operators.relational import key_filter
 from shoptrail.operators.sessions import combine_sessions, fct_sessions
 from shoptrail.operators.staging import stg_events
 from shoptrail.operators.users import combine_view_counts, users_from_parts, view_counts
 from shoptrail.schemas import SESSION_KEY
-from shoptrail.sources.stored import REPLACE, KeyedTable, Table, new_load_id
+from shoptrail.sources.stored import REPLACE, Table, new_load_id
 from shoptrail.sources.warehouse import IMPORT_LOAD, Warehouse
 
 Operator = Callable[[DataFrame], DataFrame]
@@ -86,15 +85,6 @@ def merge_users(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     mart.upsert(users_from_parts(*touched), load_id)
 
 
-def with_merge_action(mart: KeyedTable, load_id: str) -> DataFrame:
-    """A mart's rows, each marked as 'inserted', 'updated' or left 'unchanged' by one load."""
-    keys = mart.spec.keys
-    written = mart.read_loads(load_id).select(*keys)
-    earlier = mart.read(before=load_id).select(*keys, F.lit("updated").alias("merge_action"))
-    actions = join_on_keys(written, earlier, keys, "left").fillna({"merge_action": "inserted"})
-    return join_on_keys(mart.read(), actions, keys, "left").fillna({"merge_action": "unchanged"})
-
-
 def _stage_new_loads(warehouse: Warehouse) -> Table:
     """Add to stg_events one load whose id tells up to which version it covers the raw table."""
     raw, staged = warehouse.table("raw_events"), warehouse.table("stg_events")

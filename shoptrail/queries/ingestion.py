@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.documents import document, json_number, json_string, json_type
+from shoptrail.functions.documents import document, json_number, json_string, json_text, json_type
 from shoptrail.operators import messages, relational, staging
 from shoptrail.plans.models import build_model
 from shoptrail.schemas import EVENT_TEXT_FIELDS
@@ -52,9 +52,9 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     target = topic.FolderTopic(f"{scratch.new_folder(spark)}/topic")
     topic.publish_events(scan_table(spark, data_dir, "shop_events"), target)
     return messages.decode_events(target.read(spark)).select(
-        *(json_string(key).alias(key) for key in EVENT_TEXT_FIELDS),
+        *(json_text(key).alias(key) for key in EVENT_TEXT_FIELDS),
         json_number("price").alias("price"),
-        json_string("timestamp").alias("timestamp_text"),
+        json_text("timestamp").alias("timestamp_text"),
         F.col("event_data").alias("message"),
     )
 

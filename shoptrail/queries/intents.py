@@ -1,4 +1,4 @@
-"""Shopping intent: asking the model, reading its replies and judging its labels."""
+"""Shopping intent: asking the model, reading its replies and auditing its labels."""
 
 from __future__ import annotations
 

@@ -92,7 +92,7 @@ def upsert_fct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     incremental.start_sessions(warehouse, events_of(spark, data_dir))
     incremental.merge_sessions(warehouse, _landed_events(spark, data_dir), _LANDED_LOAD)
-    return incremental.with_merge_action(warehouse.keyed_table("fct_sessions"), _LANDED_LOAD)
+    return warehouse.keyed_table("fct_sessions").read_after(_LANDED_LOAD)
 
 
 def upsert_fct_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def upsert_fct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     incremental.start_users(warehouse, events_of(spark, data_dir))
     incremental.merge_users(warehouse, _landed_events(spark, data_dir), _LANDED_LOAD)
-    return incremental.with_merge_action(warehouse.keyed_table("fct_users"), _LANDED_LOAD)
+    return warehouse.keyed_table("fct_users").read_after(_LANDED_LOAD)
 
 
 def _landed_events(spark: SparkSession, data_dir: str) -> DataFrame:

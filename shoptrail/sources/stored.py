@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import count, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,7 @@ COMPACTION_SHARE = 0.25
 
 _COMPACTION_PREFIX = "compaction-"
 _FOLDER_COLUMNS = "version int, mode string, load string"
+_DELETED_COLUMN = "_deleted boolean"
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
 
@@ -82,11 +83,9 @@ class Table:
         current = self.current_loads()
         return [load for load in self.loads() if load < current[0]]
 
-    def current_loads(self, before: str | None = None) -> list[Load]:
+    def current_loads(self) -> list[Load]:
         """The writes that make up the table: the last replacement and all appends since."""
-        loads = list(takewhile(lambda load: load.load_id != before, self.loads()))
-        start = max((i for i, load in enumerate(loads) if load.mode == REPLACE), default=0)
-        return loads[start:]
+        return _since_last_replacement(self.loads())
 
     def last_load_id(self) -> str | None:
         """The id of the latest write that changed the rows, which a compaction does not."""
@@ -97,12 +96,9 @@ class Table:
         """Whether a write with this id has finished."""
         return any(load.load_id == load_id for load in self.loads())
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table's rows as of now, or as they were ``before`` the load with that id.
-
-        Later writes do not change the returned DataFrame.
-        """
-        return self._scan(self.current_loads(before)).select(*self.columns)
+    def read(self) -> DataFrame:
+        """The table's rows as of now. Later writes do not change the returned DataFrame."""
+        return self._scan(self.current_loads()).select(*self.columns)
 
     def read_with_load_ids(self) -> DataFrame:
         """The rows of all current loads, each with the id of its load in the column ``load``."""
@@ -185,31 +181,50 @@ class KeyedTable(Table):
         self._write(changes, APPEND, load_id)
         self.compact_if_due()
 
-    def read(self, before: str | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The newest row of every key. Only the changes since the last full copy are sorted."""
-        loads = self.current_loads(before)
+        loads = self.current_loads()
         base = self._scan([load for load in loads if load.mode == REPLACE]).select(*self.columns)
         appends = [load for load in loads if load.mode == APPEND]
         if not appends:
             return base
-        changes = self._scan(appends, "_deleted boolean")
+        changes = self._scan(appends, _DELETED_COLUMN)
         untouched = join_on_keys(base, changes.select(*self.spec.keys), self.spec.keys, "anti")
         return untouched.unionByName(self._newest(changes))
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, which holds some of the key columns."""
         loads = self.current_loads()
-        rows = self._scan(loads, "_deleted boolean")
+        rows = self._scan(loads, _DELETED_COLUMN)
         return self._newest(key_filter(wanted)(rows) if loads else rows)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        by_age = Window.partitionBy(*self.spec.keys).orderBy(F.desc("version"))
+    def read_after(self, load_id: str) -> DataFrame:
+        """The table right after an upsert, with the ``merge_action`` that this took on each row.
+
+        The action is 'inserted', 'updated' or 'unchanged'.
+        """
+        loads = self.loads()
+        position = [load.load_id for load in loads].index(load_id)
+        rows = self._scan(_since_last_replacement(loads[: position + 1]), _DELETED_COLUMN)
+        existed = F.lead(_is_live(), default=False).over(self._newest_first())
+        action = (
+            F.when(F.col("load") != load_id, "unchanged")
+            .when(existed, "updated")
+            .otherwise("inserted")
+        )
+        return self._newest(rows.withColumn("merge_action", action), "merge_action")
+
+    def _newest(self, rows: DataFrame, *more_columns: str) -> DataFrame:
         return (
-            rows.withColumn("_age", F.row_number().over(by_age))
-            .where((F.col("_age") == 1) & ~F.col("_deleted").eqNullSafe(True))
-            .select(*self.columns)
+            rows.withColumn("_age", F.row_number().over(self._newest_first()))
+            .where((F.col("_age") == 1) & _is_live())
+            .select(*self.columns, *more_columns)
         )
 
+    def _newest_first(self) -> WindowSpec:
+        """A window over the versions of a key, of which each load holds at most one."""
+        return Window.partitionBy(*self.spec.keys).orderBy(F.desc("version"))
+
 
 def finished_loads(spark: SparkSession, path: str, versions: str = "*") -> list[Load]:
     """The finished writes of the table in a folder, oldest first."""
@@ -221,5 +236,14 @@ def finished_loads(spark: SparkSession, path: str, versions: str = "*") -> list[
     return sorted(loads)
 
 
+def _is_live() -> Column:
+    return ~F.col("_deleted").eqNullSafe(True)
+
+
+def _since_last_replacement(loads: list[Load]) -> list[Load]:
+    start = max((i for i, load in enumerate(loads) if load.mode == REPLACE), default=0)
+    return loads[start:]
+
+
 def _last_version(loads: Sequence[Load]) -> int:
     return loads[-1].version if loads else 0

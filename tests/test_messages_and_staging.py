@@ -65,7 +65,7 @@ def test_reasons_for_rejection(spark):
     assert dict(rows_of(decoded, "payload", "reason")) == reasons
 
 
-def test_damaged_documents_are_judged_as_python_judges_them(spark):
+def test_damaged_documents_are_read_as_python_reads_them(spark):
     draw = random.Random(0)
     whole = '{"event_id": "12", "x": [1.5, {"y": "a\\n\\u00e9"}, true], "event_type": null}'
     payloads = []

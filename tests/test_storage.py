@@ -74,7 +74,10 @@ def test_upsert_updates_inserts_and_deletes(spark, keyed):
     keyed.upsert(frame(spark, [("d", 3)], PAIRS), "second")
 
     assert dict(rows_of(keyed.read())) == {"a": 2, "c": 1, "d": 3, None: 2}
-    assert dict(rows_of(keyed.read(before="second")))["d"] == 2
+    assert_same_rows(
+        rows_of(keyed.read_after("first")),
+        [("a", 2, "updated"), ("c", 1, "unchanged"), ("d", 2, "inserted"), (None, 2, "updated")],
+    )
     wanted = frame(spark, zip(["b", "c", "d", None]), "key string")
     assert dict(rows_of(keyed.read_matching(wanted))) == {"c": 1, "d": 3, None: 2}
 

@@ -74,6 +74,15 @@ def test_a_crash_between_write_and_commit_changes_nothing(warehouse, awkward_dir
     assert_matches_sql(warehouse.read(table).select(*columns), awkward_dir, statement)
 
 
+@pytest.mark.parametrize("table", ["fct_users", "cart_conversions", "user_visits"])
+def test_compaction_between_batches_changes_nothing(warehouse, awkward_dir, monkeypatch, table):
+    monkeypatch.setattr("shoptrail.sources.stored.COMPACTION_INTERVAL", 2)
+    job, statement = JOBS[table]
+    job(warehouse, stream_table(warehouse, awkward_dir, "shop_events")).awaitTermination()
+    assert warehouse.table(table).superseded_loads()
+    assert_matches_sql(warehouse.read(table), awkward_dir, statement)
+
+
 def test_every_message_lands_once_in_one_of_two_tables(spark, warehouse, awkward_dir):
     stream = stream_table(warehouse, awkward_dir, "topic_messages")
     with stopped_after_writing("quarantine", times=2):
