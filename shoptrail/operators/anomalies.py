@@ -1,20 +1,18 @@
-"""Rules that find bot-like sessions and users, and ways to evaluate those rules."""
+"""Rules that find bot-like sessions and users, and reports on the flags that they raise."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import HOUR, newest_first, slot_start
-from shoptrail.functions.events import known
+from shoptrail.functions.clock import newest_first
 from shoptrail.functions.numbers import square, upper_fence
 from shoptrail.functions.ordering import first_row
 from shoptrail.operators.relational import lookup, union_all
 from shoptrail.operators.reports import session_totals, with_cart_to_purchase
 from shoptrail.schemas import SESSION_KEY
-from shoptrail.sources import scratch
 
 # The anomaly types as the log spells them, and the details that go with each.
 FAST_PURCHASE = "Superhuman session speed"
@@ -108,92 +106,6 @@ def kpis_by_flag_status(sessions: DataFrame, anomalies: DataFrame) -> DataFrame:
     return with_cart_to_purchase(marked.groupBy(status.alias("flag_status")).agg(*session_totals()))
 
 
-def traffic_spikes(events: DataFrame, sigmas: float = 2) -> DataFrame:
-    """Hours that are far busier than the same hour on other days, with their busiest user."""
-    hour = slot_start(F.col("event_timestamp"), HOUR).alias("hour_start")
-    per_user = events.where(known("event_timestamp")).groupBy(hour, "user_id").count()
-    busiest = first_row(
-        ["user_id", "count"], [F.isnull("user_id"), -F.col("count"), F.col("user_id")]
-    )
-    hours = per_user.groupBy("hour_start").agg(
-        F.sum("count").alias("event_rows"), busiest.alias("top")
-    )
-    peers = Window.partitionBy(F.hour("hour_start"))
-    rows = F.col("event_rows")
-    moments = (total.over(peers) for total in (F.count("*"), F.sum(rows), F.sum(square(rows))))
-    return hours.select(
-        "hour_start",
-        "event_rows",
-        upper_fence(*moments, sigmas).alias("threshold"),
-        F.col("top.user_id").alias("top_user_id"),
-        F.when(known("top.user_id"), F.col("top.count")).alias("top_user_rows"),
-    ).where(rows > F.col("threshold"))
-
-
-def backtest_activity_rule(events: DataFrame, sigmas: float = Thresholds.sigmas) -> DataFrame:
-    """Replay the high-session-count rule as it would have run at the end of each load day.
-
-    The rule needs only the histogram of session counts. A user who gains sessions moves from one
-    bar to another, and adding up these moves gives every day's histogram from a single pass over
-    the events, with no copy of the users per day.
-    """
-    moves = _histogram_moves(events)
-    last_day = moves.agg(F.max("load_date")).scalar()
-    bar = Window.partitionBy("total_sessions").orderBy("load_date")
-    valid_until = F.coalesce(F.date_sub(F.lead("load_date").over(bar), 1), last_day)
-    bars = moves.select(
-        "total_sessions",
-        F.col("load_date").alias("changed_on"),
-        F.sum("users").over(bar).alias("users"),
-        valid_until.alias("valid_until"),
-    ).withColumn("load_date", F.explode(F.sequence("changed_on", "valid_until")))
-
-    day = Window.partitionBy("load_date")
-    threshold = upper_fence(*(total.over(day) for total in _histogram_moments()), sigmas)
-    users, sessions, _ = _histogram_moments()
-    flagged = F.when(F.col("total_sessions") > F.col("threshold"), F.col("users")).otherwise(0)
-    return (
-        bars.withColumn("threshold", threshold)
-        .groupBy("load_date")
-        .agg(
-            users.alias("users"),
-            (sessions / users).alias("mean_sessions"),
-            F.max("threshold").alias("threshold"),
-            F.sum(flagged).alias("flagged_users"),
-            F.max("changed_on").alias("last_load_date"),
-        )
-        .where(F.col("load_date") == F.col("last_load_date"))
-        .drop("last_load_date")
-    )
-
-
-def peel_activity_outliers(users: DataFrame, sigmas: float = 3) -> DataFrame:
-    """Apply the high-session-count rule again and again, each time without those flagged before.
-
-    One giant bot inflates the deviation enough to hide smaller ones; peeling uncovers them. Each
-    pass is one small aggregate over the histogram of session counts, not over the users.
-    """
-    counts = scratch.save(users.where(known("user_id")).select("user_id", "total_sessions"))
-    histogram = scratch.save(counts.groupBy("total_sessions").agg(F.count("*").alias("users")))
-    sessions = F.col("total_sessions")
-    thresholds: list[float] = []
-    remaining = histogram
-    summary = upper_fence(*_histogram_moments(), sigmas), F.max(sessions)
-    while True:
-        fence, most = remaining.agg(*summary).first()
-        if fence is None or most <= fence:
-            break
-        thresholds.append(fence)
-        remaining = histogram.where(sessions <= fence)
-
-    # Thresholds only fall, so a user is flagged right after the passes that they stay within.
-    fences = F.lit(thresholds).cast("array<double>")
-    survived = F.array_size(F.filter(fences, lambda fence: sessions <= fence))
-    return counts.where(sessions > F.array_min(fences)).withColumns(
-        {"flagged_round": survived + 1, "threshold": F.get(fences, survived)}
-    )
-
-
 def _finding(anomaly_type: str, figure: str) -> list[Column]:
     return [
         F.lit(anomaly_type).alias("anomaly_type"),
@@ -204,39 +116,3 @@ def _finding(anomaly_type: str, figure: str) -> list[Column]:
 def _user_hits(users: DataFrame, anomaly_type: str) -> DataFrame:
     no_session = F.lit(None).cast("string").alias("session_id")
     return users.select(no_session, "user_id", *_finding(anomaly_type, "total_sessions"))
-
-
-def _histogram_moments() -> tuple[Column, Column, Column]:
-    """Aggregates over (total_sessions, users) rows: the inputs of ``upper_fence``."""
-    users, sessions = F.col("users"), F.col("total_sessions")
-    return F.sum(users), F.sum(users * sessions), F.sum(users * square(sessions))
-
-
-def _histogram_moves(events: DataFrame) -> DataFrame:
-    """Per load day and session count, the net number of users who came to have that count.
-
-    Every load day has at least one row, even if its net moves are all zero.
-    """
-    load_date = F.col("loaded_at").cast("date")
-    arrivals = (
-        events.groupBy(*SESSION_KEY)
-        .agg(F.min(load_date).alias("load_date"))
-        .groupBy("user_id", "load_date")
-        .agg(F.count("session_id").alias("gained"))
-    )
-    history = Window.partitionBy("user_id").orderBy("load_date")
-    counts = arrivals.select(
-        "load_date",
-        F.sum("gained").over(history).alias("after"),
-        F.sum("gained").over(history.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-    )
-    move = F.stack(F.lit(2), "after", F.lit(1), "before", F.lit(-1))
-    moves = counts.select("load_date", move.alias("total_sessions", "users"))
-    no_moves = events.select(
-        load_date.alias("load_date"), F.lit(0).alias("total_sessions"), F.lit(0).alias("users")
-    )
-    return scratch.save(
-        union_all(moves.where(known("total_sessions")), no_moves)
-        .groupBy("load_date", "total_sessions")
-        .agg(F.sum("users").alias("users"))
-    )

@@ -37,13 +37,18 @@ def update_models(warehouse: Warehouse) -> None:
     the whole raw table. After a stop, just run it again.
     """
     staged = _stage_new_loads(warehouse)
-    users = warehouse.table("fct_users")
-    merged = {load.load_id for load in users.loads()}
+    # The user mart is written last, so a load that it has taken is done.
+    done = {load.load_id for load in warehouse.table("fct_users").loads()}
     for load in staged.current_loads():
-        if load.load_id not in merged:
-            is_base = load.mode == REPLACE
-            for step in (start_sessions, start_users) if is_base else (merge_sessions, merge_users):
-                step(warehouse, staged.read_loads(load.load_id), load.load_id)
+        if load.load_id in done:
+            continue
+        events = staged.read_loads(load.load_id)
+        if load.mode == REPLACE:
+            start_sessions(warehouse, events, load.load_id)
+            start_users(warehouse, events, load.load_id)
+        else:
+            merge_sessions(warehouse, events, load.load_id)
+            merge_users(warehouse, events, load.load_id)
 
 
 def start_sessions(warehouse: Warehouse, events: DataFrame, load_id: str = IMPORT_LOAD) -> None:

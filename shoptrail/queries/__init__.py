@@ -3,6 +3,6 @@
 Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. Those that store
 something do so in a temporary warehouse on shared storage and never write to ``data_dir``.
 
-Beside each module stands a ``*_sql`` module that states the same results independently, in DuckDB's
-SQL. The tests compare the two.
+Beside each module with fixed results stands a ``*_sql`` module that states them independently, in
+DuckDB's SQL. The tests compare the two.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.enrichment import asking
 from shoptrail.enrichment.backends import ModelBackend, StandInBackend
-from shoptrail.operators import accounts, anomalies
+from shoptrail.operators import accounts, anomalies, outliers
 from shoptrail.operators.sessions import PRODUCTS
 from shoptrail.operators.users import session_measures
 from shoptrail.plans import monitoring
@@ -70,17 +70,17 @@ def kpis_by_flag_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_activity_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the session-count rule's threshold and hits at the end of every load day."""
-    return anomalies.backtest_activity_rule(events_of(spark, data_dir))
+    return outliers.backtest_activity_rule(events_of(spark, data_dir))
 
 
 def peel_activity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find overactive users layer by layer, the biggest first."""
-    return anomalies.peel_activity_outliers(session_measures(sessions_of(spark, data_dir)))
+    return outliers.peel_activity_outliers(session_measures(sessions_of(spark, data_dir)))
 
 
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find unusually busy hours, and whether one user caused them."""
-    return anomalies.traffic_spikes(events_of(spark, data_dir))
+    return outliers.traffic_spikes(events_of(spark, data_dir))
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

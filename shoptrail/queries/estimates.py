@@ -1,12 +1,11 @@
-"""Estimates from sketches, and the output of fitted models."""
+"""Estimates from sketches: distinct users, quantiles and dominant keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.learning import cart_purchase, intent_labels, recommendations, user_profiles
 from shoptrail.operators import sketches
-from shoptrail.queries.inputs import events_of, intents_of, sessions_of
+from shoptrail.queries.inputs import events_of, sessions_of
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,29 +31,3 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the viewers that the twenty most viewed products have in common."""
     return sketches.approx_audience_overlap(events_of(spark, data_dir))
-
-
-def learn_intent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every session with a decision tree that learned from the older logged labels."""
-    sessions = sessions_of(spark, data_dir)
-    return intent_labels.learn_intent_labels(sessions, intents_of(spark, data_dir))
-
-
-def predict_cart_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each cart's chance of being paid, from what was known when it was first filled."""
-    return cart_purchase.predict_cart_purchase(events_of(spark, data_dir))
-
-
-def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the shoppers into five segments."""
-    return user_profiles.segment_users(sessions_of(spark, data_dir))
-
-
-def score_user_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how unusual each shopper's behaviour is."""
-    return user_profiles.score_user_outliers(sessions_of(spark, data_dir))
-
-
-def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick ten new products for each shopper."""
-    return recommendations.recommend_products(events_of(spark, data_dir))

@@ -16,12 +16,24 @@ from shoptrail.queries import (
     intents,
     live,
     marts,
+    predictions,
     quality,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingestion, marts, dashboard, intents, anomalies, quality, behaviour, estimates, live)
+_MODULES = (
+    ingestion,
+    marts,
+    dashboard,
+    intents,
+    anomalies,
+    quality,
+    behaviour,
+    estimates,
+    predictions,
+    live,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -29,23 +29,21 @@ def stream_trending_products(
     """Keep in ``trending_products`` the ``n`` most viewed products of each sliding hour.
 
     Hours start every quarter of an hour. Counts only grow, so a window's new leaders are among its
-    old leaders and the products whose count just changed; no other count needs to be read.
+    old leaders and the products whose count just changed; no other count needs to be read. The
+    stored leaders grow with the calendar only, however much traffic there is.
     """
     rankings = warehouse.keyed_table("trending_products")
 
-    def new_rankings(changed: DataFrame) -> DataFrame:
-        leaders = rankings.read_matching(changed.select("window_start")).drop("view_rank")
+    def write(changed: DataFrame, load_id: str) -> None:
+        # A leader's stored rank survives this step only if its count is unchanged.
         counts = (
-            changed.unionByName(leaders)
+            changed.unionByName(rankings.read(), allowMissingColumns=True)
             .groupBy("window_start", "product_id")
-            .agg(F.max("views").alias("views"))
+            .agg(F.max("views").alias("views"), F.max_by("view_rank", "views").alias("stored_rank"))
         )
         order = [F.desc("views"), "product_id"]
-        return top_per_group(counts, ["window_start"], order, n, "view_rank")
-
-    def write(changed: DataFrame, load_id: str) -> None:
-        with cached(changed):
-            rankings.upsert(new_rankings(changed), load_id)
+        leaders = top_per_group(counts, ["window_start"], order, n, "view_rank")
+        rankings.upsert(leaders.where(~F.equal_null("view_rank", "stored_rank")), load_id)
 
     views = (
         events.where(is_type(VIEW) & known("product_id", "event_timestamp"))

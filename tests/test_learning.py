@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.learning import cart_purchase, intent_labels, recommendations, user_profiles
 from shoptrail.operators.intents import INTENTS
 from shoptrail.operators.sessions import fct_sessions
-from shoptrail.queries import estimates
+from shoptrail.queries import predictions
 from shoptrail.schemas import INTENT_LOG
 from shoptrail.sources.tables import scan_table
 from tests.support import (
@@ -62,7 +62,7 @@ def data_dir(request):
 
 
 def test_learned_labels_beat_the_commonest_label(spark, data_dir, large_dir):
-    result = estimates.learn_intent_labels(spark, data_dir)
+    result = predictions.learn_intent_labels(spark, data_dir)
     assert_matches_sql(result.drop("predicted_intent"), data_dir, LOGGED_LABELS)
     assert {intent for (intent,) in rows_of(result, "predicted_intent")} <= set(INTENTS)
     if data_dir == large_dir:
@@ -81,7 +81,7 @@ def test_labels_are_learned_from_old_rows_only(spark, age_in_days, prediction):
 
 
 def test_purchase_probabilities_rank_and_add_up_well(spark, data_dir, large_dir):
-    result = estimates.predict_cart_purchase(spark, data_dir)
+    result = predictions.predict_cart_purchase(spark, data_dir)
     assert_matches_sql(result.drop("purchase_probability"), data_dir, CART_SESSIONS)
     assert all(0 <= chance <= 1 for (chance,) in rows_of(result, "purchase_probability"))
     if data_dir == large_dir:
@@ -111,7 +111,7 @@ def test_purchase_probability_without_training_data(spark):
 
 
 def test_segments_are_tight_and_all_in_use(spark, data_dir):
-    result = estimates.segment_users(spark, data_dir)
+    result = predictions.segment_users(spark, data_dir)
     assert_matches_sql(result.drop("segment"), data_dir, USER_FEATURES)
     users = result.toPandas()
     points, segment = users[list(user_profiles.FEATURES)].to_numpy(), users["segment"].to_numpy()
@@ -140,7 +140,7 @@ def test_five_kinds_of_user_fill_five_segments_however_rare(spark):
 
 
 def test_outlier_scores_are_mahalanobis_distances(spark, data_dir):
-    result = estimates.score_user_outliers(spark, data_dir)
+    result = predictions.score_user_outliers(spark, data_dir)
     assert_matches_sql(result.drop("outlier_score"), data_dir, USER_FEATURES)
     users = result.toPandas()
     points = users[list(user_profiles.FEATURES)].to_numpy()
@@ -165,7 +165,7 @@ def test_recommendations_are_new_complete_and_beat_the_charts(spark, data_dir, l
     before, after, picks = defaultdict(set), defaultdict(set), defaultdict(list)
     for user, product, is_early in interactions.fetchall():
         (before if is_early else after)[user].add(product)
-    for user, *pick in sorted(rows_of(estimates.recommend_products(spark, data_dir))):
+    for user, *pick in sorted(rows_of(predictions.recommend_products(spark, data_dir))):
         picks[user].append(pick)
     audience = Counter(product for products in before.values() for product in products)
     charts = sorted(audience, key=lambda product: (-audience[product], product))

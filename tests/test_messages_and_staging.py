@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from shoptrail.functions.documents import has_key, json_string
 from shoptrail.operators import messages, staging
@@ -143,6 +144,14 @@ def test_only_objects_with_an_event_type_are_staged(spark):
     assert staging.flatten_events(raw).count() == 5
 
 
+def test_a_very_long_value_is_staged_whole(spark):
+    length = 21_000_000
+    name = F.repeat(F.lit("x"), F.col("id").cast("int"))
+    text = F.format_string('{"event_type": null, "product_name": "%s"}', name)
+    raw = spark.range(length, length + 1).select(text, "id").toDF("event_data", "loaded_at")
+    assert rows_of(staging.stg_events(raw).select(F.length("product_name"))) == [(length,)]
+
+
 def test_strict_staging_names_the_bad_value(spark):
     good = raw_frame(spark, ['{"event_type": "view", "price": null}', '{"price": "n/a"}'])
     assert staging.stg_events(good, strict=True).count() == 1
