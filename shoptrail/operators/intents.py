@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import WEEK, newest_first
 from shoptrail.functions.events import PURCHASE, is_type, known, session_outcome
 from shoptrail.functions.ordering import first_row, nulls_last, tie_breakers
-from shoptrail.operators.relational import join_on_keys, lookup, share_within
+from shoptrail.operators.relational import lookup, salted_join, share_within
 from shoptrail.operators.sessions import FLAGS, PRODUCTS, fct_sessions, session_aggregates
 from shoptrail.operators.timeline import attach_next
 from shoptrail.schemas import SESSION_KEY
@@ -93,7 +93,7 @@ def stale_sessions(events: DataFrame, intents: DataFrame) -> DataFrame:
 def count_late_events(stale: DataFrame, events: DataFrame) -> DataFrame:
     """The old label of each row of ``stale_sessions``, and how many events were loaded after it."""
     return (
-        join_on_keys(events.select(*SESSION_KEY, "loaded_at"), stale, SESSION_KEY, "inner")
+        salted_join(events.select(*SESSION_KEY, "loaded_at"), stale, SESSION_KEY, "inner")
         .where(F.col("loaded_at") > F.col("classified_at"))
         .groupBy(*SESSION_KEY, "classified_at", "old_intent")
         .agg(F.count("*").alias("late_events"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import WEEK, micros_between, time_slot
 from shoptrail.functions.events import CART, PURCHASE, VIEW, first_time_of, is_type, known, reached
 from shoptrail.operators.ranks import exact_quantiles
-from shoptrail.operators.relational import join_on_keys, lookup, share_within
+from shoptrail.operators.relational import salted_join, share_within
 from shoptrail.operators.reports import STAGES
 from shoptrail.operators.timeline import attach_next, attach_previous, count_transitions
 from shoptrail.schemas import SESSION_KEY
@@ -28,8 +28,11 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
         .agg(*(first_time_of(step).alias(step) for step in (VIEW, CART, PURCHASE)))
         .where(known(VIEW))
     )
-    carted = scratch.save(_take_step(viewed, timed, CART, after=VIEW))
-    bought = _take_step(carted, timed, PURCHASE, after=CART)
+    later_steps = scratch.save(
+        timed.where(is_type(CART, PURCHASE)).select(*SESSION_KEY, "event_type", "event_timestamp")
+    )
+    carted = scratch.save(_take_step(viewed, later_steps, CART, after=VIEW))
+    bought = _take_step(carted, later_steps, PURCHASE, after=CART)
 
     def waits_of(sessions: DataFrame, stage: int, start: str, end: str) -> DataFrame:
         wait = micros_between(F.col(start), F.col(end))
@@ -111,7 +114,7 @@ def purchase_attribution(events: DataFrame, horizon: timedelta = WEEK) -> DataFr
     spans = F.explode(F.array(span - 1, span))
     bought = purchases.select(*SHOPPER_AND_PRODUCT, spans.alias("span"))
     views = views.withColumn("span", time_slot(F.col("viewed_at"), horizon))
-    views = lookup(views, bought.distinct(), bought.columns, "semi").drop("span")
+    views = salted_join(views, bought.distinct(), bought.columns, "semi").drop("span")
     return attach_previous(
         purchases, views, SHOPPER_AND_PRODUCT, "purchased_at", "viewed_at", within=horizon
     )
@@ -127,7 +130,7 @@ def _take_step(sessions: DataFrame, events: DataFrame, step: str, after: str) ->
     others = sessions.where(too_early).drop(step)
     repeats = events.where(is_type(step)).select(*SESSION_KEY, "event_timestamp")
     corrected = (
-        join_on_keys(repeats, others, SESSION_KEY, "inner")
+        salted_join(repeats, others, SESSION_KEY, "inner")
         .where(F.col("event_timestamp") >= F.col(after))
         .groupBy(*others.columns)
         .agg(F.min("event_timestamp").alias(step))

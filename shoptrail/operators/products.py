@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, reached
 from shoptrail.operators.relational import join_on_keys, top_per_group, union_all
 from shoptrail.schemas import SESSION_KEY
+from shoptrail.session import shuffle_partitions
 from shoptrail.sources import scratch
 
 _PAIR = ("product_id", "other_product_id")
@@ -128,11 +129,10 @@ def _match_long_sessions(
 
     # The others have their long sessions searched in full, a shard at a time. This join multiplies
     # its rows, so the number of tasks is fixed, where Spark would fit it to the small input.
-    tasks = int(views.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = (
         views.join(products.where(open_to_newcomers), "product_id", "semi")
         .select("session", "product_id", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
-        .repartition(tasks, "session", "shard")
+        .repartition(shuffle_partitions(views.sparkSession), "session", "shard")
         .join(members.hint("shuffle_hash"), ["session", "shard"])
         .where(F.col("product_id") != F.col("other_product_id"))
     )

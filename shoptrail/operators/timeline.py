@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import MICROSECOND, newest_first, time_slot
 from shoptrail.functions.events import known
 from shoptrail.functions.ordering import nulls_last
-from shoptrail.operators.relational import join_on_keys
+from shoptrail.operators.relational import salted_join
 
 SLICE = timedelta(minutes=10)
 
@@ -39,7 +39,7 @@ def attach_running(
 
     ``totals`` maps columns of ``points`` to ``F.sum``, ``F.min`` or ``F.max``. With ``forward``
     they cover the points from the row's time on. A null key or time matches nothing. ``rows`` is
-    read twice, so save it first if it is costly to compute.
+    read several times, so save it first if it is costly to compute.
     """
     rows = rows.withColumn("_time", row_time)
     asked = rows.select(*keys, "_time", F.lit(True).alias("_asked"))
@@ -71,7 +71,7 @@ def attach_running(
         .where(F.col("_asked") & known("_time"))
         .select(*keys, "_time", *totals)
     )
-    return join_on_keys(rows, answers, [*keys, "_time"], "left").drop("_time")
+    return salted_join(rows, answers, [*keys, "_time"], "left").drop("_time")
 
 
 def attach_next(

@@ -1,14 +1,15 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators.relational import lookup
+from shoptrail.operators.relational import join_on_keys, lookup, salted_join
 from shoptrail.queries import behaviour, dashboard, ingestion, intents, marts, quality
 from shoptrail.session import settings
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -75,6 +76,24 @@ def test_a_lookup_splits_a_hot_key(spark, final_plan):
         assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_a_salted_join_spreads_identical_rows(spark, how):
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).alias("key")
+    rows = spark.range(9000, numPartitions=32).select(key)
+    facts = rows.where(~F.col("key").eqNullSafe(7)).groupBy("key").count()
+    unaided = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with settings(spark, unaided):
+        joined = salted_join(rows, facts, ["key"], how)
+        placed = rows_of(joined.withColumn("task", F.spark_partition_id()))
+        expected = rows_of(join_on_keys(rows, facts, ["key"], how))
+    assert_same_rows([row[:-1] for row in placed], expected)
+    assert max(Counter(row[-1] for row in placed).values()) < len(placed) / 10
+
+
 def test_the_feed_comes_newest_first(spark, data_dir):
     times = rows_of(dashboard.anomaly_feed(spark, data_dir), "flagged_at")
     assert times == sorted(times, reverse=True)
