@@ -1,4 +1,4 @@
-"""Connected components and nearest sources in an undirected graph with text nodes.
+"""Connected components and nearest sources in an undirected graph with text or integer nodes.
 
 Edges are rows of ``node`` and ``neighbour``. Plain label propagation needs one Spark job per step
 along a chain. Here each task instead works through a bounded share of the edges in memory, and
@@ -23,8 +23,6 @@ from shoptrail.sources import scratch
 
 EDGES_PER_TASK = 500_000
 
-_EDGES = "node string, neighbour string"
-
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Every linked ``node`` with its ``component``, named after the smallest node in it.
@@ -33,14 +31,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which
     need a number of iterations that is polylogarithmic in the number of nodes.
     """
-    edges = scratch.save(edges.where(F.col("node") != F.col("neighbour")))
+    state = scratch.Relay(edges.sparkSession)
+    edges = state.save(edges.where(F.col("node") != F.col("neighbour")))
     while True:
         share = _hash_into(_share_count(edges, edges_per_task), "node", "neighbour")
         by_share = edges.withColumn("share", share).groupBy("share")
-        stars = scratch.save(by_share.applyInPandas(_collapse, _EDGES).distinct())
+        stars = state.save(by_share.applyInPandas(_collapse, edges.schema).distinct())
         if _is_star_forest(stars):
             break
-        edges = scratch.save(_small_star(_large_star(stars)))
+        edges = state.save(_small_star(_large_star(stars)))
     members = stars.withColumnRenamed("neighbour", "component")
     centres = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(centres)
@@ -73,6 +72,20 @@ def nearest_sources(
         beliefs = compared.select("share", "node", "best.*")
 
 
+def spanning_stars(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace the edges in a task's memory by one from each node to the smallest it can reach."""
+    names, codes = np.unique(edges.ravel(), return_inverse=True)
+    root = np.arange(len(names))
+    left, right = codes[0::2], codes[1::2]
+    while (left != right).any():
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+        left, right = root[left], root[right]
+    moved = root != np.arange(len(names))
+    return names[moved], names[root[moved]]
+
+
 def _share_count(edges: DataFrame, edges_per_task: int) -> int:
     return max(1, math.ceil(edges.count() / edges_per_task))
 
@@ -121,18 +134,8 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def _collapse(share: pd.DataFrame) -> pd.DataFrame:
-    """Replace a share's edges by one from each node to the smallest node that it can reach."""
-    ends = share[["node", "neighbour"]].to_numpy().ravel()
-    names, codes = np.unique(ends, return_inverse=True)
-    root = np.arange(len(names))
-    left, right = codes[0::2], codes[1::2]
-    while (left != right).any():
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while (root[root] != root).any():
-            root = root[root]
-        left, right = root[left], root[right]
-    moved = root != np.arange(len(names))
-    return pd.DataFrame({"node": names[moved], "neighbour": names[root[moved]]})
+    nodes, smallest = spanning_stars(share[["node", "neighbour"]].to_numpy())
+    return pd.DataFrame({"node": nodes, "neighbour": smallest})
 
 
 def _search(share: pd.DataFrame) -> pd.DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import WEEK, newest_first
 from shoptrail.functions.events import PURCHASE, is_type, known, session_outcome
 from shoptrail.functions.ordering import first_row, nulls_last, tie_breakers
-from shoptrail.operators.relational import lookup, salted_join, share_within
+from shoptrail.operators.relational import lookup, share_within
 from shoptrail.operators.sessions import FLAGS, PRODUCTS, fct_sessions, session_aggregates
+from shoptrail.operators.skew import salted_join
 from shoptrail.operators.timeline import attach_next
 from shoptrail.schemas import SESSION_KEY
 from shoptrail.sources import scratch
@@ -86,14 +87,16 @@ def stale_sessions(events: DataFrame, intents: DataFrame) -> DataFrame:
     return (
         lookup(sessions.where(known("session_id")), latest_labels(intents), ["session_id"], "inner")
         .where(F.col("last_loaded_at") > F.col("classified_at"))
-        .select(*SESSION_KEY, "classified_at", F.col("intent").alias("old_intent"), *MODEL_INPUTS)
+        .withColumnRenamed("intent", "old_intent")
+        .select(*SESSION_KEY, "classified_at", "old_intent", "total_events", *MODEL_INPUTS)
     )
 
 
 def count_late_events(stale: DataFrame, events: DataFrame) -> DataFrame:
     """The old label of each row of ``stale_sessions``, and how many events were loaded after it."""
+    loads = events.select(*SESSION_KEY, "loaded_at")
     return (
-        salted_join(events.select(*SESSION_KEY, "loaded_at"), stale, SESSION_KEY, "inner")
+        salted_join(loads, stale, SESSION_KEY, "inner", row_count="total_events")
         .where(F.col("loaded_at") > F.col("classified_at"))
         .groupBy(*SESSION_KEY, "classified_at", "old_intent")
         .agg(F.count("*").alias("late_events"))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import WEEK, micros_between, time_slot
 from shoptrail.functions.events import CART, PURCHASE, VIEW, first_time_of, is_type, known, reached
 from shoptrail.operators.ranks import exact_quantiles
-from shoptrail.operators.relational import salted_join, share_within
+from shoptrail.operators.relational import share_within
 from shoptrail.operators.reports import STAGES
+from shoptrail.operators.skew import salted_join
 from shoptrail.operators.timeline import attach_next, attach_previous, count_transitions
 from shoptrail.schemas import SESSION_KEY
 from shoptrail.sources import scratch

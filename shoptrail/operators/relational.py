@@ -10,11 +10,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import known
 from shoptrail.functions.numbers import sum_or_zero
-from shoptrail.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-# Keys with at least this share of the rows are salted. The sketch names at most its inverse.
-HOT_KEY_SHARE = 0.02
 
 
 def union_all(*frames: DataFrame, fill_missing: bool = False) -> DataFrame:
@@ -39,21 +36,6 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return join_on_keys(rows, facts.where(known(*keys)), keys, how)
 
 
-def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """``join_on_keys`` for unaggregated rows and one row of facts per key, with hot keys spread.
-
-    Adaptive execution goes by bytes, and so overlooks a flood of near-identical rows, which
-    compress to little. Here a sketch first finds the frequent keys, in one more pass over the key
-    columns. Their rows are salted by the task that reads them, and their facts copied to each salt.
-    """
-    key_hash = F.xxhash64(*keys)
-    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    salts = F.when(key_hash.isin(frequent), shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on_keys(salted, copied, [*keys, "_salt"], how).drop("_salt")
-
-
 def key_filter(
     wanted: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> Callable[[DataFrame], DataFrame]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import MICROSECOND, newest_first, time_slot
 from shoptrail.functions.events import known
 from shoptrail.functions.ordering import nulls_last
-from shoptrail.operators.relational import salted_join
+from shoptrail.operators.skew import salted_join
 
 SLICE = timedelta(minutes=10)
 

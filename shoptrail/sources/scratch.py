@@ -37,13 +37,29 @@ def save(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage like a checkpoint. Being Parquet, the copy also allows column pruning and
     tells Spark its true size, by which later joins decide whether to broadcast it.
     """
-    spark = rows.sparkSession
-    path = f"{_scope.get() or new_folder(spark)}/{uuid.uuid4().hex}"
-    if partition_by is None:
-        rows.write.parquet(path)
-    else:
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, _scope.get() or new_folder(rows.sparkSession), partition_by)
+
+
+class Relay:
+    """Saves the state of a loop, and releases each copy as soon as the next is written."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = _scope.get() or shared_root(spark)
+        self._held: TemporaryFolder | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Like ``save``. What the last call returned can no longer be read afterwards."""
+        folder = TemporaryFolder(rows.sparkSession, self._parent)
+        saved = _write(rows, folder.path)
+        self.release()
+        self._held = folder
+        return saved
+
+    def release(self) -> None:
+        """Remove the latest copy."""
+        if self._held is not None:
+            self._held.remove()
+            self._held = None
 
 
 @contextmanager
@@ -56,3 +72,12 @@ def scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope.reset(token)
         folder.remove()
+
+
+def _write(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    if partition_by is None:
+        rows.write.parquet(path)
+    else:
+        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

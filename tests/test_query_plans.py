@@ -6,9 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators.relational import join_on_keys, lookup, salted_join
+from shoptrail.operators.relational import join_on_keys, lookup
+from shoptrail.operators.skew import salted_join
 from shoptrail.queries import behaviour, dashboard, ingestion, intents, marts, quality
 from shoptrail.session import settings
+from shoptrail.sources import scratch
 from tests.support import assert_same_rows, rows_of
 
 
@@ -94,6 +96,23 @@ def test_a_salted_join_spreads_identical_rows(spark, how):
     assert max(Counter(row[-1] for row in placed).values()) < len(placed) / 10
 
 
+def test_a_key_with_a_hundredth_of_the_rows_is_spread_without_a_pass_over_them(spark):
+    key = F.when(F.col("id") % 100 > 0, F.col("id")).otherwise(0).alias("key")
+    rows = spark.range(100_000, numPartitions=20).select(key)
+    facts = scratch.save(rows.groupBy("key").count())
+    unaided = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "500",
+    }
+    with settings(spark, unaided):
+        unreadable = rows.where(F.raise_error(F.lit("read too early")).isNull())
+        salted_join(unreadable, facts, ["key"], "inner", row_count="count")
+        joined = salted_join(rows, facts, ["key"], "inner", row_count="count")
+        placed = rows_of(joined.withColumn("task", F.spark_partition_id()).where("key = 0"), "task")
+    assert len(placed) == 1000 and max(Counter(placed).values()) <= 200
+
+
 def test_the_feed_comes_newest_first(spark, data_dir):
     times = rows_of(dashboard.anomaly_feed(spark, data_dir), "flagged_at")
     assert times == sorted(times, reverse=True)
