@@ -1,0 +1,38 @@
+"""Making a tokenizer's split pattern mean the same in Spark as in tiktoken."""
+
+from __future__ import annotations
+
+import re
+from functools import cache
+from itertools import chain, groupby
+
+import tiktoken
+
+# Contractions, runs of letters, of digits or of other signs with the space before, and white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def for_spark(pattern: str) -> str:
+    r"""A pattern for Java's regular expressions that matches as it would in tiktoken.
+
+    White space becomes Unicode's. The JVM's Unicode tables are also the older ones, so ``\p{L}``
+    and ``\p{N}`` are widened by those members that the JVM takes for unassigned.
+    """
+
+    def widened(found: re.Match) -> str:
+        return rf"[{found[0]}[\p{{Cn}}&&[{_ranges(found[0])}]]]"
+
+    return "(?U)" + re.sub(r"\\p\{[LN]\}", widened, pattern)
+
+
+@cache
+def _ranges(character_class: str) -> str:
+    """The members of a class by tiktoken's tables: all that an encoding of only that class keeps."""
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding(
+        "sieve", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={}
+    )
+    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    members = map(ord, sieve.decode(sieve.encode_ordinary(everything)))
+    runs = (list(run) for _, run in groupby(enumerate(members), lambda pair: pair[1] - pair[0]))
+    return "".join(rf"\x{{{run[0][1]:X}}}-\x{{{run[-1][1]:X}}}" for run in runs)
