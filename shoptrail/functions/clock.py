@@ -17,10 +17,12 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 WEEK = timedelta(weeks=1)
 
-# An ISO-8601 date with an optional time of day (group 1), then an optional zone.
+# An ISO-8601 date with an optional time of day (group 1). Then an optional zone: a name or a
+# region, an offset, and notes in brackets.
 _ISO_TIMESTAMP = (
-    r"\A(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)"
-    r"(?: ?(?:[Zz]|[+-]\d\d(?::?\d\d)?))?\z"
+    r"\A(\d{4}-\d\d-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?)?)"
+    r"(?: ?(?:[Zz]|[A-Z]{3,5}|[A-Z][a-z]+(?:/[\w-]+)+))?"
+    r"(?: ?[+-]\d\d?(?::?\d\d){0,2})?(?:\[[^\]]+\])*\z"
 )
 
 
@@ -85,7 +87,8 @@ def utc_now() -> Column:
 
 def parse_iso_timestamp(text: Column) -> Column:
     """Read an ISO-8601 date or date and time, ignoring its zone. Anything else gives null."""
-    return F.regexp_extract(text, _ISO_TIMESTAMP, 1).try_cast("timestamp_ntz")
+    local = F.regexp_extract(text, _ISO_TIMESTAMP, 1)
+    return F.replace(local, F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
 
 
 def format_iso_timestamp(time: Column) -> Column:

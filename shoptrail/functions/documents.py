@@ -22,17 +22,29 @@ _VALUES = "_json_values"
 # Spark's parsers ignore whatever follows the first value. So a text is parsed as the first element
 # of a pair whose second is this marker, which no input can know: only a lone value leaves it there.
 _MARKER = f"m{secrets.token_hex(8)}"
+_NO_LIMIT = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "fault",
 }
+_UNCAPPED = {"maxStringLen": _NO_LIMIT, "maxNestingDepth": _NO_LIMIT, "maxNumLen": _NO_LIMIT}
+
+# No option lifts the parser's limit on the length of a key, so longer keys are blanked for it.
+_MAX_KEY_LENGTH = 50_000
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_OVERLONG_KEY = (
+    rf'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}}){{{_MAX_KEY_LENGTH // 2},}}+(?="\s*:)'
+)
 
 _PLAIN_DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 # How values other than strings look as text. A number too large for a double comes in quotes.
 _MAYBE_NO_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*+)\z)'
 
+# How a number that went through a double looks, and how one looks that a double may have changed.
+_FROM_DOUBLE = r'\A(?:-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")\z'
+_BEYOND_DOUBLE = r"[\d.]{17}|[eE][+-]?\d{3}"
+
 _JSON_TYPES = {
     "STRING": "string",
     "BIGINT": "number",
@@ -43,22 +55,29 @@ _JSON_TYPES = {
     "OBJECT": "object",
     "ARRAY": "array",
 }
+_OPENINGS = {
+    "{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"
+}
 
 
 def with_document(rows: DataFrame, text: Column, keys: Sequence[str]) -> DataFrame:
     """Parse ``text`` for the given top-level keys. Only a text that is one JSON object has any.
 
     Of a repeated key the last value counts. For variants Spark offers that only as a session
-    setting, which this function turns on.
+    setting, which this function turns on and leaves on, since it is read when the result is run.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fields = ", ".join(f"`{key}` string" for key in (*keys, _MARKER))
     pair = F.concat(F.lit(f'{{"{_MARKER}":['), _TEXT, F.lit(f',{{"{_MARKER}":""}}]}}'))
-    parsed = F.from_json(pair, f"{_MARKER} array<struct<{fields}>>, fault string", _STRICT)
+    schema = f"{_MARKER} array<struct<{fields}>>, fault string"
+    parsed = F.from_json(pair, schema, _STRICT | _UNCAPPED)
+    blanked = F.regexp_replace(text, f'"(?:{_OVERLONG_KEY}|({_STRING_BODY}))("?)', '"$1$2')
     first, second = (F.get(F.col(_VALUES)[_MARKER], index) for index in (0, 1))
     intact = F.col(_VALUES)["fault"].isNull() & second[_MARKER].isNotNull()
     return (
-        rows.withColumn(_TEXT, text)
+        rows.withColumn(
+            _TEXT, F.when(F.octet_length(text) > _MAX_KEY_LENGTH, blanked).otherwise(text)
+        )
         # Filters cannot move below a generator, which keeps them from repeating the parse.
         .withColumn(_VALUES, F.explode(F.array(parsed)))
         .withColumn(_VALUES, F.when(intact, first))
@@ -72,21 +91,38 @@ def is_object() -> Column:
 
 def is_document() -> Column:
     """Whether the text is exactly one JSON value, of any kind."""
-    pair = F.try_parse_json(F.concat(F.lit("["), _TEXT, F.lit(f',"{_MARKER}"]')))
-    lone_value = F.try_variant_get(pair, "$[1]", "string").eqNullSafe(_MARKER)
-    return _or_else(is_object(), lone_value)
+    # Nothing else is well formed both as the value of a key and as the content of an array.
+    twice = F.concat(F.lit('{"a":'), _TEXT, F.lit(',"b":['), _TEXT, F.lit(f'],"{_MARKER}":""}}'))
+    parsed = F.from_json(twice, f"{_MARKER} string, fault string", _STRICT | _UNCAPPED)
+    return _or_else(is_object(), parsed[_MARKER].isNotNull())
 
 
 def document() -> Column:
-    """The whole of a text that ``is_document``, as a variant."""
+    """The whole of a text that ``is_document``, as a variant. Null if no variant can hold it."""
     return F.try_parse_json(_TEXT)
 
 
+def document_type() -> Column:
+    """The JSON type of a text that ``is_document``."""
+    opening = F.regexp_extract(_TEXT, r"\A\s*+(.)", 1)
+    return F.coalesce(translate(opening, _OPENINGS), F.lit("number"))
+
+
 def json_text(key: str) -> Column:
     """The key's value as text: a string unescaped, JSON null as null, others as compact JSON."""
     return F.col(_VALUES)[key]
 
 
+def json_exact_text(key: str) -> Column:
+    """``json_text``, except that a number which a double cannot hold stays as it was sent."""
+    text = json_text(key)
+    all_quoted = F.regexp_replace(_TEXT, rf'"({_STRING_BODY})"|(-?\d[\d.eE+-]*+)', '"$1$2"')
+    sent = F.from_json(all_quoted, f"`{key}` string", _UNCAPPED)[key]
+    suspect = (text.contains(".") | text.startswith('"')) & text.rlike(_FROM_DOUBLE)
+    unrounded = F.regexp_substr(sent, F.lit(f".*(?:{_BEYOND_DOUBLE}).*"))
+    return F.coalesce(F.when(F.coalesce(suspect, F.lit(False)), unrounded), text)
+
+
 def has_value(key: str) -> Column:
     """Whether the object has this key, with a value other than JSON null."""
     return json_text(key).isNotNull()
@@ -94,7 +130,7 @@ def has_value(key: str) -> Column:
 
 def has_key(key: str) -> Column:
     """Whether the object has this key, even if the value is JSON null."""
-    return _or_else(has_value(key), is_object() & F.array_contains(F.json_object_keys(_TEXT), key))
+    return _or_else(has_value(key), is_object() & _typed_value(key).isNotNull())
 
 
 def json_string(key: str) -> Column:
@@ -117,7 +153,7 @@ def json_type(value: Column) -> Column:
 
 
 def _typed_value(key: str) -> Column:
-    return F.from_json(_TEXT, f"`{key}` variant")[key]
+    return F.from_json(_TEXT, f"`{key}` variant", _UNCAPPED)[key]
 
 
 def _or_else(quick: Column, slow: Column) -> Column:

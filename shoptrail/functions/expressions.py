@@ -40,7 +40,9 @@ def running_sums(numbers: Column) -> Column:
 
     def add_earlier(sums: Column, step: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - distance), F.lit(0)))
+        return F.transform(
+            sums, lambda own, i: own + F.coalesce(F.get(sums, i - distance), F.lit(0))
+        )
 
     def scan(values: Column) -> Column:
         return F.aggregate(indices(F.ceil(F.log2(F.size(values))).cast("int")), values, add_earlier)

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.documents import has_key, json_string, json_text
+from shoptrail.functions.documents import has_key, json_exact_text, json_string
 from shoptrail.functions.events import known
 from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.functions.text import pass_or_fail
@@ -168,7 +168,7 @@ def _per_event_id(raw: DataFrame) -> DataFrame:
     """Raw rows, and those lacking a critical key, per JSON value of event_id."""
     return (
         parse_raw(raw, ["event_id", *CRITICAL_KEYS])
-        .groupBy(json_text("event_id"), has_key("event_id"), json_string("event_id").isNull())
+        .groupBy(json_exact_text("event_id"), has_key("event_id"), json_string("event_id").isNull())
         .agg(F.count("*").alias("deliveries"), F.count_if(lacks_critical_key()).alias("lacking"))
     )
 

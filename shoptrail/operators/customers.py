@@ -66,15 +66,20 @@ def customer_value_scores(events: DataFrame, grades: int = 5) -> DataFrame:
 
     A grade is 1 + floor(grades * L / N) for a buyer who is ahead of L out of N. That equals one
     more than the number of quantile cuts below their value, so exact cuts replace a global ranking.
+    A spend beyond the range of a bigint stops at its limit.
     """
-    cents = (finite(F.col("price")).cast("decimal(18,2)") * 100).cast("bigint")
+
+    def clamped(value: Column, limit: float) -> Column:
+        return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
+
+    cents = clamped(finite(F.col("price")), 1e20).cast("decimal(23,2)") * 100
     buyers = scratch.save(
         events.where(is_type(PURCHASE) & known("user_id", "event_timestamp"))
         .groupBy("user_id")
         .agg(
             F.max("event_timestamp").alias("last_purchase_at"),
             F.count_distinct("session_id").alias("purchase_sessions"),
-            sum_or_zero(cents).alias("spend_cents"),
+            clamped(sum_or_zero(cents), 2**63 - 1).cast("bigint").alias("spend_cents"),
         )
     )
     measures = {

@@ -17,6 +17,9 @@ from shoptrail.schemas import EVENT_TEXT_FIELDS, MESSAGE_KEYS
 
 POSITION = ("topic_partition", "topic_offset")
 
+# A number that a variant would hold as a double.
+_INEXACT_NUMBER = r"[:,\[]\s*+-?(?:[\d.]{39}|[\d.]++[eE])"
+
 
 def decode_events(messages: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
     """Add each message's text (``event_data``), its document with these keys, and a ``reason``.
@@ -42,11 +45,12 @@ def raw_text() -> Column:
     """The JSON text that the raw table keeps of a readable message.
 
     The text stays as sent, unless it repeats a key. JSON readers disagree on which value counts
-    then, so such a document is written out anew with the last.
+    then, so such a document is written out anew with the last, unless that could change a value.
     """
     keys = F.json_object_keys("event_data")
     repeats_a_key = F.array_size(keys) > F.array_size(F.array_distinct(keys))
-    return F.when(repeats_a_key, F.to_json(document())).otherwise(F.col("event_data"))
+    can_rewrite = repeats_a_key & ~F.col("event_data").rlike(_INEXACT_NUMBER)
+    return F.coalesce(F.when(can_rewrite, F.to_json(document())), "event_data")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

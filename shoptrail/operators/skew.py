@@ -47,7 +47,7 @@ class HotKeys:
         return self._salts is not None
 
     def salt(self, rows: DataFrame, spread_by: Column | None = None) -> DataFrame:
-        """Add the column ``SALT``: 0 for an ordinary key, and one of its salts from 1 for a hot one.
+        """Add the column ``SALT``: 0 for an ordinary key, and a number from 1 for a hot one.
 
         The number ``spread_by`` picks the salt. By default that is the task which reads the row, so
         that even identical rows part, and a repeated task picks the same again.

@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import parse_iso_timestamp
-from shoptrail.functions.documents import has_key, has_value, json_number, json_text, with_document
+from shoptrail.functions.documents import (
+    has_key,
+    has_value,
+    json_exact_text,
+    json_number,
+    json_text,
+    with_document,
+)
 from shoptrail.functions.events import VIEW, is_type, known
 from shoptrail.functions.ordering import nulls_last
 from shoptrail.operators.messages import POSITION, decode_events
@@ -39,7 +46,7 @@ def is_event() -> Column:
 def event_fields() -> dict[str, Column]:
     """The typed columns of a parsed document. What is missing or does not convert is null."""
     return {
-        **{key: json_text(key) for key in EVENT_TEXT_FIELDS},
+        **{key: json_exact_text(key) for key in EVENT_TEXT_FIELDS},
         "price": json_number("price"),
         "event_timestamp": parse_iso_timestamp(json_text("timestamp")),
     }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.documents import document, json_number, json_string, json_text, json_type
+from shoptrail.functions.documents import document_type, json_number, json_string, json_text
 from shoptrail.operators import messages, relational, staging
 from shoptrail.plans.models import build_model
 from shoptrail.schemas import EVENT_TEXT_FIELDS
@@ -26,7 +26,7 @@ def read_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message, and show the kind of JSON value it holds or why it is unreadable."""
-    kind = F.when(messages.is_readable(), json_type(document()))
+    kind = F.when(messages.is_readable(), document_type())
     return messages.decode_events(scan_table(spark, data_dir, "topic_messages"), keys=[]).select(
         *messages.POSITION, "event_data", kind.alias("json_type"), "reason"
     )

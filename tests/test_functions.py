@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions import clock
 from shoptrail.functions.numbers import money_sum, rounded_ratio, square, upper_fence
 from shoptrail.functions.text import strip
-from tests.support import frame, rows_of
+from shoptrail.operators.customers import customer_value_scores
+from tests.support import Event, events_frame, frame, rows_of
 
 SKIPPED_HOUR = datetime(2025, 3, 9, 2, 30, 0, 900_000)
 REPEATED_HOUR = datetime(2025, 11, 2, 1, 30, 3, 100_000)
@@ -64,6 +65,14 @@ def test_money_adds_up_exactly(spark, amounts, total):
     assert frame(spark, zip(amounts), "price double").agg(money_sum("price")).first()[0] == total
 
 
+def test_huge_prices_count_in_a_buyers_spend(spark):
+    prices = {"a": 2e16, "b": 1e300, "c": -0.005}
+    events = [Event(user_id=user, event_type="purchase", price=p) for user, p in prices.items()]
+    scores = customer_value_scores(events_frame(spark, events))
+    spent = dict(rows_of(scores, "user_id", "spend_cents"))
+    assert spent == {"a": 2 * 10**18, "b": 2**63 - 1, "c": -1}
+
+
 def test_ratios_round_half_up_exactly(spark):
     pairs = [(part, whole) for whole in (1, 3, 8, 200) for part in range(210)] + [(1, 0)]
     ratio = rounded_ratio(F.col("part"), F.col("whole"), places=2)

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shoptrail.functions.documents import has_key, json_string
-from shoptrail.operators import messages, staging
+from shoptrail.operators import checks, messages, staging
 from shoptrail.queries import ingestion
 from shoptrail.schemas import EVENT_FIELDS, MESSAGE_KEYS
 from tests.support import (
@@ -113,6 +113,12 @@ def test_damaged_documents_are_read_as_python_reads_them(spark):
                 '"2025-03-09 02:30:00.5Z"': datetime(2025, 3, 9, 2, 30, 0, 500000),
                 '"2025-03-09T02:30-08:00"': datetime(2025, 3, 9, 2, 30),
                 '"2025-03-09"': datetime(2025, 3, 9),
+                '"2025-03-04T05"': datetime(2025, 3, 4, 5),
+                '"2025-03-04T05:06:07,123"': datetime(2025, 3, 4, 5, 6, 7, 123000),
+                '"2025-03-04T05:06:07 UTC"': datetime(2025, 3, 4, 5, 6, 7),
+                '"2025-03-04T05:06:07+01:00:00"': datetime(2025, 3, 4, 5, 6, 7),
+                '"2025-03-04T05:06:07+01:00[Europe/Paris]"': datetime(2025, 3, 4, 5, 6, 7),
+                '"2025-03-04 05:06:07 PM"': None,
                 **dict.fromkeys(['"2025-02-30"', '"2025-03-09T25:00:00"', '"2025"', '"now"', "17"]),
             },
         ),
@@ -123,6 +129,10 @@ def test_damaged_documents_are_read_as_python_reads_them(spark):
                 '" a\\u00e9\\"b "': ' aé"b ',
                 "1099511627779": "1099511627779",
                 "1.0": "1.0",
+                "12345678901234567890.5": "12345678901234567890.5",
+                "1.00000000000000000001": "1.00000000000000000001",
+                "1e999": "1e999",
+                '"1.50"': "1.50",
                 '{"z": [1, 2], "a": null}': '{"z":[1,2],"a":null}',
                 '"first", "user_id": null': None,
             },
@@ -152,6 +162,30 @@ def test_a_very_long_value_is_staged_whole(spark):
     assert rows_of(staging.stg_events(raw).select(F.length("product_name"))) == [(length,)]
 
 
+@pytest.mark.parametrize(
+    "extra",
+    [f'"x": {"[" * 20_000}{"]" * 20_000}', f'"x": {"7" * 1200}', f'"{"k" * 60_000}": 1'],
+    ids=["deep", "long number", "long key"],
+)
+def test_no_limit_of_the_parser_drops_a_document(spark, extra):
+    event = f'{{"event_type": null, {extra}, "event_id": "12", "price": 1e3}}'
+    staged = staging.stg_events(raw_frame(spark, [event]))
+    assert rows_of(staged, "event_id", "event_type", "price") == [("12", None, 1000.0)]
+    texts = [event, f"[{event}]", f'{{"a": 1, "a": 2, {extra}}}', event + "]"]
+    decoded = messages.decode_events(messages_frame(spark, [text.encode() for text in texts]))
+    loaded = rows_of(decoded.select("reason", json_string("event_id"), messages.raw_text()))
+    assert [row[:2] for row in loaded] == [(None, "12"), *[(None, None)] * 2, ("not_json", None)]
+    assert [row[2] == text for row, text in zip(loaded, texts)] == [True] * 4
+
+
+def test_numbers_beyond_a_double_keep_their_value(spark):
+    sent = '{"a":1,"a":1e999}'
+    decoded = messages.decode_events(messages_frame(spark, [sent.encode()]))
+    assert rows_of(decoded.select(messages.raw_text())) == [(sent,)]
+    raw = raw_frame(spark, [f'{{"event_id": 12345678901234567890.{n}}}' for n in (5, 6)])
+    assert rows_of(checks.check_duplicate_events(raw), "violations") == [(0,)]
+
+
 def test_strict_staging_names_the_bad_value(spark):
     good = raw_frame(spark, ['{"event_type": "view", "price": null}', '{"price": "n/a"}'])
     assert staging.stg_events(good, strict=True).count() == 1
