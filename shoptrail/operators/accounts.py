@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import known
-from shoptrail.operators.graph import EDGES_PER_TASK, connected_components, nearest_sources
+from shoptrail.operators.distances import nearest_sources
+from shoptrail.operators.graph import EDGES_PER_TASK, connected_components
 from shoptrail.operators.relational import lookup
 from shoptrail.schemas import SESSION_KEY
 
@@ -37,20 +38,23 @@ def linked_accounts(events: DataFrame, edges_per_task: int = EDGES_PER_TASK) ->
     )
 
 
-def flag_proximity(
-    events: DataFrame, anomalies: DataFrame, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def flag_proximity(events: DataFrame, anomalies: DataFrame) -> DataFrame:
     """The flagged users and everyone linked to them, with the nearest one and the links between.
 
-    Sessions are nodes too, so one link between users is two steps in the graph.
+    A session with more than two users is a node too, which spares listing its pairs. So one link
+    between users has length 2, whether it passes through such a node or not.
     """
     flagged = anomalies.where(known("user_id")).select("user_id").distinct()
     user_node = F.concat(F.lit(_USER), "user_id").alias("node")
+    is_pair = F.col("users") == 2
+    partner, session = F.concat(F.lit(_USER), "first_user"), F.concat(F.lit(_SESSION), "session_id")
     edges = _shared_sessions(events).select(
-        user_node, F.concat(F.lit(_SESSION), "session_id").alias("neighbour")
+        user_node,
+        F.when(is_pair, partner).otherwise(session).alias("neighbour"),
+        F.when(is_pair, 2).otherwise(1).alias("length"),
     )
     linked = (
-        nearest_sources(edges, flagged.select(user_node), edges_per_task)
+        nearest_sources(edges, flagged.select(user_node))
         .where(F.col("node").startswith(_USER) & (F.col("distance") > 0))
         .select(
             _user_of("node").alias("user_id"),
@@ -73,11 +77,11 @@ def _user_of(node: str) -> Column:
 
 
 def _shared_sessions(events: DataFrame) -> DataFrame:
-    """The users of each session id that has several, with the smallest of them."""
+    """The users of each session id that has several, with their number and the smallest of them."""
     members = events.where(known(*SESSION_KEY)).select(*SESSION_KEY).distinct()
     shared = (
         members.groupBy("session_id")
         .agg(F.min("user_id").alias("first_user"), F.count("*").alias("users"))
         .where(F.col("users") > 1)
     )
-    return lookup(members, shared.drop("users"), ["session_id"], "inner")
+    return lookup(members, shared, ["session_id"], "inner")

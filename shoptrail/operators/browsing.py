@@ -2,62 +2,50 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, VIEW, is_type, known
 from shoptrail.functions.numbers import sum_or_zero
-from shoptrail.operators.relational import lookup, top_overall
+from shoptrail.operators.equations import solve
+from shoptrail.operators.relational import lookup
 from shoptrail.operators.timeline import count_transitions
 from shoptrail.schemas import SESSION_KEY
 from shoptrail.sources import scratch
 
-_SOLUTION = """
-    product_id string, views bigint, direct_carts bigint, cart_chance double, unsettled double"""
-
 
-def product_cart_chance(
-    events: DataFrame, products_per_task: int = 3000, tolerance: float = 1e-10
-) -> DataFrame:
+def product_cart_chance(events: DataFrame, tolerance: float = 1e-12) -> DataFrame:
     """For each viewed product, the chance that browsing on from its page ends in a cart.
 
-    The chances depend on each other, as a system of linear equations over the counts of what
-    follows each view. Spark reduces the events to those counts. The products are then put into
-    blocks of about ``products_per_task``, and each task solves one block exactly, given the latest
-    values of the others (block Jacobi iteration). Alongside, it tracks the chance of paths that
-    have not been followed to their end. That bounds the error, and iteration stops once it is below
-    ``tolerance``.
+    The chances depend on each other, as a sparse system of linear equations over the counts of what
+    follows each view. Every session ends, so it has exactly one solution. It is iterated until no
+    equation is off by more than ``tolerance``.
     """
     steps = scratch.save(_steps_after_views(events))
-    pages = scratch.save(
-        steps.groupBy("product_id").agg(
-            F.sum("transitions").alias("views"),
-            sum_or_zero(F.when(F.col("to_cart"), F.col("transitions"))).alias("direct_carts"),
-        )
+    count = F.col("transitions")
+    is_reload = F.col("next_product").eqNullSafe(F.col("product_id"))
+    pages = steps.groupBy("product_id").agg(
+        F.sum(count).alias("views"),
+        sum_or_zero(F.when(F.col("to_cart"), count)).alias("direct_carts"),
+        # Viewing the same page again changes no chance, so only the other steps are shared out.
+        F.sum(F.when(~is_reload, count)).alias("departures"),
+    )
+    onward = steps.where(known("next_product") & ~is_reload)
+    terms = lookup(onward, pages, ["product_id"], "inner").select(
+        "product_id", "next_product", count / F.col("departures")
+    )
+    constants = pages.select(
+        "product_id", F.col("direct_carts") / F.col("departures"), "departures"
+    )
+    chances = solve(
+        constants.toDF("unknown", "constant", "importance"),
+        terms.toDF("unknown", "other", "factor"),
+        tolerance,
+    )
+    within_bounds = F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0))
+    return pages.join(chances.toDF("product_id", "value"), "product_id").select(
+        "product_id", "views", "direct_carts", within_bounds.alias("cart_chance")
     )
-    pages = _assign_blocks(pages, products_per_task)
-    blocks = pages.select("product_id", "block")
-    links = steps.where(~F.col("to_cart")).drop("to_cart")
-    links = lookup(links, blocks, ["product_id"])
-    links = lookup(links, blocks.toDF("next_product", "next_block"), ["next_product"])
-    stays_inside = F.col("block") == F.col("next_block")
-    inner_links = links.where(stays_inside).drop("block")
-
-    solution = pages.withColumns({"cart_chance": F.lit(0.0), "unsettled": F.lit(1.0)})
-    while True:
-        inflow = _inflow(links.where(~stays_inside), solution)
-        equations = pages.join(inflow, "product_id", "left").fillna(0.0)
-        solution = scratch.save(
-            equations.groupBy("block")
-            .cogroup(inner_links.groupBy("next_block"))
-            .applyInPandas(_solve_block, _SOLUTION)
-        )
-        if solution.where(F.col("unsettled") > tolerance).isEmpty():
-            return solution.drop("unsettled")
 
 
 def _steps_after_views(events: DataFrame) -> DataFrame:
@@ -77,47 +65,3 @@ def _steps_after_views(events: DataFrame) -> DataFrame:
             "transitions",
         )
     )
-
-
-def _assign_blocks(pages: DataFrame, block_size: int) -> DataFrame:
-    """Add each product's ``block``.
-
-    The most viewed products share one. Most paths and the longest loops then stay inside it, where
-    they cost no iterations.
-    """
-    more_blocks = math.ceil(pages.count() / block_size) - 1
-    if more_blocks <= 0:
-        return pages.withColumn("block", F.lit(0))
-    busiest = top_overall(pages, [F.desc("views"), "product_id"], block_size, "place")
-    by_hash = 1 + F.pmod(F.xxhash64("product_id"), F.lit(more_blocks))
-    return scratch.save(
-        pages.join(F.broadcast(busiest.select("product_id", "place")), "product_id", "left")
-        .withColumn("block", F.when(known("place"), 0).otherwise(by_hash))
-        .drop("place")
-    )
-
-
-def _inflow(links: DataFrame, solution: DataFrame) -> DataFrame:
-    """What each product's links into other blocks are worth under the latest solution."""
-    values = solution.select(F.col("product_id").alias("next_product"), "cart_chance", "unsettled")
-    return (
-        lookup(links, values, ["next_product"], "inner")
-        .groupBy("product_id")
-        .agg(
-            F.sum(F.col("transitions") * F.col("cart_chance")).alias("outside_carts"),
-            F.sum(F.col("transitions") * F.col("unsettled")).alias("outside_unsettled"),
-        )
-    )
-
-
-def _solve_block(pages: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    """Solve one block's equations. Every session ends, so they have exactly one solution."""
-    position = pd.Index(pages["product_id"]).get_indexer
-    matrix = np.diag(pages["views"].to_numpy(float))
-    cells = position(links["product_id"]), position(links["next_product"])
-    matrix[cells] -= links["transitions"].to_numpy(float)
-    carts = pages["direct_carts"] + pages["outside_carts"]
-    chance, unsettled = np.linalg.solve(matrix, np.c_[carts, pages["outside_unsettled"]]).T
-    return pages[["product_id", "views", "direct_carts"]].assign(
-        cart_chance=chance.clip(0, 1), unsettled=unsettled
-    )

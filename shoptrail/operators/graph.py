@@ -1,23 +1,20 @@
-"""Connected components and nearest sources in an undirected graph with text or integer nodes.
+"""Connected components of an undirected graph with text or integer nodes.
 
 Edges are rows of ``node`` and ``neighbour``. Plain label propagation needs one Spark job per step
 along a chain. Here each task instead works through a bounded share of the edges in memory, and
-Spark reconciles the shares. Every iteration is saved to shared storage, so a lost executor costs at
-most the current one. Both algorithms run until nothing changes, with no limit on a chain's length.
+Spark reconciles the shares. Every iteration is saved to shared storage in place of the one before,
+so a lost executor costs at most the current one. There is no limit on a chain's length.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import defaultdict
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import known
 from shoptrail.operators.relational import lookup
 from shoptrail.sources import scratch
 
@@ -34,7 +31,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     state = scratch.Relay(edges.sparkSession)
     edges = state.save(edges.where(F.col("node") != F.col("neighbour")))
     while True:
-        share = _hash_into(_share_count(edges, edges_per_task), "node", "neighbour")
+        shares = max(1, math.ceil(edges.count() / edges_per_task))
+        share = F.pmod(F.xxhash64("node", "neighbour"), F.lit(shares))
         by_share = edges.withColumn("share", share).groupBy("share")
         stars = state.save(by_share.applyInPandas(_collapse, edges.schema).distinct())
         if _is_star_forest(stars):
@@ -45,33 +43,6 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return members.unionByName(centres)
 
 
-def nearest_sources(
-    edges: DataFrame, sources: DataFrame, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
-    """Every linked ``node`` that can reach a source, with the ``distance`` and that ``source``.
-
-    Among equally near sources the smallest wins. A component that lies within one share is settled
-    in the first iteration; later ones revisit only the shares that another share can improve.
-    """
-    edges = _place_components(scratch.save(edges), edges_per_task)
-    labels = sources.select("node", F.lit(0).alias("distance"), F.col("node").alias("source"))
-    ends = edges.select("share", F.explode(F.array("node", "neighbour")).alias("node")).distinct()
-    # What each share knows about each of its nodes.
-    beliefs = lookup(ends, labels.distinct(), ["node"])
-    active = edges.select("share").distinct()
-    while True:
-        work = beliefs.unionByName(edges, allowMissingColumns=True).join(active, "share", "semi")
-        searched = work.groupBy("share").applyInPandas(_search, beliefs.schema.toNullable())
-        beliefs = scratch.save(searched.unionByName(beliefs.join(active, "share", "anti")))
-        label = F.struct("distance", "source")
-        best = beliefs.where(known("source")).groupBy("node").agg(F.min(label).alias("best"))
-        compared = lookup(beliefs, best, ["node"])
-        active = scratch.save(compared.where(label != F.col("best")).select("share").distinct())
-        if active.isEmpty():
-            return best.select("node", "best.*")
-        beliefs = compared.select("share", "node", "best.*")
-
-
 def spanning_stars(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace the edges in a task's memory by one from each node to the smallest it can reach."""
     names, codes = np.unique(edges.ravel(), return_inverse=True)
@@ -86,28 +57,6 @@ def spanning_stars(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return names[moved], names[root[moved]]
 
 
-def _share_count(edges: DataFrame, edges_per_task: int) -> int:
-    return max(1, math.ceil(edges.count() / edges_per_task))
-
-
-def _hash_into(shares: int, *columns: str) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(shares))
-
-
-def _place_components(edges: DataFrame, edges_per_task: int) -> DataFrame:
-    """Add each edge's ``share``. Small components stay whole; large ones spread over all shares."""
-    shares = _share_count(edges, edges_per_task)
-    anywhere = _hash_into(shares, "node", "neighbour")
-    if shares == 1:
-        return edges.withColumn("share", anywhere)
-    placed = lookup(edges, connected_components(edges, edges_per_task), ["node"])
-    large = placed.groupBy("component").count().where(F.col("count") > edges_per_task / 2)
-    share = F.when(known("count"), anywhere).otherwise(_hash_into(shares, "component"))
-    return scratch.save(
-        lookup(placed, large, ["component"]).select("node", "neighbour", share.alias("share"))
-    )
-
-
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("neighbour").alias("smallest"))
 
@@ -136,26 +85,3 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def _collapse(share: pd.DataFrame) -> pd.DataFrame:
     nodes, smallest = spanning_stars(share[["node", "neighbour"]].to_numpy())
     return pd.DataFrame({"node": nodes, "neighbour": smallest})
-
-
-def _search(share: pd.DataFrame) -> pd.DataFrame:
-    """Spread a share's labels along its edges, nearest first, and return the row of each node."""
-    is_edge = share["neighbour"].notna()
-    edges, nodes = share[is_edge], share[~is_edge]
-    neighbours = defaultdict(list)
-    for node, neighbour in zip(edges["node"], edges["neighbour"]):
-        neighbours[node].append(neighbour)
-        neighbours[neighbour].append(node)
-
-    labelled = nodes[nodes["source"].notna()]
-    queue = sorted(zip(labelled["distance"].astype(int), labelled["source"], labelled["node"]))
-    settled = {}
-    while queue:
-        distance, source, node = heapq.heappop(queue)
-        if node not in settled:
-            settled[node] = (distance, source)
-            for neighbour in neighbours[node]:
-                heapq.heappush(queue, (distance + 1, source, neighbour))
-
-    distances, sources = zip(*(settled.get(node, (None, None)) for node in nodes["node"]))
-    return nodes[["share", "node"]].assign(distance=pd.array(distances, "Int32"), source=sources)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, reached
+from shoptrail.operators.bitmaps import best_partners, count_shared, session_bitmaps
 from shoptrail.operators.relational import join_on_keys, top_per_group, union_all
 from shoptrail.schemas import SESSION_KEY
-from shoptrail.session import shuffle_partitions
 from shoptrail.sources import scratch
 
 _PAIR = ("product_id", "other_product_id")
@@ -36,14 +36,18 @@ def product_funnel(events: DataFrame) -> DataFrame:
 
 
 def co_viewed_products(
-    events: DataFrame, n: int = 5, min_shared: int = 2, long_session: int = 128
+    events: DataFrame,
+    n: int = 5,
+    min_shared: int = 2,
+    long_session: int = 64,
+    products_per_block: int = 512,
 ) -> DataFrame:
     """For each product, the ``n`` others that share most sessions with it, ``min_shared`` or more.
 
     The result is exact and every session counts, but a crawler's session is not squared into pairs.
     Sessions with at most ``long_session`` products are counted directly, at a bounded cost per
     view. Those counts set a bar for each product that a rival has to reach, and longer sessions are
-    consulted only for the rivals that they could lift to it.
+    held as bitmaps, which are consulted only where they could lift a rival to it.
     """
     views = scratch.save(_views_with_session_size(events))
     is_long = F.col("session_size") > long_session
@@ -67,12 +71,19 @@ def co_viewed_products(
         .where(F.col("shared_sessions") + F.col("long_sessions") >= F.col("bar"))
         .select(*short_counts.columns)
     )
-    long_matches = _match_long_sessions(views.where(is_long), contenders, products, long_session)
-    counts = (
-        union_all(contenders, long_matches.withColumn("shared_sessions", F.lit(1)))
+    bitmaps = scratch.save(session_bitmaps(views.where(is_long)))
+    # Most products have too few long sessions for a new rival to emerge from them alone.
+    unsettled = products.where(F.col("long_sessions") >= F.col("bar")).select("product_id")
+    lifted = (
+        union_all(contenders, count_shared(contenders.select(*_PAIR), bitmaps))
         .groupBy(*_PAIR)
         .agg(F.sum("shared_sessions").alias("shared_sessions"))
     )
+    counts = (
+        union_all(lifted, best_partners(unsettled, bitmaps, n, products_per_block))
+        .groupBy(*_PAIR)
+        .agg(F.max("shared_sessions").alias("shared_sessions"))
+    )
     confidence = F.col("shared_sessions") / F.col("sessions")
     return (
         best(counts)
@@ -97,43 +108,11 @@ def _count_short_sessions(views: DataFrame) -> DataFrame:
     counts = (
         views.where(F.col("session_size") > 1)
         .groupBy(*SESSION_KEY)
-        .agg(F.collect_list("product_id").alias("basket"))
-        .select(F.explode("basket").alias("low"), "basket")
-        .select("low", F.explode("basket").alias("high"))
-        .where(F.col("low") < F.col("high"))
+        .agg(F.sort_array(F.collect_list("product_id")).alias("basket"))
+        .select(F.posexplode("basket").alias("place", "high"), "basket")
+        .select(F.explode(F.slice("basket", 1, F.col("place"))).alias("low"), "high")
         .groupBy("low", "high")
         .agg(F.count("*").alias("shared_sessions"))
     )
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low")
     return scratch.save(counts).select(both_ways.alias(*_PAIR), "shared_sessions")
-
-
-def _match_long_sessions(
-    views: DataFrame, contenders: DataFrame, products: DataFrame, shard_size: int
-) -> DataFrame:
-    """One row per long session and pair in it that can still reach the first product's bar."""
-    views = views.withColumn("session", F.struct(*SESSION_KEY))
-    shards = F.ceil(F.col("session_size") / shard_size)
-    members = views.select(
-        "session",
-        F.col("product_id").alias("other_product_id"),
-        F.pmod(F.xxhash64("product_id"), shards).alias("shard"),
-    )
-    open_to_newcomers = F.col("long_sessions") >= F.col("bar")
-
-    # Most products have too few long sessions for a new rival to emerge from them. Their known
-    # rivals near the bar are looked up in those sessions one by one.
-    known_rivals = contenders.join(products.where(~open_to_newcomers), "product_id", "semi")
-    probes = views.join(known_rivals.select(*_PAIR), "product_id")
-    confirmed = probes.join(members, ["session", "other_product_id"], "semi")
-
-    # The others have their long sessions searched in full, a shard at a time. This join multiplies
-    # its rows, so the number of tasks is fixed, where Spark would fit it to the small input.
-    found = (
-        views.join(products.where(open_to_newcomers), "product_id", "semi")
-        .select("session", "product_id", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
-        .repartition(shuffle_partitions(views.sparkSession), "session", "shard")
-        .join(members.hint("shuffle_hash"), ["session", "shard"])
-        .where(F.col("product_id") != F.col("other_product_id"))
-    )
-    return union_all(confirmed.select(*_PAIR), found.select(*_PAIR))

@@ -13,12 +13,14 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from shoptrail.operators import accounts, browsing, products, timeline
+from shoptrail.operators import accounts, bitmaps, browsing, distances, products, timeline
 from shoptrail.operators.ranks import exact_quantiles
 from shoptrail.operators.relational import key_filter
 from shoptrail.queries import anomalies_sql, behaviour, behaviour_sql
+from shoptrail.sources import files
 from shoptrail.sources.tables import scan_table
 from tests.support import (
     Event,
@@ -116,6 +118,22 @@ def test_co_views_whatever_counts_as_a_long_session(spark, data_dir, long_sessio
     assert_matches_sql(result, data_dir, behaviour_sql.CO_VIEWED_PRODUCTS)
 
 
+def test_co_views_among_many_unequal_crawls(spark, tmp_path):
+    draw = random.Random(9)
+    sizes = [draw.randint(70, 190) for _ in range(80)] + [draw.randint(2, 6) for _ in range(300)]
+    baskets = [draw.sample(range(200), size) for size in sizes]
+    views = [(str(n), "u", str(product)) for n, basket in enumerate(baskets) for product in basket]
+    events = [Event(session_id=session, product_id=product) for session, _, product in views]
+    data_dir = write_sources(tmp_path, shop_events=events)
+    result = products.co_viewed_products(events_frame(spark, events), products_per_block=50)
+    assert_matches_sql(result, data_dir, behaviour_sql.CO_VIEWED_PRODUCTS)
+
+    held = bitmaps.session_bitmaps(
+        frame(spark, views, "session_id string, user_id string, product_id string")
+    )
+    assert bitmaps.best_partners(held, held, n=5, block_size=50).count() <= 200 * 5 * 4
+
+
 @pytest.fixture(scope="module")
 def tangle_dir(spark, tmp_path_factory):
     """A long chain of accounts, one session with many users, a ring, and some pairs."""
@@ -142,11 +160,44 @@ def test_linked_accounts(spark, tangle_dir, edges_per_task):
     assert_matches_sql(result, tangle_dir, anomalies_sql.LINKED_ACCOUNTS)
 
 
-@pytest.mark.parametrize("edges_per_task", [50, 1000])
-def test_flag_proximity(spark, tangle_dir, edges_per_task):
+def test_flag_proximity(spark, tangle_dir):
     tables = (scan_table(spark, tangle_dir, name) for name in ("shop_events", "session_anomalies"))
-    result = accounts.flag_proximity(*tables, edges_per_task)
-    assert_matches_sql(result, tangle_dir, anomalies_sql.FLAG_PROXIMITY)
+    assert_matches_sql(accounts.flag_proximity(*tables), tangle_dir, anomalies_sql.FLAG_PROXIMITY)
+
+
+@pytest.fixture
+def saves(monkeypatch):
+    """The folders that are written while a test runs."""
+    write, folders = DataFrameWriter.parquet, []
+
+    def recorded(writer, path):
+        folders.append(path)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return folders
+
+
+def test_a_long_chain_with_one_flagged_end_takes_few_passes(spark, saves):
+    users = [f"u{n}" for n in random.Random(7).sample(range(10_000), 500)]
+    links = [*pairwise(users), *pairwise("abcda")]
+    events = [Event(session_id=str(n), user_id=user) for n, two in enumerate(links) for user in two]
+    flags = frame(spark, [users[:1]], "user_id string")
+    result = accounts.flag_proximity(events_frame(spark, events), flags)
+    assert_same_rows(rows_of(result), [(user, hops, users[0]) for hops, user in enumerate(users)])
+    assert len(saves) <= math.log2(len(users)) + 8
+    assert sum(bool(files.glob(spark, folder)) for folder in saves) <= 4
+
+
+def test_nearest_sources_along_a_comb(spark, monkeypatch):
+    monkeypatch.setattr(distances, "_FRONTIERS_PER_MERGE", 2)
+    edges = [(n, n + 1, 1) for n in range(8)] + [(n, n + 100, 5) for n in range(9)] + [(0, 4, 9)]
+    found = distances.nearest_sources(
+        frame(spark, edges, "node int, neighbour int, length int"),
+        frame(spark, [(0,), (8,)], "node int"),
+    )
+    spine = [(n, *min((n, 0), (8 - n, 8))) for n in range(9)]
+    assert_same_rows(rows_of(found), spine + [(n + 100, d + 5, s) for n, d, s in spine])
 
 
 def cart_chances_by_one_matrix(data_dir):
@@ -179,18 +230,21 @@ def test_cart_chance(spark, data_dir):
     assert_same_rows(rows_of(result), cart_chances_by_one_matrix(data_dir))
 
 
-def test_cart_chance_over_several_blocks(spark, awkward_dir):
-    events = scan_table(spark, awkward_dir, "shop_events")
-    result = browsing.product_cart_chance(events, products_per_task=6)
-    assert_same_rows(rows_of(result), cart_chances_by_one_matrix(awkward_dir))
-
-
-@pytest.mark.parametrize("products_per_task", [2, 3])
-def test_cart_chance_at_the_end_of_a_very_long_loop(spark, products_per_task):
+def test_cart_chance_at_the_end_of_a_very_long_loop(spark):
     events = [Event(product_id="ab"[n % 2], event_timestamp=at(n)) for n in range(4000)]
     events.append(Event(event_type="add_to_cart", event_timestamp=at(4000)))
     events.append(Event(session_id="other", product_id="c"))
     assert_same_rows(
-        rows_of(browsing.product_cart_chance(events_frame(spark, events), products_per_task)),
+        rows_of(browsing.product_cart_chance(events_frame(spark, events))),
         [("a", 2000, 0, 1.0), ("b", 2000, 1, 1.0), ("c", 1, 0, 0.0)],
     )
+
+
+def test_cart_chance_after_a_long_ramble_and_a_long_chain_takes_few_passes(spark, saves):
+    pages = random.Random(8).choices(range(10), k=3000) + list(range(10, 300))
+    events = [Event(product_id=str(page), event_timestamp=at(n)) for n, page in enumerate(pages)]
+    events.append(Event(event_type="add_to_cart", event_timestamp=at(len(pages))))
+    result = browsing.product_cart_chance(events_frame(spark, events))
+    assert_same_rows(rows_of(result, "cart_chance"), [(1.0,)] * 300)
+    assert len(saves) <= 25
+    assert sum(bool(files.glob(spark, folder)) for folder in saves) <= 3
