@@ -1,7 +1,8 @@
 """Product recommendations from the paths that shoppers take between products.
 
-Two products are neighbours if shoppers often go straight from one to the other. A user's products
-vote for their neighbours. Work grows with the interactions, not with users times products.
+Products that shoppers often go straight between form an aisle. A user is offered the most popular
+new products of the aisles that they have been to. Every step and every product counts, yet the work
+grows with the interactions and not with users times products.
 """
 
 from __future__ import annotations
@@ -12,22 +13,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known
+from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.learning.holdout import HOLDOUT, cutoff
-from shoptrail.operators.relational import join_on_keys, top_overall, top_per_group, union_all
+from shoptrail.operators.relational import join_on_keys, lookup, top_per_group, union_all
 from shoptrail.operators.timeline import count_transitions
 from shoptrail.sources import scratch
 
-# Added to a product's number of steps, so that one seen only a few times casts weak votes.
-_SHRINKAGE = 10
+# Added to an aisle's audience, so that one which few have been to makes weak offers.
+_SHRINKAGE = 50
+# Equally popular products are numbered in this many separate groups.
+_TIE_GROUPS = 64
 
 
 def recommend_products(
-    events: DataFrame, n: int = 10, holdout: timedelta = HOLDOUT, neighbours: int = 20
+    events: DataFrame, n: int = 10, holdout: timedelta = HOLDOUT, passes: int = 3
 ) -> DataFrame:
     """For each user, ``n`` products that they have not met yet, or all if fewer are left.
 
-    Only interactions more than ``holdout`` before the last load are used. ``neighbours`` is the
-    size of the model per product. Where votes run out, the most popular products fill the list.
+    Only interactions more than ``holdout`` before the last load are used. A product scores its
+    share of its aisle's audience once for each product that the user has met there, and at least
+    its share of the whole shop's. Within a chart that order is the same for everyone, so a user's
+    best lie within ``n`` places more than they have met, and no other place need be looked at.
     """
     interactions = events.where(
         is_type(VIEW, CART, PURCHASE)
@@ -35,50 +41,84 @@ def recommend_products(
         & (F.col("event_timestamp") < cutoff(events, "loaded_at", holdout))
     )
     met = scratch.save(interactions.select("user_id", "product_id").distinct())
-    per_user = met.groupBy("user_id").count()
-    most_met, total_met = per_user.agg(F.max("count"), F.sum("count")).fillna(0).first()
-    offers = _offers(met, _neighbours(interactions, neighbours), most_met + n, total_met)
-
-    # A user casts one ballot per product met, and one for each of so many top places in the charts
-    # that n of them must hold new products.
-    places = F.explode(F.sequence(F.lit(1), (F.col("count") + n).cast("int")))
-    ballots = union_all(met, per_user.select("user_id", places.alias("place")), fill_missing=True)
-    # Ballots are shuffled by user before they multiply into votes, which spares the votes a shuffle
-    # wherever the offers are small enough to broadcast. The product range bounds a user's ballots.
+    charts = scratch.save(_charts(met, product_aisles(interactions, passes)))
+
+    visited = lookup(met, charts, ["product_id"], "inner").groupBy("user_id", "aisle").count()
+    asked = visited.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("count") + n)))
+    weight = F.when(known("aisle"), F.col("count")).otherwise(1)
+    offers = join_on_keys(asked, charts, ["aisle", "place"], "inner").select(
+        "user_id", "product_id", (weight * F.col("share")).alias("score")
+    )
     candidates = (
-        join_on_keys(ballots.repartition("user_id"), offers, ["product_id", "place"], "inner")
-        .groupBy("user_id", F.col("offer").alias("product_id"))
-        .agg(F.sum("score").alias("score"), F.max("struck").alias("struck"))
-        .where(F.isnull("struck"))
+        union_all(offers, met, fill_missing=True)
+        .groupBy("user_id", "product_id")
+        .agg(F.max("score").alias("score"), F.bool_and(known("score")).alias("is_new"))
+        .where("is_new")
     )
     picks = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], n, "pick_rank")
     return picks.select("user_id", "pick_rank", "product_id", "score")
 
 
-def _offers(met: DataFrame, neighbours: DataFrame, places: int, total_met: int) -> DataFrame:
-    """What each ballot does.
+def product_aisles(interactions: DataFrame, passes: int) -> DataFrame:
+    """The ``aisle`` of each product that a shopper has stepped to or from, by label propagation.
 
-    One that names a ``product_id`` votes for its neighbours and strikes the product itself. One
-    that names a ``place`` in the charts casts a weak vote for its holder.
+    In each pass a product joins the aisle with which it has the most steps beyond what chance would
+    give. In the first it may only join a busier product, or two would just swap their labels.
     """
-    audiences = met.groupBy("product_id").count().withColumn("offer", F.col("product_id"))
-    charts = top_overall(audiences, [F.desc("count"), "offer"], places, "place")
-    strikes = audiences.select("product_id", "offer", F.lit(True).alias("struck"))
-    weak_votes = charts.select("place", "offer", (F.col("count") / total_met).alias("score"))
-    return scratch.save(union_all(neighbours, strikes, weak_votes, fill_missing=True))
-
-
-def _neighbours(interactions: DataFrame, size: int) -> DataFrame:
-    """Each product's closest neighbours, scored by their share of the steps to and from it."""
     steps = count_transitions(interactions, ["user_id"], "event_timestamp", F.col("product_id"))
     both_ways = F.stack(F.lit(2), "from_state", "to_state", "to_state", "from_state")
-    all_steps = F.sum("steps").over(Window.partitionBy("product_id"))
-    scored = (
-        steps.where(F.col("from_state") != F.col("to_state"))
-        .select(both_ways.alias("product_id", "neighbour"), "transitions")
-        .groupBy("product_id", "neighbour")
-        .agg(F.sum("transitions").alias("steps"))
-        .withColumn("score", F.col("steps") / (all_steps + _SHRINKAGE))
+    links = scratch.save(
+        steps.where(F.col("from_state") != F.col("to_state")).select(
+            both_ways.alias("product_id", "neighbour"), F.col("transitions").alias("steps")
+        )
+    )
+    total = links.agg(sum_or_zero("steps")).first()[0]
+    aisles = links.groupBy("product_id").agg(
+        F.col("product_id").alias("aisle"), F.sum("steps").alias("traffic")
+    )
+    state = scratch.Relay(interactions.sparkSession)
+    for number in range(passes):
+        volumes = aisles.groupBy("aisle").agg(F.sum("traffic").alias("volume"))
+        neighbours = aisles.select(F.col("product_id").alias("neighbour"), "aisle")
+        ties = (
+            lookup(links, neighbours, ["neighbour"], "inner")
+            .groupBy("product_id", "aisle")
+            .agg(F.sum("steps").alias("steps"))
+        )
+        own = aisles.withColumnRenamed("aisle", "own_aisle")
+        choices = lookup(lookup(ties, volumes, ["aisle"], "inner"), own, ["product_id"], "inner")
+        traffic, volume = F.col("traffic"), F.col("volume")
+        others = volume - F.when(F.col("aisle") == F.col("own_aisle"), traffic).otherwise(0)
+        best = F.max(F.struct(F.col("steps") - traffic / total * others, volume, "aisle"))
+        busier = (best["volume"] > traffic) | (
+            (best["volume"] == traffic) & (best["aisle"] > F.col("own_aisle"))
+        )
+        chosen = F.when(busier | F.lit(number > 0), best["aisle"]).otherwise(F.col("own_aisle"))
+        moved = choices.groupBy(*own.columns).agg(chosen.alias("aisle"))
+        aisles = state.save(moved.select(*aisles.columns))
+    return aisles.drop("traffic")
+
+
+def _charts(met: DataFrame, aisles: DataFrame) -> DataFrame:
+    """Each product's ``place`` and ``share`` in its aisle, and under a null aisle in the shop.
+
+    Only the sizes of the groups of equally popular products are put in order together.
+    """
+    audiences = met.groupBy("product_id").agg(F.count("*").alias("audience"))
+    entries = union_all(audiences.join(aisles, "product_id"), audiences, fill_missing=True)
+    entries = entries.withColumn("tie", F.pmod(F.xxhash64("product_id"), F.lit(_TIE_GROUPS)))
+    group, size = ["aisle", "audience", "tie"], F.col("count")
+    chart = Window.partitionBy("aisle")
+    groups = (
+        entries.groupBy(*group)
+        .count()
+        .withColumn("ahead", F.sum(size).over(chart.orderBy(F.desc("audience"), "tie")) - size)
+        .withColumn("everyone", F.sum(size * F.col("audience")).over(chart) + _SHRINKAGE)
+    )
+    within = F.row_number().over(Window.partitionBy(*group).orderBy("product_id"))
+    return join_on_keys(entries, groups, group, "inner").select(
+        "aisle",
+        (F.col("ahead") + within).alias("place"),
+        "product_id",
+        (F.col("audience") / F.col("everyone")).alias("share"),
     )
-    closest = top_per_group(scored, ["product_id"], [F.desc("steps"), "neighbour"], size, "rank")
-    return closest.select("product_id", F.col("neighbour").alias("offer"), "score")
