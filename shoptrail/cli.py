@@ -23,7 +23,7 @@ from shoptrail.session import build_session
 from shoptrail.sources.tables import scan_table
 from shoptrail.sources.topic import FolderTopic, KafkaTopic, Topic, publish_events
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming import activity, alerts, ingest, marts
+from shoptrail.streaming import activity, alerts, ingest, marts, users
 
 # The streams by the table that each keeps: those that take messages, and those that take events.
 MESSAGE_STREAMS = {
@@ -36,7 +36,7 @@ MESSAGE_STREAMS = {
 EVENT_STREAMS = {
     "unique_events": ingest.stream_dedup_events,
     "fct_sessions": marts.stream_fct_sessions,
-    "fct_users": marts.stream_fct_users,
+    "fct_users": users.stream_fct_users,
     "live_intents": marts.stream_session_intent,
     "fast_purchase_alerts": alerts.stream_fast_purchase_alerts,
     "user_bursts": alerts.stream_user_bursts,
@@ -115,9 +115,9 @@ def _relabel(spark: SparkSession, options: Namespace) -> None:
 def _detect(spark: SparkSession, options: Namespace) -> None:
     """Flag and explain bot-like sessions and users."""
     warehouse = _warehouse(spark, options)
-    sessions, users = warehouse.read("fct_sessions"), warehouse.read("fct_users")
+    both_marts = warehouse.read("fct_sessions"), warehouse.read("fct_users")
     flags = monitoring.detect_anomalies(
-        warehouse, sessions, users, _backend(options), skip_existing=options.only_new
+        warehouse, *both_marts, _backend(options), skip_existing=options.only_new
     )
     _print(flags)
 
@@ -144,13 +144,13 @@ def _flow(spark: SparkSession, options: Namespace) -> None:
 
 def _show(spark: SparkSession, options: Namespace) -> None:
     """Print the first rows of a table or panel."""
-    _print(_warehouse(spark, options).read(options.table))
+    _print(dashboard.for_display(_warehouse(spark, options), options.table))
 
 
 def _superseded(spark: SparkSession, options: Namespace) -> None:
     """List the folders of a table whose data files are no longer needed. Nothing is deleted."""
-    for load in _warehouse(spark, options).table(options.table).superseded_loads():
-        print(load.folder)
+    for folder in _warehouse(spark, options).superseded_folders(options.table):
+        print(folder)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -225,9 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     command("test", _test, warehouse)
     classifying = command("classify", _classify, warehouse, model)
     classifying.add_argument("--limit", type=int, help="label only this many sessions")
-    classifying.add_argument(
-        "--batch-size", type=int, default=labelling.SESSIONS_PER_BATCH, help="sessions per commit"
-    )
+    classifying.add_argument("--batch-size", type=int, help="replies per commit")
     command("relabel", _relabel, warehouse, model)
     detecting = command("detect", _detect, warehouse, model)
     detecting.add_argument("--only-new", action="store_true", help="skip hits that are logged")

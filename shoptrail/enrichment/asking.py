@@ -7,7 +7,9 @@ later on, neither repeats a call nor changes an answer.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -18,29 +20,66 @@ from shoptrail.enrichment.backends import ModelBackend
 from shoptrail.functions.text import FAIL, strip
 from shoptrail.operators.relational import join_on_keys
 from shoptrail.sources import scratch
+from shoptrail.sources.stored import Table, new_load_id
 
 NO_EXPLANATION = "The model gave no explanation."
 
+# What one task answers between two commits: if a backend limits its tasks, and if it does not.
+PROMPTS_PER_LIMITED_TASK = 250
+PROMPTS_PER_FREE_TASK = 100_000
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Where a piece of ``work`` commits its replies as they come, so that it can be resumed."""
+
+    table: Table
+    work: str
+    prompts_per_commit: int | None = None
+
+    def replies(self) -> DataFrame:
+        """Each ``prompt`` that has been committed for this work, with its ``reply``."""
+        loads = (load.load_id for load in self.table.loads())
+        return self.table.read_loads(*(each for each in loads if each.startswith(f"{self.work}-")))
+
+    def complete(self, questions: DataFrame, backend: ModelBackend) -> None:
+        """Ask the prompts that have no reply yet, and commit the replies batch by batch."""
+        spark = questions.sparkSession
+        size = self.prompts_per_commit or (
+            PROMPTS_PER_LIMITED_TASK * backend.tasks
+            if backend.tasks
+            else PROMPTS_PER_FREE_TASK * spark.sparkContext.defaultParallelism
+        )
+        with scratch.scope(spark):
+            missing = questions.select("prompt").distinct().join(self.replies(), "prompt", "anti")
+            for batch in _batches(missing, size):
+                self.table.append(_answered(batch, backend), f"{self.work}-{new_load_id()}")
+
+
+def ask(
+    rows: DataFrame,
+    inputs: Sequence[str],
+    prompt: Column,
+    backend: ModelBackend,
+    journal: Journal | None = None,
+) -> DataFrame:
+    """Each distinct row of the text columns ``inputs``, with the ``reply`` to its prompt.
 
-def ask(rows: DataFrame, inputs: Sequence[str], prompt: Column, backend: ModelBackend) -> DataFrame:
-    """Each distinct row of the text columns ``inputs``, with the ``reply`` to its prompt."""
-
-    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            replies = backend.complete(batch.pop("prompt").tolist())
-            yield batch.assign(reply=pd.array(replies, dtype=object))
-
-    questions = rows.select(*inputs).distinct()
-    if backend.tasks is not None:
-        questions = questions.repartition(backend.tasks)
-    schema = ", ".join(f"{column} string" for column in (*inputs, "reply"))
-    return scratch.save(questions.withColumn("prompt", prompt).mapInPandas(answer, schema))
+    With a ``journal`` the replies outlast a failure of the job, which then loses one batch at most.
+    """
+    questions = rows.select(*inputs).distinct().withColumn("prompt", prompt)
+    if journal is None:
+        return scratch.save(_answered(questions, backend).drop("prompt"))
+    journal.complete(questions, backend)
+    return questions.join(journal.replies(), "prompt").drop("prompt")
 
 
-def label_sessions(sessions: DataFrame, backend: ModelBackend) -> DataFrame:
-    """Add the model's ``intent`` and ``reasoning`` to session rows, which are read twice."""
+def label_sessions(
+    sessions: DataFrame, backend: ModelBackend, journal: Journal | None = None
+) -> DataFrame:
+    """Add the model's ``intent`` and ``reasoning`` to session rows, which are read repeatedly."""
     described = prompts.with_session_texts(sessions)
-    replies = ask(described, prompts.SESSION_TEXTS, prompts.intent_prompt(), backend)
+    replies = ask(described, prompts.SESSION_TEXTS, prompts.intent_prompt(), backend, journal)
     labels = prompts.parse_intent_replies(replies)
     labelled = join_on_keys(described, labels, prompts.SESSION_TEXTS, "left")
     return labelled.select(*sessions.columns, "intent", "reasoning")
@@ -62,6 +101,27 @@ def explain_quality_failures(outcomes: DataFrame, backend: ModelBackend) -> Data
     return join_on_keys(outcomes, explanations, subject, "left")
 
 
+def _answered(questions: DataFrame, backend: ModelBackend) -> DataFrame:
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            replies = backend.complete(batch["prompt"].tolist())
+            yield batch.assign(reply=pd.array(replies, dtype=object))
+
+    schema = ", ".join(f"{column} string" for column in (*questions.columns, "reply"))
+    if backend.tasks is not None:
+        questions = questions.repartition(backend.tasks)
+    return questions.mapInPandas(answer, schema)
+
+
+def _batches(questions: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Batches of about ``size`` prompts that can each be read without scanning the others."""
+    count = math.ceil(questions.count() / size)
+    numbered = questions.withColumn("batch", F.pmod(F.xxhash64("prompt"), F.lit(count)))
+    if count > 1:
+        numbered = scratch.save(numbered, partition_by="batch")
+    return (numbered.where(F.col("batch") == number).drop("batch") for number in range(count))
+
+
 def _explain(
     rows: DataFrame, subject: Sequence[str], template: str, backend: ModelBackend
 ) -> DataFrame:

@@ -35,7 +35,8 @@ class ChatBackend:
 
     At most ``tasks * threads`` requests are open at a time. If ``api_key_variable`` is given, each
     executor reads the key from that environment variable, so the key never enters a plan or a log.
-    An endpoint that stays unreachable fails the job rather than fill the log with failed labels.
+    A response without an answer in it counts as no reply. An endpoint that stays unreachable fails
+    the job rather than fill the log with failed labels.
     """
 
     url: str
@@ -75,7 +76,15 @@ class ChatBackend:
             key = os.environ[self.api_key_variable]
             call.add_unredirected_header("Authorization", f"Bearer {key}")
         with request.urlopen(call, timeout=self.timeout_seconds) as response:
-            return json.load(response)["choices"][0]["message"]["content"]
+            return _answer_in(response.read())
+
+
+def _answer_in(body: bytes) -> str | None:
+    try:
+        content = json.loads(body)["choices"][0]["message"]["content"]
+    except (ValueError, LookupError, TypeError):
+        return None
+    return content.encode(errors="replace").decode() if isinstance(content, str) else None
 
 
 def _is_transient(failure: OSError) -> bool:

@@ -37,19 +37,19 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def key_filter(
-    wanted: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    wanted: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES, matching: bool = True
 ) -> Callable[[DataFrame], DataFrame]:
     """A filter for the rows that equal some row of ``wanted`` in all its columns, nulls included.
 
     This is how a small load finds its rows in a large table. The wanted keys are measured now. If
     they fit, they are broadcast and the table is filtered as it is scanned; if not, both sides are
-    shuffled.
+    shuffled. Without ``matching`` the filter keeps all other rows instead.
     """
     keys = wanted.distinct()
     size = keys.agg(sum_or_zero(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     if size <= max_broadcast_bytes:
         keys = F.broadcast(keys)
-    return lambda rows: join_on_keys(rows, keys, wanted.columns, "semi")
+    return lambda rows: join_on_keys(rows, keys, wanted.columns, "semi" if matching else "anti")
 
 
 def top_per_group(

@@ -9,7 +9,8 @@ from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, rev
 from shoptrail.functions.numbers import money_sum, rounded_ratio, sum_or_zero
 from shoptrail.functions.ordering import tie_breakers
 from shoptrail.operators.relational import top_overall
-from shoptrail.operators.sessions import PRODUCTS
+from shoptrail.operators.sessions import PRODUCTS, fct_sessions
+from shoptrail.operators.users import fct_users, session_measures
 from shoptrail.schemas import SESSION_KEY
 
 # The funnel's stages as the dashboard names them, in order.
@@ -21,6 +22,20 @@ _FLAG_COLUMNS = ("session_id", "user_id", "anomaly_type", "ai_reasoning", "flagg
 _SHORT_ID_LENGTH = 8
 
 
+def panel_order(name: str) -> list[Column]:
+    """The sort keys of the panel with this name; none for any other."""
+    label_ties = tie_breakers("session_id", "intent", "reasoning", *PRODUCTS)
+    return {
+        "conversion_funnel": [F.asc("stage_order")],
+        "recent_sessions": [F.desc_nulls_last("session_start"), *tie_breakers(*SESSION_KEY)],
+        "top_users": [F.desc("total_sessions"), *tie_breakers("user_id")],
+        "intent_breakdown": [F.desc("sessions"), F.asc("intent")],
+        "recent_intents": [F.desc("classified_at"), *label_ties],
+        "anomaly_summary": [F.desc("flags"), F.asc("anomaly_type")],
+        "anomaly_feed": [F.desc("flagged_at"), *map(F.asc, SESSION_KEY)],
+    }.get(name, [])
+
+
 def session_totals() -> list[Column]:
     """Aggregates over session rows: their number, the sessions per stage and the revenue."""
     return [
@@ -83,13 +98,20 @@ def funnel_from_summary(summary: DataFrame) -> DataFrame:
 
 def recent_sessions(sessions: DataFrame, n: int = 20) -> DataFrame:
     """The sessions that started last."""
-    latest_first = [F.desc_nulls_last("session_start"), *tie_breakers(*SESSION_KEY)]
-    return sessions.orderBy(*latest_first).limit(n)
+    return sessions.orderBy(*panel_order("recent_sessions")).limit(n)
 
 
 def top_users(users: DataFrame, n: int = 10) -> DataFrame:
     """The users with the most sessions."""
-    return users.orderBy(F.desc("total_sessions"), *tie_breakers("user_id")).limit(n)
+    return users.orderBy(*panel_order("top_users")).limit(n)
+
+
+def top_users_of_events(events: DataFrame, n: int = 10) -> DataFrame:
+    """``top_users`` without a stored mart. Only the winners' other columns are computed."""
+    winners = top_users(session_measures(fct_sessions(events)), n).select("user_id").collect()
+    ids, user = [row.user_id for row in winners], F.col("user_id")
+    theirs = events.where(user.isin(ids) | (user.isNull() & F.lit(None in ids)))
+    return top_users(fct_users(fct_sessions(theirs), theirs), n)
 
 
 def top_products(events: DataFrame, catalog: DataFrame, n: int = 10) -> DataFrame:
@@ -139,7 +161,7 @@ def intent_breakdown(intents: DataFrame, sessions: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("labels") * F.col("owners")).alias("sessions"))
     )
     share = F.col("sessions") / counts.agg(F.sum("sessions")).scalar()
-    return counts.withColumn("share", share).orderBy(F.desc("sessions"), "intent")
+    return counts.withColumn("share", share).orderBy(*panel_order("intent_breakdown"))
 
 
 def recent_intents(intents: DataFrame, sessions: DataFrame, n: int = 6) -> DataFrame:
@@ -147,9 +169,12 @@ def recent_intents(intents: DataFrame, sessions: DataFrame, n: int = 6) -> DataF
 
     They all stem from the ``n`` newest labels that have a session, so only those are paired.
     """
-    newest = [F.desc("classified_at"), *tie_breakers("session_id", "intent", "reasoning")]
-    labels = intents.join(sessions, "session_id", "semi").orderBy(*newest).limit(n)
-    return intent_details(labels, sessions).orderBy(*newest, *tie_breakers(*PRODUCTS)).limit(n)
+    newest = panel_order("recent_intents")
+    with_session = intents.join(sessions, "session_id", "semi")
+    labels = with_session.orderBy(*newest[: -len(PRODUCTS)]).limit(n)
+    # Spark moves this filter below the aggregation, if the sessions are computed as they are read.
+    theirs = sessions.join(F.broadcast(labels.select("session_id")), "session_id", "semi")
+    return intent_details(labels, theirs).orderBy(*newest).limit(n)
 
 
 def anomaly_summary(anomalies: DataFrame) -> DataFrame:
@@ -160,7 +185,7 @@ def anomaly_summary(anomalies: DataFrame) -> DataFrame:
     return (
         counts.groupBy("anomaly_type")
         .agg(F.sum("count").alias("flags"))
-        .orderBy(F.desc("flags"), "anomaly_type")
+        .orderBy(*panel_order("anomaly_summary"))
     )
 
 
@@ -171,4 +196,4 @@ def anomaly_feed(anomalies: DataFrame) -> DataFrame:
         for prefix, column in (("Session ", "session_id"), ("User ", "user_id"))
     ]
     labelled = anomalies.select(*_FLAG_COLUMNS, F.coalesce(*subjects).alias("identifier"))
-    return labelled.orderBy(F.desc("flagged_at"), *SESSION_KEY)
+    return labelled.orderBy(*panel_order("anomaly_feed"))

@@ -6,7 +6,7 @@ keys. Only those results are grouped by user, again with a map-side step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import VIEW, is_type
@@ -54,6 +54,31 @@ def session_measures(sessions: DataFrame) -> DataFrame:
     )
 
 
+def totals_of_gains() -> list[Column]:
+    """Aggregates that add up rows with the mart's columns, each holding a part of a user's past.
+
+    Totals are summed. A most viewed product is a contender with its whole count so far; since
+    counts only grow, the best is the user's. ``last_seen`` is right unless it is no later than
+    ``moved_until``, the latest time from which the start of some session may have moved back.
+    """
+    count = F.col("most_viewed_product_count")
+    top = first_row(MOST_VIEWED, [count.isNull(), -count, *nulls_last("most_viewed_product")])
+    return [
+        *(F.sum(name).alias(name) for name in TOTALS[:-1]),
+        money_sum("lifetime_revenue").alias("lifetime_revenue"),
+        *(top[name].alias(name) for name in MOST_VIEWED),
+        F.min("first_seen").alias("first_seen"),
+        *(F.max(name).alias(name) for name in ("last_seen", "moved_until")),
+    ]
+
+
+def with_derived_columns(totals: DataFrame) -> DataFrame:
+    """Complete the result of ``totals_of_gains``. The null user has no most viewed product."""
+    rate = rounded_ratio(F.col("total_purchase_sessions"), F.col("total_sessions"), places=2)
+    named = {name: F.when(F.isnotnull("user_id"), F.col(name)) for name in MOST_VIEWED}
+    return totals.withColumns({"purchase_rate": rate, **named})
+
+
 def user_totals(sessions: DataFrame) -> DataFrame:
     """Sessions, sessions per funnel stage and lifetime revenue of each user."""
     return session_measures(sessions).select("user_id", *TOTALS)

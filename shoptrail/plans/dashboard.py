@@ -25,30 +25,34 @@ def refresh_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Compute the eight panels and store each under its name, replacing the last refresh.
 
     The marts and logs are each opened once, so all panels show the same state even while other jobs
-    write. A log that does not exist yet reads as empty. Returns the stored panels by name.
+    write, and they take the place of the old ones all at once. A log that does not exist yet reads
+    as empty. Returns the stored panels by name.
     """
     sessions, users, intents, anomalies = map(
         warehouse.read, ("fct_sessions", "fct_users", "session_intent", "session_anomalies")
     )
-    summary = warehouse.materialize(reports.kpi_summary(sessions), "kpi_summary", "table")
-    panels = {
-        "conversion_funnel": reports.funnel_from_summary(summary),
-        "intent_breakdown": reports.intent_breakdown(intents, sessions),
-        "anomaly_summary": reports.anomaly_summary(anomalies),
-        "recent_sessions": reports.recent_sessions(sessions),
-        "top_users": reports.top_users(users),
-        "recent_intents": reports.recent_intents(intents, sessions),
-        "anomaly_feed": reports.anomaly_feed(anomalies),
-    }
-
-    # No panel fills a cluster for long, so they are submitted side by side.
-    in_job_group = inheritable_thread_target(warehouse.spark)
-    with ThreadPoolExecutor(len(panels)) as pool:
-        stored = {
-            name: pool.submit(in_job_group(warehouse.materialize), rows, name, "table")
-            for name, rows in panels.items()
+    with warehouse.publishing_together() as store:
+        summary = store(reports.kpi_summary(sessions), "kpi_summary")
+        panels = {
+            "conversion_funnel": reports.funnel_from_summary(summary),
+            "intent_breakdown": reports.intent_breakdown(intents, sessions),
+            "anomaly_summary": reports.anomaly_summary(anomalies),
+            "recent_sessions": reports.recent_sessions(sessions),
+            "top_users": reports.top_users(users),
+            "recent_intents": reports.recent_intents(intents, sessions),
+            "anomaly_feed": reports.anomaly_feed(anomalies),
         }
-    return {"kpi_summary": summary, **{name: panel.result() for name, panel in stored.items()}}
+        # No panel fills a cluster for long, so they are submitted side by side.
+        in_job_group = inheritable_thread_target(warehouse.spark)
+        with ThreadPoolExecutor(len(panels)) as pool:
+            stored = {n: pool.submit(in_job_group(store), rows, n) for n, rows in panels.items()}
+        return {"kpi_summary": summary, **{name: panel.result() for name, panel in stored.items()}}
+
+
+def for_display(warehouse: Warehouse, name: str) -> DataFrame:
+    """A table's rows, and those of a panel in their order, which stored files do not keep."""
+    rows, order = warehouse.read(name), reports.panel_order(name)
+    return rows.orderBy(*order) if order else rows
 
 
 def panel_figures(panels: dict[str, DataFrame]) -> DataFrame:

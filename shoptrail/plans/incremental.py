@@ -6,28 +6,36 @@ Each job writes only what a load adds or changes, and applies a load once howeve
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoptrail.operators.relational import key_filter
-from shoptrail.operators.sessions import combine_sessions, fct_sessions
+from shoptrail.functions.events import known
+from shoptrail.operators.relational import join_on_keys, key_filter, union_all
+from shoptrail.operators.sessions import FLAGS, combine_sessions, fct_sessions
 from shoptrail.operators.staging import stg_events
-from shoptrail.operators.users import combine_view_counts, users_from_parts, view_counts
+from shoptrail.operators.users import (
+    ACTIVITY_SPAN,
+    MOST_VIEWED,
+    TOTALS,
+    combine_view_counts,
+    totals_of_gains,
+    user_activity_span,
+    users_from_parts,
+    view_counts,
+    with_derived_columns,
+)
+from shoptrail.plans.models import MODELS
 from shoptrail.schemas import SESSION_KEY
-from shoptrail.sources.stored import REPLACE, Table, new_load_id
+from shoptrail.sources import scratch
+from shoptrail.sources.stored import REPLACE, KeyedTable, Table, new_load_id
 from shoptrail.sources.warehouse import IMPORT_LOAD, Warehouse
 
-Operator = Callable[[DataFrame], DataFrame]
-
 _STAGED_LOAD = re.compile(r"raw-until-(?P<version>\d+)-")
 
 # The user mart's own columns cannot be merged: a session may span loads, and a runner-up may become
-# the most viewed product. These tables keep what it takes, each with how to build and merge it.
-_USER_PARTS: dict[str, tuple[Operator, Operator]] = {
-    "user_session_parts": (fct_sessions, combine_sessions),
-    "user_view_parts": (view_counts, combine_view_counts),
-}
+# the most viewed product. These tables keep what it takes, each with how to build it.
+_USER_PARTS = {"user_session_parts": fct_sessions, "user_view_parts": view_counts}
 
 
 def update_models(warehouse: Warehouse) -> None:
@@ -37,8 +45,9 @@ def update_models(warehouse: Warehouse) -> None:
     the whole raw table. After a stop, just run it again.
     """
     staged = _stage_new_loads(warehouse)
-    # The user mart is written last, so a load that it has taken is done.
-    done = {load.load_id for load in warehouse.table("fct_users").loads()}
+    # The user tables are written last, so a load that they all have taken is done.
+    taken = (warehouse.table(name).loads() for name in ("fct_users", *_USER_PARTS))
+    done = set.intersection(*({load.load_id for load in loads} for loads in taken))
     for load in staged.current_loads():
         if load.load_id in done:
             continue
@@ -49,6 +58,8 @@ def update_models(warehouse: Warehouse) -> None:
         else:
             merge_sessions(warehouse, events, load.load_id)
             merge_users(warehouse, events, load.load_id)
+    for name in MODELS:
+        warehouse.publish(name)
 
 
 def start_sessions(warehouse: Warehouse, events: DataFrame, load_id: str = IMPORT_LOAD) -> None:
@@ -65,7 +76,7 @@ def merge_sessions(warehouse: Warehouse, events: DataFrame, load_id: str) -> Non
 
 def start_users(warehouse: Warehouse, events: DataFrame, load_id: str = IMPORT_LOAD) -> None:
     """Store the user mart of the events so far, once, with the parts that later merges need."""
-    for name, (build, _) in _USER_PARTS.items():
+    for name, build in _USER_PARTS.items():
         warehouse.table(name).replace(build(events), load_id)
     users = users_from_parts(*map(warehouse.read, _USER_PARTS))
     warehouse.table("fct_users").replace(users, load_id)
@@ -74,20 +85,63 @@ def start_users(warehouse: Warehouse, events: DataFrame, load_id: str = IMPORT_L
 def merge_users(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     """Bring the stored user mart up to date for the users who have new events.
 
+    Their rows gain the difference between the old and the new state of the sessions and view counts
+    that the events touch. A user's other sessions count only if the latest start has moved back.
     The mart must be empty, or last have been written by this job or by ``start_users``.
     """
     mart = warehouse.keyed_table("fct_users")
+    parts = sessions, views = [warehouse.keyed_table(name) for name in _USER_PARTS]
     last_load = mart.last_load_id()
-    if last_load and not all(warehouse.table(name).has_load(last_load) for name in _USER_PARTS):
-        raise ValueError("fct_users was built without its mergeable parts; run start_users first.")
-    of_these_users = key_filter(events.select("user_id"))
-    touched = []
-    for name, (build, combine) in _USER_PARTS.items():
-        parts = warehouse.table(name)
-        parts.append(build(events), load_id)
-        parts.compact_if_due(combine)
-        touched.append(combine(of_these_users(parts.read())))
-    mart.upsert(users_from_parts(*touched), load_id)
+    if last_load not in (None, load_id) and not all(part.has_load(last_load) for part in parts):
+        raise ValueError(
+            f"The mergeable parts lack load {last_load} of fct_users. Retry it or run start_users."
+        )
+    with scratch.scope(warehouse.spark):
+        added_sessions, added_views = (
+            scratch.save(build(events)) for build in _USER_PARTS.values()
+        )
+        old_sessions = scratch.save(sessions.read_matching(added_sessions.select(*SESSION_KEY)))
+        new_sessions = combine_sessions(old_sessions.unionByName(added_sessions))
+        old_views = scratch.save(views.read_matching(added_views.select(*views.spec.keys)))
+        new_views = combine_view_counts(old_views.unionByName(added_views))
+        # Each table is written from the old state of those after it, so a retry can go on anywhere.
+        if not mart.has_load(load_id):
+            gains = union_all(
+                mart.read_matching(added_sessions.select("user_id")),
+                _session_gains(old_sessions, added_sessions),
+                new_views.toDF("user_id", *MOST_VIEWED),
+                fill_missing=True,
+            )
+            users = scratch.save(gains.groupBy("user_id").agg(*totals_of_gains()))
+            mart.upsert(with_derived_columns(_settle(users, sessions, new_sessions)), load_id)
+        sessions.upsert(new_sessions, load_id)
+        views.upsert(new_views, load_id)
+
+
+def _session_gains(old: DataFrame, added: DataFrame) -> DataFrame:
+    """What the new events of each session add to its user, given the session's stored row."""
+    stored = old.select(*SESSION_KEY, F.struct("*").alias("old"))
+    start, old_start = F.col("session_start"), F.col("old.session_start")
+    newly = (F.col(flag) > F.coalesce(f"old.{flag}", F.lit(0)) for flag in FLAGS)
+    gained = [F.isnull("old") & known("session_id"), *newly]
+    return join_on_keys(added, stored, SESSION_KEY, "left").select(
+        "user_id",
+        *(gain.cast("bigint").alias(total) for gain, total in zip(gained, TOTALS)),
+        F.col("session_revenue").alias("lifetime_revenue"),
+        *(F.least(start, old_start).alias(name) for name in ACTIVITY_SPAN),
+        F.when(start < old_start, old_start).alias("moved_until"),
+    )
+
+
+def _settle(users: DataFrame, sessions: KeyedTable, new_sessions: DataFrame) -> DataFrame:
+    """Find ``last_seen`` anew for the users whose latest session turns out to start earlier."""
+    in_doubt = users.where(F.col("last_seen") <= F.col("moved_until")).select("user_id")
+    if in_doubt.isEmpty():
+        return users
+    theirs = sessions.read_matching(in_doubt).unionByName(key_filter(in_doubt)(new_sessions))
+    latest = user_activity_span(combine_sessions(theirs)).select("user_id", "last_seen")
+    settled = join_on_keys(users, latest.toDF("user_id", "latest"), ["user_id"], "left")
+    return settled.withColumn("last_seen", F.coalesce("latest", "last_seen"))
 
 
 def _stage_new_loads(warehouse: Warehouse) -> Table:

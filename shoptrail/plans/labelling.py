@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.enrichment.asking import label_sessions
+from shoptrail.enrichment.asking import Journal, label_sessions
 from shoptrail.enrichment.backends import ModelBackend
 from shoptrail.enrichment.prompts import parse_intent_replies
 from shoptrail.operators import intents
@@ -16,39 +14,37 @@ from shoptrail.schemas import SESSION_KEY
 from shoptrail.sources import scratch
 from shoptrail.sources.warehouse import IMPORT_LOAD, Warehouse
 
-SESSIONS_PER_BATCH = 500_000_000
-
 
 def classify_intent(
     warehouse: Warehouse,
     sessions: DataFrame,
     backend: ModelBackend,
     limit: int | None = None,
-    sessions_per_batch: int = SESSIONS_PER_BATCH,
+    prompts_per_commit: int | None = None,
 ) -> DataFrame:
     """Label the sessions whose id is not in the intent log yet, and append the labels to it.
 
-    Labels are committed batch by batch, so a run that follows a stop asks only about what is still
-    missing. ``limit`` bounds the model work of one run. A logged id counts as done for all its
-    users, so the sessions that share an id always stay together, even beyond the limit.
+    The model's replies are committed batch by batch, so a run that follows a stop asks only about
+    what is still missing. ``limit`` bounds the model work of one run. A logged id counts as done
+    for all its users, so the sessions that share an id always stay together, even beyond the limit.
     """
     log = warehouse.table("session_intent")
     pending = intents.next_intent_batch(intents.pending_sessions(sessions, log.read()), None)
     if limit is not None:
         pending = pending.join(intents.next_intent_batch(pending, limit), "session_id", "semi")
     with scratch.scope(warehouse.spark):
-        batches = _split_by_session_id(scratch.save(pending), sessions_per_batch)
-        load_ids = [log.append(label_sessions(batch, backend)) for batch in batches]
-    return log.read_loads(*load_ids)
+        return _log_labels(warehouse, scratch.save(pending), backend, prompts_per_commit)
 
 
 def relabel_stale_intents(
-    warehouse: Warehouse, events: DataFrame, backend: ModelBackend
+    warehouse: Warehouse,
+    events: DataFrame,
+    backend: ModelBackend,
+    prompts_per_commit: int | None = None,
 ) -> DataFrame:
     """Label again the sessions that got events after their last label, and compare old and new."""
-    log = warehouse.table("session_intent")
-    stale = scratch.save(intents.stale_sessions(events, log.read()))
-    written = log.read_loads(log.append(label_sessions(stale, backend)))
+    stale = scratch.save(intents.stale_sessions(events, warehouse.table("session_intent").read()))
+    written = _log_labels(warehouse, stale, backend, prompts_per_commit)
     new_labels = written.select(*SESSION_KEY, F.col("intent").alias("new_intent"))
     old_labels = intents.count_late_events(stale, events)
     compared = join_on_keys(old_labels, new_labels, SESSION_KEY, "inner")
@@ -73,11 +69,11 @@ def merge_intent_replies(warehouse: Warehouse, replies: DataFrame, load_id: str)
     return current.read_loads(load_id)
 
 
-def _split_by_session_id(sessions: DataFrame, batch_size: int) -> list[DataFrame]:
-    """Cut saved sessions into batches that can each be read without scanning the others."""
-    count = math.ceil(sessions.count() / batch_size)
-    if count <= 1:
-        return [sessions] * count
-    batch = F.pmod(F.xxhash64("session_id"), F.lit(count))
-    numbered = scratch.save(sessions.withColumn("batch", batch), partition_by="batch")
-    return [numbered.where(F.col("batch") == number).drop("batch") for number in range(count)]
+def _log_labels(
+    warehouse: Warehouse, sessions: DataFrame, backend: ModelBackend, prompts_per_commit: int | None
+) -> DataFrame:
+    """Label saved sessions into the log. Committed replies count until the log has taken labels."""
+    log = warehouse.table("session_intent")
+    work = f"after-{len(log.loads())}"
+    journal = Journal(warehouse.table("intent_journal"), work, prompts_per_commit)
+    return log.read_loads(log.append(label_sessions(sessions, backend, journal)))

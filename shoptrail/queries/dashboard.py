@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.enrichment.backends import ModelBackend, StandInBackend
 from shoptrail.operators import reports
-from shoptrail.operators.users import fct_users
 from shoptrail.plans import dashboard, flow
 from shoptrail.queries.inputs import events_of, intents_of, sessions_of, warehouse_of
 from shoptrail.sources.replay import stream_table
@@ -36,7 +35,7 @@ def recent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten most active users."""
-    return reports.top_users(fct_users(sessions_of(spark, data_dir), events_of(spark, data_dir)))
+    return reports.top_users_of_events(events_of(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,7 @@ def intents_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_of(spark: SparkSession, data_dir: str, **marts: Materialization) -> Warehouse:
     """A temporary warehouse with the event history as its staged events, and the given marts."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.materialize(events_of(spark, data_dir), "stg_events")
+    warehouse = Warehouse.temporary(spark).link("stg_events", events_of(spark, data_dir))
     for name, kind in marts.items():
         build_model(warehouse, name, kind)
     return warehouse

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.enrichment.backends import ModelBackend, StandInBackend
 from shoptrail.sources.replay import stream_table
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming import activity, alerts, ingest, marts
+from shoptrail.streaming import activity, alerts, ingest, marts, users
 
 
 def stream_stg_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def stream_fct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the user mart current."""
-    return _replay(spark, data_dir, "shop_events", marts.stream_fct_users).read("fct_users")
+    return _replay(spark, data_dir, "shop_events", users.stream_fct_users).read("fct_users")
 
 
 def stream_live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

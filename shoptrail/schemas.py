@@ -61,7 +61,8 @@ class TableSpec:
     """How a warehouse table is kept.
 
     ``keys`` makes it a table whose rows can be updated. ``written_at`` names the column in which
-    appended rows are stamped with the write time.
+    appended rows are stamped with the write time. ``shelf`` is SQL for a number by which rows are
+    filed in folders, without becoming a column, so that a reader can pass over most of the table.
     """
 
     columns: str
@@ -69,8 +70,11 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     written_at: str | None = None
     rows_per_file: int | None = None
+    shelf: str | None = None
 
 
+_WEEK_OF = "floor(unix_date(CAST({} AS DATE)) / 7)"
+
 # Tables that the jobs add to over time. The raw table and the logs have a few more columns than
 # their sources; those are null in imported rows.
 WAREHOUSE_TABLES = {
@@ -83,9 +87,13 @@ WAREHOUSE_TABLES = {
     "event_history": TableSpec(f"{EVENTS}, event_date date", partition_by=("event_date",)),
     "fct_sessions": TableSpec(SESSIONS, keys=SESSION_KEY),
     "fct_users": TableSpec(USERS, keys=("user_id",)),
-    "user_session_parts": TableSpec(SESSIONS),
-    "user_view_parts": TableSpec("user_id string, product_name string, view_count bigint"),
+    "user_session_parts": TableSpec(SESSIONS, keys=SESSION_KEY),
+    "user_view_parts": TableSpec(
+        "user_id string, product_name string, view_count bigint", keys=("user_id", "product_name")
+    ),
+    "session_starts": TableSpec("session_id string, user_id string, session_start timestamp_ntz"),
     "session_intent": TableSpec(f"{INTENT_LOG}, user_id string", written_at="classified_at"),
+    "intent_journal": TableSpec("prompt string, reply string"),
     "current_intents": TableSpec(f"{INTENT_LOG}, origin string", keys=("session_id",)),
     "session_anomalies": TableSpec(f"{ANOMALY_LOG}, details string", written_at="flagged_at"),
     "data_quality_log": TableSpec(f"{QUALITY_LOG}, violations bigint", written_at="checked_at"),
@@ -106,6 +114,7 @@ WAREHOUSE_TABLES = {
     "trending_products": TableSpec(
         "window_start timestamp_ntz, product_id string, views bigint, view_rank int",
         keys=("window_start", "view_rank"),
+        shelf=_WEEK_OF.format("window_start"),
     ),
     "fast_purchase_alerts": TableSpec(
         """session_id string, user_id string, session_start timestamp_ntz,
@@ -131,6 +140,9 @@ WAREHOUSE_TABLES = {
         """user_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, total_events bigint,
         revenue double""",
         keys=("user_id", "visit_start"),
+        # The few visits that last longer than a day share the shelf without a number.
+        shelf=f"""
+            IF(visit_end > visit_start + INTERVAL 1 DAY, NULL, {_WEEK_OF.format("visit_start")})""",
     ),
     "live_intents": TableSpec(
         "session_id string, user_id string, intent string, reasoning string", keys=SESSION_KEY

@@ -19,6 +19,19 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def data_file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The size of a file, or of each file directly in a folder that is not hidden."""
+    file_system, location = _locate(spark, path)
+    listed = (status for status in file_system.listStatus(location) if status.isFile())
+    return [each.getLen() for each in listed if not each.getPath().getName().startswith(("_", "."))]
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create a file without content, as a marker."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a folder."""
     file_system, location = _locate(spark, path)

@@ -5,38 +5,66 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoptrail.schemas import SOURCE_TABLES, TableSpec
 from shoptrail.sources import files
 from shoptrail.sources.stored import Table
 from shoptrail.sources.tables import scan_table, table_path
-from shoptrail.sources.warehouse import IMPORT_LOAD, Warehouse
+from shoptrail.sources.topic import MAX_BATCH_BYTES, FolderTopic
+from shoptrail.sources.warehouse import Warehouse
 
 _MAX_ROWS_PER_FILE = 100_000
 # Files differ in size. A batch may exceed its even share by this factor, to leave no stragglers.
 _BATCH_SLACK = 1.1
 
 
-def stream_table(warehouse: Warehouse, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """Stream a source table, with its declared schema, in about ``batches`` micro-batches.
+def stream_table(
+    warehouse: Warehouse,
+    data_dir: str,
+    name: str,
+    batches: int = 3,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+) -> DataFrame:
+    """Stream a source table, with its declared schema, in batches of at most ``max_batch_bytes``.
 
-    A micro-batch consists of whole files. A folder is streamed where it lies, including the files
-    that arrive later. A single file is first cut into a copy in the warehouse, once, so that its
-    streams too can be resumed at any time.
+    A small table still takes about ``batches`` micro-batches. These consist of whole files, so a
+    table with a file too large for one is first cut into a copy in the warehouse, which each later
+    call extends by the files that are new. Any other folder is streamed where it lies.
     """
-    spark, folder = warehouse.spark, table_path(data_dir, name)
-    source = scan_table(spark, data_dir, name)
-    if not files.is_folder(spark, folder):
-        folder = _cut_into_files(warehouse, name, source, batches)
-    batch_bytes = math.ceil(_BATCH_SLACK * files.size_in_bytes(spark, folder) / batches)
-    reader = spark.readStream.schema(source.schema)
-    return reader.option("maxBytesPerTrigger", max(1, batch_bytes)).parquet(folder)
-
-
-def _cut_into_files(warehouse: Warehouse, name: str, source: DataFrame, batches: int) -> str:
-    rows_per_batch = max(1, math.ceil(source.count() / batches))
-    files_per_batch = math.ceil(rows_per_batch / _MAX_ROWS_PER_FILE)
-    spec = TableSpec(SOURCE_TABLES[name], rows_per_file=math.ceil(rows_per_batch / files_per_batch))
-    copy = Table(warehouse.spark, f"{warehouse.root}/_replays/{name}", spec)
-    copy.replace(source, IMPORT_LOAD)
-    return copy.loads()[-1].folder
+    spark, path = warehouse.spark, table_path(data_dir, name)
+
+    def budget(sizes: list[int]) -> int:
+        return max(1, min(max_batch_bytes, math.ceil(_BATCH_SLACK * sum(sizes) / batches)))
+
+    sizes = files.data_file_sizes(spark, path)
+    copy_path = f"{warehouse.root}/_replays/{name}"
+    # A stream knows its files by their paths, so none that has begun may change over to the copy.
+    needs_cutting = max(sizes, default=0) > budget(sizes) and not warehouse.has_checkpoint("*")
+    if needs_cutting or files.glob(spark, copy_path) or not files.is_folder(spark, path):
+        pieces = max(batches, math.ceil(2 * sum(sizes) / max_batch_bytes))
+        copy = _copy_new_files(scan_table(spark, data_dir, name), copy_path, pieces)
+        versions = ",".join(str(load.version) for load in copy.loads())
+        path = f"{copy_path}/version={{{versions}}}/*/*"
+        sizes = [
+            size for load in copy.loads() for size in files.data_file_sizes(spark, load.folder)
+        ]
+    if name == "topic_messages":
+        return FolderTopic(path, budget(sizes)).read_stream(spark)
+    reader = spark.readStream.schema(SOURCE_TABLES[name])
+    return reader.option("maxBytesPerTrigger", budget(sizes)).parquet(path)
+
+
+def _copy_new_files(source: DataFrame, path: str, pieces: int) -> Table:
+    spark, columns = source.sparkSession, f"{source.schema.toDDL()}, source_file string"
+    copy = Table(spark, path, TableSpec(columns))
+    copied = copy.read().select("source_file").distinct()
+    new = source.withColumn("source_file", F.col("_metadata.file_path")).join(
+        copied, "source_file", "anti"
+    )
+    rows_per_piece = math.ceil(new.count() / pieces)
+    if rows_per_piece or not copy.loads():
+        files_per_piece = max(1, math.ceil(rows_per_piece / _MAX_ROWS_PER_FILE))
+        spec = TableSpec(columns, rows_per_file=math.ceil(rows_per_piece / files_per_piece))
+        Table(spark, path, spec).append(new)
+    return copy

@@ -53,14 +53,27 @@ def new_load_id() -> str:
 
 
 class Table:
-    """A table that can be appended to or replaced. One that was never written reads as empty."""
-
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    """A table that can be appended to or replaced. One that was never written reads as empty.
+
+    A finished load stays unread while ``is_held_back`` says so of its id. ``on_write`` is called
+    after every write.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        is_held_back: Callable[[str], bool] = lambda load_id: False,
+        on_write: Callable[[], None] = lambda: None,
+    ):
         self.spark = spark
         self.path = path
         self.spec = spec
         self.schema = StructType.fromDDL(spec.columns)
         self.columns = self.schema.names
+        self._is_held_back = is_held_back
+        self._on_write = on_write
         self._known_loads: list[Load] = []
 
     def loads(self) -> list[Load]:
@@ -81,11 +94,17 @@ class Table:
         stay, since by these the table knows which loads it has taken.
         """
         current = self.current_loads()
-        return [load for load in self.loads() if load < current[0]]
+        return [load for load in self.loads() if current and load < current[0]]
 
     def current_loads(self) -> list[Load]:
         """The writes that make up the table: the last replacement and all appends since."""
-        return _since_last_replacement(self.loads())
+        current = []
+        for load in reversed(self.loads()):
+            if not self._is_held_back(load.load_id):
+                current.append(load)
+                if load.mode == REPLACE:
+                    break
+        return current[::-1]
 
     def last_load_id(self) -> str | None:
         """The id of the latest write that changed the rows, which a compaction does not."""
@@ -100,6 +119,10 @@ class Table:
         """The table's rows as of now. Later writes do not change the returned DataFrame."""
         return self._scan(self.current_loads()).select(*self.columns)
 
+    def as_sql(self) -> str:
+        """A statement that gives the rows of ``read`` in any session. There must be a load."""
+        return self._union_sql(self.current_loads())
+
     def read_with_load_ids(self) -> DataFrame:
         """The rows of all current loads, each with the id of its load in the column ``load``."""
         return self._scan(self.current_loads()).select(*self.columns, "load")
@@ -144,8 +167,16 @@ class Table:
         later = count(_last_version(loads) + 1)
         return takewhile(lambda n: files.glob(self.spark, f"{self.path}/version={n}"), later)
 
+    def _union_sql(self, loads: Sequence[Load], more: Callable[[Load], str] = lambda _: "") -> str:
+        columns = ", ".join(map(quoted, self.columns))
+        parts = (
+            f"SELECT {columns}{more(load)} FROM parquet.{quoted(load.folder)}" for load in loads
+        )
+        return " UNION ALL ".join(parts)
+
     def _scan(self, loads: Sequence[Load], *more_columns: str) -> DataFrame:
-        schema = ", ".join([self.spec.columns, *more_columns, _FOLDER_COLUMNS])
+        shelf = ["shelf bigint"] if self.spec.shelf else []
+        schema = ", ".join([self.spec.columns, *more_columns, _FOLDER_COLUMNS, *shelf])
         if not loads:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -160,13 +191,17 @@ class Table:
         # Unfinished writes count here too, so that a retry never meets their leftovers.
         loads = self.loads()
         version = 1 + max([_last_version(loads), *self._versions_after(loads)])
-        if self.spec.partition_by:
-            rows = rows.hint("rebalance", *self.spec.partition_by)
-        writer = rows.write.partitionBy(*self.spec.partition_by)
+        folders = self.spec.partition_by
+        if self.spec.shelf:
+            rows, folders = rows.withColumn("shelf", F.expr(self.spec.shelf)), (*folders, "shelf")
+        if folders:
+            rows = rows.hint("rebalance", *folders)
+        writer = rows.write.partitionBy(*folders)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if self.spec.rows_per_file is not None:
             writer = writer.option("maxRecordsPerFile", self.spec.rows_per_file)
         writer.parquet(f"{self.path}/version={version}/mode={mode}/load={load_id}")
+        self._on_write()
         return load_id
 
 
@@ -183,42 +218,71 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The newest row of every key. Only the changes since the last full copy are sorted."""
+        return self._merged(self.current_loads())
+
+    def as_sql(self) -> str:
+        """A statement that gives the rows of ``read`` in any session. There must be a load."""
         loads = self.current_loads()
-        base = self._scan([load for load in loads if load.mode == REPLACE]).select(*self.columns)
         appends = [load for load in loads if load.mode == APPEND]
         if not appends:
-            return base
-        changes = self._scan(appends, _DELETED_COLUMN)
-        untouched = join_on_keys(base, changes.select(*self.spec.keys), self.spec.keys, "anti")
-        return untouched.unionByName(self._newest(changes))
-
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, which holds some of the key columns."""
+            return self._union_sql(loads)
+        keys = [quoted(key) for key in self.spec.keys]
+        changes = self._union_sql(appends, lambda load: f", _deleted, {load.version} AS _version")
+        age = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _version DESC)"
+        newest = f"""
+            SELECT * EXCEPT (_deleted, _version, _age)
+            FROM (SELECT *, {age} AS _age FROM ({changes}))
+            WHERE _age = 1 AND _deleted IS NOT TRUE"""
+        if loads == appends:
+            return newest
+        same = " AND ".join(f"base.{key} <=> changes.{key}" for key in keys)
+        return f"""
+            SELECT * FROM ({self._union_sql(loads[:1])}) AS base
+            ANTI JOIN ({changes}) AS changes ON {same} UNION ALL {newest}"""
+
+    def read_matching(self, wanted: DataFrame, near: DataFrame | None = None) -> DataFrame:
+        """The current rows that match a row of ``wanted``, which holds some of the key columns.
+
+        With ``near``, only those shelves are read on which its rows would be filed.
+        """
         loads = self.current_loads()
         rows = self._scan(loads, _DELETED_COLUMN)
+        if loads and near is not None:
+            numbers = near.agg(F.collect_set(F.expr(self.spec.shelf))).first()[0]
+            rows = rows.where(F.isnull("shelf") | F.col("shelf").isin(numbers))
         return self._newest(key_filter(wanted)(rows) if loads else rows)
 
     def read_after(self, load_id: str) -> DataFrame:
         """The table right after an upsert, with the ``merge_action`` that this took on each row.
 
-        The action is 'inserted', 'updated' or 'unchanged'.
+        The action is 'inserted', 'updated' or 'unchanged'. Only the upsert's keys are compared.
         """
-        loads = self.loads()
+        loads, keys = self.loads(), self.spec.keys
         position = [load.load_id for load in loads].index(load_id)
-        rows = self._scan(_since_last_replacement(loads[: position + 1]), _DELETED_COLUMN)
-        existed = F.lead(_is_live(), default=False).over(self._newest_first())
-        action = (
-            F.when(F.col("load") != load_id, "unchanged")
-            .when(existed, "updated")
-            .otherwise("inserted")
+        before = self._merged(_since_last_replacement(loads[:position]))
+        changes = self._scan([loads[position]], _DELETED_COLUMN)
+        touched = changes.select(*keys)
+        updated = key_filter(touched)(before.select(*keys, F.lit("updated").alias("merge_action")))
+        changed = join_on_keys(changes.where(_is_live()), updated, keys, "left").select(
+            *self.columns, F.coalesce("merge_action", F.lit("inserted")).alias("merge_action")
         )
-        return self._newest(rows.withColumn("merge_action", action), "merge_action")
+        unchanged = key_filter(touched, matching=False)(before)
+        return changed.unionByName(unchanged.withColumn("merge_action", F.lit("unchanged")))
 
-    def _newest(self, rows: DataFrame, *more_columns: str) -> DataFrame:
+    def _merged(self, loads: Sequence[Load]) -> DataFrame:
+        base = self._scan([load for load in loads if load.mode == REPLACE]).select(*self.columns)
+        appends = [load for load in loads if load.mode == APPEND]
+        if not appends:
+            return base
+        changes = self._scan(appends, _DELETED_COLUMN)
+        untouched = join_on_keys(base, changes.select(*self.spec.keys), self.spec.keys, "anti")
+        return untouched.unionByName(self._newest(changes))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         return (
             rows.withColumn("_age", F.row_number().over(self._newest_first()))
             .where((F.col("_age") == 1) & _is_live())
-            .select(*self.columns, *more_columns)
+            .select(*self.columns)
         )
 
     def _newest_first(self) -> WindowSpec:
@@ -236,6 +300,11 @@ def finished_loads(spark: SparkSession, path: str, versions: str = "*") -> list[
     return sorted(loads)
 
 
+def quoted(identifier: str) -> str:
+    """A name or a path as an identifier in SQL."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def _is_live() -> Column:
     return ~F.col("_deleted").eqNullSafe(True)
 

@@ -17,6 +17,9 @@ from shoptrail.operators.messages import encode_events
 from shoptrail.schemas import MESSAGES
 from shoptrail.sources import files
 
+# The most that one micro-batch takes from a folder, and so the most that a stop has to redo.
+MAX_BATCH_BYTES = 8 * 1024**3
+
 # monotonically_increasing_id() holds a row's position within its partition in the low 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
 
@@ -86,7 +89,7 @@ class FolderTopic:
     """Messages in a folder of Parquet files, for backfills and for work without a broker."""
 
     path: str
-    files_per_batch: int = 1000
+    bytes_per_batch: int = MAX_BATCH_BYTES
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages sent so far."""
@@ -95,7 +98,7 @@ class FolderTopic:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """Stream the folder's files, oldest first."""
         reader = spark.readStream.schema(MESSAGES)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
+        return reader.option("maxBytesPerTrigger", self.bytes_per_batch).parquet(self.path)
 
     def send(self, payloads: DataFrame) -> None:
         """Append messages without a shuffle: each task writes a topic partition of its own."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +12,15 @@ from pyspark.sql.types import StructType
 
 from shoptrail.schemas import WAREHOUSE_TABLES, TableSpec
 from shoptrail.sources import files, scratch
-from shoptrail.sources.stored import KeyedTable, Table, finished_loads
+from shoptrail.sources.stored import KeyedTable, Load, Table, finished_loads, new_load_id, quoted
 from shoptrail.sources.tables import scan_table
 
 Materialization = Literal["view", "table"]
 
 IMPORT_LOAD = "import"
 
+_JOINT_PREFIX = "joint-"
+
 
 class Warehouse:
     """The place where jobs keep their tables and stream checkpoints, and find each other's.
@@ -29,6 +34,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database
         self._views: dict[str, DataFrame] = {}
+        self._specs = dict(WAREHOUSE_TABLES)
+        self._published: dict[str, list[Load]] = {}
         self._tables: dict[tuple[str, TableSpec], Table] = {}
 
     @classmethod
@@ -38,7 +45,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """A declared table, or one that has been published before."""
-        return self._open(name, WAREHOUSE_TABLES.get(name) or self._published_spec(name))
+        return self._open(name, self._specs.get(name) or self._published_spec(name))
 
     def keyed_table(self, name: str) -> KeyedTable:
         """A declared table whose rows can be updated."""
@@ -57,20 +64,56 @@ class Warehouse:
         A view is computed whenever it is read; a table is computed now and stored. Both can also
         be queried by that name in this session's SQL.
         """
-        if kind == "view":
-            self._views[name] = rows
-        elif kind == "table":
-            table = self._open(name, WAREHOUSE_TABLES.get(name) or _spec_of(rows.schema))
-            table.replace(rows)
-            self._views.pop(name, None)
-            rows = table.read()
-            if self.database is not None:
-                self._list_in_catalog(name, table)
-        else:
+        if kind == "table":
+            self._table_for(rows, name).replace(rows)
+            return self.publish(name)
+        if kind != "view":
             raise ValueError(f"Publish as 'view' or 'table', not {kind!r}.")
+        self._published.pop(name, None)
+        self.link(name, rows).read(name).createOrReplaceTempView(name)
+        return rows
+
+    @contextmanager
+    def publishing_together(self) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+        """Give a function that stores rows as a named table, which counts once the block has ended.
+
+        Readers see all the tables of a block replaced or, after a stop, none.
+        """
+        load_id, names = _JOINT_PREFIX + new_load_id(), []
+
+        def store(rows: DataFrame, name: str) -> DataFrame:
+            names.append(name)
+            table = self._table_for(rows, name)
+            return table.read_loads(table.replace(rows, load_id))
+
+        yield store
+        files.create_empty(self.spark, self._release_marker(load_id))
+        for name in names:
+            self.publish(name)
+
+    def publish(self, name: str) -> DataFrame:
+        """Let SQL find a stored table by name, now and after every later write, and return it."""
+        table = self.table(name)
+        self._views.pop(name, None)
+        rows, loads = table.read(), table.current_loads()
         rows.createOrReplaceTempView(name)
+        if self.database is not None and loads and self._published.get(name) != loads:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self._catalog_name(name)} AS {table.as_sql()}")
+        self._published[name] = loads
         return rows
 
+    def superseded_folders(self, name: str) -> list[str]:
+        """The folders of a table that neither it nor its view in the catalog reads any longer."""
+        listed = self.spark.table(self._catalog_name(name)) if self._is_listed(name) else None
+        in_use = {path.split("/")[-2] for path in listed.inputFiles()} if listed else set()
+        folders = (load.folder for load in self.table(name).superseded_loads())
+        return [folder for folder in folders if folder.split("/")[-1] not in in_use]
+
+    def link(self, name: str, rows: DataFrame) -> Warehouse:
+        """Make rows readable by name in this warehouse alone, without copying them."""
+        self._views[name] = rows
+        return self
+
     def link_sources(self, data_dir: str, *names: str) -> Warehouse:
         """Make source tables readable by name, without copying them."""
         self._views.update({name: scan_table(self.spark, data_dir, name) for name in names})
@@ -90,17 +133,33 @@ class Warehouse:
         """Whether a stream of this name has been started on this warehouse before."""
         return bool(files.glob(self.spark, self.checkpoint_of(stream_name)))
 
+    def _table_for(self, rows: DataFrame, name: str) -> Table:
+        self._specs[name] = WAREHOUSE_TABLES.get(name) or _spec_of(rows.schema)
+        return self.table(name)
+
     def _open(self, name: str, spec: TableSpec) -> Table:
         if (name, spec) not in self._tables:
             table_class = KeyedTable if spec.keys else Table
-            self._tables[name, spec] = table_class(self.spark, f"{self.root}/{name}", spec)
+            hooks = self._is_held_back, partial(self._republish, name)
+            self._tables[name, spec] = table_class(self.spark, f"{self.root}/{name}", spec, *hooks)
         return self._tables[name, spec]
 
-    def _list_in_catalog(self, name: str, table: Table) -> None:
-        """Point a lasting view at the table's newest copy, which switches readers over at once."""
-        view = f"{_quoted(self.database)}.{_quoted(name)}"
-        newest = _quoted(table.loads()[-1].folder)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{newest}")
+    def _is_held_back(self, load_id: str) -> bool:
+        is_joint = load_id.startswith(_JOINT_PREFIX)
+        return is_joint and not files.glob(self.spark, self._release_marker(load_id))
+
+    def _release_marker(self, load_id: str) -> str:
+        return f"{self.root}/_released/{load_id}"
+
+    def _republish(self, name: str) -> None:
+        if name in self._published or self._is_listed(name):
+            self.publish(name)
+
+    def _is_listed(self, name: str) -> bool:
+        return bool(self.database) and self.spark.catalog.tableExists(self._catalog_name(name))
+
+    def _catalog_name(self, name: str) -> str:
+        return f"{quoted(self.database)}.{quoted(name)}"
 
     def _published_spec(self, name: str) -> TableSpec:
         loads = finished_loads(self.spark, f"{self.root}/{name}")
@@ -109,9 +168,5 @@ class Warehouse:
         return _spec_of(self.spark.read.parquet(loads[-1].folder).schema)
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 def _spec_of(schema: StructType) -> TableSpec:
     return TableSpec(schema.toNullable().toDDL())

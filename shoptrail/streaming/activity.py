@@ -29,21 +29,25 @@ def stream_trending_products(
     """Keep in ``trending_products`` the ``n`` most viewed products of each sliding hour.
 
     Hours start every quarter of an hour. Counts only grow, so a window's new leaders are among its
-    old leaders and the products whose count just changed; no other count needs to be read. The
-    stored leaders grow with the calendar only, however much traffic there is.
+    old leaders and the products whose count just changed; no other count needs to be read, and no
+    other window.
     """
     rankings = warehouse.keyed_table("trending_products")
 
     def write(changed: DataFrame, load_id: str) -> None:
-        # A leader's stored rank survives this step only if its count is unchanged.
-        counts = (
-            changed.unionByName(rankings.read(), allowMissingColumns=True)
-            .groupBy("window_start", "product_id")
-            .agg(F.max("views").alias("views"), F.max_by("view_rank", "views").alias("stored_rank"))
-        )
-        order = [F.desc("views"), "product_id"]
-        leaders = top_per_group(counts, ["window_start"], order, n, "view_rank")
-        rankings.upsert(leaders.where(~F.equal_null("view_rank", "stored_rank")), load_id)
+        with cached(changed):
+            stored = rankings.read_matching(changed.select("window_start"), near=changed)
+            # A leader's stored rank survives this step only if its count is unchanged.
+            counts = (
+                changed.unionByName(stored, allowMissingColumns=True)
+                .groupBy("window_start", "product_id")
+                .agg(
+                    F.max("views").alias("views"), F.max_by("view_rank", "views").alias("old_rank")
+                )
+            )
+            order = [F.desc("views"), "product_id"]
+            leaders = top_per_group(counts, ["window_start"], order, n, "view_rank")
+            rankings.upsert(leaders.where(~F.equal_null("view_rank", "old_rank")), load_id)
 
     views = (
         events.where(is_type(VIEW) & known("product_id", "event_timestamp"))
@@ -94,14 +98,15 @@ def stream_user_visits(
     """Keep in ``user_visits`` each user's stretches of events with no silence longer than ``gap``.
 
     A late event can extend a visit or join two. ``session_window`` could only drop it or rewrite
-    all visits, so each batch is merged with the stored visits of its users instead.
+    all visits. Instead visits are filed by week, and each batch is merged with those of its users
+    in the weeks that it touches.
     """
     visits = warehouse.keyed_table("user_visits")
 
     def write(batch: DataFrame, load_id: str) -> None:
         fragments = _fragments(batch, gap)
         with cached(fragments):
-            stored = visits.read_matching(fragments.select("user_id"))
+            stored = visits.read_matching(fragments.select("user_id"), _in_reach(fragments, gap))
             changes = _merge_visits(stored, fragments, gap)
             visits.upsert(changes, load_id, delete_if=F.col("absorbed"))
 
@@ -145,6 +150,15 @@ def _fragments(events: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+def _in_reach(fragments: DataFrame, gap: timedelta) -> DataFrame:
+    """Instants on every day on which a visit of up to a day can start and still meet a fragment."""
+    day = F.lit(timedelta(days=1))
+    last = F.col("visit_end") + F.lit(gap)
+    daily = F.sequence(F.col("visit_start") - F.lit(gap) - day, last, day)
+    starts = fragments.select(F.explode(F.array_append(daily, last)).alias("visit_start"))
+    return starts.withColumn("visit_end", F.col("visit_start"))
+
+
 def _merge_visits(stored: DataFrame, fragments: DataFrame, gap: timedelta) -> DataFrame:
     """The visits that fragments add or change, and as ``absorbed`` the stored ones they replace."""
     start = F.col("visit_start")

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.clock import HOUR, MINUTE, slot_start
-from shoptrail.functions.events import known
+from shoptrail.functions.events import PURCHASE, is_type, known
 from shoptrail.functions.text import pass_or_fail
 from shoptrail.operators.anomalies import Thresholds, is_fast_purchase
 from shoptrail.operators.checks import CRITICAL_KEYS, lacks_critical_key
 from shoptrail.operators.messages import decode_events, is_readable
-from shoptrail.operators.sessions import fct_sessions
+from shoptrail.operators.sessions import session_aggregates
+from shoptrail.schemas import SESSION_KEY
 from shoptrail.sources.warehouse import Warehouse
+from shoptrail.streaming.novelty import peaked_in_this_batch, with_batch_time
 from shoptrail.streaming.runner import keep_current, start_stream
 
 
@@ -33,10 +35,13 @@ def stream_fast_purchase_alerts(
     def write(buyers: DataFrame, load_id: str) -> None:
         alerts.upsert(buyers, load_id, delete_if=~is_fast_purchase(max_seconds))
 
-    # A session never loses its purchase or its times, so no other session can have had an alert.
+    # Only a timed session that had bought before this batch can have an alert to withdraw.
     changes = (
-        fct_sessions(events)
+        with_batch_time(events)
+        .groupBy(*SESSION_KEY)
+        .agg(peaked_in_this_batch(is_type(PURCHASE)).alias("just_bought"), *session_aggregates())
         .where((F.col("purchased") == 1) & known("session_start"))
+        .where(is_fast_purchase(max_seconds) | ~F.col("just_bought"))
         .select(*alerts.columns, "purchased")
     )
     return start_stream(warehouse, "fast_purchase_alerts", changes, write, interval)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,7 @@ from shoptrail.functions.events import known
 from shoptrail.operators.messages import POSITION, decode_events, is_readable, raw_text
 from shoptrail.operators.staging import event_fields, is_event
 from shoptrail.schemas import EVENT_FIELDS
+from shoptrail.sources.stored import Table
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.novelty import first_arrivals
 from shoptrail.streaming.runner import cached, keep_current, start_stream
@@ -41,8 +44,8 @@ def stream_dedup_events(
     fields = events.select(*EVENT_FIELDS)
     identified = first_arrivals(fields.where(known("event_id")), EVENT_FIELDS)
     passed = identified.unionByName(fields.where(F.isnull("event_id")))
-    table = warehouse.table("unique_events")
-    return start_stream(warehouse, "unique_events", passed, table.append, interval)
+    write = partial(_append, warehouse.table("unique_events"))
+    return start_stream(warehouse, "unique_events", passed, write, interval)
 
 
 def track_topic(
@@ -74,7 +77,12 @@ def _land(
 ) -> StreamingQuery:
     def write(batch: DataFrame, load_id: str) -> None:
         with cached(batch):
-            warehouse.table(quarantine).append(batch.where(~is_readable()), load_id)
-            warehouse.table(table).append(batch.where("accepted"), load_id)
+            _append(warehouse.table(quarantine), batch.where(~is_readable()), load_id)
+            _append(warehouse.table(table), batch.where("accepted"), load_id)
 
     return start_stream(warehouse, table, sorted_out, write, interval)
+
+
+def _append(table: Table, rows: DataFrame, load_id: str) -> None:
+    table.append(rows, load_id)
+    table.compact_if_due()

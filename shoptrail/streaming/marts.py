@@ -1,4 +1,4 @@
-"""Streams that keep the marts, the headline numbers and the intent labels current."""
+"""Streams that keep the session mart, the headline numbers and the intent labels current."""
 
 from __future__ import annotations
 
@@ -15,7 +15,6 @@ from shoptrail.operators.intents import MODEL_INPUTS
 from shoptrail.operators.reports import with_cart_to_purchase
 from shoptrail.operators.sessions import fct_sessions, session_aggregates
 from shoptrail.operators.staging import staged_messages
-from shoptrail.plans.incremental import merge_users
 from shoptrail.schemas import SESSION_KEY
 from shoptrail.sources import scratch
 from shoptrail.sources.warehouse import Warehouse
@@ -25,7 +24,7 @@ from shoptrail.streaming.novelty import (
     peaked_in_this_batch,
     with_batch_time,
 )
-from shoptrail.streaming.runner import cached, keep_current, start_stream
+from shoptrail.streaming.runner import keep_current, start_stream
 
 _STAGE_TOTALS = {VIEW: "total_viewed", CART: "total_cart", PURCHASE: "total_purchased"}
 
@@ -41,19 +40,6 @@ def stream_fct_sessions(
     return keep_current(warehouse, "fct_sessions", fct_sessions(events), interval)
 
 
-def stream_fct_users(
-    warehouse: Warehouse, events: DataFrame, interval: str | None = None
-) -> StreamingQuery:
-    """Keep ``fct_users`` current, by running the incremental merge on each micro-batch."""
-
-    def write(batch: DataFrame, load_id: str) -> None:
-        with cached(batch):
-            merge_users(warehouse, batch, load_id)
-
-    needed = events.drop("event_id", "product_id", "loaded_at")
-    return start_stream(warehouse, "fct_users", needed, write, interval)
-
-
 def stream_live_kpis(
     warehouse: Warehouse, messages: DataFrame, interval: str | None = None
 ) -> StreamingQuery:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.session import is_local, settings
 from shoptrail.sources import files
+from shoptrail.sources.stored import KeyedTable
 from shoptrail.sources.warehouse import Warehouse
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -38,6 +39,7 @@ def start_stream(
     stream: DataFrame,
     write: Callable[[DataFrame, str], object],
     interval: str | None,
+    own_settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch's new or changed rows to ``write``.
 
@@ -61,7 +63,8 @@ def start_stream(
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     # The query copies the session's settings as it starts.
-    with _starting, settings(stream.sparkSession, _default_settings(warehouse)):
+    spark = stream.sparkSession
+    with _starting, settings(spark, _default_settings(warehouse) | dict(own_settings or {})):
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(write_batch)
@@ -74,15 +77,17 @@ def start_stream(
 def keep_current(
     warehouse: Warehouse, table: str, changes: DataFrame, interval: str | None
 ) -> StreamingQuery:
-    """Start a query that mirrors a streaming aggregate in the keyed table of that name.
+    """Start a query that mirrors a streaming aggregate in the keyed table of that name."""
+    return start_stream(warehouse, table, changes, own_table(warehouse, table).upsert, interval)
 
-    The aggregate knows only what its stream has brought, so no other job may write that table.
-    """
-    mirror = warehouse.keyed_table(table)
-    last_load = mirror.last_load_id()
-    if last_load is not None and not last_load.startswith(f"{table}-"):
-        raise ValueError(f"{table} holds rows that this stream has not seen.")
-    return start_stream(warehouse, table, changes, mirror.upsert, interval)
+
+def own_table(warehouse: Warehouse, name: str) -> KeyedTable:
+    """A table that no other job has written, as an aggregate knows only its own stream."""
+    table = warehouse.keyed_table(name)
+    last_load = table.last_load_id()
+    if last_load is not None and not last_load.startswith(f"{name}-"):
+        raise ValueError(f"{name} holds rows that this stream has not seen.")
+    return table
 
 
 @contextmanager

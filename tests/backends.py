@@ -21,8 +21,11 @@ class RecordingBackend:
 
     folder: Path
     tasks: int | None = 2
+    dies_after: int | None = None
 
     def complete(self, prompts: Sequence[str]) -> list[str | None]:
+        if self.dies_after is not None and len(self.prompts()) >= self.dies_after:
+            raise ConnectionError("the model has gone")
         for prompt in prompts:
             (self.folder / f"{uuid.uuid4()}.prompt").write_bytes(prompt.encode())
         return StandInBackend().complete(prompts)

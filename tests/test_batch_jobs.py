@@ -12,12 +12,13 @@ from shoptrail.operators.users import session_measures
 from shoptrail.plans import dashboard, flow, incremental, labelling, models, monitoring
 from shoptrail.queries import dashboard_sql, ingestion_sql, intents_sql, marts_sql
 from shoptrail.queries.shared_sql import over_events
+from shoptrail.session import settings
 from shoptrail.sources.replay import stream_table
 from shoptrail.sources.tables import scan_table
 from shoptrail.sources.warehouse import Warehouse
 from tests.backends import FixedBackend, RecordingBackend
 from tests.stops import stopped_after_writing
-from tests.support import Event, assert_matches_sql, events_frame, rows_of
+from tests.support import Event, assert_matches_sql, assert_same_rows, at, events_frame, rows_of
 
 
 @pytest.fixture
@@ -76,6 +77,39 @@ def test_updates_with_stops_and_a_rebuild_between_equal_one_build(warehouse, sou
         assert_matches_sql(warehouse.read(mart), awkward_dir, over_events(staged, sql))
 
 
+def test_a_merge_moves_last_seen_back_to_another_session(spark, warehouse):
+    history = [Event(session_id="a", event_timestamp=at(50)), Event(event_timestamp=at(100))]
+    incremental.start_users(warehouse, events_frame(spark, history))
+    late = events_frame(spark, [Event(event_timestamp=at(10))])
+    with stopped_after_writing("fct_users"):
+        incremental.merge_users(warehouse, late, "late")
+    incremental.merge_users(warehouse, late, "late")
+    columns = ("total_sessions", "most_viewed_product_count", "first_seen", "last_seen")
+    assert rows_of(warehouse.read("fct_users"), *columns) == [(2, 3, at(10), at(50))]
+
+
+def test_published_names_follow_every_update(spark, source, tmp_path):
+    spark.sql(f"CREATE DATABASE updated LOCATION '{tmp_path / 'database'}'")
+    open_warehouse = partial(Warehouse, spark, str(tmp_path / "warehouse"))
+
+    def land(part):
+        raw = source("raw_events").where(F.pmod(F.xxhash64("loaded_at"), F.lit(3)) == part)
+        open_warehouse().table("raw_events").adopt(raw, f"part-{part}")
+
+    land(0)
+    models.build_models(open_warehouse("updated"))
+    land(1)
+    incremental.update_models(open_warehouse())
+    assert open_warehouse("updated").superseded_folders("fct_sessions") == []
+    land(2)
+    incremental.update_models(open_warehouse("updated"))
+    assert len(open_warehouse("updated").superseded_folders("fct_sessions")) == 1
+    for name in models.MODELS:
+        stored = rows_of(open_warehouse().read(name))
+        assert_same_rows(rows_of(spark.table(name)), stored)
+        assert_same_rows(rows_of(spark.newSession().table(f"updated.{name}")), stored)
+
+
 def test_a_rebuilt_user_mart_takes_no_merges(warehouse, source, awkward_dir):
     incremental.start_users(warehouse, source("shop_events"))
     models.build_models(warehouse.link_sources(awkward_dir, "raw_events"))
@@ -85,8 +119,9 @@ def test_a_rebuilt_user_mart_takes_no_merges(warehouse, source, awkward_dir):
 
 def test_labelling_resumes_with_what_is_missing(warehouse, source, sessions, awkward_dir, tmp_path):
     warehouse.import_sources(awkward_dir, "session_intent")
-    with stopped_after_writing("session_intent"):
-        labelling.classify_intent(warehouse, sessions, StandInBackend(), sessions_per_batch=20)
+    for table, limit in (("intent_journal", None), ("session_intent", 20)):
+        with stopped_after_writing(table):
+            labelling.classify_intent(warehouse, sessions, StandInBackend(), limit, 20)
     pending = pending_sessions(sessions, warehouse.read("session_intent"))
     missing = pending.dropna(subset="session_id").count()
     assert labelling.classify_intent(warehouse, sessions, StandInBackend()).count() == missing
@@ -100,6 +135,19 @@ def test_labelling_resumes_with_what_is_missing(warehouse, source, sessions, awk
     assert 0 < missing < added.count() == log.count() - source("session_intent").count()
 
 
+def test_a_model_that_dies_midway_is_asked_nothing_twice(spark, warehouse, tmp_path):
+    events = [Event(session_id=str(n), product_name=str(n)) for n in range(700)]
+    sessions = fct_sessions(events_frame(spark, events))
+    dying = RecordingBackend(tmp_path, tasks=1, dies_after=300)
+    with pytest.raises(Exception, match="the model has gone"):
+        labelling.classify_intent(warehouse, sessions, dying)
+    assert 300 <= len(dying.prompts()) < 700
+
+    backend = RecordingBackend(tmp_path)
+    labels = labelling.classify_intent(Warehouse(spark, warehouse.root), sessions, backend)
+    assert labels.count() == len(backend.prompts()) == len(set(backend.prompts())) == 700
+
+
 def test_a_limit_never_splits_a_shared_session_id(spark, warehouse):
     keys = [(None, "u"), ("a", "u"), ("b", "u"), ("b", "v"), ("c", "u")]
     sessions = fct_sessions(events_frame(spark, [Event(session_id=s, user_id=u) for s, u in keys]))
@@ -156,6 +204,21 @@ def test_missing_logs_give_empty_panels(warehouse, awkward_dir):
     assert rows_of(warehouse.read("anomaly_summary")) == [(None, 0)]
 
 
+def test_panels_change_together_and_are_shown_in_order(warehouse, source, awkward_dir):
+    models.build_models(warehouse.link_sources(awkward_dir, "raw_events"))
+    dashboard.refresh_dashboard(warehouse)
+    warehouse.link_sources(awkward_dir, "session_anomalies")
+    with stopped_after_writing("anomaly_feed"):
+        dashboard.refresh_dashboard(warehouse)
+    assert rows_of(warehouse.read("anomaly_summary")) == [(None, 0)]
+    assert warehouse.read("anomaly_feed").isEmpty()
+
+    with settings(warehouse.spark, {"spark.sql.files.maxRecordsPerFile": "3"}):
+        dashboard.refresh_dashboard(warehouse)
+    shown = rows_of(dashboard.for_display(warehouse, "anomaly_feed"), "flagged_at")
+    assert shown == sorted(rows_of(source("session_anomalies"), "flagged_at"), reverse=True)
+
+
 def test_a_flow_stopped_at_every_stage_ends_like_an_unbroken_one(spark, warehouse, awkward_dir):
     warehouse.import_sources(awkward_dir, "raw_events", *flow.LOGS)
 

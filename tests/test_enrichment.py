@@ -124,6 +124,14 @@ def test_chat_replies_come_in_the_order_of_the_prompts(monkeypatch):
     assert json.loads(endpoint.calls[0].data)["model"] == "small"
 
 
+@pytest.mark.parametrize(
+    "body",
+    [b'{"choices": []}', b"<html>", b'{"error": {}}', b"null", b'{"choices": [{"message": 1}]}'],
+)
+def test_a_response_without_an_answer_is_no_reply(monkeypatch, body):
+    assert chat(monkeypatch, lambda call, timeout: io.BytesIO(body)).complete(["a"]) == [None]
+
+
 def test_chat_retries_passing_trouble(monkeypatch):
     endpoint = Endpoint(TimeoutError(), refusal(429), refusal(503))
     assert chat(monkeypatch, endpoint).complete(["a"]) == ["A"]

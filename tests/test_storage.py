@@ -1,5 +1,6 @@
 """Stored tables, the warehouse, scratch space and the topic."""
 
+from datetime import datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from shoptrail.sources.replay import stream_table
 from shoptrail.sources.tables import scan_table
 from shoptrail.sources.topic import FolderTopic, KafkaTopic, messages_from_records
 from shoptrail.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import Event, assert_same_rows, at, events_frame, frame, rows_of
 
 PAIRS = "key string, value int"
 
@@ -35,6 +36,14 @@ def test_a_load_is_taken_once(spark, table):
     assert_same_rows(rows_of(table.read_with_load_ids()), [("a", 1, "007"), ("a", 1, "7")])
 
 
+def test_appended_rows_are_stamped_with_the_time_of_the_write_in_utc(spark, warehouse):
+    log = warehouse.table("session_intent")
+    before = datetime.now(timezone.utc)
+    log.append(frame(spark, [("s", "browsing", "why", at(0), "u")] * 2, log.spec.columns))
+    (stamp,) = {stamp for (stamp,) in rows_of(log.read(), "classified_at")}
+    assert before <= stamp.replace(tzinfo=timezone.utc) <= datetime.now(timezone.utc)
+
+
 def test_an_unfinished_write_is_invisible_and_can_be_retried(spark, table):
     leftovers = f"{table.path}/version=1/mode=append/load=x"
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -74,6 +83,7 @@ def test_upsert_updates_inserts_and_deletes(spark, keyed):
     keyed.upsert(frame(spark, [("d", 3)], PAIRS), "second")
 
     assert dict(rows_of(keyed.read())) == {"a": 2, "c": 1, "d": 3, None: 2}
+    assert_same_rows(rows_of(spark.sql(keyed.as_sql())), rows_of(keyed.read()))
     assert_same_rows(
         rows_of(keyed.read_after("first")),
         [("a", 2, "updated"), ("c", 1, "unchanged"), ("d", 2, "inserted"), (None, 2, "updated")],
@@ -131,6 +141,13 @@ def test_a_scope_removes_only_what_was_saved_inside_it(spark):
     assert lasting.count() == 2
 
 
+def test_a_relay_keeps_only_its_latest_copy(spark):
+    relay = scratch.Relay(spark)
+    first = relay.save(spark.range(3))
+    second = relay.save(first.where("id > 0"))
+    assert not files.glob(spark, first.inputFiles()[0]) and second.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})
@@ -160,6 +177,21 @@ def test_a_folder_is_replayed_without_a_copy(spark, warehouse, sample_dir, tmp_p
     assert not Path(warehouse.root).exists()
 
 
+def test_a_folder_with_one_file_is_cut_and_later_files_are_added(spark, warehouse, tmp_path):
+    events = events_frame(spark, [Event(event_id=str(n)) for n in range(900)]).coalesce(1)
+    for total in (900, 1800):
+        events.write.mode("append").parquet(str(tmp_path / "shop_events.parquet"))
+        sizes = batch_sizes(stream_table(warehouse, str(tmp_path), "shop_events"))
+        assert len(sizes) >= 3 and sum(sizes) == total
+
+
+def test_no_batch_exceeds_the_ceiling(spark, warehouse, sample_dir):
+    ceiling = files.size_in_bytes(spark, f"{sample_dir}/shop_events.parquet") // 8
+    sizes = batch_sizes(stream_table(warehouse, sample_dir, "shop_events", max_batch_bytes=ceiling))
+    assert sum(sizes) == scan_table(spark, sample_dir, "shop_events").count()
+    assert max(sizes) <= sum(sizes) / 7
+
+
 def test_a_folder_topic_never_reuses_a_position(spark, tmp_path):
     topic = FolderTopic(str(Path(tmp_path, "topic")))
     for _ in range(2):

@@ -2,6 +2,7 @@
 
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from shoptrail.queries import ingestion_sql, live_sql, marts_sql
 from shoptrail.schemas import EVENTS
 from shoptrail.sources.replay import stream_table
 from shoptrail.sources.tables import scan_table
-from shoptrail.streaming import activity, alerts, history, ingest, marts, runner
+from shoptrail.streaming import activity, alerts, history, ingest, marts, runner, users
 from tests.backends import RecordingBackend
 from tests.stops import stopped_after_writing
 from tests.support import (
@@ -24,6 +25,7 @@ from tests.support import (
     duck,
     events_frame,
     rows_of,
+    write_sources,
 )
 
 label_sessions = partial(marts.stream_session_intent, backend=StandInBackend())
@@ -37,7 +39,7 @@ MESSAGE_JOBS = {
 EVENT_JOBS = {
     "unique_events": (ingest.stream_dedup_events, live_sql.UNIQUE_EVENTS),
     "fct_sessions": (marts.stream_fct_sessions, marts_sql.FCT_SESSIONS),
-    "fct_users": (marts.stream_fct_users, marts_sql.FCT_USERS),
+    "fct_users": (users.stream_fct_users, marts_sql.FCT_USERS),
     "live_intents": (label_sessions, live_sql.SESSION_LABELS),
     "fast_purchase_alerts": (alerts.stream_fast_purchase_alerts, live_sql.FAST_PURCHASE_ALERTS),
     "user_bursts": (alerts.stream_user_bursts, live_sql.USER_BURSTS),
@@ -167,10 +169,40 @@ def test_a_late_event_completes_a_burst(warehouse, deliver):
 
 def test_a_late_event_moves_last_seen_back(warehouse, deliver):
     for time in (at(100), at(40)):
-        deliver(marts.stream_fct_users, Event(event_timestamp=time))
+        deliver(users.stream_fct_users, Event(event_timestamp=time))
         assert rows_of(warehouse.read("fct_users"), "total_sessions", "last_seen") == [(1, time)]
 
 
+@pytest.mark.parametrize("table", ["fct_users", "user_visits", "trending_products"])
+def test_a_small_batch_does_not_read_the_stored_history(warehouse, deliver, tmp_path, table):
+    job, statement = JOBS[table]
+    past = [Event(session_id=str(day), event_timestamp=at(days=day)) for day in range(0, 30, 3)]
+    today = Event(session_id="3", event_type="view", event_timestamp=at(days=90))
+    deliver(job, *past)
+    # Reading any file that the past has left would fail while they are spoilt.
+    stored = {path: path.read_bytes() for path in Path(warehouse.root).rglob("*.parquet")}
+    for path, content in stored.items():
+        path.write_bytes(bytes(len(content)))
+    deliver(job, today)
+    for path, content in stored.items():
+        path.write_bytes(content)
+    everything = write_sources(tmp_path / "everything", shop_events=[*past, today])
+    assert_matches_sql(warehouse.read(table), everything, statement)
+
+
+def test_a_visit_of_several_weeks_is_found_from_its_end(warehouse, deliver):
+    times = [at(minutes=25 * n) for n in range(1500)]
+    for part in (times[10:20], times[20:-1], times[:10], times[-1:]):
+        deliver(activity.stream_user_visits, *(Event(event_timestamp=time) for time in part))
+    assert rows_of(warehouse.read("user_visits")) == [("u", times[0], times[-1], 1500, 0.0)]
+
+
+def test_a_slow_buyer_leaves_no_trace_among_the_alerts(warehouse, deliver):
+    purchase = Event(event_type="purchase", event_timestamp=at(60))
+    deliver(alerts.stream_fast_purchase_alerts, Event(), purchase)
+    assert warehouse.table("fast_purchase_alerts").read_with_load_ids().isEmpty()
+
+
 def test_late_events_join_and_extend_visits(warehouse, deliver):
     steps = [([0, 60], [(0, 0, 1), (60, 60, 1)]), ([30], [(0, 60, 3)]), ([-30], [(-30, 60, 4)])]
     for minutes, expected in steps:
