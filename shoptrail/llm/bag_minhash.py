@@ -43,7 +43,7 @@ class Bags(NamedTuple):
 
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
-    """Hash every run of ``width`` lower-cased words. A shorter text is one shingle, even if empty."""
+    """Hash every run of ``width`` lower-cased words. A shorter or empty text is one shingle."""
     words = split_words(pc.utf8_lower(texts))
     counts = lengths(words)
     padded = np.maximum(counts, width)

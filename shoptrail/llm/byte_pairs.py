@@ -64,6 +64,7 @@ class BytePairCodec:
         """
         split = F.regexp_extract_all(whole_text(), F.lit(self._pattern), 0)
         words = docs.select(F.col("doc_id").cast("bigint"), split.alias("words"))
+        # A plain explode would be given a filter that splits each text a second time.
         counts = scratch.save(
             words.select(F.explode_outer("words").alias("word"))
             .where(F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES)
@@ -128,7 +129,9 @@ def _merge_all(data: Column, rank_of: _RankOf) -> Column:
 
     def state_of(pieces: Column, rank_at: Callable[[Column, Column], Column]) -> Column:
         def ranked(bound: Column) -> Column:
-            ranks = F.transform(bound, lambda own, i: rank_at(i, F.concat(own, F.get(bound, i + 1))))
+            ranks = F.transform(
+                bound, lambda own, i: rank_at(i, F.concat(own, F.get(bound, i + 1)))
+            )
             return let(
                 ranks,
                 lambda r: F.struct(
@@ -141,7 +144,9 @@ def _merge_all(data: Column, rank_of: _RankOf) -> Column:
     def merge_best(state: Column, _: Column) -> Column:
         pieces, ranks, best = state["pieces"], state["ranks"], state["best"]
         # All occurrences merge in one step. Reading from the left, each L takes the next piece.
-        wishes = F.array_join(F.transform(ranks, lambda r: F.when(r == best, "L").otherwise("-")), "")
+        wishes = F.array_join(
+            F.transform(ranks, lambda r: F.when(r == best, "L").otherwise("-")), ""
+        )
         roles = F.replace(F.replace(wishes, F.lit("LL"), F.lit("LR")), F.lit("L-"), F.lit("LR"))
 
         def merged(role: Column) -> Column:
@@ -166,7 +171,9 @@ def _merge_all(data: Column, rank_of: _RankOf) -> Column:
     each_byte = indices(F.length(data))
     single = F.transform(each_byte, lambda i: F.hex(F.substring(data, i + 1, 1)))
     start = state_of(single, lambda _, pair: rank_of(pair))
-    return F.aggregate(each_byte, start, merge_best, lambda end: F.transform(end["pieces"], rank_of))
+    return F.aggregate(
+        each_byte, start, merge_best, lambda end: F.transform(end["pieces"], rank_of)
+    )
 
 
 def _independent_parts(data: Column, rank_of: _RankOf, longest: int) -> Column:
@@ -182,7 +189,9 @@ def _independent_parts(data: Column, rank_of: _RankOf, longest: int) -> Column:
 
     def free_starts(ends: Column) -> Column:
         def is_free(i: Column) -> Column:
-            return ~F.exists(indices(F.least(F.lit(longest), i)), lambda back: ends[i - 1 - back] > i)
+            return ~F.exists(
+                indices(F.least(F.lit(longest), i)), lambda back: ends[i - 1 - back] > i
+            )
 
         return F.filter(indices(size), is_free)
 

@@ -45,8 +45,8 @@ WINDOWS_PER_SHARD = 1 << 16
 MAX_BROADCAST_WORDS = 1 << 19
 MAX_BROADCAST_WINDOWS = 1 << 20
 
-# Contexts of this many bytes or more lie in the shard that their last bytes choose. All shorter ones
-# are counted from windows of this length, of which there are at most 2 ** 24.
+# Contexts of this many bytes or more lie in the shard that their last bytes choose. All shorter
+# ones are counted from windows of this length, of which there are at most 2 ** 24.
 _SHARD_BYTES = 3
 _PASSES = 2
 _STEPS_PER_PASS = 256
@@ -88,7 +88,9 @@ def score_documents(
         whole_text().alias("text"),
     )
     counts = scratch.save(
-        texts.mapInArrow(partial(_count, order), "word string, window long, seen long, learned long")
+        texts.mapInArrow(
+            partial(_count, order), "word string, window long, seen long, learned long"
+        )
         .groupBy("word", "window")
         .agg(F.sum("seen").alias("seen"), F.sum("learned").alias("learned"))
     )
@@ -150,7 +152,9 @@ def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     """Counts of words and of windows. The row with neither counts the ends."""
 
     def rows(seen: np.ndarray, held_out: bool, **unit: pa.Array) -> pa.RecordBatch:
-        blank = {"word": pa.nulls(len(seen), pa.string()), "window": pa.nulls(len(seen), pa.int64())}
+        blank = {
+            "word": pa.nulls(len(seen), pa.string()), "window": pa.nulls(len(seen), pa.int64())
+        }
         return pa.record_batch(blank | unit | {"seen": seen, "learned": seen * (not held_out)})
 
     for batch in batches:
@@ -212,7 +216,9 @@ def _price_windows(windows: DataFrame, order: int, windows_per_shard: int) -> Da
         mean = F.sum(F.col("value") * F.col("usage")) / F.sum("usage")
         cells, values = trained.groupBy("cell").agg(F.round(mean, 6)).toArrow().columns
         state[cells.to_numpy()] = values.to_numpy()
-    return scratch.save(in_shards(windows).applyInArrow(price, "window long, seen long, price double"))
+    return scratch.save(
+        in_shards(windows).applyInArrow(price, "window long, seen long, price double")
+    )
 
 
 def _counts_of(rows: pa.Table) -> Counts:
@@ -221,7 +227,9 @@ def _counts_of(rows: pa.Table) -> Counts:
 
 def _split(prices: DataFrame, eligible: Column, limit: int) -> tuple[Broadcast, DataFrame]:
     """The most frequent units and their prices as a broadcast, and the rows of all others."""
-    is_frequent = eligible & (F.col("seen") >= frequency_floor(prices.where(eligible), "seen", limit))
+    is_frequent = eligible & (
+        F.col("seen") >= frequency_floor(prices.where(eligible), "seen", limit)
+    )
     frequent = prices.where(is_frequent).select(prices.columns[0], "price").toArrow()
     # The last price is that of a miss.
     table = frequent[0].combine_chunks(), np.append(frequent["price"].to_numpy(), 0.0)

@@ -75,7 +75,7 @@ def document_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Data
 
 
 def _blocks(content: Column, size: int) -> Column:
-    """The blocks of some bytes, each with its position and their number. No bytes make one block."""
+    """The blocks of some bytes, one at least, each with its position and their number."""
 
     def cut(data: Column) -> Column:
         width = F.greatest(F.ceil(F.length(data) / size), F.lit(1)).cast("int")

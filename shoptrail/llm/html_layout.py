@@ -88,7 +88,8 @@ class Grid:
         while self._covered[column] >= len(self._rows):
             column += 1
         if rows > 1:
-            self._covered.update(dict.fromkeys(range(column, column + columns), len(self._rows) + rows - 1))
+            last_row = len(self._rows) + rows - 1
+            self._covered.update(dict.fromkeys(range(column, column + columns), last_row))
         row.append(_Cell(column, columns, align, lines))
 
     def finish(self) -> list[str]:

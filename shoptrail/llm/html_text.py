@@ -89,9 +89,8 @@ _Rules = dict[str, dict[str, str]]
 
 def _set_element(element: Element, outer: _Setting, rules: _Rules) -> _Children:
     tag, attributes, style = element.tag, element.attributes, _style_of(element, rules)
-    is_closed = tag == "dialog" and "open" not in attributes
-    usual = "none" if "hidden" in attributes or is_closed else "block" if tag in _LINED else "inline"
-    display = style.get("display", usual)
+    is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
+    display = style.get("display", "none" if is_hidden else "block" if tag in _LINED else "inline")
     if display == "none" or tag in _UNSHOWN:
         return
     flow, inner = outer.flow, _inherit(element, style, outer)

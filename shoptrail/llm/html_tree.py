@@ -19,8 +19,9 @@ HEADINGS = tags("h1 h2 h3 h4 h5 h6")
 LISTS = tags("ul ol menu dir")
 CELLS = tags("td th")
 BLOCKS = HEADINGS | LISTS | tags(
-    """address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure
-    footer form header hgroup hr legend li listing main nav p pre search section summary table xmp"""
+    """address article aside blockquote center dd details dialog div dl dt fieldset figcaption
+    figure footer form header hgroup hr legend li listing main nav p pre search section summary
+    table xmp"""
 )
 _ROW_GROUPS = tags("thead tbody tfoot caption colgroup")
 _TABLE_PARTS = _ROW_GROUPS | CELLS | {"tr"}
@@ -70,7 +71,7 @@ class Element:
 
 
 class Page:
-    """The ``root`` of a page's tree, with its ``title`` and its ``style_sheets``. Any text parses."""
+    """The ``root`` of a page's tree, its ``title`` and its ``style_sheets``. Any text parses."""
 
     def __init__(self, source: str):
         self.root = Element("body")
@@ -93,7 +94,7 @@ class Page:
                 continue
             self._start(tag, found["rest"])
             if self._open[-1].tag == tag and (tag in _RAW_TEXT or tag in _ESCAPED_TEXT):
-                closing = re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE).search(source, position)
+                closing = re.compile(rf"(?i)</{tag}(?=[\s/>])|\Z").search(source, position)
                 self._add_content(tag, source[position : closing.start()])
                 position = closing.start()
         self._add_text(_unescape(source[position:]))

@@ -34,7 +34,7 @@ class Counts(NamedTuple):
 
 
 class Decisions(NamedTuple):
-    """For each window and bit: the predictors' opinions, what selects the weights, and the truth."""
+    """Per window and bit: the predictors' opinions, what selects the weights, and the truth."""
 
     inputs: np.ndarray
     gate: np.ndarray

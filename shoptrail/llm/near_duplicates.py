@@ -44,6 +44,7 @@ _NODE_LOAD = 512
 # The cells of the matrix of nodes by shingles that a tile holds at a time.
 _MATRIX_CELLS = 1 << 22
 _ROUNDING = 1e-9
+_SIGNED = "doc_id bigint, text_hash bigint, digest binary, shingles bigint, buckets array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -69,12 +70,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     a null id only if there is no other. Repeated rows give one result row, and all count in
     ``group_size``. Other columns are ignored, and an empty table gives an empty result.
     """
-    signed = scratch.save(
-        identified(docs).mapInArrow(
-            partial(_sign, similarity),
-            "doc_id bigint, text_hash bigint, digest binary, shingles bigint, buckets array<bigint>",
-        )
-    )
+    signed = scratch.save(identified(docs).mapInArrow(partial(_sign, similarity), _SIGNED))
     nodes = scratch.save(
         signed.groupBy("digest")
         .agg(F.first(F.struct(*DOCUMENT, "shingles", "buckets")).alias("any"), _rows())

@@ -33,8 +33,8 @@ def cut_pieces(
     """Encode each row's whole text, append ``end_id`` and cut the ids after every ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, as little-endian
-    unsigned 32-bit integers. A null or empty text is one piece of just ``end_id``. Rows with null or
-    repeated ids are encoded like any other, and other columns are ignored.
+    unsigned 32-bit integers. A null or empty text is one piece of just ``end_id``. Rows with null
+    or repeated ids are encoded like any other, and other columns are ignored.
     """
     encode = text_encoder(docs.sparkSession, tokenizer_path)
 
@@ -59,7 +59,9 @@ def cut_pieces(
             )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return texts.mapInArrow(
+        cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    )
 
 
 def place_pieces(
@@ -67,9 +69,9 @@ def place_pieces(
 ) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there, keeping its other columns.
 
-    Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. They are dealt by hash
-    into shards of about ``pieces_per_shard``, which are packed independently. Each shard sees the
-    same mix of lengths, so little is lost against packing all at once. No pieces give no rows.
+    Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. They are dealt by
+    hash into shards of about ``pieces_per_shard``, which are packed independently. Each shard sees
+    the same mix of lengths, so little is lost against packing all at once. No pieces give no rows.
     """
     pieces = scratch.save(pieces.drop("sequence_id", "offset"))
     shards = max(1, math.ceil(pieces.count() / pieces_per_shard))
@@ -128,7 +130,8 @@ def sum_of_squares(sizes: np.ndarray, capacity: int) -> tuple[list[int], list[in
     """
     open_bins = np.zeros(capacity + 1, np.int64)
     bins_with_gap: list[list[int]] = [[] for _ in open_bins]
-    # What it adds to the sum if a bin takes on a gap, or gives it up. Full and new bins add nothing.
+    # What it adds to the sum if a bin takes on a gap, or gives it up. Full and new bins add
+    # nothing.
     taking, leaving = np.ones(capacity + 1), np.full(capacity + 1, np.inf)
     taking[0] = leaving[capacity] = 0
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import known
-from shoptrail.functions.expressions import let, running_sums
+from shoptrail.functions.expressions import running_sums
 
 CHOSEN = "chosen"
 REJECTED = "rejected"
@@ -51,16 +51,14 @@ def format_preferences(
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
+
+    def gathered(side: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side)
+
     parts = (
         turns.where(known("pair_id") & F.col("side").isin(CHOSEN, REJECTED))
-        .select("pair_id", "side", F.floor(number / turns_per_part).alias("part"), turn.alias("turn"))
-        .groupBy("pair_id", "part")
-        .agg(
-            *(
-                F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side)
-                for side in (CHOSEN, REJECTED)
-            )
-        )
+        .groupBy("pair_id", F.floor(number / turns_per_part).alias("part"))
+        .agg(gathered(CHOSEN), gathered(REJECTED))
         .withColumn("first_difference", _first_difference(F.col(CHOSEN), F.col(REJECTED)))
     )
     diverging_part = F.min(F.when(F.col("first_difference") > 0, F.col("part")))

@@ -91,7 +91,8 @@ def fit_quality_model(
         .mapInArrow(partial(_fit, training), "weights array<float>")
         .toArrow()["weights"]
     )
-    embeddings, output = (row.values.to_numpy() for row in vectors)
+    # An empty sample may start no task at all.
+    embeddings, output = [row.values.to_numpy() for row in vectors] or _descend([], [], training)
     return QualityModel(
         embeddings.reshape(-1, training.dimensions), output.reshape(-1, 2), training
     )

@@ -44,7 +44,10 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, named after the document that stays."""
     return find_near_duplicates(read_spread(spark, data_dir, "documents")).select(
-        "doc_id", F.col("keep_id").alias("class_id"), F.col("group_size").alias("class_size"), "kept"
+        "doc_id",
+        F.col("keep_id").alias("class_id"),
+        F.col("group_size").alias("class_size"),
+        "kept",
     )
 
 

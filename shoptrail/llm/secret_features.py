@@ -105,6 +105,6 @@ def _dictionary_coverage(value: Column, dictionary: Collection[str]) -> Column:
 
         starts = F.filter(indices(F.length(data)), opens_gram)
         covered = F.flatten(F.transform(starts, lambda i: F.sequence(i, i + width - 1)))
-        return F.round(10 * F.size(F.array_distinct(covered)) / F.greatest(F.length(data), F.lit(1)))
+        return F.size(F.array_distinct(covered)) / F.greatest(F.length(data), F.lit(1))
 
-    return let(F.lower(value).cast("binary"), coverage) / 10
+    return F.round(let(F.lower(value).cast("binary"), coverage), 1)

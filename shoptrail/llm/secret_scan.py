@@ -24,12 +24,13 @@ _CONTEXT_CHARS = 48
 # What a match begins with that is no part of the candidate: a user in an address, or an assignment.
 _USER = r"://[^\s:/@]{1,64}+:"
 _ASSIGN = r"""[=:](?!//)[ \t]{0,4}+["']?+"""
+_PADDING = r"""(?:={1,2}+(?![\w"']))?"""
 _CANDIDATE = "|".join(
     [
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!-))*+-----END [A-Z ]{1,40}-----",
         rf"{_USER}[^\s/@]++(?=@)",
-        rf"""{_ASSIGN}(?!-----BEGIN|\w{{1,16}}://)[^\s"'`,;<>()=]{{8,}}+(?!=[\w"'])={{0,2}}""",
-        r"""(?<![\w+/-])(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|[\w+/-]{16,}+(?:={1,2}+(?![\w"']))?)""",
+        rf"""{_ASSIGN}(?!-----BEGIN|\w{{1,16}}://)[^\s"'`,;<>()=]{{8,}}+{_PADDING}""",
+        rf"(?<![\w+/-])(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|[\w+/-]{{16,}}+{_PADDING})",
     ]
 )
 
@@ -79,7 +80,9 @@ def find_secrets(
                 *(finding[name].alias(name) for name in ("value", "before", "after", "path")),
             )
 
-        sizes = F.transform(pieces, lambda p: F.length(p["plain"]) + F.length(p["finding"]["value"]))
+        sizes = F.transform(
+            pieces, lambda p: F.length(p["plain"]) + F.length(p["finding"]["value"])
+        )
         reports = F.zip_with(pieces, running_sums(sizes), report)
         return F.filter(reports, lambda each: each["score"] >= threshold)
 
@@ -141,4 +144,6 @@ def _scored_pieces(scanner: SecretScanner, path: str) -> Column:
         finding = piece["finding"]
         return piece.withField("score", F.when(finding.isNotNull(), scanner.score(finding)))
 
-    return F.transform(let(F.regexp_extract_all(whole_text(), F.lit(_CANDIDATE), 0), pieces), scored)
+    return F.transform(
+        let(F.regexp_extract_all(whole_text(), F.lit(_CANDIDATE), 0), pieces), scored
+    )

@@ -27,7 +27,7 @@ def for_spark(pattern: str) -> str:
 
 @cache
 def _ranges(character_class: str) -> str:
-    """The members of a class by tiktoken's tables: all that an encoding of only that class keeps."""
+    """A class by tiktoken's tables: all that an encoding with only that pattern keeps."""
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     sieve = tiktoken.Encoding(
         "sieve", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={}

@@ -39,8 +39,7 @@ def fingerprint(text: Column, k: int = KMER_WORDS, s: int = SMER_WORDS) -> Colum
         def closed(smers: Column) -> Column:
             def is_closed(i: Column) -> Column:
                 edge = F.least(smers[i], smers[i + span])
-                inner = [smers[i + step] for step in range(1, span)]
-                return edge <= F.least(*inner, F.lit(~_SMALLEST), F.lit(~_SMALLEST))
+                return edge == F.least(*(smers[i + step] for step in range(span + 1)))
 
             return F.filter(indices(F.size(words)), is_closed)
 
@@ -93,7 +92,8 @@ def likeness(left: Column, right: Column) -> Column:
     """How alike two fingerprints are, from 0 to 1. Two without anchors are equal.
 
     It is the mean of two Dice coefficients: that of the distinct anchors, and that of the anchors
-    that coincide under the ``alignment``. Moved passages thus count half.
+    that coincide under the ``alignment``. Moved passages thus count half. Both sides are read many
+    times, so pass finished columns.
     """
     distinct, total = (
         F.size(view(left["hashes"])) + F.size(view(right["hashes"]))

@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table for costly work on each row. One too small to give every core a split is dealt out."""
+    """A table for costly work on each row. One too small for a split per core is dealt out."""
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     size = files.size_in_bytes(spark, table_path(data_dir, name))
     return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows
