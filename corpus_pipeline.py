@@ -2,8 +2,8 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
-``DATA_DIR`` holds the tables ``documents`` and ``labels``, and ``TOKENIZER_DIR`` names the folder of
-the vocabulary. Each stage takes all that the one before has kept. All but the last return the
+``DATA_DIR`` holds the tables ``documents`` and ``labels``, and ``TOKENIZER_DIR`` names the folder
+of the vocabulary. Each stage takes all that the one before has kept. All but the last return the
 columns that they are given, and an empty table passes through all of them.
 """
 
