@@ -117,7 +117,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not change the returned DataFrame."""
-        return self._scan(self.current_loads()).select(*self.columns)
+        return self._rows_of(self.current_loads())
 
     def as_sql(self) -> str:
         """A statement that gives the rows of ``read`` in any session. There must be a load."""
@@ -129,8 +129,7 @@ class Table:
 
     def read_loads(self, *load_ids: str) -> DataFrame:
         """The rows that the given loads wrote."""
-        loads = [load for load in self.loads() if load.load_id in load_ids]
-        return self._scan(loads).select(*self.columns)
+        return self._rows_of([load for load in self.loads() if load.load_id in load_ids])
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> str:
         """Add rows, creating the table if need be, and return the load's id.
@@ -174,6 +173,12 @@ class Table:
         )
         return " UNION ALL ".join(parts)
 
+    def _rows_of(self, loads: Sequence[Load]) -> DataFrame:
+        if loads and not (self.spec.partition_by or self.spec.shelf):
+            # Read this way, the folders' names cannot shadow a column such as ``version``.
+            return self.spark.read.schema(self.schema).parquet(*(load.folder for load in loads))
+        return self._scan(loads).select(*self.columns)
+
     def _scan(self, loads: Sequence[Load], *more_columns: str) -> DataFrame:
         shelf = ["shelf bigint"] if self.spec.shelf else []
         schema = ", ".join([self.spec.columns, *more_columns, _FOLDER_COLUMNS, *shelf])

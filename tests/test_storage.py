@@ -110,6 +110,11 @@ def test_publishing_replaces_what_had_the_name(spark, warehouse, first, second):
     assert rows_of(warehouse.read("pairs")) == rows_of(spark.table("pairs")) == [("b", 2)]
 
 
+def test_columns_may_be_named_like_the_folders(spark, warehouse):
+    rows = frame(spark, [(7, "a", "b")], "version int, mode string, load string")
+    assert rows_of(warehouse.materialize(rows, "clashing", "table")) == [(7, "a", "b")]
+
+
 def test_published_tables_outlast_the_warehouse_object(spark, warehouse):
     warehouse.materialize(frame(spark, [("a", 1)], PAIRS), "pairs", "table")
     assert rows_of(Warehouse(spark, warehouse.root).read("pairs")) == [("a", 1)]
