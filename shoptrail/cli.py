@@ -23,9 +23,10 @@ from shoptrail.session import build_session
 from shoptrail.sources.tables import scan_table
 from shoptrail.sources.topic import FolderTopic, KafkaTopic, Topic, publish_events
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming import activity, alerts, ingest, marts, users
+from shoptrail.streaming import alerts, ingest, marts
+from shoptrail.streaming.live_tables import EVENT_STREAMS, keep_live_tables
 
-# The streams by the table that each keeps: those that take messages, and those that take events.
+# The streams that take messages, by the table that each keeps.
 MESSAGE_STREAMS = {
     "raw_events": ingest.ingest_raw_events,
     "live_events": ingest.stream_stg_events,
@@ -33,17 +34,6 @@ MESSAGE_STREAMS = {
     "live_kpis": marts.stream_live_kpis,
     "hourly_topic_quality": alerts.stream_quality_monitor,
 }
-EVENT_STREAMS = {
-    "unique_events": ingest.stream_dedup_events,
-    "fct_sessions": marts.stream_fct_sessions,
-    "fct_users": users.stream_fct_users,
-    "live_intents": marts.stream_session_intent,
-    "fast_purchase_alerts": alerts.stream_fast_purchase_alerts,
-    "user_bursts": alerts.stream_user_bursts,
-    "trending_products": activity.stream_trending_products,
-    "cart_conversions": activity.stream_cart_conversions,
-    "user_visits": activity.stream_user_visits,
-}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -76,6 +66,12 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     job(_warehouse(spark, options), rows, interval=options.every).awaitTermination()
 
 
+def _live(spark: SparkSession, options: Namespace) -> None:
+    """Keep the marts, alerts, labels, rankings, carts and visits current from the topic."""
+    messages = _topic(options).read_stream(spark)
+    keep_live_tables(_warehouse(spark, options), messages, _backend(options), options.every)
+
+
 def _build(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the staged events and both marts from the raw table."""
     warehouse = _warehouse(spark, options)
@@ -219,7 +215,8 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, sources, topic)
     streaming = command("stream", _stream, warehouse, topic, model)
     streaming.add_argument("table", choices=[*MESSAGE_STREAMS, *EVENT_STREAMS])
-    streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    for running in (streaming, command("live", _live, warehouse, topic, model)):
+        running.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     command("build", _build, warehouse)
     command("update", _update, warehouse)
     command("test", _test, warehouse)

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import seconds_crossed
 from shoptrail.functions.events import CART, PURCHASE, VIEW, first_time_of, is_type, known, reached
 from shoptrail.functions.numbers import finite
-from shoptrail.learning.holdout import HOLDOUT, TRAIN, cutoff, data_split
+from shoptrail.learning.holdout import HOLDOUT, cutoff, data_split
+from shoptrail.learning.regression import with_probability
 from shoptrail.operators.timeline import attach_running
 from shoptrail.schemas import SESSION_KEY
 from shoptrail.sources import scratch
@@ -29,21 +28,8 @@ def predict_cart_purchase(events: DataFrame, holdout: timedelta = HOLDOUT) -> Da
     """
     split = data_split(F.col("first_cart_at"), cutoff(events, "loaded_at", holdout))
     examples = scratch.save(cart_features(events).withColumn("data_split", split))
-    examples = examples.withColumn("features", array_to_vector(F.col("features")))
-    training = examples.where(F.col("data_split") == TRAIN)
-    size, buyers = training.agg(F.count("*"), F.count_if(F.col("purchased") == 1)).first()
-    if 0 < buyers < size:
-        regression = LogisticRegression(labelCol="purchased", regParam=1e-3, tol=1e-4)
-        examples = regression.fit(training).transform(examples)
-        probability = vector_to_array(F.col("probability"))[1]
-    else:
-        probability = F.lit((buyers + 1) / (size + 2))
-    return examples.select(
-        *SESSION_KEY,
-        "first_cart_at",
-        "data_split",
-        "purchased",
-        probability.alias("purchase_probability"),
+    return with_probability(examples, "purchased", "purchase_probability").select(
+        *SESSION_KEY, "first_cart_at", "data_split", "purchased", "purchase_probability"
     )
 
 

@@ -1,11 +1,13 @@
-"""Each product's own funnel, and the products that shoppers weigh it against."""
+"""Each product's own funnel and history, and the products that shoppers weigh it against."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, known, reached
+from shoptrail.functions.numbers import finite
+from shoptrail.functions.ordering import first_row
 from shoptrail.operators.bitmaps import best_partners, count_shared, session_bitmaps
 from shoptrail.operators.relational import join_on_keys, top_per_group, union_all
 from shoptrail.schemas import SESSION_KEY
@@ -35,6 +37,36 @@ def product_funnel(events: DataFrame) -> DataFrame:
     )
 
 
+def product_history(events: DataFrame) -> DataFrame:
+    """The versions of each product: which name and price it had from when to when.
+
+    A product's state on a date is its commonest name and price there, with ties to the smaller. A
+    version lasts until a date has another state, and the last has no ``valid_to``. Events are
+    reduced to one row per product and date first, so the calendar bounds the windows.
+    """
+    name, price, rows = F.col("product_name"), F.col("price"), F.col("count")
+    days = (
+        events.where(known("product_id", "product_name", "event_timestamp") & (finite(price) > 0))
+        .groupBy("product_id", F.col("event_timestamp").cast("date").alias("date"), name, price)
+        .count()
+        .groupBy("product_id", "date")
+        .agg(
+            first_row(["product_name", "price"], [-rows, name, price]).alias("state"),
+            F.sum(rows).alias("event_rows"),
+        )
+    )
+    of_product = Window.partitionBy("product_id")
+    by_date = of_product.orderBy("date")
+    return (
+        days.withColumn("changes", ~F.col("state").eqNullSafe(F.lag("state").over(by_date)))
+        .withColumn("version", F.count_if("changes").over(by_date).cast("int"))
+        .groupBy("product_id", "version", "state")
+        .agg(F.min("date").alias("valid_from"), F.sum("event_rows").alias("event_rows"))
+        .withColumn("valid_to", F.lead("valid_from").over(of_product.orderBy("version")))
+        .select("product_id", "version", "state.*", "valid_from", "valid_to", "event_rows")
+    )
+
+
 def co_viewed_products(
     events: DataFrame,
     n: int = 5,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import browsing, customers, journeys, products
 from shoptrail.queries.inputs import events_of, sessions_of
+from shoptrail.sources.warehouse import Warehouse
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +49,12 @@ def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_funnel(events_of(spark, data_dir))
 
 
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each product's successive names and prices as the table ``product_history``."""
+    versions = products.product_history(events_of(spark, data_dir))
+    return Warehouse.temporary(spark).materialize(versions, "product_history", "table")
+
+
 def co_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each product's five closest rivals."""
     return products.co_viewed_products(events_of(spark, data_dir))

@@ -144,3 +144,23 @@ CO_VIEWED_PRODUCTS = """
     FROM pairs
     JOIN (SELECT product_id, count(*) AS sessions FROM views GROUP BY ALL) USING (product_id)
     QUALIFY pair_rank <= 5"""
+
+PRODUCT_HISTORY = """
+    WITH days AS (
+        SELECT DISTINCT ON (product_id, day) product_id, event_timestamp::DATE AS day, product_name,
+            price, sum(count(*)) OVER (PARTITION BY product_id, day) AS event_rows
+        FROM shop_events
+        WHERE product_id IS NOT NULL AND product_name IS NOT NULL AND event_timestamp IS NOT NULL
+            AND isfinite(price) AND price > 0
+        GROUP BY product_id, day, product_name, price ORDER BY count(*) DESC, product_name, price
+    ),
+    runs AS (
+        SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY day)
+            - row_number() OVER (PARTITION BY product_id, product_name, price ORDER BY day) AS run
+        FROM days
+    )
+    SELECT product_id, (row_number() OVER later)::INT AS version, product_name, price,
+        min(day) AS valid_from, lead(min(day)) OVER later AS valid_to,
+        sum(event_rows)::BIGINT AS event_rows
+    FROM runs GROUP BY product_id, product_name, price, run
+    WINDOW later AS (PARTITION BY product_id ORDER BY min(day))"""

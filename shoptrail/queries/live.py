@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.enrichment.backends import ModelBackend, StandInBackend
 from shoptrail.sources.replay import stream_table
 from shoptrail.sources.warehouse import Warehouse
-from shoptrail.streaming import activity, alerts, ingest, marts, users
+from shoptrail.streaming import activity, alerts, ingest, live_tables, marts, users
 
 
 def stream_stg_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +83,16 @@ def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, "shop_events", activity.stream_user_visits).read("user_visits")
 
 
+def stream_marts_from_topic(
+    spark: SparkSession, data_dir: str, backend: ModelBackend = StandInBackend()
+) -> DataFrame:
+    """Keep all nine live tables current from the topic, and total each by user or product."""
+    warehouse = Warehouse.temporary(spark)
+    messages = stream_table(warehouse, data_dir, "topic_messages")
+    live_tables.keep_live_tables(warehouse, messages, backend)
+    return live_tables.live_table_totals(warehouse)
+
+
 def _replay(
     spark: SparkSession,
     data_dir: str,

@@ -2,12 +2,13 @@
 
 from shoptrail.queries.dashboard_sql import KPI_SUMMARY
 from shoptrail.queries.intents_sql import STAND_IN_INTENT
-from shoptrail.queries.marts_sql import FCT_SESSIONS
+from shoptrail.queries.marts_sql import FCT_SESSIONS, FCT_USERS
 from shoptrail.queries.shared_sql import (
     EVENT_COLUMNS,
     LACKS_CRITICAL_KEY,
     MESSAGE_DOCUMENTS,
     REVENUE,
+    money,
     over_events,
 )
 
@@ -84,3 +85,30 @@ USER_VISITS = f"""
         FROM gaps
     )
     GROUP BY user_id, visit"""
+
+
+def _totals(
+    job: str, table: str, figure: str, revenue: str = "NULL", subject: str = "user_id"
+) -> str:
+    return f"""
+        SELECT 'stream_{job}' AS job, {subject} AS subject, count(*) AS row_count,
+            coalesce(sum(({figure})::BIGINT), 0)::BIGINT AS figure, {revenue}::DOUBLE AS revenue
+        FROM ({table}) GROUP BY subject"""
+
+
+_TOTALS_OF_EACH_JOB = [
+    _totals("dedup_events", UNIQUE_EVENTS, "event_type = 'purchase'"),
+    _totals("fct_sessions", FCT_SESSIONS, "total_events", money("session_revenue")),
+    _totals("fct_users", FCT_USERS, "total_sessions", money("lifetime_revenue")),
+    _totals("session_intent", SESSION_LABELS, "intent = 'ready_to_buy'"),
+    _totals("fast_purchase_alerts", FAST_PURCHASE_ALERTS, "total_events"),
+    _totals("user_bursts", USER_BURSTS, "event_rows"),
+    _totals("trending_products", TRENDING_PRODUCTS, "views", subject="product_id"),
+    _totals("cart_conversions", CART_CONVERSIONS, "converted"),
+    _totals("user_visits", USER_VISITS, "total_events", money("revenue")),
+]
+
+LIVE_TABLE_TOTALS = over_events(
+    f"SELECT * EXCLUDE (topic_partition, topic_offset), NULL AS loaded_at FROM ({STAGED_MESSAGES})",
+    " UNION ALL ".join(_TOTALS_OF_EACH_JOB),
+)

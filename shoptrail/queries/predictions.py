@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.learning import cart_purchase, intent_labels, recommendations, user_profiles
+from shoptrail.learning import cart_purchase, churn, intent_labels, recommendations, user_profiles
 from shoptrail.queries.inputs import events_of, intents_of, sessions_of
 
 
@@ -19,6 +19,11 @@ def predict_cart_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return cart_purchase.predict_cart_purchase(events_of(spark, data_dir))
 
 
+def predict_user_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each shopper's chance of staying away for the last two weeks, from the time before."""
+    return churn.predict_user_churn(events_of(spark, data_dir))
+
+
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the shoppers into five segments."""
     return user_profiles.segment_users(sessions_of(spark, data_dir))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.learning import cart_purchase, intent_labels, recommendations, user_profiles
+from shoptrail.learning import cart_purchase, churn, intent_labels, recommendations, user_profiles
 from shoptrail.operators.intents import INTENTS
 from shoptrail.operators.sessions import fct_sessions
 from shoptrail.queries import predictions
@@ -46,6 +46,11 @@ CART_SESSIONS = f"""
     FROM shop_events WHERE session_id IS NOT NULL AND user_id IS NOT NULL
     GROUP BY session_id, user_id HAVING first_cart_at IS NOT NULL"""
 
+CHURNED_USERS = f"""
+    SELECT user_id, max(event_timestamp) FILTER (event_timestamp < {CUTOFF}) AS last_event_at,
+        (max(event_timestamp) < {CUTOFF})::INT AS churned
+    FROM shop_events WHERE user_id IS NOT NULL GROUP BY user_id HAVING last_event_at IS NOT NULL"""
+
 USER_FEATURES = """
     SELECT user_id, ln(count(DISTINCT session_id)) AS log_sessions,
         ln(count(*) / count(DISTINCT session_id)) AS log_events,
@@ -110,6 +115,29 @@ def test_purchase_probability_without_training_data(spark):
     assert rows_of(result, "data_split", "purchase_probability") == [("test", 0.5)]
 
 
+def test_churn_probabilities_rank_and_add_up_well(spark, data_dir, large_dir):
+    result = predictions.predict_user_churn(spark, data_dir)
+    assert_matches_sql(result.drop("churn_probability"), data_dir, CHURNED_USERS)
+    users = result.toPandas()
+    chance, left = users["churn_probability"], users["churned"] == 1
+    assert chance.between(0, 1).all()
+    if data_dir == large_dir:
+        assert (chance.rank()[left].mean() - (left.sum() + 1) / 2) / (~left).sum() >= 0.8
+        assert chance.mean() == pytest.approx(left.mean(), abs=0.05)
+
+
+def test_churn_probabilities_do_not_depend_on_the_last_two_weeks(spark):
+    visits = [(str(user), day) for user in range(30) for day in range(user, 60, 3 + user)]
+
+    def predicted(until):
+        events = [
+            Event(user_id=u, event_timestamp=at(days=day)) for u, day in visits if day < until
+        ]
+        return rows_of(churn.predict_user_churn(events_frame(spark, events)).drop("churned"))
+
+    assert_same_rows(predicted(until=46), predicted(until=60))
+
+
 def test_segments_are_tight_and_all_in_use(spark, data_dir):
     result = predictions.segment_users(spark, data_dir)
     assert_matches_sql(result.drop("segment"), data_dir, USER_FEATURES)

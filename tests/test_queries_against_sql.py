@@ -101,6 +101,7 @@ IN_ANY_ORDER = {
     behaviour.abandoned_carts: behaviour_sql.ABANDONED_CARTS,
     behaviour.purchase_attribution: behaviour_sql.PURCHASE_ATTRIBUTION,
     behaviour.product_funnel: behaviour_sql.PRODUCT_FUNNEL,
+    behaviour.product_history: behaviour_sql.PRODUCT_HISTORY,
     behaviour.co_viewed_products: behaviour_sql.CO_VIEWED_PRODUCTS,
     live.stream_stg_events: live_sql.STAGED_MESSAGES,
     live.stream_dedup_events: live_sql.UNIQUE_EVENTS,
@@ -113,6 +114,7 @@ IN_ANY_ORDER = {
     live.stream_trending_products: live_sql.TRENDING_PRODUCTS,
     live.stream_cart_conversions: live_sql.CART_CONVERSIONS,
     live.stream_user_visits: live_sql.USER_VISITS,
+    live.stream_marts_from_topic: live_sql.LIVE_TABLE_TOTALS,
 }
 
 IN_ORDER = {

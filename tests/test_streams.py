@@ -13,7 +13,7 @@ from shoptrail.queries import ingestion_sql, live_sql, marts_sql
 from shoptrail.schemas import EVENTS
 from shoptrail.sources.replay import stream_table
 from shoptrail.sources.tables import scan_table
-from shoptrail.streaming import activity, alerts, history, ingest, marts, runner, users
+from shoptrail.streaming import activity, alerts, history, ingest, live_tables, marts, runner, users
 from tests.backends import RecordingBackend
 from tests.stops import stopped_after_writing
 from tests.support import (
@@ -85,6 +85,18 @@ def test_compaction_between_batches_changes_nothing(warehouse, awkward_dir, monk
     assert_matches_sql(warehouse.read(table), awkward_dir, statement)
 
 
+def test_all_live_tables_stop_and_resume_together(spark, warehouse, awkward_dir):
+    messages = stream_table(warehouse, awkward_dir, "topic_messages")
+    with stopped_after_writing("session_starts", times=2):
+        live_tables.keep_live_tables(warehouse, messages, StandInBackend())
+    assert spark.streams.active == []
+    live_tables.keep_live_tables(warehouse, messages, StandInBackend())
+    totals = live_tables.live_table_totals(warehouse)
+    assert_matches_sql(totals, awkward_dir, live_sql.LIVE_TABLE_TOTALS)
+    unreadable = duck(awkward_dir).sql(ingestion_sql.REJECTED_MESSAGES).fetchall()
+    assert warehouse.read("live_quarantine").count() == len(unreadable)
+
+
 def test_every_message_lands_once_in_one_of_two_tables(spark, warehouse, awkward_dir):
     stream = stream_table(warehouse, awkward_dir, "topic_messages")
     with stopped_after_writing("quarantine", times=2):
