@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            # Hundreds of tiny state stores would each reserve megabytes of disk.
+            "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
             # A zone whose clocks change within the data, which no result may notice.
             "spark.sql.session.timeZone": "America/New_York",
         },
