@@ -32,7 +32,7 @@ MAX_BROADCAST_WORDS = 1 << 19
 _RANK_BUCKETS = 1 << 14
 # Longer words are first cut wherever no token could span the cut.
 _LONG_WORD_BYTES = 256
-_WORDS_AT_ONCE = 1 << 21
+_WORDS_AT_ONCE = 1 << 19
 
 _RankOf = Callable[[Column], Column]
 
@@ -226,3 +226,4 @@ def _look_up(lexicon: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[
                     "rare": as_lists(words.take(missed), misses),
                 }
             )
+        pa.default_memory_pool().release_unused()
