@@ -27,6 +27,8 @@ def bounded(
         first_rows = run_starts(offsets(sizes)[:-1] // max_bytes)
         for start, stop in zip(first_rows, [*first_rows[1:], len(batch)]):
             yield batch.slice(start, stop - start)
+        # Arrow's allocator would hold on to its peak, on top of what NumPy needs next.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets(sizes: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -30,6 +31,7 @@ from shoptrail.llm.batches import (
     mix,
     owners,
     places,
+    run_starts,
     split_words,
     sum_runs,
 )
@@ -50,8 +52,8 @@ MAX_BROADCAST_WINDOWS = 1 << 20
 _SHARD_BYTES = 3
 _PASSES = 2
 _STEPS_PER_PASS = 256
-_TEXT_AT_ONCE = 5 * MEGABYTE
-_WINDOWS_AT_ONCE = 6 * MEGABYTE
+_TEXT_AT_ONCE = 4 * MEGABYTE
+_WINDOWS_AT_ONCE = 1 << 18
 _PARTLY_SCORED = """
     doc_id bigint, held_out boolean, words bigint, bytes bigint, known_words double,
     word_price double, window_price double, word array<string>, window array<bigint>"""
@@ -151,27 +153,27 @@ def score_documents(
 def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words and of windows. The row with neither counts the ends."""
 
-    def rows(seen: np.ndarray, held_out: bool, **unit: pa.Array) -> pa.RecordBatch:
-        blank = {
-            "word": pa.nulls(len(seen), pa.string()), "window": pa.nulls(len(seen), pa.int64())
-        }
+    def rows(seen: np.ndarray, held_out: bool, **unit: object) -> pa.RecordBatch:
+        size = len(seen)
+        blank = {"word": pa.nulls(size, pa.string()), "window": pa.nulls(size, pa.int64())}
         return pa.record_batch(blank | unit | {"seen": seen, "learned": seen * (not held_out)})
 
-    for batch in batches:
-        for held_out in (False, True):
-            alike = batch.filter(pc.equal(batch["held_out"], held_out))
-            for part in bounded([alike], _TEXT_AT_ONCE):
-                words = split_words(pc.ascii_lower(part["text"]))
-                yield rows(np.array([len(part)]), held_out)
-                distinct, seen = words.flatten().value_counts().flatten()
-                yield rows(seen.to_numpy(), held_out, word=distinct)
-                for windows, _ in byte_windows(words, _WINDOWS_AT_ONCE):
-                    distinct, seen = _cut_to(order, windows).value_counts().flatten()
-                    yield rows(seen.to_numpy(), held_out, window=distinct)
+    for batch in bounded(batches, _TEXT_AT_ONCE):
+        for held_out in batch["held_out"].unique().to_pylist():
+            texts = batch["text"].filter(pc.equal(batch["held_out"], held_out))
+            words = split_words(pc.ascii_lower(texts))
+            yield rows(np.array([len(texts)]), held_out)
+            distinct, seen = words.flatten().value_counts().flatten()
+            yield rows(seen.to_numpy(), held_out, word=distinct)
+            windows = np.concatenate([some for some, _ in _windows(order, words)])
+            windows.sort()
+            first = run_starts(windows)
+            yield rows(np.diff(first, append=len(windows)), held_out, window=windows[first])
 
 
-def _cut_to(order: int, windows: np.ndarray) -> pa.Array:
-    return pa.array(last_bytes(windows, order + 1).view(np.int64))
+def _windows(order: int, words: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for windows, sizes in byte_windows(words, _WINDOWS_AT_ONCE):
+        yield last_bytes(windows, order + 1).view(np.int64), sizes
 
 
 def _price_windows(windows: DataFrame, order: int, windows_per_shard: int) -> DataFrame:
@@ -206,8 +208,10 @@ def _price_windows(windows: DataFrame, order: int, windows_per_shard: int) -> Da
         return pa.table({"cell": used, "value": mixer.state[used], "usage": mixer.usage[used]})
 
     def price(shard: pa.Table) -> pa.Table:
-        own = _counts_of(shard)
-        bits = Mixer(order + 1, state).bits(consult(own.windows, sources(own), leave_one_out=False))
+        own, mixer = _counts_of(shard), Mixer(order + 1, state)
+        decisions = consult(own.windows, sources(own), leave_one_out=False)
+        steps = np.array_split(np.arange(len(shard)), _STEPS_PER_PASS)
+        bits = np.concatenate([mixer.bits(decisions.take(step)) for step in steps])
         return shard.select(["window", "seen"]).append_column("price", [bits])
 
     state, training_shards = Mixer(order + 1).state, in_shards(learned)
@@ -240,24 +244,22 @@ def _score_frequent(
     order: int, word_prices: Broadcast, window_prices: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Add up each text's frequent units, and list the others."""
-
-    def look_up(units: pa.Array, sizes: np.ndarray, table: Broadcast) -> tuple:
-        frequent, prices = table.value
-        found = pc.index_in(units, frequent).fill_null(-1).to_numpy()
-        missed = np.flatnonzero(found < 0)
-        misses = np.diff(np.searchsorted(missed, np.cumsum(sizes)), prepend=0)
-        return prices[found], units.take(missed), misses
+    frequent_words, word_table = word_prices.value
+    frequent_windows, window_table = window_prices.value
+    window_index = pd.Index(frequent_windows.to_numpy())
 
     for batch in bounded(batches, _TEXT_AT_ONCE):
         words = split_words(pc.ascii_lower(batch["text"]))
         counts = lengths(words)
-        word_price, rare_words, word_misses = look_up(words.flatten(), counts, word_prices)
+        place = pc.index_in(words.flatten(), frequent_words).fill_null(-1).to_numpy()
+        word_price, rare_words = word_table[place], words.flatten().filter(place < 0)
+        word_misses = sum_runs(place < 0, counts).astype(np.int64)
         bits, size, window_misses, rare_windows = 0, 0, 0, []
-        for windows, sizes in byte_windows(words, _WINDOWS_AT_ONCE):
-            price, rare, misses = look_up(_cut_to(order, windows), sizes, window_prices)
-            bits, size = bits + sum_runs(price, sizes), size + sizes
-            window_misses = window_misses + misses
-            rare_windows.append(rare)
+        for windows, sizes in _windows(order, words):
+            place = window_index.get_indexer(windows)
+            bits, size = bits + sum_runs(window_table[place], sizes), size + sizes
+            window_misses = window_misses + sum_runs(place < 0, sizes).astype(np.int64)
+            rare_windows.append(windows[place < 0])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -268,6 +270,6 @@ def _score_frequent(
                 "word_price": sum_runs(word_price, counts),
                 "window_price": bits,
                 "word": as_lists(rare_words, word_misses),
-                "window": as_lists(pa.concat_arrays(rare_windows), window_misses),
+                "window": as_lists(np.concatenate(rare_windows), window_misses),
             }
         )
