@@ -56,7 +56,12 @@ _JSON_TYPES = {
     "ARRAY": "array",
 }
 _OPENINGS = {
-    "{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
 }
 
 

@@ -8,13 +8,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.clock import seconds_crossed
 from shoptrail.functions.documents import has_key, json_exact_text, json_string
 from shoptrail.functions.events import known
 from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.functions.text import pass_or_fail
 from shoptrail.operators.intents import UNCLASSIFIED
 from shoptrail.operators.relational import union_all
-from shoptrail.operators.staging import parse_raw
+from shoptrail.operators.staging import event_fields, is_event, parse_raw
+from shoptrail.schemas import SESSION_KEY
 
 CRITICAL_KEYS = ("event_type", "session_id")
 
@@ -95,17 +97,21 @@ def check_unclassified_intents(
     return _outcomes(intents, {check: F.count_if(F.col("intent") == UNCLASSIFIED)})
 
 
-def run_checks(raw: DataFrame, sessions: DataFrame, intents: DataFrame) -> DataFrame:
-    """One row for each of the four checks. The two on the raw table share one pass over it."""
+def run_checks(raw: DataFrame, sessions: DataFrame | None, intents: DataFrame) -> DataFrame:
+    """One row for each of the four checks, with a single pass over the raw table.
+
+    Without ``sessions``, the durations are those of the raw table's own events.
+    """
     on_raw = {
         NULL_CRITICAL_FIELDS: sum_or_zero("lacking"),
         DUPLICATE_EVENTS: F.count_if(F.col("deliveries") > 1),
     }
-    return union_all(
-        _outcomes(_per_event_id(raw), on_raw),
-        check_negative_duration(sessions),
-        check_unclassified_intents(intents),
-    )
+    if sessions is None:
+        on_raw[NEGATIVE_DURATION] = F.count_if(F.col("duration") < 0)
+        first_three = [_outcomes(_per_event_id_and_session(raw), on_raw)]
+    else:
+        first_three = [_outcomes(_per_event_id(raw), on_raw), check_negative_duration(sessions)]
+    return union_all(*first_three, check_unclassified_intents(intents))
 
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
@@ -168,11 +174,37 @@ def _per_event_id(raw: DataFrame) -> DataFrame:
     """Raw rows, and those lacking a critical key, per JSON value of event_id."""
     return (
         parse_raw(raw, ["event_id", *CRITICAL_KEYS])
-        .groupBy(json_exact_text("event_id"), has_key("event_id"), json_string("event_id").isNull())
+        .groupBy(*_event_id_value())
         .agg(F.count("*").alias("deliveries"), F.count_if(lacks_critical_key()).alias("lacking"))
     )
 
 
+def _per_event_id_and_session(raw: DataFrame) -> DataFrame:
+    """The rows of ``_per_event_id``, and one with the ``duration`` of each session."""
+    session = F.when(is_event(), F.array(*map(json_exact_text, SESSION_KEY)))
+    documents = parse_raw(raw, ["event_id", "event_type", *SESSION_KEY, "timestamp"]).select(
+        F.struct(*_event_id_value()).alias("id"),
+        lacks_critical_key().alias("lacks"),
+        session.alias("session"),
+        event_fields()["event_timestamp"].alias("time"),
+    )
+    blank = F.lit(None)
+    both = F.stack(F.lit(2), "id", "lacks", blank, blank, blank, blank, "session", "time")
+    return (
+        documents.select(both.alias(*documents.columns))
+        .groupBy("id", "session")
+        .agg(
+            F.count("id").alias("deliveries"),
+            F.count_if("lacks").alias("lacking"),
+            seconds_crossed(F.min("time"), F.max("time")).alias("duration"),
+        )
+    )
+
+
+def _event_id_value() -> list[Column]:
+    return [json_exact_text("event_id"), has_key("event_id"), json_string("event_id").isNull()]
+
+
 def _outcomes(rows: DataFrame, violations: dict[Check, Column]) -> DataFrame:
     """One row per check, from the aggregate over ``rows`` that counts its violations."""
     outcomes = F.array(*(check.outcome(count) for check, count in violations.items()))

@@ -58,13 +58,16 @@ def quality_report(
 ) -> DataFrame:
     """Run the four checks, have the failures explained and append all to the quality log.
 
-    It reads raw_events, fct_sessions and session_intent. A failed check raises no error.
+    It reads raw_events, session_intent and, if one is stored, fct_sessions. A failed check raises
+    no error.
     """
     log = warehouse.table("data_quality_log")
     run_id = run_id or new_load_id()
     if not log.has_load(run_id):
-        checked = map(warehouse.read, ("raw_events", "fct_sessions", "session_intent"))
+        raw, intents = warehouse.read("raw_events"), warehouse.read("session_intent")
+        mart = warehouse.table("fct_sessions")
+        sessions = mart.read() if mart.loads() else None
         with scratch.scope(warehouse.spark):
-            outcomes = scratch.save(run_checks(*checked))
+            outcomes = scratch.save(run_checks(raw, sessions, intents))
             log.append(explain_quality_failures(outcomes, backend), run_id)
     return log.read_loads(run_id)

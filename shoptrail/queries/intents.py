@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.enrichment import prompts
 from shoptrail.enrichment.backends import ModelBackend, StandInBackend
+from shoptrail.functions.clock import epoch_micros, utc_now
 from shoptrail.operators import intents
 from shoptrail.plans import labelling
 from shoptrail.queries.inputs import events_of, intents_of, sessions_of
@@ -37,11 +38,13 @@ def parse_intent_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_intent_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the parsed replies to a copy of the intent log, and return it without write times."""
+    """Append the parsed replies to a copy of the intent log, and mark what was stamped just now."""
     log = _warehouse_with_log(spark, data_dir).table("session_intent")
     labels = parse_intent_replies(spark, data_dir)
+    began = spark.range(1).select(epoch_micros(utc_now())).first()[0]
     log.append(labels.withColumn("user_id", F.lit(None).cast("string")))
-    return log.read().select("session_id", "intent", "reasoning")
+    stamped_now = epoch_micros(F.col("classified_at")).between(began, epoch_micros(utc_now()))
+    return log.read().select("session_id", "intent", "reasoning", stamped_now.alias("stamped_now"))
 
 
 def classify_intent(

@@ -49,8 +49,8 @@ PARSED_REPLIES = f"""
     FROM ({with_fields(_STRIPPED_REPLIES, "stripped")})"""
 
 LOG_WITH_REPLIES = f"""
-    SELECT session_id, intent, reasoning FROM session_intent
-    UNION ALL SELECT session_id, intent, reasoning FROM ({PARSED_REPLIES})"""
+    SELECT session_id, intent, reasoning, false AS stamped_now FROM session_intent
+    UNION ALL SELECT session_id, intent, reasoning, true FROM ({PARSED_REPLIES})"""
 
 CURRENT_INTENTS = f"""
     SELECT DISTINCT ON (session_id) *

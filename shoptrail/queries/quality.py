@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.enrichment import asking
 from shoptrail.enrichment.backends import ModelBackend, StandInBackend
 from shoptrail.operators import audits, checks
-from shoptrail.operators.sessions import fct_sessions
-from shoptrail.operators.staging import stg_events
 from shoptrail.plans import models, monitoring
 from shoptrail.queries.inputs import events_of, intents_of, sessions_of, warehouse_of
 from shoptrail.sources import scratch
@@ -40,8 +38,7 @@ def explain_quality_failures(
     spark: SparkSession, data_dir: str, backend: ModelBackend = StandInBackend()
 ) -> DataFrame:
     """Run the four checks and have the failures explained, without logging anything."""
-    raw = _raw(spark, data_dir)
-    outcomes = checks.run_checks(raw, fct_sessions(stg_events(raw)), intents_of(spark, data_dir))
+    outcomes = checks.run_checks(_raw(spark, data_dir), None, intents_of(spark, data_dir))
     return asking.explain_quality_failures(scratch.save(outcomes), backend)
 
 
@@ -50,7 +47,6 @@ def quality_report(
 ) -> DataFrame:
     """Run the four checks into a new quality log, and return the logged outcomes."""
     warehouse = Warehouse.temporary(spark).link_sources(data_dir, "raw_events", "session_intent")
-    models.build_models(warehouse, "view")
     return monitoring.quality_report(warehouse, backend).select(
         "check_name", "status", "violations", "details", "ai_explanation"
     )
