@@ -1,4 +1,4 @@
-"""Labelled findings to start from, for those who have not yet reviewed any of their own.
+"""Labelled findings to start from, for those who have not yet labelled any of their own.
 
 Every value is made up by a seeded random generator in the shape of a real one. None is a working
 credential.

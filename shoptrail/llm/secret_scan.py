@@ -50,7 +50,7 @@ class SecretScanner:
 def fit_scanner(findings: DataFrame, dictionary: Collection[str] = DICTIONARY) -> SecretScanner:
     """Learn from rows of ``value``, ``before``, ``after``, ``path`` and a boolean ``is_secret``.
 
-    These can be ``starter_findings``, reviewed results of ``find_secrets``, or both. Null texts
+    These can be ``starter_findings``, labelled results of ``find_secrets``, or both. Null texts
     count as empty, and rows without a label are ignored.
     """
     parts = (F.coalesce(n, F.lit("")).alias(n) for n in ("value", "before", "after", "path"))
