@@ -24,7 +24,7 @@ def solve(constants: DataFrame, terms: DataFrame, tolerance: float) -> DataFrame
 
     This is Jacobi iteration with the extrapolation of Anderson (1965): each guess is the mix of the
     last results whose residuals cancel best. In the norm of the traffic that never makes the
-    residual grow. Only their inner products come to the driver. Iteration goes on until no residual
+    residual grow. Only their inner products are collected. Iteration goes on until no residual
     exceeds ``tolerance``, and each saved state replaces the one before.
     """
     equations = _shorten_chains(
