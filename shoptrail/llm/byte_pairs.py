@@ -7,8 +7,7 @@ before its own parts. Special tokens are not recognised; their spellings are ord
 from __future__ import annotations
 
 import base64
-import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 from pathlib import Path
 
@@ -19,23 +18,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.expressions import indices, let, literal
+from shoptrail.functions.expressions import let, literal
 from shoptrail.llm.batches import as_lists, lengths, offsets, run_starts
 from shoptrail.llm.documents import whole_text
 from shoptrail.llm.frequency import MAX_FREQUENT_WORD_BYTES, frequency_floor
+from shoptrail.llm.merges import merge_words
 from shoptrail.llm.split_pattern import SPLIT_PATTERN, for_spark
 from shoptrail.sources import scratch
 
 MAX_BROADCAST_WORDS = 1 << 19
 
-# Spark searches a map entry by entry, so the rank map is an array of this many small ones.
-_RANK_BUCKETS = 1 << 14
-# Longer words are first cut wherever no token could span the cut.
-_LONG_WORD_BYTES = 256
 _WORDS_AT_ONCE = 1 << 19
 
-_RankOf = Callable[[Column], Column]
-
 
 class BytePairCodec:
     """The encoder and decoder for a map from byte strings to ranks, which are also their ids."""
@@ -92,23 +86,7 @@ class BytePairCodec:
 
     def encode_words(self, words: Column) -> Column:
         """The ids of each word in an array. A word is merged as a whole, without being split."""
-        buckets: list[dict[str, int]] = [{} for _ in range(_RANK_BUCKETS)]
-        for token, rank in self._ranks.items():
-            piece = token.hex().upper()
-            buckets[zlib.crc32(piece.encode()) % _RANK_BUCKETS][piece] = rank
-        longest = max(map(len, self._ranks))
-
-        def encode_with(rank_map: Column) -> Column:
-            def rank_of(piece: Column) -> Column:
-                return let(piece, lambda key: rank_map[F.crc32(key) % _RANK_BUCKETS][key])
-
-            def encode_word(data: Column) -> Column:
-                parts = _independent_parts(data, rank_of, longest)
-                return F.flatten(F.transform(parts, lambda part: _merge_all(part, rank_of)))
-
-            return F.transform(words.cast("array<binary>"), encode_word)
-
-        return let(literal(buckets, "array<map<string,int>>"), encode_with)
+        return merge_words(words, self._ranks)
 
     def decode(self, ids: Column) -> Column:
         """The bytes of an array of ids. Null stays null, and ids without a token add nothing."""
@@ -117,92 +95,8 @@ class BytePairCodec:
             pieces[rank] = base64.b64encode(token).decode()
         # Only strings can be joined in one go. The casts leave the bytes as they are.
         table = literal(pieces, "array<binary>").cast("array<string>")
-        return F.array_join(F.transform(ids, lambda each: F.get(table, each)), "").cast("binary")
-
-
-def _merge_all(data: Column, rank_of: _RankOf) -> Column:
-    """The ids of some bytes: a fold that merges the best-ranked pair until none has a rank.
-
-    The state holds the ``pieces`` in hexadecimal, the ``ranks`` of each piece joined to the next,
-    and the ``best`` of these.
-    """
-
-    def state_of(pieces: Column, rank_at: Callable[[Column, Column], Column]) -> Column:
-        def ranked(bound: Column) -> Column:
-            ranks = F.transform(
-                bound, lambda own, i: rank_at(i, F.concat(own, F.get(bound, i + 1)))
-            )
-            return let(
-                ranks,
-                lambda r: F.struct(
-                    bound.alias("pieces"), r.alias("ranks"), F.array_min(r).alias("best")
-                ),
-            )
-
-        return let(pieces, ranked)
-
-    def merge_best(state: Column, _: Column) -> Column:
-        pieces, ranks, best = state["pieces"], state["ranks"], state["best"]
-        # All occurrences merge in one step. Reading from the left, each L takes the next piece.
-        wishes = F.array_join(
-            F.transform(ranks, lambda r: F.when(r == best, "L").otherwise("-")), ""
-        )
-        roles = F.replace(F.replace(wishes, F.lit("LL"), F.lit("LR")), F.lit("L-"), F.lit("LR"))
-
-        def merged(role: Column) -> Column:
-            def plays(i: Column, letter: bytes) -> Column:
-                return F.substring(role, i + 1, 1) == F.lit(letter)
-
-            def rebuilt(starts: Column) -> Column:
-                def piece(i: Column) -> Column:
-                    joined = F.concat(pieces[i], pieces[i + 1])
-                    return F.when(plays(i, b"L"), joined).otherwise(pieces[i])
-
-                def rank_at(j: Column, pair: Column) -> Column:
-                    unchanged = F.substring(role, starts[j] + 1, 2) == F.lit(b"--")
-                    return F.when(unchanged, ranks[starts[j]]).otherwise(rank_of(pair))
-
-                return state_of(F.transform(starts, piece), rank_at)
-
-            return let(F.filter(indices(F.size(pieces)), lambda i: ~plays(i, b"R")), rebuilt)
-
-        return F.when(best.isNull(), state).otherwise(let(roles.cast("binary"), merged))
-
-    each_byte = indices(F.length(data))
-    single = F.transform(each_byte, lambda i: F.hex(F.substring(data, i + 1, 1)))
-    start = state_of(single, lambda _, pair: rank_of(pair))
-    return F.aggregate(
-        each_byte, start, merge_best, lambda end: F.transform(end["pieces"], rank_of)
-    )
-
-
-def _independent_parts(data: Column, rank_of: _RankOf, longest: int) -> Column:
-    """Cut a long word where no token spans the cut, since a merge costs a pass over its part."""
-    size = F.length(data)
-
-    def reach(start: Column) -> Column:
-        def is_token(length: Column) -> Column:
-            return rank_of(F.hex(F.substring(data, start + 1, length))).isNotNull()
-
-        possible = F.sequence(F.lit(1), F.least(F.lit(longest), size - start))
-        return start + F.array_max(F.filter(possible, is_token))
-
-    def free_starts(ends: Column) -> Column:
-        def is_free(i: Column) -> Column:
-            return ~F.exists(
-                indices(F.least(F.lit(longest), i)), lambda back: ends[i - 1 - back] > i
-            )
-
-        return F.filter(indices(size), is_free)
-
-    def cut_at(starts: Column) -> Column:
-        return F.transform(
-            starts,
-            lambda i, n: F.substring(data, i + 1, F.coalesce(F.get(starts, n + 1), size) - i),
-        )
-
-    parts = let(let(F.transform(indices(size), reach), free_starts), cut_at)
-    return F.when(size > _LONG_WORD_BYTES, parts).otherwise(F.array(data))
+        chosen = let(table, lambda bound: F.transform(ids, lambda each: F.get(bound, each)))
+        return F.array_join(chosen, "").cast("binary")
 
 
 def _look_up(lexicon: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

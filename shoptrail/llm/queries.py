@@ -97,6 +97,6 @@ def byte_pair_round_trip(
     return codec.encode(read_spread(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )

@@ -58,6 +58,7 @@ def test_odd_rows_with_few_words_broadcast(spark, codec, expected_ids, max_broad
         "".join(draw.choices(ascii_lowercase, k=5000)),
         prose(0, 1000).replace(" ", ""),
         "a" * 20_001 + " " * 5000 + "." * 777,
+        "b" + "a" * 1000 + " !" + "-" * 901,
         prose(1, 5000),
     ]
     rows = [*enumerate(texts), (None, "no id"), (4, "one")]
