@@ -35,12 +35,12 @@ from shoptrail.llm.documents import (
     whole_text,
 )
 from shoptrail.operators.graph import connected_components, spanning_stars
-from shoptrail.operators.relational import join_on_keys, union_all
+from shoptrail.operators.relational import join_on_keys
 from shoptrail.operators.skew import HotKeys, salted_join
 from shoptrail.sources import scratch
 
 # What a node adds to a block besides its shingles. It bounds the nodes of a block of short texts.
-_NODE_LOAD = 512
+_NODE_LOAD = 4096
 # The cells of the matrix of nodes by shingles that a tile holds at a time.
 _MATRIX_CELLS = 1 << 22
 _ROUNDING = 1e-9
@@ -108,11 +108,12 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     entries = _labelled(entries, classes)
     mixed = (
         entries.groupBy("bucket", "label")
-        .agg(_rows(), _load().alias("load"))
+        .agg(_rows(), _load().alias("load"), F.min("shingles").alias("fewest_shingles"))
         .groupBy("bucket")
         .agg(
             F.max_by("label", F.struct("rows", -F.col("label"))).alias("main_label"),
             (F.sum("load") > similarity.block_shingles).alias("crowded"),
+            F.min("fewest_shingles").alias("fewest_shingles"),
             F.count("*").alias("labels"),
         )
         .where(F.col("labels") > 1)
@@ -185,22 +186,24 @@ def _star_tiles(entries: DataFrame) -> DataFrame:
 def _without_loners(entries: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
     """Take out of crowded buckets the nodes that provably have no link there.
 
-    A passage that many documents share fills buckets with documents that are otherwise unalike. A
-    link needs the threshold's share of a node's shingles to occur in some other node, and counting
-    that takes one pass however large the crowd is.
+    A passage that many documents share fills buckets with documents that are otherwise unalike, and
+    so do copies with a few edits too many. A node can overlap another only in the shingles that are
+    not its own alone, and counting those takes one pass however large the crowd is. If they fall
+    short even with the bucket's smallest bag for a partner, they fall short with every other.
     """
-    crowd = bags.join(entries.where("crowded"), "node", "semi")
-    loners = (
-        crowd.select("node", F.size("bag").alias("size"), F.explode("bag").alias("shingle"))
+    own = (
+        bags.join(entries.where("crowded"), "node", "semi")
+        .select("node", F.explode("bag").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.max("node").alias("node"), F.max("size").alias("size"), _rows())
+        .agg(F.max("node").alias("node"), _rows())
         .where(F.col("rows") == 1)
-        .groupBy("node", "size")
-        .agg(_rows())
-        .where(1 - F.col("rows") / F.col("size") < similarity.threshold - _ROUNDING)
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
     )
-    remaining = entries.where("crowded").join(loners, "node", "anti")
-    return union_all(entries.where(~F.col("crowded")), remaining)
+    overlap = F.col("shingles") - F.coalesce("own", F.lit(0))
+    union = F.col("shingles") + F.greatest("fewest_shingles", overlap) - overlap
+    may_link = ~F.col("crowded") | (overlap / union >= similarity.threshold - _ROUNDING)
+    return entries.join(own, "node", "left").where(may_link).drop("own")
 
 
 def _block_tiles(entries: DataFrame, similarity: Similarity) -> DataFrame:
