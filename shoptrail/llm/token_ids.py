@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +18,9 @@ from shoptrail.llm.frequency import MAX_FREQUENT_WORD_BYTES
 REMEMBERED_WORDS = 1 << 20
 
 _IDS = pa.list_(pa.uint32())
-_STRINGS_AT_ONCE = 2048
+_WORDS_AT_ONCE = 256
+# No word holds white space, so this can become a token of its own.
+_SEPARATOR = "\n"
 _SPACING_PROBE = " It's two\twords,\r\n\n1  more. "
 
 
@@ -52,21 +54,31 @@ def _start(definition: str) -> dict:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole, by_word = (
+    whole, in_words = (
         _encode_each(tokenizer, pa.array(parts)).flatten()
         for parts in ([_SPACING_PROBE], _SPACING_PROBE.split())
     )
+    if by_word := whole == in_words:
+        tokenizer.add_special_tokens([_SEPARATOR])
     nothing = pa.array([], pa.string()), pa.array([], _IDS)
-    return {"tokenizer": tokenizer, "by_word": whole == by_word, "remembered": nothing}
+    return {"tokenizer": tokenizer, "by_word": by_word, "remembered": nothing}
 
 
-def _encode_each(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
-    parts = [pa.array([], _IDS)]
-    for start in range(0, len(strings), _STRINGS_AT_ONCE):
-        some = strings.slice(start, _STRINGS_AT_ONCE).to_pylist()
-        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-    return pa.concat_arrays(parts)
+def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    return pa.array([_encode(tokenizer, text.as_py()) for text in texts], _IDS)
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.ListArray]:
+    """Encode many words as one text, which costs less than a call each, and part them again."""
+    for start in range(0, len(words), _WORDS_AT_ONCE):
+        some = words.slice(start, _WORDS_AT_ONCE).to_pylist()
+        ids = _encode(tokenizer, _SEPARATOR.join([*some, ""]))
+        is_end = ids == tokenizer.token_to_id(_SEPARATOR)
+        yield as_lists(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
 
 
 def _recall(memory: dict, words: pa.Array) -> pa.ListArray:
@@ -78,8 +90,8 @@ def _recall(memory: dict, words: pa.Array) -> pa.ListArray:
     source[asked_as[is_asked]] = np.flatnonzero(is_asked)
     is_new = source < 0
     source[is_new] = len(old_words) + np.arange(is_new.sum())
-    new_ids = _encode_each(memory["tokenizer"], words.filter(is_new))
-    ids = pa.concat_arrays([old_ids, new_ids]).take(source)
+    new_ids = _encode_words(memory["tokenizer"], words.filter(is_new))
+    ids = pa.concat_arrays([old_ids, *new_ids]).take(source)
 
     is_short = pc.binary_length(words).to_numpy() <= MAX_FREQUENT_WORD_BYTES
     memory["remembered"] = tuple(
