@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,12 +25,22 @@ def bounded(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that none holds more than ``max_bytes`` of ``text`` beyond its last row."""
     for batch in batches:
+        release_memory()
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + bytes_per_row
         first_rows = run_starts(offsets(sizes)[:-1] // max_bytes)
         for start, stop in zip(first_rows, [*first_rows[1:], len(batch)]):
             yield batch.slice(start, stop - start)
-        # Arrow's allocator would hold on to its peak, on top of what NumPy needs next.
-        pa.default_memory_pool().release_unused()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A worker serves task after task, and Arrow's allocator and NumPy's would each keep their peak.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def offsets(sizes: np.ndarray) -> np.ndarray:
@@ -83,7 +95,7 @@ def split_words(texts: pa.Array) -> pa.ListArray:
 
 def hash_strings(strings: pa.StringArray) -> np.ndarray:
     """A 64-bit hash of all the bytes of each string. None may be empty."""
-    data, bounds = _bytes_of(strings)
+    data, bounds = bytes_of(strings)
     sizes = np.diff(bounds)
     chunks = -(-sizes // _WINDOW_BYTES)
     skipped = places(chunks) * _WINDOW_BYTES
@@ -104,7 +116,7 @@ def byte_windows(words: pa.ListArray, at_once: int) -> Iterator[tuple[np.ndarray
     """
     lead = _WINDOW_BYTES - 1
     spelt = pc.binary_join_element_wise(_END_MARK * lead, pc.binary_join(words, " "), _END_MARK, "")
-    data, bounds = _bytes_of(spelt)
+    data, bounds = bytes_of(spelt)
     windows = _windows_over(data)
     for start in range(0, len(windows), at_once):
         part = windows[start : start + at_once].astype(np.uint64)
@@ -126,7 +138,7 @@ def sum_runs(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _bytes_of(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+def bytes_of(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings, and the offsets of each into them."""
     _, offset_buffer, data = strings.buffers()
     bounds = np.frombuffer(offset_buffer, np.int32, len(strings) + 1, 4 * strings.offset)

@@ -39,7 +39,7 @@ def cut_pieces(
     encode = text_encoder(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, 8 * MEGABYTE):
+        for batch in bounded(batches, 4 * MEGABYTE):
             encoded = encode(batch["text"])
             sizes = lengths(encoded) + 1
             ids = np.insert(encoded.flatten().to_numpy(), offsets(sizes - 1)[1:], end_id)
