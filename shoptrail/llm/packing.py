@@ -15,16 +15,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.llm.batches import MEGABYTE, bounded, lengths, offsets, owners, places
+from shoptrail.llm.batches import (
+    MEGABYTE,
+    bounded,
+    lengths,
+    offsets,
+    owners,
+    places,
+    release_memory,
+)
 from shoptrail.llm.documents import whole_text
 from shoptrail.llm.token_ids import text_encoder
 from shoptrail.operators.skew import SALT, HotKeys
+from shoptrail.session import settings
 from shoptrail.sources import scratch
 
 SEQUENCE_TOKENS = 2048
 PIECES_PER_SHARD = 16_384
 
 _ID_TYPE = np.dtype("<u4")
+# Workers that hold a tokenizer should not also hold two batches of the default 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7600k"}
 
 
 def cut_pieces(
@@ -73,7 +84,8 @@ def place_pieces(
     hash into shards of about ``pieces_per_shard``, which are packed independently. Each shard sees
     the same mix of lengths, so little is lost against packing all at once. No pieces give no rows.
     """
-    pieces = scratch.save(pieces.drop("sequence_id", "offset"))
+    with settings(pieces.sparkSession, _SMALL_BATCHES):
+        pieces = scratch.save(pieces.drop("sequence_id", "offset"))
     shards = max(1, math.ceil(pieces.count() / pieces_per_shard))
     dealt = pieces.withColumn(
         "_shard", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards))
@@ -85,6 +97,7 @@ def place_pieces(
         dealt = dealt.withColumn("_shard", F.col("_shard") + F.col(SALT) * shards).drop(SALT)
 
     def pack(shard: pa.Table) -> pa.Table:
+        release_memory()
         length = shard["length"].to_numpy()
         ties = (shard[name].fill_null(0).to_numpy() for name in ("piece", "doc_id"))
         order = np.lexsort((*ties, -length))
