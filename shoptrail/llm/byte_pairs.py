@@ -7,7 +7,7 @@ before its own parts. Special tokens are not recognised; their spellings are ord
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from pathlib import Path
 
@@ -19,16 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.expressions import let, literal
-from shoptrail.llm.batches import as_lists, lengths, offsets, run_starts
+from shoptrail.llm.batches import MEGABYTE, as_lists, bounded, bytes_of, lengths, offsets
 from shoptrail.llm.documents import whole_text
 from shoptrail.llm.frequency import MAX_FREQUENT_WORD_BYTES, frequency_floor
-from shoptrail.llm.merges import merge_words
-from shoptrail.llm.split_pattern import SPLIT_PATTERN, for_spark
+from shoptrail.llm.merges import merge_all
+from shoptrail.llm.splitting import SPLIT_PATTERN, splitter
 from shoptrail.sources import scratch
 
 MAX_BROADCAST_WORDS = 1 << 19
 
-_WORDS_AT_ONCE = 1 << 19
+_TEXT_AT_ONCE = 5 * MEGABYTE
+
+_Split = Callable[[pa.Array], pa.ListArray]
 
 
 class BytePairCodec:
@@ -38,7 +40,8 @@ class BytePairCodec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary must hold all 256 single bytes.")
         self._ranks = ranks
-        self._pattern = for_spark(pattern)
+        self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
+        self._split = splitter(pattern)
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
@@ -56,14 +59,12 @@ class BytePairCodec:
         broadcast. The rare rest is merged where it occurs, which costs less than a join and leaves
         the texts unshuffled. The bound never changes a result.
         """
-        split = F.regexp_extract_all(whole_text(), F.lit(self._pattern), 0)
-        words = docs.select(F.col("doc_id").cast("bigint"), split.alias("words"))
-        # A plain explode would be given a filter that splits each text a second time.
+        texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         counts = scratch.save(
-            words.select(F.explode_outer("words").alias("word"))
+            texts.mapInArrow(partial(_count_words, self._split), "word string, count bigint")
             .where(F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES)
             .groupBy("word")
-            .count()
+            .agg(F.sum("count").alias("count"))
         )
         lexicon = (
             counts.where(F.col("count") >= frequency_floor(counts, "count", max_broadcast_words))
@@ -74,19 +75,26 @@ class BytePairCodec:
         shared = docs.sparkSession.sparkContext.broadcast(
             [column.combine_chunks() for column in lexicon.columns]
         )
-        looked_up = words.mapInArrow(
-            partial(_look_up, shared), "doc_id bigint, runs array<array<int>>, rare array<string>"
-        )
-        interleaved = F.zip_with(
-            "runs",
-            self.encode_words(F.col("rare")),
-            lambda run, ids: F.coalesce(F.concat(run, ids), run),
+        looked_up = texts.mapInArrow(
+            partial(_look_up, self._split, np.array(self._byte_ids, np.int32), shared),
+            "doc_id bigint, runs array<array<int>>, rare array<array<int>>",
         )
-        return looked_up.select("doc_id", F.flatten(interleaved).alias("ids"))
+        merged = F.array_append(merge_all(F.col("rare"), self._ranks), F.array().cast("array<int>"))
+        in_turn = F.flatten(F.zip_with("runs", merged, lambda run, ids: F.array(run, ids)))
+        return looked_up.select("doc_id", F.flatten(in_turn).alias("ids"))
 
     def encode_words(self, words: Column) -> Column:
-        """The ids of each word in an array. A word is merged as a whole, without being split."""
-        return merge_words(words, self._ranks)
+        """The ids of each word in an array. A word is merged as a whole, and may not be empty."""
+
+        def byte_array(table: Column, word: Column) -> Column:
+            characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+            return F.transform(characters, lambda character: table[F.ascii(character)])
+
+        byte_arrays = let(
+            literal(self._byte_ids, "array<int>"),
+            lambda table: F.transform(words, lambda word: byte_array(table, word)),
+        )
+        return merge_all(byte_arrays, self._ranks)
 
     def decode(self, ids: Column) -> Column:
         """The bytes of an array of ids. Null stays null, and ids without a token add nothing."""
@@ -99,25 +107,31 @@ class BytePairCodec:
         return F.array_join(chosen, "").cast("binary")
 
 
-def _look_up(lexicon: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's ``rare`` words, and the ``runs`` of known ids before, between and after them."""
+def _count_words(split: _Split, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches, _TEXT_AT_ONCE):
+        counted = split(batch["text"]).flatten().value_counts()
+        yield pa.record_batch(counted.flatten(), names=["word", "count"])
+
+
+def _look_up(
+    split: _Split, byte_ids: np.ndarray, lexicon: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The bytes of each text's ``rare`` words, and the ``runs`` of known ids around them."""
     known_words, known_ids = lexicon.value
-    for whole in batches:
-        first_rows = run_starts(offsets(lengths(whole["words"]))[:-1] // _WORDS_AT_ONCE)
-        for start, stop in zip(first_rows, [*first_rows[1:], len(whole)]):
-            batch = whole.slice(start, stop - start)
-            words, text_ends = batch["words"].flatten(), np.cumsum(lengths(batch["words"]))
-            found = known_ids.take(pc.index_in(words, known_words))
-            missed = np.flatnonzero(found.is_null())
-            misses = np.diff(np.searchsorted(missed, text_ends), prepend=0)
-            ids_before = offsets(found.value_lengths().fill_null(0).to_numpy())
-            run_ends = ids_before[np.sort(np.concatenate([missed, text_ends]))]
-            runs = as_lists(found.flatten(), np.diff(run_ends, prepend=0))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "runs": as_lists(runs, misses + 1),
-                    "rare": as_lists(words.take(missed), misses),
-                }
-            )
-        pa.default_memory_pool().release_unused()
+    for batch in bounded(batches, _TEXT_AT_ONCE):
+        lists = split(batch["text"])
+        words, text_ends = lists.flatten(), np.cumsum(lengths(lists))
+        found = known_ids.take(pc.index_in(words, known_words))
+        missed = np.flatnonzero(found.is_null())
+        misses = np.diff(np.searchsorted(missed, text_ends), prepend=0)
+        ids_before = offsets(found.value_lengths().fill_null(0).to_numpy())
+        run_ends = ids_before[np.sort(np.concatenate([missed, text_ends]))]
+        runs = as_lists(found.flatten(), np.diff(run_ends, prepend=0))
+        data, bounds = bytes_of(words.take(missed))
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "runs": as_lists(runs, misses + 1),
+                "rare": as_lists(as_lists(byte_ids[data], np.diff(bounds)), misses),
+            }
+        )

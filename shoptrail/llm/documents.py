@@ -1,7 +1,7 @@
 """What the operators agree on about a table of documents.
 
-It has the columns ``doc_id`` and ``text``, and any others. A null text counts as empty. Ids need
-not be filled or unique: where documents are compared, rows with the same id and text are one
+It has an integer ``doc_id``, a ``text`` and any other columns. A null text counts as empty. Ids
+need not be filled or unique: where documents are compared, rows with the same id and text are one
 document that was delivered several times, and rows that share only the id are different documents.
 """
 

@@ -22,9 +22,8 @@ _WINDOW_BYTES = 128
 _LinkOf = Callable[[Column, Column], Column]
 
 
-def merge_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The ids of each word in an array of strings, none of them empty."""
-    byte_ids = literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
+def merge_all(byte_arrays: Column, ranks: Mapping[bytes, int]) -> Column:
+    """The ids of each word in an array, given as the ids of its single bytes."""
     by_id = {rank: len(token) for token, rank in ranks.items()}
     sizes = literal([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<int>")
     rank_maps = literal(_rank_map(ranks), "array<map<string,int>>").cast("array<map<int,int>>")
@@ -38,17 +37,11 @@ def merge_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
             long = F.coalesce(spliced, _fold_by_rank(ids, link))
             return F.when(F.size(ids) <= _WINDOW_BYTES, _fold(ids, link)).otherwise(long)
 
-        byte_arrays = let(byte_ids, lambda table: F.transform(words, lambda w: _bytes(w, table)))
         return F.transform(byte_arrays, merged)
 
     return let(rank_maps, merge_with)
 
 
-def _bytes(word: Column, byte_ids: Column) -> Column:
-    characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-    return F.transform(characters, lambda character: byte_ids[F.ascii(character)])
-
-
 def _rank_map(ranks: Mapping[bytes, int]) -> list[dict[int, int]]:
     """The link of each pair of ids that spells a token, as ``result[left ^ right][right]``.
 

@@ -6,13 +6,14 @@ import random
 from pathlib import Path
 from string import ascii_lowercase
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from shoptrail.llm import queries
 from shoptrail.llm.byte_pairs import BytePairCodec
-from shoptrail.llm.split_pattern import SPLIT_PATTERN
+from shoptrail.llm.splitting import SPLIT_PATTERN, splitter
 from shoptrail.llm.tables import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, texts_of
 from tests.support import assert_same_rows, frame, rows_of
@@ -69,6 +70,15 @@ def test_odd_rows_with_few_words_broadcast(spark, codec, expected_ids, max_broad
     )
 
 
+def test_splitting_by_class_equals_matching_the_pattern():
+    draw = random.Random(1)
+    alphabet = "'''strevmldS  \n\t\xa0\u2028é日1².-🌿"
+    texts = ["".join(draw.choices(alphabet, k=draw.randrange(12))) for _ in range(30_000)]
+    by_class, by_matching = splitter(SPLIT_PATTERN), splitter(f"(?:{SPLIT_PATTERN})")
+    for some in (pa.array(texts)[3:], pa.array(["", ""]), pa.array(["'"])):
+        assert by_class(some).equals(by_matching(some))
+
+
 def test_decoding_keeps_broken_characters_and_skips_unknown_ids(spark, codec, expected_ids):
     half = expected_ids("\U00010348")[:1]
     lists = frame(spark, [(half,), (None,), ([-1, None, 10**6],)], "ids array<int>")
